@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from tillworks.listings import queries as listings
+from tillworks.models import queries as models
 from tillworks.plans import queries as plans
 from tillworks.quality import queries as quality
 from tillworks.reports import queries as reports
@@ -18,7 +19,7 @@ def named_queries() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the ``queries`` modules. Each takes a session and a data folder."""
     return {
         name: function
-        for module in (listings, quality, reports, plans, streaming)
+        for module in (listings, quality, reports, plans, streaming, models)
         for name, function in vars(module).items()
         if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
     }

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import unicodedata
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -35,6 +37,13 @@ def folded(text: Column) -> Column:
     return non_empty(F.lower(F.trim(text)))
 
 
+def without_accents(text: Column) -> Column:
+    """Text with accented Latin letters replaced by their base letters."""
+    letters = map(chr, (*range(0xC0, 0x250), *range(0x1E00, 0x1F00)))
+    bases = {letter: base for letter in letters if (base := unicodedata.normalize("NFD", letter)[0]) != letter}
+    return F.translate(F.regexp_replace(text, r"[\u0300-\u036f]", ""), "".join(bases), "".join(bases.values()))
+
+
 def words(text: Column) -> Column:
     """The runs of letters and digits in a text, in lower case."""
     return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
