@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -19,6 +21,24 @@ from tillworks.sources.tables import SCHEMAS
 _SQL_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
 
 
+class Stop(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stopping(owner: object, name: str, when: Callable[..., bool] = lambda *arguments: True) -> Iterator[None]:
+    """Within the block, a job stops where it would call the named function with matching arguments."""
+    original = getattr(owner, name)
+
+    def guarded(*arguments, **keywords):
+        if when(*arguments):
+            raise Stop
+        return original(*arguments, **keywords)
+
+    with patch.object(owner, name, guarded):
+        yield
+
+
 def start_session(warehouse: Path) -> SparkSession:
     settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.warehouse.dir": str(warehouse), "spark.driver.memory": "4g"}
     spark = build_session("tillworks-tests", "local[*]", settings)

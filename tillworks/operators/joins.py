@@ -16,6 +16,8 @@ SMALL_INPUT_BYTES = 16 << 20
 # How much of the input is counted when looking for hot keys, and how many of those are salted.
 SAMPLE_BYTES = 4 << 20
 MAX_HOT_KEYS = 1000
+# Salts are hashed to tasks, so it takes several per task to fill the tasks evenly.
+SALTS_PER_TASK = 4
 
 _SALT = "_salt"
 
@@ -42,7 +44,7 @@ def lookup(
     if not hot_hashes:
         return rows.join(table, keys, how)
 
-    salts = F.when(F.xxhash64(*keys).isin(hot_hashes), shuffle_partitions(rows.sparkSession)).otherwise(1)
+    salts = F.when(F.xxhash64(*keys).isin(hot_hashes), SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)).otherwise(1)
     # The input partition spreads even identical rows and, unlike a random salt, is the same when a task is retried.
     salted = rows.withColumn(_SALT, F.pmod(F.spark_partition_id(), salts))
     repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))

@@ -13,13 +13,15 @@ from pyspark.sql import DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType
 
-from tillworks.functions.columns import present
+from tillworks.functions.columns import named, present
 from tillworks.functions.csv_fields import ends_inside_quotes
 from tillworks.operators.records import USABLE, faulty_records, infer_types, parse_records, usable_rows, with_types
 from tillworks.session import session_settings
 from tillworks.sources.scratch import materialize
 
 _HEADER = "header"
+# Without the last option, Spark's reader takes a NUL character beside a quote for an escape and drops it.
+_READER_OPTIONS = {"header": True, "multiLine": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,7 @@ class CsvTable:
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> CsvTable:
     """Read a CSV file, or a folder of files that all start with the same header."""
-    names = schema.names if schema else spark.read.csv(path, header=True, multiLine=True, escape='"').columns
+    names = schema.names if schema else spark.read.csv(path, **_READER_OPTIONS).columns
     if not names:
         raise ValueError(f"{path} has no header")
     outcome = F.col("outcome")
@@ -93,8 +95,8 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
 
     Each file was one task's output and is well formed, so Spark's own reader serves, with one task per file.
     """
-    texts = spark.read.csv(path, _as_text(schema.names), header=True, multiLine=True, escape='"', lineSep="\n")
-    return texts.select(*[texts[index].try_cast(field.dataType).alias(field.name) for index, field in enumerate(schema)])
+    texts = spark.read.csv(path, _as_text(schema.names), lineSep="\n", **_READER_OPTIONS)
+    return texts.select(*[named(field.name).try_cast(field.dataType).alias(field.name) for field in schema])
 
 
 def _as_text(names: list[str]) -> StructType:

@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,13 +77,20 @@ def create_database(spark: SparkSession, name: str, location: str) -> ShopDataba
     # The shop tables lie outside the database's own folder, so dropping it from the catalog never deletes their rows.
     own_folder = f"{database.location}/other_tables"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {_literal(own_folder)}")
-    if not files.is_within(spark, spark.catalog.getDatabase(quoted(name)).locationUri, own_folder):
+    if not files.is_within(spark, unquote(spark.catalog.getDatabase(quoted(name)).locationUri), own_folder):
         raise ValueError(f"the database {name} already exists at another location")
     for spec in SHOP_TABLES:
         database.create_table(spec)
     return database
 
 
+def open_database(spark: SparkSession, name: str, location: str) -> ShopDatabase:
+    """Take up the database that an earlier run created at the location, even if this catalog has forgotten it."""
+    if not all(files.exists(spark, f"{location}/{spec.name}") for spec in SHOP_TABLES):
+        raise FileNotFoundError(f"there is no shop database at {location}")
+    return create_database(spark, name, location)
+
+
 @contextmanager
 def trial_database(spark: SparkSession) -> Iterator[ShopDatabase]:
     """A new, empty database in scratch space that leaves the catalog when the block ends. Its files stay readable."""
