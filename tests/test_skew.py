@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows_of
-from tillworks.operators import joins
+from tillworks.operators import joins, skew
 from tillworks.operators.admission import beaten_batches
 from tillworks.operators.clipping import sigma_clip
 from tillworks.operators.components import connected_components
@@ -25,7 +25,8 @@ from tillworks.sources.scratch import materialize
 @pytest.fixture
 def cluster(spark, monkeypatch):
     """A session that treats every table as large: nothing is broadcast, and no shuffle shrinks to one task."""
-    monkeypatch.setattr(joins, "SMALL_INPUT_BYTES", -1)
+    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", -1)
+    monkeypatch.setattr(skew, "MIN_HOT_ROWS", 20)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

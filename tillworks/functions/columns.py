@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType, StringType, StructField
 
 # JSON options under which timestamps keep their microseconds.
-EXACT_JSON = {
+_EXACT_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
 }
@@ -50,7 +50,7 @@ def comparable(field: StructField) -> Column:
 def fingerprint(fields: Iterable[StructField]) -> Column:
     """A 32-byte SHA-256 digest that stands in for a whole row in shuffles and in streaming state."""
     row = F.struct(*[comparable(field).alias(str(position)) for position, field in enumerate(fields)])
-    return F.unhex(F.sha2(F.to_json(row, EXACT_JSON), 256))
+    return F.unhex(F.sha2(F.to_json(row, _EXACT_JSON), 256))
 
 
 def any_of(conditions: Iterable[Column]) -> Column:

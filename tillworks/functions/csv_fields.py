@@ -29,21 +29,21 @@ _QUOTED_TEXT = '[^"]*+(?:""[^"]*+)*+'
 _FIELD = rf'"{_QUOTED_TEXT}"|[^",\r\n]*+'
 
 
-def raw_fields(record: Column) -> Column:
-    """A record's fields as written, quotes included, up to the first one whose quoting is broken."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+def is_well_formed(record: Column, max_fields: int | None = None) -> Column:
+    """Whether a record's quoting is intact and it has no more fields than allowed."""
+    further_fields = "*" if max_fields is None else f"{{0,{max_fields - 1}}}"
+    return matches(record, f"(?:{_FIELD})(?:,(?:{_FIELD})){further_fields}+")
 
 
-def is_well_quoted(record: Column, fields: Column) -> Column:
-    """Whether the ``raw_fields`` of a record account for all of it."""
-    return F.array_join(fields, ",") == record
+def field_texts(record: Column) -> Column:
+    """The fields of a well-formed record without their quoting, and null for missing-value tokens."""
+    missing = [*MISSING_TOKENS, *(f'"{token}"' for token in MISSING_TOKENS)]
 
+    def text(raw: Column) -> Column:
+        inner = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
+        return F.when(raw.isin(missing), None).when(raw.startswith('"'), inner).otherwise(raw)
 
-def field_text(raw: Column) -> Column:
-    """A raw field without its quoting, or null if it is a missing-value token."""
-    inner = F.replace(raw.substr(F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
-    spellings = [*MISSING_TOKENS, *(f'"{token}"' for token in MISSING_TOKENS)]
-    return F.when(raw.isin(spellings), None).when(raw.startswith('"'), inner).otherwise(raw)
+    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1), text)
 
 
 def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.listings import cleaning
 from tillworks.operators import duplicates, imputation, profiling
 from tillworks.operators.clipping import sigma_clip
-from tillworks.operators.records import USABLE, split_records
+from tillworks.operators.records import first_records
 from tillworks.operators.sampling import sample_per_group
 from tillworks.schema import LISTINGS
 from tillworks.sources.tables import read_table
@@ -16,9 +16,7 @@ from tillworks.sources.tables import read_table
 
 def preview_listings(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
     """The first rows of the raw listing records in file order, with their fields as text."""
-    records = split_records(read_table(spark, data_dir, "listing_records"), LISTINGS.names)
-    rows = records.where(F.col("outcome").isin(*USABLE)).select("record_no", "fields.*")
-    return profiling.preview(rows, n, order_by=["record_no"])
+    return first_records(read_table(spark, data_dir, "listing_records"), LISTINGS.names, n)
 
 
 def profile_shape(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from tillworks.sources.scratch import materialize
 
 # A trait's effect on the rating is shrunk as if about this many more listings had shown none.
 RATING_PRIOR_LISTINGS = 3.0
-MIN_FEATURE_BITS, MAX_FEATURE_BITS = 10, 20
+RATING_ITERATIONS = 25
+MIN_FEATURE_BITS, MAX_FEATURE_BITS = 10, 18
 # A word speaks for a category if at least this share of the titles with it belong there: for twenty at most.
 MIN_WORD_SHARE = 0.05
 
@@ -42,7 +43,11 @@ def predict_ratings(listings: DataFrame) -> DataFrame:
     bits = min(max(size.bit_length() + 2, MIN_FEATURE_BITS), MAX_FEATURE_BITS)
     hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=1 << bits, binary=True)
     ridge = LinearRegression(
-        labelCol="known_rating", regParam=RATING_PRIOR_LISTINGS / size, standardization=False, solver="l-bfgs", tol=1e-5
+        labelCol="known_rating",
+        regParam=RATING_PRIOR_LISTINGS / size,
+        standardization=False,
+        solver="l-bfgs",
+        maxIter=RATING_ITERATIONS,
     )
     predicted = ridge.fit(hasher.transform(examples)).transform(hasher.transform(rows))
     on_scale = F.round(F.least(F.greatest("prediction", F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING)), 3)

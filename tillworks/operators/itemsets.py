@@ -17,7 +17,7 @@ from tillworks.operators.joins import lookup, union_all
 from tillworks.operators.ordered import first_per_group
 from tillworks.sources.scratch import materialize
 
-# The most items that are gathered in one row. Longer baskets take the route of ``_pairs_with_long_baskets``.
+# The most items that are gathered in one row. Longer baskets take the route of ``_count_with_long_baskets``.
 MAX_BASKET = 256
 
 _BASKET = ["prefix", "basket"]
@@ -33,30 +33,29 @@ def frequent_sets(lines: DataFrame, min_support: int, sizes: Sequence[int], max_
     no_items = F.array().cast(f"array<{lines.schema['item'].dataType.simpleString()}>")
     members = lines.select(no_items.alias("prefix"), "basket", "item")
     # Baskets only shrink from level to level, so once none is long there is no need to look again.
-    has_long_baskets = True
+    may_be_long = True
     found = []
     for size in range(2, max(sizes) + 1):
-        has_long_baskets = has_long_baskets and not _long_baskets(members, max_basket).isEmpty()
-        if has_long_baskets:
-            pairs = _pairs_with_long_baskets(materialize(members.distinct()), min_support, max_basket)
+        if may_be_long:
+            lengths = members.groupBy(*_BASKET).agg(F.count("*").alias("length"))
+            long_baskets = materialize(lengths.where(F.col("length") > max_basket))
+            may_be_long = not long_baskets.isEmpty()
+        if may_be_long:
+            occurrences, frequent = _count_with_long_baskets(members, long_baskets, min_support, max_basket)
         else:
             baskets = _gathered(members)
-            pairs = _pairs_within(baskets if size == max(sizes) else materialize(baskets))
-        counts = pairs.groupBy(*_PAIR).agg(F.count("*").alias("support"))
-        frequent = materialize(counts.where(F.col("support") >= min_support))
+            occurrences = _pairs_within(baskets if size == max(sizes) else materialize(baskets))
+            frequent = _supported(occurrences, min_support)
         if size in sizes:
             found.append(frequent.select(F.concat("prefix", F.array("first", "second")).alias("items"), "support"))
         if size < max(sizes):
-            members = lookup(pairs, frequent.select(*_PAIR), _PAIR, "left_semi").select(
+            members = lookup(occurrences, frequent.select(*_PAIR), _PAIR, "left_semi").select(
                 F.array_append("prefix", F.col("first")).alias("prefix"), "basket", F.col("second").alias("item")
             )
+            members = materialize(members) if may_be_long else members
     return union_all(found)
 
 
-def _long_baskets(members: DataFrame, max_basket: int) -> DataFrame:
-    return members.groupBy(*_BASKET).agg(F.count("*").alias("length")).where(F.col("length") > max_basket)
-
-
 def _gathered(members: DataFrame) -> DataFrame:
     """One row per basket with two or more items. The caller has checked that no basket is long."""
     baskets = members.groupBy(*_BASKET).agg(F.sort_array(F.collect_set("item")).alias("items"))
@@ -69,27 +68,37 @@ def _pairs_within(baskets: DataFrame) -> DataFrame:
     return firsts.select(*_BASKET, "first", F.explode(later_items).alias("second"))
 
 
-def _pairs_with_long_baskets(members: DataFrame, min_support: int, max_basket: int) -> DataFrame:
-    """Every occurrence of every pair that can be frequent, without pairing up the items of the longest baskets.
+def _supported(occurrences: DataFrame, min_support: int) -> DataFrame:
+    counts = occurrences.groupBy(*_PAIR).agg(F.count("*").alias("support"))
+    return materialize(counts.where(F.col("support") >= min_support))
+
+
+def _count_with_long_baskets(
+    members: DataFrame, long_baskets: DataFrame, min_support: int, max_basket: int
+) -> tuple[DataFrame, DataFrame]:
+    """Occurrences that include all those of the frequent pairs, and those pairs, without pairing up long baskets.
 
     Each item is withheld from its ``min_support - 1`` longest baskets. A frequent pair still meets in the shortest
     of the baskets it shares (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006), and its occurrences in
     withheld baskets are then looked up by key. One enormous basket thus yields no pairs of its own.
     """
-    long_baskets = materialize(_long_baskets(members, max_basket))
     in_short = lookup(members, long_baskets, _BASKET, "left_anti")
-    in_long = materialize(lookup(members, long_baskets, _BASKET))
-    longest = first_per_group(in_long, ["prefix", "item"], [F.desc("length"), "basket"], min_support - 1, "rank")
-    withheld = materialize(longest.select(*_BASKET, "item"))
-    shown = materialize(in_long.select(*_BASKET, "item").join(withheld, [*_BASKET, "item"], "left_anti"))
-
+    in_long = materialize(lookup(members, long_baskets, _BASKET).distinct())
+    longest_first = [F.desc("length"), "basket"]
+    withheld = materialize(first_per_group(in_long, ["prefix", "item"], longest_first, min_support - 1, "rank"))
+    shown = materialize(in_long.join(withheld, [*_BASKET, "item"], "left_anti"))
     met = _pairs_within(_gathered(in_short)).unionByName(_pairs_by_tiles(shown, max_basket))
-    candidates = materialize(met.select(*_PAIR).distinct())
-    missed = []
+
+    # The baskets in which a pair was missed are all withheld from the same one of its items.
+    most_missed = withheld.agg(F.max("rank")).first()[0] or 0
+    candidates = _supported(met, min_support - most_missed)
+    found_late = []
     for one, other in (("first", "second"), ("second", "first")):
-        probes = lookup(candidates, withheld.withColumnRenamed("item", one), ["prefix", one])
-        missed.append(lookup(probes, in_long.withColumnRenamed("item", other), [*_BASKET, other], "left_semi"))
-    return met.unionByName(union_all(missed).distinct())
+        probes = lookup(candidates, withheld.withColumnRenamed("item", one), ["prefix", one]).select(*_PAIR, "basket")
+        found_late.append(lookup(probes, in_long.withColumnRenamed("item", other), [*_BASKET, other], "left_semi"))
+    missed = materialize(union_all(found_late).distinct())
+    totals = candidates.union(missed.select(*_PAIR, F.lit(1))).groupBy(*_PAIR).agg(F.sum("support").alias("support"))
+    return met.unionByName(missed), materialize(totals.where(F.col("support") >= min_support))
 
 
 def _pairs_by_tiles(members: DataFrame, max_basket: int) -> DataFrame:

@@ -8,14 +8,10 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.skew import fits_broadcast, hot_key_test, is_small
 from tillworks.session import shuffle_partitions
 from tillworks.sources.scratch import materialize
 
-# Input of this size is light work for a single task, so none of its keys can be hot.
-SMALL_INPUT_BYTES = 16 << 20
-# How much of the input is counted when looking for hot keys, and how many of those are salted.
-SAMPLE_BYTES = 4 << 20
-MAX_HOT_KEYS = 1000
 # Salts are hashed to tasks, so it takes several per task to fill the tasks evenly.
 SALTS_PER_TASK = 4
 
@@ -33,18 +29,18 @@ def lookup(
 
     A table within Spark's broadcast limit needs no shuffle. Beyond it, a sample of the rows reveals the hot keys,
     null among them. Their rows are salted over all tasks, and only their matches in the table are repeated.
-    Adaptive execution alone would miss them whenever the table is itself an aggregate, or in a stream's batch.
+    Adaptive execution alone would miss them whenever the table is itself an aggregate.
 
     If ``rows`` is costly to compute, pass the table that its keys come from as ``keys_from`` to be sampled instead.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if input_bytes(rows) <= SMALL_INPUT_BYTES or _will_be_broadcast(table):
+    if is_small(rows) or fits_broadcast(table):
         return rows.join(table, keys, how)
-    hot_hashes = _hot_key_hashes(rows if keys_from is None else keys_from, keys)
-    if not hot_hashes:
+    is_hot = hot_key_test(rows if keys_from is None else keys_from, keys)
+    if is_hot is None:
         return rows.join(table, keys, how)
 
-    salts = F.when(F.xxhash64(*keys).isin(hot_hashes), SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)).otherwise(1)
+    salts = F.when(is_hot, SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)).otherwise(1)
     # The input partition spreads even identical rows and, unlike a random salt, is the same when a task is retried.
     salted = rows.withColumn(_SALT, F.pmod(F.spark_partition_id(), salts))
     repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
@@ -58,13 +54,13 @@ def lookup_summary(
     how: str = "inner",
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """``lookup`` in an aggregate that is probably, but not provably, far smaller than its input.
+    """``lookup`` in an aggregate that is probably, but not provably, far smaller than its input."""
+    return lookup(rows, _measured(summary, before=rows), on, how, keys_from)
 
-    Spark guesses an aggregate's size from its input and would shuffle the rows to meet it. Before a large join the
-    summary is therefore written out, so that its true size decides whether it is broadcast.
-    """
-    is_large = input_bytes(rows) > SMALL_INPUT_BYTES
-    return lookup(rows, materialize(summary) if is_large else summary, on, how, keys_from)
+
+def mentioned_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """The part of a table with unique keys that the rows mention. For few rows it is scanned but not shuffled."""
+    return table.join(_measured(rows.select(key).distinct(), before=table), key, "left_semi")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -76,22 +72,10 @@ def union_labelled(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
 
 
-def input_bytes(rows: DataFrame) -> int:
-    """The stored size of everything a DataFrame reads. This runs no job."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(index).stats().sizeInBytes()) for index in range(sources.size()))
-
+def _measured(summary: DataFrame, before: DataFrame) -> DataFrame:
+    """An aggregate ready for a join with other rows: written out first, if those are many.
 
-def _will_be_broadcast(table: DataFrame) -> bool:
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
-
-
-def _hot_key_hashes(rows: DataFrame, keys: list[str]) -> list[int]:
-    """Hashes of the keys that would each fill more than half of an average task."""
-    fraction = min(1.0, max(SAMPLE_BYTES / max(input_bytes(rows), 1), 1e-6))
-    sample = rows.select(F.xxhash64(*keys).alias("key")).sample(fraction, seed=0)
-    heaviest = F.call_function("approx_top_k", F.col("key"), F.lit(MAX_HOT_KEYS))
-    sampled, candidates = sample.agg(F.count("*"), heaviest).first()
-    threshold = max(sampled / shuffle_partitions(rows.sparkSession) / 2, 1)
-    return [key for key, count in candidates if count > threshold]
+    Spark guesses an aggregate's size from its input and would shuffle the other rows to meet it. Once it is written,
+    its true size decides whether it is broadcast.
+    """
+    return summary if is_small(before) else materialize(summary)

@@ -1,19 +1,15 @@
-"""Running totals, neighbours and extremes over ordered rows, without putting a whole group into one task."""
+"""Running totals, neighbours and extremes over ordered rows, without putting a heavy group into one task."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
-from tillworks.functions.columns import EXACT_JSON
-from tillworks.session import shuffle_partitions
-
-# A sample of this many rows per task is drawn to cut groups at, up to a fixed bound.
-CUTS_PER_TASK = 16
-MAX_CUTS = 1 << 15
+from tillworks.operators.skew import hot_key_test
+from tillworks.sources.scratch import materialize
 
 Expressions = Mapping[str, Column]
 
@@ -31,32 +27,25 @@ def scan_in_order(
     ``totals`` are running sums of non-null values, up to and including the row. ``previous`` and ``following`` are
     values of the neighbouring rows. Without keys the whole table is one group.
 
-    A plain window sends each group to one task. Here, groups that would overload a task are cut into consecutive
-    blocks at sampled rows. Each block is windowed alone and then corrected by what the other blocks of its group
-    hold. The rows are shuffled once but read up to four times, so costly input should be materialized first.
+    Ordinary groups take a plain window. Groups that would overload a task are cut into consecutive ranges; each range
+    is windowed alone and then corrected by what the group's other ranges hold. The rows are read several times, so
+    costly input should be materialized first.
     """
-    totals, previous, following = totals or {}, previous or {}, following or {}
-    group = F.struct(*keys) if keys else F.lit(0)
-    positioned = rows.withColumn("_position", F.struct(group.alias("group"), F.struct(*order).alias("place")))
-    cuts, cut_count = _cut_points(positioned.select("_position"), CUTS_PER_TASK if keys else 1)
-    if not cut_count:
-        return _windowed(positioned, [F.col("_position.group")], totals, previous, following).drop("_position")
-
-    blocked = positioned.withColumn("_block", _cuts_below(F.col("_position"), cuts, cut_count))
-    piece = F.struct("_block", "_position.group")
-    borders = _border_pieces(blocked, cuts, totals, previous, following)
-    # A neighbour is wrapped in a struct to tell "no such row in this block" from a null value.
-    local = _windowed(blocked, [piece], totals, _wrapped(previous), _wrapped(following))
-    # There are at most two border pieces per block, so MAX_CUTS bounds the broadcast.
-    joined = local.withColumn("_piece", piece).join(F.broadcast(borders), "_piece", "left")
-    return joined.select(
-        *rows.columns,
-        *[(F.col(name) + F.coalesce(F.col("_carry")[name], F.lit(0))).alias(name) for name in totals],
-        *[F.coalesce(name, F.col("_carry")[name])["value"].alias(name) for name in (*previous, *following)],
-    )
-
-
-def first_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], k: int, rank: str) -> DataFrame:
+    scan = _Scan(totals or {}, previous or {}, following or {})
+    # Wrapped in a struct, a null key joins like any other.
+    placed = rows.withColumns({"_group": F.struct(*keys) if keys else F.lit(0), "_place": F.struct(*order)})
+    if not keys:
+        scanned = scan.range_by_range(placed)
+    elif (is_hot := hot_key_test(rows, keys)) is None:
+        scanned = scan.within(placed, keys, order)
+    else:
+        scanned = scan.within(placed.where(~is_hot), keys, order).unionByName(scan.range_by_range(placed.where(is_hot)))
+    return scanned.drop("_group", "_place")
+
+
+def first_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column], k: int, rank: str
+) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``rank``.
 
     For ``k`` under 1,000 Spark applies the limit in every task before it shuffles, so large groups are harmless.
@@ -72,64 +61,55 @@ def latest_per_key(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame
     return latest.select(key, "_latest.*").select(*rows.columns)
 
 
-def _windowed(
-    rows: DataFrame, partition: list[Column], totals: Expressions, previous: Expressions, following: Expressions
-) -> DataFrame:
-    # Named columns let Spark see that all expressions share one window, and so one shuffle and sort.
-    keyed = rows.withColumns({"_window": F.struct(*partition), "_place": F.col("_position.place")})
-    in_order = Window.partitionBy("_window").orderBy("_place")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return keyed.select(
-        *rows.columns,
-        *[F.sum(value).over(so_far).alias(name) for name, value in totals.items()],
-        *[F.lag(value).over(in_order).alias(name) for name, value in previous.items()],
-        *[F.lead(value).over(in_order).alias(name) for name, value in following.items()],
-    )
-
-
-def _wrapped(values: Expressions) -> Expressions:
-    return {name: F.struct(value.alias("value")) for name, value in values.items()}
-
-
-def _cut_points(positions: DataFrame, min_per_group: int) -> tuple[Column, int]:
-    """A constant, sorted array of positions sampled from the heavy groups, and its length."""
-    wanted = min(CUTS_PER_TASK * shuffle_partitions(positions.sparkSession), MAX_CUTS // 2)
-    sample = positions.sample(min(1.0, wanted / max(positions.count(), 1)), seed=0).limit(MAX_CUTS)
-    by_group = sample.groupBy("_position.group").agg(F.collect_list("_position").alias("cuts"))
-    cuts = F.array_sort(F.flatten(F.collect_list("cuts")))
-    text, count = by_group.where(F.size("cuts") >= min_per_group).agg(F.to_json(cuts, EXACT_JSON), F.size(cuts)).first()
-    return F.from_json(F.lit(text), ArrayType(positions.schema["_position"].dataType), EXACT_JSON), count
+@dataclass(frozen=True)
+class _Scan:
+    """The window columns to add, by name."""
 
+    totals: Expressions
+    previous: Expressions
+    following: Expressions
 
-def _cuts_below(position: Column, cuts: Column, cut_count: int) -> Column:
-    """How many of the sorted cuts lie below a position, by binary search."""
-    strides = F.array(*[F.lit(1 << bit) for bit in reversed(range(cut_count.bit_length()))])
+    def within(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+        in_order = Window.partitionBy(*keys).orderBy(*order)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return rows.select(
+            "*",
+            *[F.sum(value).over(so_far).alias(name) for name, value in self.totals.items()],
+            *[F.lag(value).over(in_order).alias(name) for name, value in self.previous.items()],
+            *[F.lead(value).over(in_order).alias(name) for name, value in self.following.items()],
+        )
 
-    def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) < position, passed + stride).otherwise(passed)
+    def range_by_range(self, rows: DataFrame) -> DataFrame:
+        # Range borders come from a sample. Writing the rows out fixes them for the two passes below.
+        ranged = materialize(rows.repartitionByRange("_group", "_place").withColumn("_range", F.spark_partition_id()))
+        # A neighbour is wrapped in a struct, to tell "no such row in this range" from a null value.
+        wrapped = replace(self, previous=_wrapped(self.previous), following=_wrapped(self.following))
+        local = wrapped.within(ranged, ["_group", "_range"], ["_place"])
+        # There is at most one carry per shuffle partition plus one per hot key, which bounds the broadcast.
+        joined = local.join(F.broadcast(wrapped.carries(ranged)), ["_group", "_range"])
+        carry = F.col("_carry")
+        return joined.select(
+            *rows.columns,
+            *[(F.col(name) + F.coalesce(carry[name], F.lit(0))).alias(name) for name in self.totals],
+            *[F.coalesce(name, carry[name])["value"].alias(name) for name in (*self.previous, *self.following)],
+        )
 
-    return F.aggregate(strides, F.lit(0), advance)
+    def carries(self, ranged: DataFrame) -> DataFrame:
+        """For each range of each group: the totals of the ranges before it, and the rows that border on it."""
+        pieces = ranged.groupBy("_group", "_range").agg(
+            *[F.sum(value).alias(name) for name, value in self.totals.items()],
+            *[F.max_by(value, "_place").alias(name) for name, value in self.previous.items()],
+            *[F.min_by(value, "_place").alias(name) for name, value in self.following.items()],
+        )
+        in_order = Window.partitionBy("_group").orderBy("_range")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        carry = F.struct(
+            *[F.sum(name).over(earlier).alias(name) for name in self.totals],
+            *[F.lag(name).over(in_order).alias(name) for name in self.previous],
+            *[F.lead(name).over(in_order).alias(name) for name in self.following],
+        )
+        return pieces.select("_group", "_range", carry.alias("_carry"))
 
 
-def _border_pieces(
-    blocked: DataFrame, cuts: Column, totals: Expressions, previous: Expressions, following: Expressions
-) -> DataFrame:
-    """For each block's share of a group that was cut: what the group's other blocks contribute to it."""
-    group, block = F.col("_position.group"), F.col("_block")
-    was_cut = group.eqNullSafe(F.get(cuts, block - 1)["group"]) | group.eqNullSafe(F.get(cuts, block)["group"])
-    pieces = (
-        blocked.where(was_cut)
-        .groupBy(block, group.alias("group"))
-        .agg(
-            *[F.sum(value).alias(name) for name, value in totals.items()],
-            *[F.max_by(value, "_position.place").alias(name) for name, value in _wrapped(previous).items()],
-            *[F.min_by(value, "_position.place").alias(name) for name, value in _wrapped(following).items()],
-        )
-    )
-    in_order = Window.partitionBy("group").orderBy(block)
-    carry = F.struct(
-        *[F.sum(name).over(in_order.rowsBetween(Window.unboundedPreceding, -1)).alias(name) for name in totals],
-        *[F.lag(name).over(in_order).alias(name) for name in previous],
-        *[F.lead(name).over(in_order).alias(name) for name in following],
-    )
-    return pieces.select(F.struct(block, "group").alias("_piece"), carry.alias("_carry"))
+def _wrapped(values: Expressions) -> Expressions:
+    return {name: F.struct(value.alias("value")) for name, value in values.items()}

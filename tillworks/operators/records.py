@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructType
 
 from tillworks.functions.columns import any_of, named
-from tillworks.functions.csv_fields import field_text, is_well_quoted, raw_fields, typed
-from tillworks.operators.profiling import per_column
+from tillworks.functions.csv_fields import field_texts, is_well_formed, typed
+from tillworks.operators.profiling import per_column, preview
 
 # Outcomes of the records that give a row, and of those to be set aside. The only other outcome is "empty".
 USABLE = ("ok", "padded")
@@ -23,17 +23,23 @@ def split_records(records: DataFrame, names: Sequence[str]) -> DataFrame:
     A record is ``empty``, ``malformed`` (broken quoting or too many fields), ``padded`` (too few) or ``ok``.
     Missing-value tokens and absent fields are null.
     """
-    text, raw = F.col("record_text"), F.col("_raw")
+    text, texts = F.col("record_text"), F.col("_texts")
+    # Filters are not pushed through a generator, so a record is split once and not again for every condition.
+    split = records.withColumn("_texts", F.explode(F.array(F.when(_gives_row(len(names)), field_texts(text)))))
     outcome = (
         F.when(text == "", "empty")
-        .when(~is_well_quoted(text, raw) | (F.size(raw) > len(names)), "malformed")
-        .when(F.size(raw) < len(names), "padded")
+        .when(texts.isNull(), "malformed")
+        .when(F.size(texts) < len(names), "padded")
         .otherwise("ok")
     )
-    fields = F.struct(*[field_text(F.get(raw, index)).alias(name) for index, name in enumerate(names)])
-    # Filters are not pushed through a generator, so the record is split once and not again for every condition.
-    judged = records.withColumn("_raw", F.explode(F.array(raw_fields(text)))).withColumn("outcome", outcome)
-    return judged.withColumn("fields", F.when(F.col("outcome").isin(*USABLE), fields)).drop("_raw")
+    fields = F.struct(*[F.get(texts, index).alias(name) for index, name in enumerate(names)])
+    return split.select(*records.columns, outcome.alias("outcome"), F.when(texts.isNotNull(), fields).alias("fields"))
+
+
+def first_records(records: DataFrame, names: Sequence[str], n: int) -> DataFrame:
+    """The ``record_no`` and text fields of the first ``n`` records that give a row. No other record is split."""
+    first = preview(records.where(_gives_row(len(names))), n, order_by=["record_no"])
+    return split_records(first, names).select("record_no", "fields.*").orderBy("record_no")
 
 
 def parse_records(records: DataFrame, schema: StructType) -> DataFrame:
@@ -82,3 +88,7 @@ def infer_types(texts: DataFrame) -> DataFrame:
 def with_types(texts: DataFrame, schema: StructType) -> DataFrame:
     """Text fields in the schema's types, null where a value is not written as one."""
     return texts.select(*[typed(named(field.name), field.dataType).alias(field.name) for field in schema])
+
+
+def _gives_row(column_count: int) -> Column:
+    return (F.col("record_text") != "") & is_well_formed(F.col("record_text"), column_count)

@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import month_of
 from tillworks.functions.money import TOTAL, sum_or_zero
-from tillworks.operators.joins import input_bytes, lookup_summary
+from tillworks.operators.joins import mentioned_in
 from tillworks.operators.ordered import latest_per_key
+from tillworks.operators.skew import input_bytes
 from tillworks.session import run_together
 from tillworks.sources.partitioned import PART, TableFolder, buckets_for, parts_of, read_partitioned
 from tillworks.sources.scratch import ScratchTable
@@ -102,8 +103,7 @@ class OrderTable:
         """Each order's latest update if it is newer than the stored row, which comes along as ``before``."""
         latest = latest_per_key(updates, "order_id", VERSION)
         stored = self._folder.read("orders", parts_of(updates))
-        concerned = lookup_summary(stored, updates.select("order_id").distinct(), "order_id", "left_semi")
-        before = concerned.select("order_id", F.struct("*").alias("before"))
+        before = mentioned_in(updates, stored, "order_id").select("order_id", F.struct("*").alias("before"))
         stored_version = F.struct(*[F.col("before")[name].alias(name) for name in VERSION])
         # Null sorts first, so any update is newer than an absent or never updated order.
         return latest.join(before, "order_id", "left").where(F.struct(*VERSION) > stored_version)

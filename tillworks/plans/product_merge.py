@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.constraints import convert, has_unfit_literal
-from tillworks.operators.joins import input_bytes
 from tillworks.operators.ordered import latest_per_key
+from tillworks.operators.skew import input_bytes
 from tillworks.schema import PRODUCTS
 from tillworks.session import run_together
 from tillworks.sources.files import folder_name

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.operators.joins import input_bytes
+from tillworks.operators.skew import input_bytes
 from tillworks.plans import sales_fact
 from tillworks.plans.listing_files import import_records
 from tillworks.plans.loading import copy_tables, load_batches, load_rows

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillworks.functions.columns import fingerprint
 from tillworks.listings.cleaning import with_total_amount
 from tillworks.operators.imputation import FillValues, fill, fill_values
-from tillworks.operators.records import USABLE, parse_records
+from tillworks.operators.records import FAULTY, parse_records
 from tillworks.schema import CLEANED_LISTINGS, CSV_RECORDS, LISTINGS
 from tillworks.sources import files
 from tillworks.streaming.runner import BATCH, CATCH_UP, StreamOptions, append_batch, arriving_files, read_batches, start_stateful
@@ -24,11 +24,10 @@ def start_cleaning(source: str, past_listings: DataFrame, output_dir: str, optio
     Copies may arrive any time apart, so the state never expires; it holds one fingerprint per distinct row.
     """
     spark = past_listings.sparkSession
-    parsed = parse_records(arriving_files(spark, source, CSV_RECORDS, options), LISTINGS)
-    is_usable = F.col("outcome").isin(*USABLE)
+    records = arriving_files(spark, source, CSV_RECORDS, options).where(F.col("record_text") != "")
     # Only faulty records keep their number and text, so that they are never copies of one another.
-    fault = F.when(~is_usable, F.struct(*CSV_RECORDS.names, "outcome"))
-    rows = parsed.where(F.col("outcome") != "empty").select("fields.*", fault.alias("fault"))
+    fault = F.when(F.col("outcome").isin(*FAULTY), F.struct(*CSV_RECORDS.names, "outcome"))
+    rows = parse_records(records, LISTINGS).select("fields.*", fault.alias("fault"))
     filled = fill(rows, _fixed_fill_values(past_listings, output_dir))
     distinct = filled.withColumn("row", fingerprint(filled.schema)).dropDuplicates(["row"]).drop("row")
 

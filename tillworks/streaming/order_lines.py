@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructType
 
-from tillworks.operators.joins import lookup, lookup_summary
+from tillworks.operators.joins import lookup, lookup_summary, mentioned_in
 from tillworks.schema import ORDER_ITEMS, ORDERS
 from tillworks.sources.scratch import ScratchTable
 from tillworks.sources.tables import read_if_written, write_table
@@ -30,7 +30,7 @@ def start_line_validation(
     def on_batch(lines: DataFrame, batch_id: int) -> None:
         checked, reasons = lines, []
         for parents, key, kind in ((orders, "order_id", "order"), (products, "product_id", "product")):
-            known = _named_in(lines, parents, key).select(key, F.lit(True).alias(kind))
+            known = mentioned_in(lines, parents, key).select(key, F.lit(True).alias(kind))
             checked = lookup_summary(checked, known, key, "left", keys_from=lines)
             reasons.append(F.when(F.col(key).isNotNull() & F.col(kind).isNull(), f"unknown_{kind}"))
         reason = F.coalesce(*reasons, F.when(F.col("unit_price") <= 0, "invalid_price"))
@@ -68,7 +68,7 @@ def start_line_details(
         # Waiting lines alternate between two folders, so a replayed batch finds those of the batch before it intact.
         waiting = read_if_written(spark, f"{output_dir}/waiting_lines/{(batch_id - 1) % 2}", named.schema)
         seen = read_batches(spark, output_dir, "orders_seen", new_orders.schema).where(F.col(BATCH) < batch_id).drop(BATCH)
-        orders = _named_in(new_lines, seen, "order_id").unionByName(new_orders).withColumn("matched", F.lit(True))
+        orders = mentioned_in(new_lines, seen, "order_id").unionByName(new_orders).withColumn("matched", F.lit(True))
 
         with ScratchTable(lookup(named.unionByName(waiting), orders, "order_id", "left")) as joined:
             matched = joined.rows.where("matched").select(*StructType.fromDDL(_DETAILS).names)
@@ -81,8 +81,3 @@ def start_line_details(
 
 def read_line_details(spark: SparkSession, output_dir: str) -> DataFrame:
     return read_batches(spark, output_dir, "details", StructType.fromDDL(_DETAILS)).drop(BATCH)
-
-
-def _named_in(lines: DataFrame, parents: DataFrame, key: str) -> DataFrame:
-    """The parents that a batch of lines points to. For a small batch the large table is scanned but not shuffled."""
-    return lookup_summary(parents, lines.select(key).distinct(), key, "left_semi")
