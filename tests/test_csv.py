@@ -147,6 +147,13 @@ def test_export_is_read_back_exactly_here_and_by_other_tools(spark, tmp_path):
     assert_same_rows(parsed, rows)
 
 
+def test_extreme_numbers_survive_an_export(spark, tmp_path):
+    rows = [(float("-inf"), -(2**63), True), (5e-324, 2**63 - 1, False), (0.1 + 0.2, None, None)]
+    schema = StructType.fromDDL("number double, count bigint, flag boolean")
+    write_csv(frame(spark, rows, schema), str(tmp_path / "export"))
+    assert sorted(rows_of(read_export(spark, str(tmp_path / "export"), schema))) == rows
+
+
 def test_import_writes_typed_rows_and_quarantines_raw_text(spark, tmp_path):
     records = frame(spark, enumerate(["a,1", "b", "", "c,x", "d,1,2"]), CSV_RECORDS)
     result = import_records(records, StructType.fromDDL("name string, count bigint"), str(tmp_path))

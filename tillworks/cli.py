@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillworks.catalog import named_queries
 from tillworks.plans.listing_files import clean_csv, profile_csv
-from tillworks.plans.loading import load_batches, load_rows
+from tillworks.plans.loading import load_batches, load_rows, refusal_summary
 from tillworks.plans.publishing import describe_reports, publish_reports
 from tillworks.plans.shop_run import run_shop
 from tillworks.plans.validation import validate_shop
@@ -58,8 +58,10 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.by_row:
         _show(load_rows(database, incoming, args.load_name).groupBy("table_name", "outcome").count())
     else:
-        verdicts = load_batches(database, incoming, args.load_name).groupBy("table_name", "accepted")
-        _show(verdicts.agg(F.count("*").alias("batches"), F.sum("row_count").alias("rows")))
+        verdicts = load_batches(database, incoming, args.load_name)
+        sizes = F.count("*").alias("batches"), F.sum("row_count").alias("rows")
+        _show(verdicts.groupBy("table_name", "accepted").agg(*sizes).orderBy("table_name", "accepted"))
+        _show(refusal_summary(verdicts).orderBy(F.desc("rows")))
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -77,7 +79,8 @@ def _validate(spark: SparkSession, args: argparse.Namespace) -> int:
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     """Create and load a shop database, publish its reports and validate it."""
     incoming = read_incoming(spark, args.data_dir)
-    run_shop(spark, incoming, args.database, args.location, args.output, _parameters(args), args.load_name).show(vertical=True)
+    summary = run_shop(spark, incoming, args.database, args.location, args.output, _parameters(args), args.load_name)
+    summary.show(vertical=True)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -100,7 +103,8 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     query, profile, clean = add("query", _query), add("profile-csv", _profile_csv), add("clean-csv", _clean_csv)
-    load, publish, validate, run = add("load", _load), add("publish", _publish), add("validate", _validate), add("run", _run)
+    load, publish, validate = add("load", _load), add("publish", _publish), add("validate", _validate)
+    run = add("run", _run)
 
     query.add_argument("query", choices=named_queries(), metavar="query", help="one of the names that 'list' shows")
     query.add_argument("--output", help="a new folder for the whole result as Parquet, instead of showing its start")
@@ -111,7 +115,7 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("data_dir", help="a folder that holds each input table as <name>.parquet")
     for command in (load, run):
         command.add_argument("location", help="the folder of the database")
-        command.add_argument("--load-name", default="first", help="reuse a name to resume; take a new one for new batches")
+        command.add_argument("--load-name", default="first", help="the same to resume, a new one for new batches")
     load.add_argument("--by-row", action="store_true", help="quarantine bad rows instead of refusing their batches")
     for command in (publish, validate):
         source = command.add_mutually_exclusive_group(required=True)
@@ -138,8 +142,10 @@ def _parameters(args: argparse.Namespace) -> ReportParameters:
 
 
 def _shop(spark: SparkSession, args: argparse.Namespace) -> Tables:
-    return read_shop(spark, args.data_dir) if args.data_dir else open_database(spark, args.database, args.location).tables()
+    if args.data_dir:
+        return read_shop(spark, args.data_dir)
+    return open_database(spark, args.database, args.location).tables()
 
 
 def _show(rows: DataFrame) -> None:
-    rows.show(SHOWN_ROWS, truncate=40)
+    rows.show(SHOWN_ROWS, truncate=60)

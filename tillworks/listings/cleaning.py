@@ -55,16 +55,29 @@ def valid_rating() -> Column:
 
 def standardize(listings: DataFrame) -> DataFrame:
     """Tidy titles and categories, and type displayed prices and dates. What cannot be understood becomes null."""
-    return listings.select(
+    tidied = {name: tidy(F.col(name)) for name in ("title", "category", "final_price", "listed_on")}
+    return listings.withColumns(tidied).select(
         "listing_code",
-        tidy(F.col("title")).alias("title"),
-        F.lower(tidy(F.col("category"))).alias("category"),
-        displayed_price(tidy(F.col("final_price"))).alias("final_price"),
-        displayed_date(tidy(F.col("listed_on"))).alias("listed_on"),
+        "title",
+        F.lower("category").alias("category"),
+        displayed_price(F.col("final_price")).alias("final_price"),
+        displayed_date(F.col("listed_on")).alias("listed_on"),
         valid_rating().alias("rating"),
     )
 
 
+def size_availability(listings: DataFrame) -> DataFrame:
+    """For each category and size: how many distinct listings offer it, and how many of those are known to be in stock.
+
+    Categories are tidied and in lower case, sizes tidied and in upper case.
+    """
+    sizes = F.array_distinct(F.array_compact(F.transform(F.split(F.upper("sizes"), ","), tidy)))
+    offers = drop_duplicates(listings).withColumn("size", F.explode(sizes))
+    return offers.groupBy(F.lower(tidy(F.col("category"))).alias("category"), "size").agg(
+        F.count("*").alias("listing_count"), F.count_if("in_stock").alias("in_stock_count")
+    )
+
+
 def category_summary(cleaned: DataFrame) -> DataFrame:
     """The size, ratings, mean list price and total amount of each category of cleaned listings."""
     return cleaned.groupBy("category").agg(

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillworks.listings import cleaning
 from tillworks.operators import duplicates, imputation, profiling
@@ -95,7 +94,8 @@ def listing_high_rated(spark: SparkSession, data_dir: str, threshold: float = cl
 
 def derive_total_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cleaned listing's list price times its number of ratings."""
-    return cleaning.clean(_listings(spark, data_dir)).select("title", "initial_price", F.col("ratings_count").cast("double"), "total_amount")
+    cleaned = imputation.numbers_as_double(cleaning.clean(_listings(spark, data_dir)))
+    return cleaned.select("title", "initial_price", "ratings_count", "total_amount")
 
 
 def drop_duplicate_listings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,5 +124,10 @@ def listing_category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.category_summary(cleaning.clean(_listings(spark, data_dir)))
 
 
+def listing_size_availability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which sizes each category offers, and how often they are in stock."""
+    return cleaning.size_availability(_listings(spark, data_dir))
+
+
 def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "listings")

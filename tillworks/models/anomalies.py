@@ -21,7 +21,9 @@ LINE_MEASURES = {"quantity": 0.3, "discount": 1.0, "price_against_catalog": 0.05
 ORDER_MEASURES = {"amount": 0.25, "amount_against_lines": 0.25}
 
 
-def flag_unusual_orders(products: DataFrame, orders: DataFrame, order_items: DataFrame, threshold: float = 3.0) -> DataFrame:
+def flag_unusual_orders(
+    products: DataFrame, orders: DataFrame, order_items: DataFrame, threshold: float = 3.0
+) -> DataFrame:
     """The orders with a measure that lies more than ``threshold`` times as far from its middle as usual values do.
 
     Quantities, discounts and prices of lines are compared with those of the product's category; totals with all
@@ -43,13 +45,15 @@ def flag_unusual_orders(products: DataFrame, orders: DataFrame, order_items: Dat
 
     names = [*ORDER_MEASURES, *LINE_MEASURES]
     reasons = F.array_join(labels_where({name: F.col(name) > threshold for name in names}), ",")
-    return scored.where(F.greatest(*names) > threshold).select(
-        *orders.columns, "lines_amount", F.round(F.greatest(*names), 2).alias("score"), reasons.alias("reasons"), "item_id"
+    score = F.greatest(*names)
+    return scored.where(score > threshold).select(
+        *orders.columns, "lines_amount", F.round(score, 2).alias("score"), reasons.alias("reasons"), "item_id"
     )
 
 
 def _scored_lines(products: DataFrame, order_items: DataFrame) -> DataFrame:
-    catalog = products.select("product_id", "category", F.when(F.col("unit_price") > 0, F.col("unit_price")).alias("listed"))
+    listed = F.when(F.col("unit_price") > 0, F.col("unit_price"))
+    catalog = products.select("product_id", "category", listed.alias("listed"))
     lines = materialize(
         lookup(order_items, catalog, "product_id", "left").select(
             "order_id",

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import month_label
 from tillworks.functions.money import sum_or_zero
-from tillworks.operators.joins import lookup
 from tillworks.reports.products import monthly_units
 from tillworks.sources.scratch import materialize
 
@@ -31,11 +30,12 @@ def forecast_category_demand(
     share. Only the shop's monthly totals are collected to find those factors; the trends are fitted by an aggregate.
     """
     categories = products.where(F.col("category").isNotNull()).select("product_id", "category")
-    sold = lookup(monthly_units(orders, order_items.where(F.col("quantity") > 0)), categories, "product_id", keys_from=order_items)
+    sold = monthly_units(orders, order_items.where(F.col("quantity") > 0)).join(categories, "product_id")
     first_month = cut_off.year * 12 + cut_off.month - 1
     # Time counts in months from the cut-off, so the training months are the negative ones.
     time, units = F.col("time"), F.col("units")
-    demand = materialize(sold.groupBy("category", (F.col("month") - first_month).alias("time")).agg(F.sum("units_sold").alias("units")))
+    by_month = sold.groupBy("category", (F.col("month") - first_month).alias("time"))
+    demand = materialize(by_month.agg(F.sum("units_sold").alias("units")))
     totals = dict(demand.where(time < 0).groupBy(time).agg(F.sum(units)).collect())
     seasons, solver = _fit_seasons(totals)
 
@@ -49,7 +49,8 @@ def forecast_category_demand(
     fitted = demand.groupBy("category").agg(level.alias("level"), slope.alias("slope"), actuals.alias("actuals"))
     ahead = fitted.where(F.col("level").isNotNull()).select("*", F.posexplode("actuals").alias("time", "actual_units"))
     forecast = F.round(F.greatest((F.col("level") + F.col("slope") * time) * season(time), F.lit(0.0)), 3)
-    return ahead.select("category", month_label(time + first_month).alias("month"), "actual_units", forecast.alias("forecast_units"))
+    month = month_label(time + first_month)
+    return ahead.select("category", month.alias("month"), "actual_units", forecast.alias("forecast_units"))
 
 
 def _fit_seasons(totals: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:

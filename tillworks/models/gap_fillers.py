@@ -61,12 +61,14 @@ def predict_categories(listings: DataFrame) -> DataFrame:
     (a noisy-OR model). A title without known words gets the most frequent category. The votes are a table, not a
     matrix, so any number of words and categories will do.
     """
-    rows = listings.select("listing_code", "title", folded(F.col("category")).alias("known_category"), is_held_out().alias("held_out"))
+    known = folded(F.col("category"))
+    rows = listings.select("listing_code", "title", known.alias("known_category"), is_held_out().alias("held_out"))
     examples = rows.where(F.col("title").isNotNull() & F.col("known_category").isNotNull() & ~F.col("held_out"))
     word = F.explode(F.array_distinct(words(F.col("title")))).alias("word")
     title_words = rows.select("title").distinct().select("title", word)
+    votes = _word_votes(examples.select(word, "known_category"))
     winners = (
-        lookup_summary(title_words, _word_votes(examples.select(word, "known_category")), "word", keys_from=rows.select(word))
+        lookup_summary(title_words, votes, "word", keys_from=rows.select(word))
         .groupBy("title", "category")
         .agg((-F.sum("votes")).alias("doubt"))
         .groupBy("title")
@@ -99,8 +101,8 @@ def _traits() -> Column:
 
 def _word_votes(sightings: DataFrame) -> DataFrame:
     """Each word's ``votes`` per ``category``. They are whole numbers, so their sums do not depend on row order."""
-    counts = sightings.groupBy("word", F.col("known_category").alias("category")).agg(F.count("*").alias("titles"))
-    totals = counts.groupBy("word").agg(F.sum("titles").alias("all_titles"))
-    share = F.col("titles") / (F.col("all_titles") + 1)
+    counts = materialize(sightings.groupBy("word", F.col("known_category").alias("category")).count())
+    totals = counts.groupBy("word").agg(F.sum("count").alias("total"))
+    share = F.col("count") / (F.col("total") + 1)
     votes = F.round(-1000 * F.log1p(-share)).cast("bigint").alias("votes")
-    return lookup(counts, totals, "word", keys_from=sightings).where(share >= MIN_WORD_SHARE).select("word", "category", votes)
+    return lookup(counts, totals, "word").where(share >= MIN_WORD_SHARE).select("word", "category", votes)

@@ -28,10 +28,11 @@ def match_listings(listings: DataFrame, products: DataFrame) -> DataFrame:
     """
     entries = materialize(_catalog_entries(products))
     titles = materialize(listings.select("title").distinct().withColumn("words", _plain_words("title")).dropna())
-    phrases = entries.groupBy("phrase", "kind").agg(F.count("*").alias("namesakes"), F.min("product_id").alias("first_id"))
+    phrases = entries.groupBy("phrase", "kind").agg(
+        F.count("*").alias("namesakes"), F.min("product_id").alias("first_id")
+    )
     lengths = entries.agg(F.collect_set("length")).first()[0]
-    readings = _readings(titles, entries)
-    best = _best_phrases(lookup(_runs(readings, lengths), phrases, "phrase", keys_from=_runs(titles, lengths)))
+    best = _best_phrases(lookup(_runs(materialize(_readings(titles, entries)), lengths), phrases, "phrase"))
 
     price = F.col("unit_price").cast("double").alias("initial_price")
     same_price = entries.groupBy("phrase", "kind", price).agg(F.min("product_id").alias("priced_id"))
@@ -66,7 +67,7 @@ def _phrase(run: Column) -> Column:
 
 def _catalog_entries(products: DataFrame) -> DataFrame:
     """The phrases by which a title can point to each product, or to its brand."""
-    split = products.select("product_id", "unit_price", _plain_words("brand").alias("brand"), _plain_words("product_name").alias("name"))
+    split = products.withColumns({"brand": _plain_words("brand"), "name": _plain_words("product_name")})
     has_brand, has_name = (F.coalesce(F.array_size(part), F.lit(0)) > 0 for part in ("brand", "name"))
     forms = {
         "brand_and_name": F.when(has_brand & has_name, F.concat("brand", "name")),
@@ -74,13 +75,14 @@ def _catalog_entries(products: DataFrame) -> DataFrame:
         "unbranded_name": F.when(~has_brand, F.col("name")),
         "brand": F.col("brand"),
     }
-    entries = split.unpivot(["product_id", "unit_price"], [run.alias(kind) for kind, run in forms.items()], "kind", "run")
+    runs = [run.alias(kind) for kind, run in forms.items()]
+    entries = split.unpivot(["product_id", "unit_price"], runs, "kind", "run")
     described = entries.withColumns({"phrase": _phrase(F.col("run")), "length": F.array_size("run")})
     return described.where(F.col("length") > 0).drop("run")
 
 
 def _readings(titles: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each title's words, and once more with one word replaced wherever an unknown word is one slip from a known one."""
+    """Each title's words, and one more reading for each unknown word in it that is one slip from a known one."""
     word = F.col("word")
     correctable = F.length(word).between(MIN_CORRECTED_LETTERS - 1, MAX_CORRECTED_LETTERS) & ~word.rlike(r"\p{N}")
     known = entries.select(F.explode(F.split("phrase", " ")).alias("word")).where(correctable).groupBy(word).count()
@@ -97,21 +99,23 @@ def _readings(titles: DataFrame, entries: DataFrame) -> DataFrame:
     )
     unknown = placed.select(word).distinct().join(known, "word", "left_anti").select(word, stem)
     corrections = unknown.join(likeliest, "stem").groupBy(word).agg(F.max("known")["word"].alias("corrected"))
-    replaced = F.transform("words", lambda each, index: F.when(index == F.col("index"), F.col("corrected")).otherwise(each))
+    replaced = F.transform("words", lambda each, at: F.when(at == F.col("index"), F.col("corrected")).otherwise(each))
     corrected = lookup_summary(placed, corrections, "word").select("title", replaced, F.lit(True))
     return titles.withColumn("spelling_corrected", F.lit(False)).union(corrected)
 
 
 def _runs(readings: DataFrame, lengths: list[int]) -> DataFrame:
     """Every run of consecutive words that is as long as some catalog phrase."""
-    fitting = readings.withColumn("length", F.explode(F.lit(lengths).cast("array<int>"))).where(F.col("length") <= F.size("words"))
-    placed = fitting.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("words") - F.col("length") + 1)))
+    last_start = F.size("words") - F.col("length") + 1
+    fitting = readings.withColumn("length", F.explode(F.lit(lengths).cast("array<int>"))).where(last_start >= 1)
+    placed = fitting.withColumn("start", F.explode(F.sequence(F.lit(1), last_start)))
     return placed.withColumn("phrase", _phrase(F.slice("words", "start", "length"))).drop("words", "start")
 
 
 def _best_phrases(hits: DataFrame) -> DataFrame:
     """Each title's longest product phrase, as written rather than corrected where both are as long."""
-    hit = F.struct("length", (~F.col("spelling_corrected")).alias("as_written"), "kind", "phrase", "namesakes", "first_id")
+    as_written = (~F.col("spelling_corrected")).alias("as_written")
+    hit = F.struct("length", as_written, "kind", "phrase", "namesakes", "first_id")
     kind = F.col("kind")
     titles = hits.groupBy("title").agg(
         F.max(F.when(kind.isin("brand_and_name", "unbranded_name"), hit)).alias("sure"),

@@ -41,7 +41,8 @@ def recommend_products(spark: SparkSession, data_dir: str, **parameters) -> Data
 
 def match_listings_to_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link listings to the catalog products that they describe, and compare their prices."""
-    return matching.match_listings(read_table(spark, data_dir, "listings"), read_table(spark, data_dir, "shop_products"))
+    listings, products = (read_table(spark, data_dir, name) for name in ("listings", "shop_products"))
+    return matching.match_listings(listings, products)
 
 
 def flag_unusual_orders(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:

@@ -36,7 +36,9 @@ def recommend_products(shop: Tables, k: int = 5, cut_off: date = CUT_OFF) -> Dat
     purchases = materialize(lookup(known_lines, orders, "order_id", keys_from=lines))
     owned = materialize(purchases.select("customer_id", "product_id").distinct())
 
-    suggested, popular = run_together(owned.sparkSession, [lambda: _suggested(purchases, owned), lambda: _popular(owned, k)])
+    suggested, popular = run_together(
+        owned.sparkSession, [lambda: _suggested(purchases, owned), lambda: _popular(owned, k)]
+    )
     candidates = (
         suggested.unionByName(popular, allowMissingColumns=True)
         .unionByName(owned.withColumn("owned", F.lit(True)), allowMissingColumns=True)
@@ -45,7 +47,8 @@ def recommend_products(shop: Tables, k: int = 5, cut_off: date = CUT_OFF) -> Dat
         .where(F.col("owned") == 0)
     )
     best_first = [F.desc("strength"), F.asc_nulls_last("rank"), "product_id"]
-    return first_per_group(candidates, ["customer_id"], best_first, k, "position").select("customer_id", "position", "product_id")
+    best = first_per_group(candidates, ["customer_id"], best_first, k, "position")
+    return best.select("customer_id", "position", "product_id")
 
 
 def _suggested(purchases: DataFrame, owned: DataFrame) -> DataFrame:
@@ -67,10 +70,12 @@ def _suggested(purchases: DataFrame, owned: DataFrame) -> DataFrame:
 def _popular(owned: DataFrame, k: int) -> DataFrame:
     """Products with their popularity ``rank``, among them each customer's ``k`` most popular ones not yet bought."""
     buyers = materialize(owned.groupBy("product_id").agg(F.count("*").alias("buyers")))
-    ranks = materialize(scan_in_order(buyers, [], [-F.col("buyers"), "product_id"], totals={"rank": F.lit(1)}).drop("buyers"))
+    ranked = scan_in_order(buyers, [], [-F.col("buyers"), "product_id"], totals={"rank": F.lit(1)})
+    ranks = materialize(ranked.drop("buyers"))
     sizes = owned.groupBy("customer_id").agg(F.count("*").alias("size"))
     # The first k ranks that a customer lacks lie at the very top, or shortly after an early rank that they own.
-    early = lookup(lookup(owned, ranks, "product_id"), sizes, "customer_id", keys_from=owned).where(F.col("rank") < F.col("size") + k)
+    owned_ranks = lookup(lookup(owned, ranks, "product_id"), sizes, "customer_id", keys_from=owned)
+    early = owned_ranks.where(F.col("rank") < F.col("size") + k)
     starts = early.select("customer_id", "rank").union(sizes.select("customer_id", F.lit(0)))
     nearby = starts.withColumn("rank", F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + k)))
     return lookup(nearby, ranks, "rank")

@@ -24,7 +24,8 @@ def segment_customers(customers: DataFrame, orders: DataFrame, segments: int = 5
     if not any(deviations):
         return buyers.withColumn("segment", F.lit(0))
 
-    scaled = [(log - mean) / deviation if deviation else F.lit(0.0) for log, mean, deviation in zip(logs, means, deviations)]
+    # A measure that is the same for everyone is not scaled, and so is 0 throughout.
+    scaled = [(log - mean) / (deviation or 1.0) for log, mean, deviation in zip(logs, means, deviations)]
     points = buyers.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
     spending = [center[MEASURES.index("total_spending")] for center in model.clusterCenters()]

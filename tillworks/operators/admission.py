@@ -78,7 +78,7 @@ def beaten_batches(claims: DataFrame) -> DataFrame:
     losers = []
     while True:
         states = materialize(_settle_ranges(_contested(claims)))
-        won, waiting, lost = (states.where(F.col("state") == state).select("batch_id") for state in (_WON, _WAITING, _LOST))
+        won, waiting, lost = (states.where(F.col("state") == state).drop("state") for state in (_WON, _WAITING, _LOST))
         losers.append(lost)
         if waiting.isEmpty():
             return union_all(losers)
@@ -103,7 +103,9 @@ def _screen(incoming: DataFrame, spec: TableSpec, stored: Mapping[str, DataFrame
     for name in spec.unique:
         values = incoming.where(F.col(name).isNotNull()).select("batch_id", name)
         offenders[f"{name} repeats in the batch"] = values.groupBy("batch_id", name).count().where(F.col("count") > 1)
-        offenders[f"{name} is already stored"] = lookup(values, _values(stored[spec.name], spec, name), name, "left_semi")
+        # Stored rows may never have been checked, so only their key is trusted to be unique.
+        held = stored[spec.name].select(name) if name == spec.key else stored[spec.name].select(name).distinct()
+        offenders[f"{name} is already stored"] = lookup(values, held, name, "left_semi")
     for name, parent in spec.foreign_keys.items():
         offenders[f"{name} has no parent"] = check_foreign_key(incoming.select("batch_id", name), name, stored[parent])
     findings = union_all(rows.select("batch_id", F.lit(reason).alias("reason")) for reason, rows in offenders.items())
@@ -112,11 +114,6 @@ def _screen(incoming: DataFrame, spec: TableSpec, stored: Mapping[str, DataFrame
     return batches.join(related, "batch_id", "left").select("batch_id", "row_count", reasons.alias("reasons"))
 
 
-def _values(table: DataFrame, spec: TableSpec, name: str) -> DataFrame:
-    """The stored values of a unique column. Stored rows may never have been checked, so only the key is trusted."""
-    return table.select(name) if name == spec.key else table.select(name).distinct()
-
-
 def _fail(rows: DataFrame, condition: Column, outcome: str) -> DataFrame:
     return rows.withColumn("outcome", F.coalesce("outcome", F.when(condition, outcome)))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import lookup, union_all
@@ -32,8 +32,8 @@ def sigma_clip(
         raise ValueError("fewer than one standard deviation could discard every value")
     finite = rows.where(F.abs(value) < float("inf"))
     # Wrapped in a struct, the null group joins like any other.
-    counted = finite.groupBy(F.struct(group).alias("group"), F.col(value).alias("value")).agg(F.count("*").alias("copies"))
-    histogram = materialize(counted)
+    distinct_values = finite.groupBy(F.struct(group).alias("group"), F.col(value).alias("value"))
+    histogram = materialize(distinct_values.agg(F.count("*").alias("copies")))
     sizes = histogram.groupBy("group").agg(F.sum("copies").alias("total"), F.count("*").alias("distinct_values"))
     wide = sizes.where(F.col("distinct_values") > max_values).select("group")
 
@@ -49,7 +49,8 @@ def sigma_clip(
     results.append(clipped.withColumn("group", F.struct(F.col("key").alias(group))).drop("key"))
 
     discarded = (F.col("total") - F.col("kept_count")).alias("discarded_count")
-    return union_all(results).join(sizes, "group").select("group.*", "kept_count", discarded, "mean", "lowest", "highest")
+    described = union_all(results).join(sizes, "group")
+    return described.select("group.*", "kept_count", discarded, "mean", "lowest", "highest")
 
 
 def _clipper(reach: float) -> Callable[[pd.DataFrame], pd.DataFrame]:
@@ -76,7 +77,8 @@ def _clip_across_tasks(histogram: DataFrame, reach: float) -> DataFrame:
     value, copies = F.col("value"), F.col("copies")
 
     def describe(kept: DataFrame) -> DataFrame:
-        # Sums are taken around the previous pass's mean, where they lose no precision.
+        # Sums are taken around the previous pass's mean. If that proves far off they are not ``precise``, and the
+        # next pass only takes them again.
         shift = F.sum(copies * (value - F.col("mean"))) / F.sum(copies)
         variance = F.sum(copies * F.pow(value - F.col("mean"), 2)) / F.sum(copies) - shift * shift
         return kept.groupBy("group").agg(
@@ -88,7 +90,7 @@ def _clip_across_tasks(histogram: DataFrame, reach: float) -> DataFrame:
             ((shift * shift <= variance) | (F.max("mean") + shift == F.max("mean"))).alias("precise"),
         )
 
-    def too_far(candidate: str):
+    def too_far(candidate: str) -> Column:
         return F.col("precise") & (F.abs(F.col(candidate) - F.col("mean")) > F.col("limit"))
 
     varied = F.col("lowest") < F.col("highest")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import lookup
@@ -26,9 +26,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return graph.rows.toDF("node", "root")
 
 
-def _downward(rows: DataFrame, one, other) -> DataFrame:
+def _downward(rows: DataFrame, one: Column, other: Column) -> DataFrame:
     """Distinct edges from the ``high`` end to the ``low`` end."""
-    return rows.where(one != other).select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low")).distinct()
+    ends = F.greatest(one, other).alias("high"), F.least(one, other).alias("low")
+    return rows.where(one != other).select(*ends).distinct()
 
 
 def _least_neighbours(edges: DataFrame) -> DataFrame:

@@ -51,11 +51,10 @@ def check_foreign_key(child: DataFrame, column: str, parent: DataFrame, key: str
 
 def check_types(literals: DataFrame, spec: TableSpec) -> DataFrame:
     """Each row once for every literal that does not fit its declared type, with ``column_name`` and ``literal``."""
-    findings = [
-        F.when(is_unfit(column), F.struct(F.lit(column.name).alias("column_name"), F.col(column.name).cast("string").alias("literal")))
-        for column in spec.columns
-        if not column.is_id
-    ]
+    findings = []
+    for column in spec.columns:
+        finding = F.struct(F.lit(column.name).alias("column_name"), F.col(column.name).cast("string").alias("literal"))
+        findings.append(F.when(is_unfit(column), finding))
     return literals.select("*", F.inline(F.array(*findings))).where(F.col("column_name").isNotNull())
 
 
@@ -66,9 +65,10 @@ def has_unfit_literal(spec: TableSpec) -> Column:
 def apply_defaults(literals: DataFrame, spec: TableSpec) -> DataFrame:
     """Add the declared columns that an insert leaves out, holding their default or else null."""
     omitted = [column for column in spec.columns if column.name not in literals.columns]
-    return literals.select("*", *[F.lit(column.default).cast(column.data_type).alias(column.name) for column in omitted])
+    return literals.withColumns({column.name: F.lit(column.default).cast(column.data_type) for column in omitted})
 
 
 def convert(literals: DataFrame, spec: TableSpec, keep: Sequence[str] = ()) -> DataFrame:
     """Typed rows with defaults applied, after the columns to ``keep``. Unfit literals become null, so check first."""
-    return apply_defaults(literals, spec).select(*keep, *[converted(column).alias(column.name) for column in spec.columns])
+    values = [converted(column).alias(column.name) for column in spec.columns]
+    return apply_defaults(literals, spec).select(*keep, *values)

@@ -5,6 +5,8 @@ Copies are merged inside each task before the shuffle, so a row that repeats a b
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
@@ -12,6 +14,7 @@ from pyspark.sql.types import StringType, StructField
 from tillworks.functions.columns import fingerprint, labels_where, named, present
 from tillworks.functions.text import short_identity
 from tillworks.operators.imputation import FillValues, fill
+from tillworks.operators.joins import lookup_summary
 
 
 def drop_duplicates(df: DataFrame) -> DataFrame:
@@ -54,6 +57,18 @@ def conflicting_versions(df: DataFrame, key: str) -> DataFrame:
     return summary.where(F.col("version_count") > 1)
 
 
+def later_copies(df: DataFrame, key: str, columns: Sequence[str], first_as: str) -> DataFrame:
+    """The rows that agree in the given columns with a row of smaller key, and the smallest such key in ``first_as``.
+
+    That gives n - 1 rows for n copies, never all their pairs.
+    """
+    # Wrapped in a struct, null values join like any other.
+    rows = df.withColumn("_values", F.struct(*columns))
+    groups = rows.groupBy("_values").agg(F.min(key).alias(first_as), F.count("*").alias("_rows"))
+    copies = lookup_summary(rows, groups.where(F.col("_rows") > 1).drop("_rows"), "_values")
+    return copies.where(F.col(key) > F.col(first_as)).select(*df.columns, first_as)
+
+
 def _identity(field: StructField) -> Column:
     return short_identity(named(field.name)) if isinstance(field.dataType, StringType) else present(field)
 

@@ -7,6 +7,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillworks.operators.skew import fits_broadcast, hot_key_test, is_small
 from tillworks.session import shuffle_partitions
@@ -31,12 +32,16 @@ def lookup(
     null among them. Their rows are salted over all tasks, and only their matches in the table are repeated.
     Adaptive execution alone would miss them whenever the table is itself an aggregate.
 
-    If ``rows`` is costly to compute, pass the table that its keys come from as ``keys_from`` to be sampled instead.
+    If ``rows`` comes out of another join, pass the table that its keys come from as ``keys_from``. That is then sized
+    and sampled instead.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if is_small(rows) or fits_broadcast(table):
-        return rows.join(table, keys, how)
-    is_hot = hot_key_test(rows if keys_from is None else keys_from, keys)
+    origin = rows if keys_from is None else keys_from
+    if is_small(origin):
+        # Spark broadcasts the left side only of an inner join; for the others it would shuffle all of a large table.
+        needs_all = how == "inner" or is_small(table) or fits_broadcast(table)
+        return rows.join(table if needs_all else mentioned_in(origin, table, *keys), keys, how)
+    is_hot = None if fits_broadcast(table) else hot_key_test(origin, keys)
     if is_hot is None:
         return rows.join(table, keys, how)
 
@@ -54,13 +59,28 @@ def lookup_summary(
     how: str = "inner",
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """``lookup`` in an aggregate that is probably, but not provably, far smaller than its input."""
-    return lookup(rows, _measured(summary, before=rows), on, how, keys_from)
+    """``lookup`` in an aggregate that is probably, but not provably, far smaller than its input.
+
+    Spark guesses an aggregate's size from its input and would shuffle the rows to meet it. Before a large join the
+    summary is therefore written out, so that its true size decides whether it is broadcast.
+    """
+    return lookup(rows, summary if is_small(rows) else materialize(summary), on, how, keys_from)
+
+
+def mentioned_in(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    """The part of a table without hot keys that the rows mention. For few rows it is read but not shuffled."""
+    wanted = rows.select(*keys).distinct()
+    if not is_small(table):
+        wanted = materialize(wanted)
+    return within_key_range(wanted, table, keys[-1]).join(wanted, list(keys), "left_semi")
 
 
-def mentioned_in(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """The part of a table with unique keys that the rows mention. For few rows it is scanned but not shuffled."""
-    return table.join(_measured(rows.select(key).distinct(), before=table), key, "left_semi")
+def within_key_range(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A large table narrowed to the range of the rows' ids, so that a batch of recent rows skips its older files."""
+    if is_small(table) or not isinstance(table.schema[key].dataType, IntegralType):
+        return table
+    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+    return table.where(F.col(key).between(lowest, highest))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -70,12 +90,3 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
 def union_labelled(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of all parts, each with the name of its part in a leading column."""
     return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
-
-
-def _measured(summary: DataFrame, before: DataFrame) -> DataFrame:
-    """An aggregate ready for a join with other rows: written out first, if those are many.
-
-    Spark guesses an aggregate's size from its input and would shuffle the other rows to meet it. Once it is written,
-    its true size decides whether it is broadcast.
-    """
-    return summary if is_small(before) else materialize(summary)

@@ -10,7 +10,8 @@ from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, Str
 
 from tillworks.functions.columns import any_of, named
 from tillworks.functions.csv_fields import field_texts, is_well_formed, typed
-from tillworks.operators.profiling import per_column, preview
+from tillworks.operators.profiling import preview
+from tillworks.sources.tables import one_row
 
 # Outcomes of the records that give a row, and of those to be set aside. The only other outcome is "empty".
 USABLE = ("ok", "padded")
@@ -70,19 +71,26 @@ def infer_types(texts: DataFrame) -> DataFrame:
     The type is ``bigint`` for integers without a gap, ``double`` for other numbers and for a column without values,
     ``boolean`` for true and false, and else ``string``. A single value of another kind makes its column text.
     """
-
-    def inferred_type(text: Column) -> Column:
-        integers, numbers, booleans = (F.count(typed(text, kind())) for kind in (LongType, DoubleType, BooleanType))
-        return (
-            F.when((integers > 0) & (integers == F.count("*")), "bigint")
-            .when(numbers == F.count(text), "double")
-            .when(booleans == F.count(text), "boolean")
-            .otherwise("string")
-        )
-
-    profile = per_column(texts, inferred_type=inferred_type, non_null_count=F.count)
-    null_count = (F.col("row_count") - F.col("non_null_count")).alias("null_count")
-    return profile.select("column_name", "position", "inferred_type", "row_count", "non_null_count", null_count)
+    # A blank row that counts for nothing keeps the columns of an empty table in the result.
+    blank = one_row(texts.sparkSession, F.array_repeat(F.lit(None), len(texts.columns)), F.lit(0))
+    rows = texts.select(F.array(*map(named, texts.columns)).alias("texts"), F.lit(1).alias("weight")).union(blank)
+    text, row_count = F.col("text"), F.sum("weight")
+    integers, numbers, booleans = (F.count(typed(text, kind())) for kind in (LongType, DoubleType, BooleanType))
+    inferred_type = (
+        F.when((integers > 0) & (integers == row_count), "bigint")
+        .when(numbers == F.count(text), "double")
+        .when(booleans == F.count(text), "boolean")
+        .otherwise("string")
+    )
+    columns = rows.select("weight", F.posexplode("texts").alias("index", "text")).groupBy("index")
+    return columns.agg(
+        F.lit(texts.columns)[F.col("index")].alias("column_name"),
+        (F.col("index") + 1).alias("position"),
+        inferred_type.alias("inferred_type"),
+        row_count.alias("row_count"),
+        F.count(text).alias("non_null_count"),
+        (row_count - F.count(text)).alias("null_count"),
+    ).drop("index")
 
 
 def with_types(texts: DataFrame, schema: StructType) -> DataFrame:

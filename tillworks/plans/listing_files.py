@@ -14,7 +14,7 @@ from tillworks.operators.records import USABLE, faulty_records, parse_records
 from tillworks.session import run_together
 from tillworks.sources import files
 from tillworks.sources.csv_files import read_csv, read_export, write_csv
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import materialize, scratch_scope
 from tillworks.sources.tables import write_table, write_tables
 
 logger = logging.getLogger(__name__)
@@ -42,14 +42,15 @@ def profile_csv(spark: SparkSession, source: str) -> DataFrame:
     return read_csv(spark, source).profile
 
 
+@scratch_scope()
 def clean_csv(spark: SparkSession, source: str, target: str) -> CleaningResult:
     """Clean the listing CSV files in ``source``: infer types, fill gaps, remove duplicates and add ``total_amount``.
 
     ``target`` receives ``cleaned`` (CSV with a header), ``quarantine`` (the malformed records) and ``profile`` (types
     and missing values before filling). A rerun replaces these three and touches nothing else.
     """
-    export_path, quarantine_path, profile_path = outputs = [f"{target}/{name}" for name in ("cleaned", "quarantine", "profile")]
-    if any(files.is_within(spark, source, output) for output in outputs):
+    export_path, quarantine_path, profile_path = (f"{target}/{name}" for name in ("cleaned", "quarantine", "profile"))
+    if any(files.is_within(spark, source, output) for output in (export_path, quarantine_path, profile_path)):
         raise ValueError(f"cleaning into {target} would replace its own source")
 
     table = read_csv(spark, source)
@@ -84,7 +85,8 @@ def import_records(records: DataFrame, schema: StructType, target: str) -> DataF
     their raw text), replacing those of an earlier run. The result has each record's number, outcome and fields.
     """
     is_usable = F.col("outcome").isin(*USABLE)
-    parsed = materialize(parse_records(records, schema).withColumn("record_text", F.when(~is_usable, F.col("record_text"))))
+    text_if_needed = F.when(~is_usable, F.col("record_text"))
+    parsed = materialize(parse_records(records, schema).withColumn("record_text", text_if_needed))
     rows = parsed.where(is_usable).select("record_no", "fields.*")
     write_tables({"rows": rows, "quarantine": faulty_records(parsed)}, target)
     return parsed.select("record_no", "outcome", "fields.*")

@@ -18,7 +18,7 @@ from tillworks.operators.joins import lookup, union_labelled
 from tillworks.schema import SHOP_TABLES, TableSpec
 from tillworks.session import run_together
 from tillworks.sources.database import ShopDatabase
-from tillworks.sources.scratch import ScratchTable
+from tillworks.sources.scratch import materialize, scratch_scope
 from tillworks.sources.tables import Tables, write_table
 
 _VERDICTS = "batch_id bigint, row_count bigint, accepted boolean, reasons array<string>"
@@ -32,17 +32,19 @@ def load_batches(database: ShopDatabase, incoming: Tables, load_name: str = "bat
     also kept in ``<location>/load_log/<load_name>``.
     """
 
-    def load(spec: TableSpec) -> DataFrame:
-        log = database.log_folder(spec, load_name)
-        if not database.has_load(spec, load_name):
-            literals = apply_defaults(incoming[spec.name], spec)
-            stored = {name: database.table(name) for name in (spec.name, *spec.foreign_keys.values())}
-            verdicts = write_table(judge_batches(literals, spec, stored), log)
-            refused = verdicts.where(~F.col("accepted")).select("batch_id")
-            database.append(spec, convert(lookup(literals, refused, "batch_id", "left_anti"), spec), load_name)
-        return database.spark.read.schema(_VERDICTS).parquet(log)
+    def admit(spec: TableSpec, log: str) -> DataFrame:
+        literals = apply_defaults(incoming[spec.name], spec)
+        stored = {name: database.table(name) for name in (spec.name, *spec.foreign_keys.values())}
+        verdicts = write_table(judge_batches(literals, spec, stored), log)
+        return lookup(literals, verdicts.where(~F.col("accepted")).select("batch_id"), "batch_id", "left_anti")
+
+    return _load(database, load_name, admit, _VERDICTS)
+
 
-    return _parents_first(database, load)
+def refusal_summary(verdicts: DataFrame) -> DataFrame:
+    """How many batches and rows of each table every reason cost. A batch counts under each of its reasons."""
+    reasons = verdicts.select("table_name", F.explode("reasons").alias("reason"), "row_count")
+    return reasons.groupBy("table_name", "reason").agg(F.count("*").alias("batches"), F.sum("row_count").alias("rows"))
 
 
 def load_rows(database: ShopDatabase, incoming: Tables, load_name: str = "bulk") -> DataFrame:
@@ -51,23 +53,22 @@ def load_rows(database: ShopDatabase, incoming: Tables, load_name: str = "bulk")
     Bad rows go unchanged to ``<location>/quarantine/<table>``. The result has each table's ``row_id`` and ``outcome``.
     """
 
-    def load(spec: TableSpec) -> DataFrame:
-        log = database.log_folder(spec, load_name)
-        if not database.has_load(spec, load_name):
-            if not database.table(spec.name).isEmpty():
-                raise ValueError(f"a bulk load needs empty tables, but {database.qualified(spec.name)} has rows")
-            parents = {name: database.table(name) for name in spec.foreign_keys.values()}
-            with ScratchTable(judge_rows(apply_defaults(incoming[spec.name], spec), spec, parents)) as judged:
-                is_good = F.col("outcome") == LOADED
-                side_outputs = {
-                    log: judged.rows.select("row_id", "outcome"),
-                    f"{database.location}/quarantine/{spec.name}": judged.rows.where(~is_good),
-                }
-                run_together(database.spark, [partial(write_table, rows, path) for path, rows in side_outputs.items()])
-                database.append(spec, convert(judged.rows.where(is_good), spec), load_name)
-        return database.spark.read.schema(_OUTCOMES).parquet(log)
-
-    return _parents_first(database, load)
+    def admit(spec: TableSpec, log: str) -> DataFrame:
+        if not database.table(spec.name).isEmpty():
+            raise ValueError(f"a bulk load needs empty tables, but {database.qualified(spec.name)} has rows")
+        parents = {name: database.table(name) for name in spec.foreign_keys.values()}
+        judged = materialize(judge_rows(apply_defaults(incoming[spec.name], spec), spec, parents))
+        is_good = F.col("outcome") == LOADED
+        run_together(
+            database.spark,
+            [
+                lambda: write_table(judged.select("row_id", "outcome"), log),
+                lambda: write_table(judged.where(~is_good), f"{database.location}/quarantine/{spec.name}"),
+            ],
+        )
+        return judged.where(is_good)
+
+    return _load(database, load_name, admit, _OUTCOMES)
 
 
 def copy_tables(database: ShopDatabase, shop: Tables, load_name: str = "copy") -> None:
@@ -75,10 +76,25 @@ def copy_tables(database: ShopDatabase, shop: Tables, load_name: str = "copy") -
     run_together(database.spark, [partial(database.append, spec, shop[spec.name], load_name) for spec in SHOP_TABLES])
 
 
-def _parents_first(database: ShopDatabase, load: Callable[[TableSpec], DataFrame]) -> DataFrame:
-    """Load the tables without parents side by side, then the others in order, and gather their logs."""
-    roots = [spec for spec in SHOP_TABLES if not spec.foreign_keys]
-    root_logs = run_together(database.spark, [partial(load, spec) for spec in roots])
-    logs = {spec.name: log for spec, log in zip(roots, root_logs)}
-    logs.update((spec.name, load(spec)) for spec in SHOP_TABLES if spec.foreign_keys)
+def _load(
+    database: ShopDatabase, load_name: str, admit: Callable[[TableSpec, str], DataFrame], log_schema: str
+) -> DataFrame:
+    """Load every table that lacks this load, and gather the logs.
+
+    ``admit`` writes its log to the given folder and returns the literal rows to append. The append comes last, so a
+    table that has the load also has its complete log.
+    """
+
+    def load(spec: TableSpec) -> None:
+        if not database.has_load(spec, load_name):
+            with scratch_scope():
+                admitted = admit(spec, database.log_folder(spec, load_name))
+                database.append(spec, convert(admitted, spec), load_name)
+
+    run_together(database.spark, [partial(load, spec) for spec in SHOP_TABLES if not spec.foreign_keys])
+    for spec in SHOP_TABLES:
+        if spec.foreign_keys:
+            load(spec)
+    reader = database.spark.read.schema(log_schema)
+    logs = {spec.name: reader.parquet(database.log_folder(spec, load_name)) for spec in SHOP_TABLES}
     return union_labelled("table_name", logs)

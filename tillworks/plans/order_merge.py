@@ -20,7 +20,7 @@ from tillworks.operators.ordered import latest_per_key
 from tillworks.operators.skew import input_bytes
 from tillworks.session import run_together
 from tillworks.sources.partitioned import PART, TableFolder, buckets_for, parts_of, read_partitioned
-from tillworks.sources.scratch import ScratchTable
+from tillworks.sources.scratch import materialize, scratch_scope
 
 VERSION = ("changed_at", "update_id")
 
@@ -57,7 +57,9 @@ class OrderSummary:
         return stored.select("group", "order_count", F.when(F.col("amount_count") > 0, F.col("amount")).alias("amount"))
 
 
-SALES_BY_MONTH = OrderSummary("monthly_sales", lambda: month_of("order_date"), lambda month: F.coalesce(month, F.lit("undated")))
+SALES_BY_MONTH = OrderSummary(
+    "monthly_sales", lambda: month_of("order_date"), lambda month: F.coalesce(month, F.lit("undated"))
+)
 REVENUE_BY_STATUS = OrderSummary("revenue_by_status", lambda: F.col("status"), lambda status: F.lit("all"))
 
 
@@ -82,19 +84,20 @@ class OrderTable:
         """The current orders, with the ``last_update_id`` that was applied to each, if any."""
         return self._folder.read("orders").select(*self._columns, F.col("update_id").alias("last_update_id"))
 
+    @scratch_scope()
     def merge(self, delivery: DataFrame) -> None:
         """Insert the new orders of a delivery and move the known ones to their latest state."""
-        with ScratchTable(self._changes(self._bucketed(delivery))) as changes:
-            touched = parts_of(changes.rows)
-            if not touched:
-                return
-            after = changes.rows.drop("before")
-            untouched = self._folder.read("orders", touched).join(after, "order_id", "left_anti")
-            contents = {"orders": untouched.unionByName(after)}
-            if self._summary:
-                before = changes.rows.where(F.col("before").isNotNull()).select("before.*")
-                contents[self._summary.name] = self._summary_after(before, after)
-            self._folder.replace(contents)
+        changes = materialize(self._changes(self._bucketed(delivery)))
+        touched = parts_of(changes)
+        if not touched:
+            return
+        after = changes.drop("before")
+        untouched = self._folder.read("orders", touched).join(after, "order_id", "left_anti")
+        contents = {"orders": untouched.unionByName(after)}
+        if self._summary:
+            before = changes.where(F.col("before").isNotNull()).select("before.*")
+            contents[self._summary.name] = self._summary_after(before, after)
+        self._folder.replace(contents)
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*self._columns, *VERSION, self._folder.bucket("order_id").alias(PART))
@@ -117,9 +120,13 @@ class OrderTable:
 
 def deliveries(feed: DataFrame, count: int) -> list[DataFrame]:
     """Cut a stored backlog of the feed into ``count`` equal spans of arrival time, to be merged one after another."""
-    arrival = F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), F.col("received_at"))
-    first, last = feed.agg(F.min(arrival), F.max(arrival)).first()
+    epoch, received = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), F.col("received_at")
+    first, last = feed.agg(*[F.timestamp_diff("SECOND", epoch, end(received)) for end in (F.min, F.max)]).first()
     if first is None:
         return [feed]
-    span = (last - first) // count + 1
-    return [feed.where(arrival.between(start, start + span - 1)) for start in range(first, last + 1, span)]
+    spans, rest = [], feed
+    for number in range(1, count):
+        border = F.timestamp_add("SECOND", F.lit(first + (last - first) * number // count), epoch)
+        spans.append(rest.where(received < border))
+        rest = feed.where(received >= border)
+    return [*spans, rest]

@@ -16,24 +16,28 @@ from tillworks.sources.tables import Tables, write_tables
 def standard_reports(shop: Tables, parameters: ReportParameters = DEFAULTS) -> dict[str, DataFrame]:
     """The sixteen standard reports by name."""
     customers, products, orders, lines = (shop[name] for name in ("customers", "products", "orders", "order_items"))
-    p = parameters
+    collation, price = parameters.collation, parameters.price
     return {
         "order_line_details": standard.order_line_details(products, orders, lines),
         "customers_with_orders": standard.customers_with_orders(customers, orders),
         "orders_with_customer": standard.orders_with_customer(customers, orders),
-        "top_products": standard.top_products(products, lines, p.top, p.collation),
-        "top_customers": standard.top_customers(customers, orders, p.top),
+        "top_products": standard.top_products(products, lines, parameters.top, collation),
+        "top_customers": standard.top_customers(customers, orders, parameters.top),
         "monthly_sales": standard.monthly_sales(orders),
-        "revenue_by_status": standard.revenue_by_status(orders, p.collation),
-        "delivered_revenue": standard.delivered_revenue(orders, p.status, p.collation),
+        "revenue_by_status": standard.revenue_by_status(orders, collation),
+        "delivered_revenue": standard.delivered_revenue(orders, parameters.status, collation),
         "count_orders": standard.row_count(orders, "total_orders"),
-        "orders_with_status": standard.orders_with_status(orders, p.status, p.collation),
-        "orders_in_range": standard.orders_in_range(orders, p.ordered_from, p.ordered_to, p.excluded_status, p.collation),
-        "customers_joined_in": standard.customers_joined_in(customers, p.state, p.joined_from, p.joined_to, p.collation),
-        "products_above_price": standard.products_above_price(products, p.category, p.price, p.collation),
-        "avg_price_by_category": standard.avg_price_by_category(products, None, p.collation),
-        "categories_above_avg_price": standard.avg_price_by_category(products, p.price, p.collation),
-        "price_range_by_category": standard.price_range_by_category(products, p.collation),
+        "orders_with_status": standard.orders_with_status(orders, parameters.status, collation),
+        "orders_in_range": standard.orders_in_range(
+            orders, parameters.ordered_from, parameters.ordered_to, parameters.excluded_status, collation
+        ),
+        "customers_joined_in": standard.customers_joined_in(
+            customers, parameters.state, parameters.joined_from, parameters.joined_to, collation
+        ),
+        "products_above_price": standard.products_above_price(products, parameters.category, price, collation),
+        "avg_price_by_category": standard.avg_price_by_category(products, collation=collation),
+        "categories_above_avg_price": standard.avg_price_by_category(products, price, collation),
+        "price_range_by_category": standard.price_range_by_category(products, collation),
     }
 
 

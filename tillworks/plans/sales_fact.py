@@ -27,8 +27,9 @@ def sales_fact(shop: Tables) -> DataFrame:
     orders = shop["orders"].select("order_id", "customer_id", "status", month_of("order_date").alias("month"))
     # Customers are joined to the orders, which are fewer than their lines.
     placed = lookup(orders, shop["customers"].select("customer_id", "state"), "customer_id", "left")
-    described = lookup(lines, shop["products"].select("product_id", "product_name", "category"), "product_id", "left")
-    return lookup(described, placed, "order_id", "left", keys_from=lines).select(*StructType.fromDDL(_COLUMNS).names)
+    products = shop["products"].select("product_id", "product_name", "category")
+    fact = lookup(lookup(lines, placed, "order_id", "left"), products, "product_id", "left", keys_from=lines)
+    return fact.select(*StructType.fromDDL(_COLUMNS).names)
 
 
 def write_sales_fact(shop: Tables, output_dir: str) -> None:

@@ -9,7 +9,7 @@ from tillworks.operators.joins import lookup
 from tillworks.operators.ordered import scan_in_order
 from tillworks.plans.order_merge import VERSION
 from tillworks.sources.partitioned import MIN_BUCKETS, PART, TableFolder, parts_of
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import materialize, scratch_scope
 
 
 def status_runs(updates: DataFrame) -> DataFrame:
@@ -21,7 +21,9 @@ def status_runs(updates: DataFrame) -> DataFrame:
     status = F.struct("status")
     sequenced = scan_in_order(updates, ["order_id"], VERSION, previous={"earlier": status})
     starts = materialize(sequenced.where(~F.col("earlier").eqNullSafe(status)).select("order_id", "status", *VERSION))
-    runs = scan_in_order(starts, ["order_id"], VERSION, totals={"number": F.lit(1)}, following={"valid_to": F.col("changed_at")})
+    runs = scan_in_order(
+        starts, ["order_id"], VERSION, totals={"number": F.lit(1)}, following={"valid_to": F.col("changed_at")}
+    )
     version = F.col("number").cast("int").alias("version")
     return runs.select("order_id", version, "status", F.col("changed_at").alias("valid_from"), "valid_to")
 
@@ -39,6 +41,7 @@ class StatusHistory:
     def read(self) -> DataFrame:
         return self._folder.read("history").drop(PART)
 
+    @scratch_scope()
     def add(self, delivery: DataFrame) -> None:
         """Take in a delivery. Doing so again, or after a stop, is harmless."""
         folder, bucket = self._folder, self._folder.bucket("order_id").alias(PART)

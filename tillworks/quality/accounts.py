@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tillworks.functions.text import IGNORE_CASE_AND_ACCENTS, collated, folded
 from tillworks.operators.components import connected_components
 from tillworks.operators.constraints import check_unique
-from tillworks.operators.joins import lookup, lookup_summary, union_all
+from tillworks.operators.duplicates import later_copies
+from tillworks.operators.joins import lookup, union_all
 
 # Accounts that agree in all columns of one of these sets belong to one person.
 IDENTIFYING_COLUMNS = (("email",), ("first_name", "last_name", "city", "state"))
@@ -41,7 +42,8 @@ def cluster_duplicate_customers(customers: DataFrame) -> DataFrame:
     links = union_all(_links_to_first_account(customers, columns) for columns in IDENTIFYING_COLUMNS)
     followers = connected_components(links).toDF("customer_id", "cluster_id")
     clusters = followers.groupBy("cluster_id").agg((F.count("*") + 1).alias("cluster_size"))
-    members = lookup(followers, clusters, "cluster_id").unionByName(clusters.withColumn("customer_id", F.col("cluster_id")))
+    leaders = clusters.withColumn("customer_id", F.col("cluster_id"))
+    members = lookup(followers, clusters, "cluster_id").unionByName(leaders)
     return customers.join(members, "customer_id", "left").select(
         "customer_id",
         F.coalesce("cluster_id", "customer_id").alias("cluster_id"),
@@ -50,7 +52,5 @@ def cluster_duplicate_customers(customers: DataFrame) -> DataFrame:
 
 
 def _links_to_first_account(customers: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """Link each account to the first one with the same values: n - 1 links for n accounts, never all pairs."""
     accounts = customers.select("customer_id", *[folded(F.col(name)).alias(name) for name in columns]).dropna()
-    groups = accounts.groupBy(*columns).agg(F.min("customer_id").alias("first_id"), F.count("*").alias("accounts"))
-    return lookup_summary(accounts, groups.where(F.col("accounts") > 1), columns).select("customer_id", "first_id")
+    return later_copies(accounts, "customer_id", columns, "first_id").select("customer_id", "first_id")

@@ -4,24 +4,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.operators import constraints, profiling
-from tillworks.operators.joins import union_labelled
-from tillworks.quality import accounts, incoming, stored
-from tillworks.reports.standard import orders_with_status, row_count
+from tillworks.operators import constraints
+from tillworks.quality import accounts, incoming, spellings, stored
+from tillworks.reports.standard import orders_with_status, revenue_by_status, row_count
 from tillworks.schema import CUSTOMERS
 from tillworks.sources.tables import read_incoming, read_shop, read_stored, read_table
 
 
 def explore_shop_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers of rows and columns of the four shop tables. ``read_shop`` gives their full rows."""
-    shop = read_shop(spark, data_dir)
-    return union_labelled("table_name", {name: profiling.shape(rows) for name, rows in shop.items()})
+    return stored.table_sizes(read_shop(spark, data_dir))
 
 
 def profile_shop_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls and the exact number of different values in every column of the shop tables."""
-    shop = read_shop(spark, data_dir)
-    return union_labelled("table_name", {name: profiling.distinct_counts(rows) for name, rows in shop.items()})
+    return stored.column_profiles(read_shop(spark, data_dir))
 
 
 def validate_customer_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,6 +61,31 @@ def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.orphan_orders(*read_stored(spark, data_dir, "customers", "orders"))
 
 
+def orders_before_joining(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders dated before their customer joined."""
+    return stored.orders_before_joining(*read_stored(spark, data_dir, "customers", "orders"))
+
+
+def resubmitted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that were likely entered twice under a new id, and so inflate revenue."""
+    return stored.resubmitted_orders(read_table(spark, data_dir, "shop_orders"))
+
+
+def repeated_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The order lines that were likely entered twice under a new id, and so inflate units sold."""
+    return stored.repeated_order_lines(read_table(spark, data_dir, "shop_order_items"))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stray spellings of statuses, categories, brands and places, each with its usual form."""
+    return spellings.shop_spelling_variants(read_shop(spark, data_dir))
+
+
+def revenue_by_unified_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders and revenue per status once stray spellings are replaced by the usual one."""
+    return revenue_by_status(spellings.unify_spelling(read_table(spark, data_dir, "shop_orders"), "status"))
+
+
 def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored orders and order lines that point to a parent that does not exist."""
     return stored.broken_foreign_keys(read_shop(spark, data_dir))

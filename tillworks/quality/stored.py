@@ -7,11 +7,23 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import net_amount, sum_or_zero
 from tillworks.operators.constraints import check_foreign_key
+from tillworks.operators.duplicates import later_copies
 from tillworks.operators.joins import lookup, union_all, union_labelled
+from tillworks.operators.profiling import distinct_counts, shape
 from tillworks.schema import SHOP_TABLES
 from tillworks.sources.tables import Tables
 
 
+def table_sizes(shop: Tables) -> DataFrame:
+    """Each table's numbers of rows and columns."""
+    return union_labelled("table_name", {name: shape(rows) for name, rows in shop.items()})
+
+
+def column_profiles(shop: Tables) -> DataFrame:
+    """The nulls and the exact number of different values in every column of every table."""
+    return union_labelled("table_name", {name: distinct_counts(rows) for name, rows in shop.items()})
+
+
 def invalid_prices(products: DataFrame) -> DataFrame:
     """The products priced at zero or less. A missing price is not flagged."""
     return products.where(F.col("unit_price") <= 0)
@@ -22,6 +34,25 @@ def orphan_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     return lookup(orders, customers.select("customer_id"), "customer_id", "left_anti").select(*orders.columns)
 
 
+def orders_before_joining(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """The orders dated before their customer's account existed, and by how many days."""
+    dated = lookup(orders, customers.select("customer_id", "join_date"), "customer_id")
+    days_early = F.datediff("join_date", "order_date")
+    return dated.where(days_early > 0).select(*orders.columns, "join_date", days_early.alias("days_early"))
+
+
+def resubmitted_orders(orders: DataFrame) -> DataFrame:
+    """The orders with the customer, date and amount of one entered before: likely one sale that counts twice."""
+    sale = ["customer_id", "order_date", "total_amount"]
+    return later_copies(orders.dropna(subset=sale), "order_id", sale, "first_order_id")
+
+
+def repeated_order_lines(order_items: DataFrame) -> DataFrame:
+    """The lines that repeat an earlier line of their order in everything but the id."""
+    content = [name for name in order_items.columns if name != "item_id"]
+    return later_copies(order_items.dropna(subset=["order_id", "product_id"]), "item_id", content, "first_item_id")
+
+
 def broken_foreign_keys(shop: Tables) -> DataFrame:
     """One row for every non-null value of a declared foreign key that has no parent."""
     return union_all(

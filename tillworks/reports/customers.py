@@ -9,6 +9,7 @@ from tillworks.functions.dates import month_label, month_number
 from tillworks.functions.money import TOTAL, sum_or_zero
 from tillworks.operators.ordered import scan_in_order
 from tillworks.sources.scratch import materialize
+from tillworks.sources.tables import one_row
 
 RFM_LEVELS = 5
 
@@ -104,7 +105,7 @@ def revenue_by_place(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Buyers, orders and revenue per city, per state and in total."""
     buyers = _totals_per_customer(orders).join(customers, "customer_id")
     # A rollup of no rows has no grand total, so a row that counts for nothing is always added.
-    blank = buyers.sparkSession.range(1, numPartitions=1).select(F.lit(None).cast("bigint").alias("customer_id"))
+    blank = one_row(buyers.sparkSession, F.lit(None).cast("bigint").alias("customer_id"))
     places = (
         buyers.unionByName(blank, allowMissingColumns=True)
         .rollup("state", "city")

@@ -59,7 +59,8 @@ def stock_cover(products: DataFrame, orders: DataFrame, order_items: DataFrame,
     """How long each product's stock lasts at its rate of sale over the ``days`` ending with the latest order."""
     day_before = orders.agg(F.date_sub(F.max("order_date"), days)).scalar()
     recent = orders.where(F.col("order_date") > day_before).select("order_id")
-    sold = lookup(order_items, recent, "order_id", "left_semi").groupBy("product_id").agg(F.sum("quantity").alias("sold"))
+    recent_lines = lookup(order_items, recent, "order_id", "left_semi")
+    sold = recent_lines.groupBy("product_id").agg(F.sum("quantity").alias("sold"))
     stock = F.when(F.col("stock_qty") < 0, 0).otherwise(F.col("stock_qty")).cast("double")
     return products.join(sold, "product_id", "left").select(
         "product_id",
@@ -90,9 +91,7 @@ def discount_cost_by_category(products: DataFrame, order_items: DataFrame) -> Da
 def products_bought_together(order_items: DataFrame, min_orders: int = 5) -> DataFrame:
     """Pairs of products that share at least ``min_orders`` orders. ``lift`` compares that count with chance."""
     lines = _basket_lines(order_items)
-    pairs = frequent_sets(lines, min_orders, sizes=[2]).select(
-        F.col("items")[0].alias("product_a"), F.col("items")[1].alias("product_b"), F.col("support").alias("order_count")
-    )
+    pairs = _with_product_columns(frequent_sets(lines, min_orders, sizes=[2]), "ab")
     popularity = lines.groupBy("item").agg(F.count_distinct("basket"))
     with_a = lookup(pairs, popularity.toDF("product_a", "orders_a"), "product_a")
     with_both = lookup(with_a, popularity.toDF("product_b", "orders_b"), "product_b", keys_from=pairs)
@@ -103,9 +102,12 @@ def products_bought_together(order_items: DataFrame, min_orders: int = 5) -> Dat
 
 def frequent_product_bundles(order_items: DataFrame, min_orders: int = 5) -> DataFrame:
     """Sets of three or four products that at least ``min_orders`` orders hold in full, with their ids ascending."""
-    bundles = frequent_sets(_basket_lines(order_items), min_orders, sizes=[3, 4])
-    members = [F.get("items", index).alias(f"product_{letter}") for index, letter in enumerate("abcd")]
-    return bundles.select(*members, F.col("support").alias("order_count"))
+    return _with_product_columns(frequent_sets(_basket_lines(order_items), min_orders, sizes=[3, 4]), "abcd")
+
+
+def _with_product_columns(sets: DataFrame, letters: str) -> DataFrame:
+    members = [F.get("items", index).alias(f"product_{letter}") for index, letter in enumerate(letters)]
+    return sets.select(*members, F.col("support").alias("order_count"))
 
 
 def _basket_lines(order_items: DataFrame) -> DataFrame:

@@ -134,9 +134,9 @@ def customers_with_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 def order_line_details(products: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """The lines of known orders and products, with the product's name and the line's own price."""
-    named = lookup(order_items, products.select("product_id", "product_name"), "product_id")
-    ordered = lookup(named, orders.select("order_id"), "order_id", "left_semi", keys_from=order_items)
-    return ordered.select("order_id", "product_name", "quantity", "unit_price", "discount_pct")
+    ordered = lookup(order_items, orders.select("order_id"), "order_id", "left_semi")
+    named = lookup(ordered, products.select("product_id", "product_name"), "product_id", keys_from=order_items)
+    return named.select("order_id", "product_name", "quantity", "unit_price", "discount_pct")
 
 
 def top_customers(customers: DataFrame, orders: DataFrame, k: int = DEFAULTS.top) -> DataFrame:

@@ -11,10 +11,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DataType, NumericType, StringType, StructField, StructType
 
 from tillworks.functions.columns import named, present
-from tillworks.functions.csv_fields import ends_inside_quotes
+from tillworks.functions.csv_fields import ends_inside_quotes, typed
 from tillworks.operators.records import USABLE, faulty_records, infer_types, parse_records, usable_rows, with_types
 from tillworks.session import session_settings
 from tillworks.sources.scratch import materialize
@@ -96,7 +96,15 @@ def read_export(spark: SparkSession, path: str, schema: StructType) -> DataFrame
     Each file was one task's output and is well formed, so Spark's own reader serves, with one task per file.
     """
     texts = spark.read.csv(path, _as_text(schema.names), lineSep="\n", **_READER_OPTIONS)
-    return texts.select(*[named(field.name).try_cast(field.dataType).alias(field.name) for field in schema])
+    return texts.select(*[_exported_value(field).alias(field.name) for field in schema])
+
+
+def _exported_value(field: StructField) -> Column:
+    text = named(field.name)
+    lenient = text.try_cast(field.dataType)
+    if not isinstance(field.dataType, (NumericType, BooleanType)):
+        return lenient
+    return F.when(text.isin("Infinity", "-Infinity"), lenient).otherwise(typed(text, field.dataType))
 
 
 def _as_text(names: list[str]) -> StructType:

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from tillworks.session import run_together
 from tillworks.sources import files
-from tillworks.sources.tables import empty_table, write_table
+from tillworks.sources.tables import empty_table, write_tables
 
 # The partition column of every table. It holds text that is safe as a folder name.
 PART = "part"
@@ -94,8 +94,7 @@ class TableFolder:
     def replace(self, contents: Mapping[str, DataFrame], step: int | None = None) -> None:
         """In each named table, replace the partitions that the given rows belong to by those rows."""
         staging = f"_staged/{uuid.uuid4().hex}"
-        balanced = {name: rows.hint("rebalance", PART) for name, rows in contents.items()}
-        run_together(self.spark, [partial(write_table, rows, f"{self.path}/{staging}/{name}") for name, rows in balanced.items()])
+        write_tables({name: rows.hint("rebalance", PART) for name, rows in contents.items()}, f"{self.path}/{staging}")
         schemas = {name: rows.schema.jsonValue() for name, rows in contents.items()}
         pending = {"staging": staging, "schemas": schemas, "step": step}
         files.write_note(self.spark, f"{self.path}/_pending", json.dumps(pending))
@@ -108,7 +107,8 @@ class TableFolder:
         if not note:
             return
         pending = json.loads(note)
-        run_together(self.spark, [partial(self._publish, pending["staging"], *table) for table in pending["schemas"].items()])
+        staging, schemas = pending["staging"], pending["schemas"]
+        run_together(self.spark, [partial(self._publish, staging, name, schema) for name, schema in schemas.items()])
         if pending["step"] is not None:
             files.write_note(self.spark, f"{self.path}/_step", str(pending["step"]))
         files.write_note(self.spark, f"{self.path}/_pending", "")

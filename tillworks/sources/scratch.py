@@ -10,7 +10,9 @@ import atexit
 import tempfile
 import threading
 import uuid
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +22,7 @@ from tillworks.sources.tables import write_table
 
 _own_folders: dict[str, str] = {}
 _lock = threading.Lock()
+_scope: ContextVar[list[ScratchTable]] = ContextVar("scratch_scope")
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
@@ -37,7 +40,8 @@ class ScratchTable:
     """Rows computed once and kept in a new scratch folder; ``rows`` reads them back."""
 
     def __init__(self, rows: DataFrame):
-        self._path = scratch_folder(rows.sparkSession, "table")
+        self._spark, self._path = rows.sparkSession, scratch_folder(rows.sparkSession, "table")
+        _scope.get([]).append(self)
         self.rows = write_table(rows, self._path)
 
     def read_in(self, spark: SparkSession) -> DataFrame:
@@ -46,21 +50,28 @@ class ScratchTable:
 
     def discard(self) -> None:
         """Free the space early, as loops should. Nothing may read ``rows`` afterwards."""
-        file_system, location = hadoop_path(self.rows.sparkSession, self._path)
+        file_system, location = hadoop_path(self._spark, self._path)
         file_system.delete(location, True)
 
-    def __enter__(self) -> ScratchTable:
-        return self
-
-    def __exit__(self, *error: object) -> None:
-        self.discard()
-
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, for a plan that reads them several times."""
     return ScratchTable(rows).rows
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard the scratch tables made within a block at its end, so that long-running jobs do not pile them up."""
+    tables: list[ScratchTable] = []
+    token = _scope.set(tables)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for table in tables:
+            table.discard()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,9 +49,13 @@ def read_incoming(spark: SparkSession, data_dir: str) -> Tables:
     return {spec.name: read_table(spark, data_dir, f"incoming_{spec.name}") for spec in SHOP_TABLES}
 
 
+def one_row(spark: SparkSession, *constants: Column) -> DataFrame:
+    return spark.range(1, numPartitions=1).select(*constants)
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """No rows, in a form that the optimizer sees through."""
-    return spark.range(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
+    return one_row(spark, *[F.lit(None).cast(field.dataType).alias(field.name) for field in schema]).limit(0)
 
 
 def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

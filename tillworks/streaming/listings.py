@@ -14,35 +14,37 @@ from tillworks.operators.imputation import FillValues, fill, fill_values
 from tillworks.operators.records import FAULTY, parse_records
 from tillworks.schema import CLEANED_LISTINGS, CSV_RECORDS, LISTINGS
 from tillworks.sources import files
-from tillworks.streaming.runner import BATCH, CATCH_UP, StreamOptions, append_batch, arriving_files, read_batches, start_stateful
+from tillworks.streaming import runner
+from tillworks.streaming.runner import BATCH, CATCH_UP, StreamOptions
 
 
-def start_cleaning(source: str, past_listings: DataFrame, output_dir: str, options: StreamOptions = CATCH_UP) -> StreamingQuery:
+def start_cleaning(
+    source: str, past_listings: DataFrame, output_dir: str, options: StreamOptions = CATCH_UP
+) -> StreamingQuery:
     """Type arriving CSV records, fill their gaps from past listings and pass each distinct row on once.
 
     Rows are appended to ``<output_dir>/cleaned``, malformed and unfit records to ``<output_dir>/quarantine``.
     Copies may arrive any time apart, so the state never expires; it holds one fingerprint per distinct row.
     """
-    spark = past_listings.sparkSession
-    records = arriving_files(spark, source, CSV_RECORDS, options).where(F.col("record_text") != "")
+    records = runner.arriving_files(past_listings.sparkSession, source, CSV_RECORDS, options)
+    parsed = parse_records(records.where(F.col("record_text") != ""), LISTINGS)
     # Only faulty records keep their number and text, so that they are never copies of one another.
     fault = F.when(F.col("outcome").isin(*FAULTY), F.struct(*CSV_RECORDS.names, "outcome"))
-    rows = parse_records(records, LISTINGS).select("fields.*", fault.alias("fault"))
-    filled = fill(rows, _fixed_fill_values(past_listings, output_dir))
-    distinct = filled.withColumn("row", fingerprint(filled.schema)).dropDuplicates(["row"]).drop("row")
+    filled = fill(parsed.select("fields.*", fault.alias("fault")), _fixed_fill_values(past_listings, output_dir))
+    distinct = runner.once_per_key(filled.withColumn("row", fingerprint(filled.schema)), "row").drop("row")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         outputs = {
             "cleaned": with_total_amount(batch.where(F.col("fault").isNull()).drop("fault")),
             "quarantine": batch.where(F.col("fault").isNotNull()).select("fault.*"),
         }
-        append_batch(outputs, output_dir, batch_id)
+        runner.append_batch(outputs, output_dir, batch_id)
 
-    return start_stateful(distinct, on_batch, output_dir, options)
+    return runner.start_stateful(distinct, on_batch, output_dir, options)
 
 
 def read_cleaned(spark: SparkSession, output_dir: str) -> DataFrame:
-    return read_batches(spark, output_dir, "cleaned", CLEANED_LISTINGS).drop(BATCH)
+    return runner.read_batches(spark, output_dir, "cleaned", CLEANED_LISTINGS).drop(BATCH)
 
 
 def _fixed_fill_values(past_listings: DataFrame, output_dir: str) -> FillValues:

@@ -14,12 +14,15 @@ from tillworks.plans.order_merge import REVENUE_BY_STATUS, OrderTable
 from tillworks.schema import ORDER_UPDATES
 from tillworks.sources.partitioned import PART, TableFolder, parts_of, read_partitioned
 from tillworks.sources.tables import empty_table
-from tillworks.streaming.runner import CATCH_UP, StreamOptions, append_batch, arriving_files, start, start_stateful
+from tillworks.streaming import runner
+from tillworks.streaming.runner import CATCH_UP, StreamOptions
 
 ALLOWED_DELAY = timedelta(hours=24)
 
 
-def start_revenue_by_status(spark: SparkSession, source: str, output_dir: str, options: StreamOptions = CATCH_UP) -> StreamingQuery:
+def start_revenue_by_status(
+    spark: SparkSession, source: str, output_dir: str, options: StreamOptions = CATCH_UP
+) -> StreamingQuery:
     """Keep orders and revenue per status current, moving each order as its status changes.
 
     Each batch is merged into a table of every order's latest state, and the totals are corrected by what changed.
@@ -27,8 +30,8 @@ def start_revenue_by_status(spark: SparkSession, source: str, output_dir: str, o
     no_orders = empty_table(spark, ORDER_UPDATES).select("order_id", "status", "total_amount")
     buckets = options.state_partitions or spark.sparkContext.defaultParallelism
     orders = OrderTable(output_dir, no_orders, REVENUE_BY_STATUS, buckets)
-    feed = arriving_files(spark, source, ORDER_UPDATES, options)
-    return start(feed, lambda delivery, batch_id: orders.merge(delivery), output_dir, options)
+    feed = runner.arriving_files(spark, source, ORDER_UPDATES, options)
+    return runner.start(feed, lambda delivery, batch_id: orders.merge(delivery), output_dir, options)
 
 
 def read_revenue_by_status(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -53,7 +56,7 @@ def start_hourly_updates(
     def on_batch(updates: DataFrame, batch_id: int) -> None:
         if folder.last_step == batch_id:
             return
-        append_batch({"late": updates.where(is_late)}, output_dir, batch_id)
+        runner.append_batch({"late": updates.where(is_late)}, output_dir, batch_id)
         counts = updates.select(
             _hour_start(F.col("changed_at")).alias("hour_start"),
             "status",
@@ -69,8 +72,8 @@ def start_hourly_updates(
         )
         folder.replace({"hourly": totals}, step=batch_id)
 
-    feed = arriving_files(spark, source, ORDER_UPDATES, options)
-    return start_stateful(feed.dropDuplicates(["update_id"]), on_batch, output_dir, options)
+    feed = runner.arriving_files(spark, source, ORDER_UPDATES, options)
+    return runner.start_stateful(runner.once_per_key(feed, "update_id"), on_batch, output_dir, options)
 
 
 def read_hourly_updates(spark: SparkSession, output_dir: str) -> DataFrame:

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructType
 
-from tillworks.operators.joins import lookup, lookup_summary, mentioned_in
+from tillworks.operators.joins import lookup, within_key_range
 from tillworks.schema import ORDER_ITEMS, ORDERS
-from tillworks.sources.scratch import ScratchTable
+from tillworks.sources.scratch import materialize
 from tillworks.sources.tables import read_if_written, write_table
-from tillworks.streaming.runner import BATCH, CATCH_UP, StreamOptions, append_batch, arriving_files, read_batches, start
+from tillworks.streaming import runner
+from tillworks.streaming.runner import BATCH, CATCH_UP, StreamOptions
 
 _DETAILS = (
     "item_id bigint, order_id bigint, order_date date, status string, product_name string, "
@@ -19,31 +20,34 @@ _DETAILS = (
 )
 
 
+def judge_lines(lines: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
+    """Add each line's ``reason`` for rejection: unknown_order, unknown_product, invalid_price or null. Nulls pass."""
+    checked, reasons = lines, []
+    for parents, key, kind in ((orders, "order_id", "order"), (products, "product_id", "product")):
+        known = within_key_range(lines, parents, key).select(key, F.lit(True).alias(kind))
+        checked = lookup(checked, known, key, "left", keys_from=lines)
+        reasons.append(F.when(F.col(key).isNotNull() & F.col(kind).isNull(), f"unknown_{kind}"))
+    reason = F.coalesce(*reasons, F.when(F.col("unit_price") <= 0, "invalid_price"))
+    return checked.select(*lines.columns, reason.alias("reason"))
+
+
 def start_line_validation(
     source: str, products: DataFrame, orders: DataFrame, output_dir: str, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
-    """Append each arriving line to ``<output_dir>/accepted`` or, with a ``reason``, to ``<output_dir>/quarantine``.
-
-    The reason is the first of ``unknown_order``, ``unknown_product`` and ``invalid_price``. Nulls pass.
-    """
+    """Append each arriving line to ``<output_dir>/accepted`` or, with its reason, to ``<output_dir>/quarantine``."""
 
     def on_batch(lines: DataFrame, batch_id: int) -> None:
-        checked, reasons = lines, []
-        for parents, key, kind in ((orders, "order_id", "order"), (products, "product_id", "product")):
-            known = mentioned_in(lines, parents, key).select(key, F.lit(True).alias(kind))
-            checked = lookup_summary(checked, known, key, "left", keys_from=lines)
-            reasons.append(F.when(F.col(key).isNotNull() & F.col(kind).isNull(), f"unknown_{kind}"))
-        reason = F.coalesce(*reasons, F.when(F.col("unit_price") <= 0, "invalid_price"))
-        with ScratchTable(checked.select(*lines.columns, reason.alias("reason"))) as judged:
-            is_good = F.col("reason").isNull()
-            outputs = {"accepted": judged.rows.where(is_good).drop("reason"), "quarantine": judged.rows.where(~is_good)}
-            append_batch(outputs, output_dir, batch_id)
+        judged, is_good = materialize(judge_lines(lines, products, orders)), F.col("reason").isNull()
+        outputs = {"accepted": judged.where(is_good).drop("reason"), "quarantine": judged.where(~is_good)}
+        runner.append_batch(outputs, output_dir, batch_id)
 
-    return start(arriving_files(orders.sparkSession, source, ORDER_ITEMS.schema, options), on_batch, output_dir, options)
+    stream = runner.arriving_files(orders.sparkSession, source, ORDER_ITEMS.schema, options)
+    return runner.start(stream, on_batch, output_dir, options)
 
 
 def read_quarantined_lines(spark: SparkSession, output_dir: str) -> DataFrame:
-    return read_batches(spark, output_dir, "quarantine", ORDER_ITEMS.schema.add("reason", StringType())).drop(BATCH)
+    schema = ORDER_ITEMS.schema.add("reason", StringType())
+    return runner.read_batches(spark, output_dir, "quarantine", schema).drop(BATCH)
 
 
 def start_line_details(
@@ -55,29 +59,35 @@ def start_line_details(
     ever, and all lines of one order in one task. Here only the orders and the lines that still wait are kept.
     """
     spark = products.sparkSession
-    order_stream = arriving_files(spark, order_source, ORDERS.schema, options).select("order_id", "order_date", "status")
-    line_stream = arriving_files(spark, line_source, ORDER_ITEMS.schema, options).where(F.col("order_id").isNotNull())
+    order_columns = "order_id", "order_date", "status"
+    order_stream = runner.arriving_files(spark, order_source, ORDERS.schema, options).select(*order_columns)
+    line_stream = runner.arriving_files(spark, line_source, ORDER_ITEMS.schema, options).dropna(subset="order_id")
     both = order_stream.withColumn("is_order", F.lit(True)).unionByName(
         line_stream.withColumn("is_order", F.lit(False)), allowMissingColumns=True
     )
 
     def on_batch(arrivals: DataFrame, batch_id: int) -> None:
-        new_orders = arrivals.where("is_order").select(*order_stream.columns)
+        new_orders = arrivals.where("is_order").select(*order_columns)
+        runner.append_batch({"orders_seen": new_orders}, output_dir, batch_id)
         new_lines = arrivals.where(~F.col("is_order")).select(*line_stream.columns)
         named = lookup(new_lines, products.select("product_id", "product_name"), "product_id")
         # Waiting lines alternate between two folders, so a replayed batch finds those of the batch before it intact.
         waiting = read_if_written(spark, f"{output_dir}/waiting_lines/{(batch_id - 1) % 2}", named.schema)
-        seen = read_batches(spark, output_dir, "orders_seen", new_orders.schema).where(F.col(BATCH) < batch_id).drop(BATCH)
-        orders = mentioned_in(new_lines, seen, "order_id").unionByName(new_orders).withColumn("matched", F.lit(True))
 
-        with ScratchTable(lookup(named.unionByName(waiting), orders, "order_id", "left")) as joined:
-            matched = joined.rows.where("matched").select(*StructType.fromDDL(_DETAILS).names)
-            unmatched = joined.rows.where(F.col("matched").isNull()).select(*named.columns)
-            append_batch({"details": matched, "orders_seen": new_orders}, output_dir, batch_id)
-            write_table(unmatched, f"{output_dir}/waiting_lines/{batch_id % 2}")
+        # Of the earlier orders only those of new lines matter: a waiting line can only match an order of this batch.
+        seen = runner.read_batches(spark, output_dir, "orders_seen", new_orders.schema)
+        earlier = within_key_range(new_lines, seen.where(F.col(BATCH) < batch_id), "order_id")
+        orders = earlier.unionByName(seen.where(F.col(BATCH) == batch_id))
+        keys = new_lines.select("order_id").union(waiting.select("order_id"))
+        joined = materialize(lookup(named.unionByName(waiting), orders, "order_id", "left", keys_from=keys))
+
+        has_order = F.col(BATCH).isNotNull()
+        details = joined.where(has_order).select(*StructType.fromDDL(_DETAILS).names)
+        runner.append_batch({"details": details}, output_dir, batch_id)
+        write_table(joined.where(~has_order).select(*named.columns), f"{output_dir}/waiting_lines/{batch_id % 2}")
 
-    return start(both, on_batch, output_dir, options)
+    return runner.start(both, on_batch, output_dir, options)
 
 
 def read_line_details(spark: SparkSession, output_dir: str) -> DataFrame:
-    return read_batches(spark, output_dir, "details", StructType.fromDDL(_DETAILS)).drop(BATCH)
+    return runner.read_batches(spark, output_dir, "details", StructType.fromDDL(_DETAILS)).drop(BATCH)

@@ -12,7 +12,8 @@ from tillworks.streaming import listings, order_feed, order_lines, sales
 def stream_clean_listings(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
     """Clean listing records as a stream, filling their gaps from the stored listings."""
     output_dir, source = scratch_folder(spark, "stream"), table_path(data_dir, "listing_records")
-    listings.start_cleaning(source, read_table(spark, data_dir, "listings"), output_dir, **parameters).awaitTermination()
+    past_listings = read_table(spark, data_dir, "listings")
+    listings.start_cleaning(source, past_listings, output_dir, **parameters).awaitTermination()
     return listings.read_cleaned(spark, output_dir)
 
 

@@ -7,11 +7,12 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tillworks.session import session_settings
-from tillworks.sources.scratch import ScratchTable
+from tillworks.sources.scratch import ScratchTable, scratch_scope
 from tillworks.sources.tables import read_if_written, write_tables
 
 # The partition column of append-only outputs: the micro-batch that wrote a row.
@@ -19,7 +20,9 @@ BATCH = "batch"
 
 # State that grows with the data lives on the executors' disks, and only its changes are uploaded after each batch.
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
@@ -52,13 +55,23 @@ def arriving_files(spark: SparkSession, source: str, schema: StructType, options
     return reader.option("maxFileAge", "36500d").parquet(f"{parent}{separator}{{{name}}}")
 
 
+def once_per_key(stream: DataFrame, key: str) -> DataFrame:
+    """Pass on one row per non-null key, however far apart its copies arrive. The state holds only the keys.
+
+    Unlike its batch form, a stream's ``dropDuplicates`` combines nothing before the shuffle, so a much repeated row
+    would flood one task. Copies are therefore first dropped within each Arrow batch; only the keys visit Python.
+    """
+    is_first = F.pandas_udf(lambda keys: ~keys.duplicated(), "boolean").asNondeterministic()
+    return stream.where(is_first(key)).dropDuplicates([key])
+
+
 def start(
     stream: DataFrame, on_batch: OnBatch, output_dir: str, options: StreamOptions, output_mode: str = "append"
 ) -> StreamingQuery:
     """Start a job that resumes from ``<output_dir>/_checkpoint``. After a stop, ``on_batch`` may see a batch again."""
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", f"{output_dir}/_checkpoint")
-    return writer.trigger(**trigger).foreachBatch(on_batch).start()
+    return writer.trigger(**trigger).foreachBatch(scratch_scope()(on_batch)).start()
 
 
 def start_stateful(
@@ -72,8 +85,7 @@ def start_stateful(
     spark = stream.sparkSession
 
     def on_stateful_batch(batch: DataFrame, batch_id: int) -> None:
-        with ScratchTable(batch) as computed:
-            on_batch(computed.read_in(spark), batch_id)
+        on_batch(ScratchTable(batch).read_in(spark), batch_id)
 
     partitions = options.state_partitions or spark.sparkContext.defaultParallelism
     with session_settings(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}):

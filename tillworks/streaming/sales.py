@@ -1,4 +1,7 @@
-"""Live sales figures from streams of new orders and order lines."""
+"""Live sales figures from streams of new orders and order lines.
+
+Both outputs are a few rows that every batch writes anew from the stream's state, so a replay changes nothing.
+"""
 
 from __future__ import annotations
 
@@ -11,27 +14,31 @@ from tillworks.functions.dates import month_label, month_number
 from tillworks.reports.standard import DEFAULTS, top_products
 from tillworks.schema import ORDER_ITEMS, ORDERS
 from tillworks.sources.tables import read_if_written, write_table
-from tillworks.streaming.runner import CATCH_UP, StreamOptions, arriving_files, start_stateful
+from tillworks.streaming import runner
+from tillworks.streaming.runner import CATCH_UP, StreamOptions
 
 
-def start_monthly_sales(spark: SparkSession, source: str, output_dir: str, options: StreamOptions = CATCH_UP) -> StreamingQuery:
+def start_monthly_sales(
+    spark: SparkSession, source: str, output_dir: str, options: StreamOptions = CATCH_UP
+) -> StreamingQuery:
     """Keep ``<output_dir>/monthly_sales`` current as order files arrive.
 
     There is no watermark: an order counts however late it is entered, and the state is just one row per month.
     """
-    orders = arriving_files(spark, source, ORDERS.schema, options)
+    orders = runner.arriving_files(spark, source, ORDERS.schema, options)
     months = orders.groupBy(month_number("order_date").alias("month")).agg(
         F.count("*").alias("order_count"), F.sum("total_amount").alias("total_sales")
     )
 
     def on_batch(totals: DataFrame, batch_id: int) -> None:
-        write_table(totals.withColumn("month", month_label("month")).coalesce(1), f"{output_dir}/monthly_sales")
+        write_table(totals.withColumn("month", month_label("month")), f"{output_dir}/monthly_sales")
 
-    return start_stateful(months, on_batch, output_dir, options, output_mode="complete")
+    return runner.start_stateful(months, on_batch, output_dir, options, output_mode="complete")
 
 
 def read_monthly_sales(spark: SparkSession, output_dir: str) -> DataFrame:
-    return _read_snapshot(spark, f"{output_dir}/monthly_sales", "month string, order_count bigint, total_sales decimal(22,2)")
+    schema = StructType.fromDDL("month string, order_count bigint, total_sales decimal(22,2)")
+    return read_if_written(spark, f"{output_dir}/monthly_sales", schema)
 
 
 def start_top_products(
@@ -41,21 +48,18 @@ def start_top_products(
 
     Returns can push a name off the list and let any other on, so the state holds the units of every product id.
     """
-    lines = arriving_files(products.sparkSession, source, ORDER_ITEMS.schema, options)
+    lines = runner.arriving_files(products.sparkSession, source, ORDER_ITEMS.schema, options)
     units = lines.groupBy("product_id").agg(F.sum("quantity").alias("quantity"))
 
     def on_batch(totals: DataFrame, batch_id: int) -> None:
         # The window sees only the k rows that the limit has left.
         rank = F.row_number().over(Window.orderBy(F.desc("units_sold"), "product_name"))
-        write_table(top_products(products, totals, k).select(rank.alias("sales_rank"), "*"), f"{output_dir}/top_products")
+        best = top_products(products, totals, k).select(rank.alias("sales_rank"), "*")
+        write_table(best, f"{output_dir}/top_products")
 
-    return start_stateful(units, on_batch, output_dir, options, output_mode="complete")
+    return runner.start_stateful(units, on_batch, output_dir, options, output_mode="complete")
 
 
 def read_top_products(spark: SparkSession, output_dir: str) -> DataFrame:
-    return _read_snapshot(spark, f"{output_dir}/top_products", "sales_rank int, product_name string, units_sold bigint")
-
-
-def _read_snapshot(spark: SparkSession, path: str, columns: str) -> DataFrame:
-    """A small table that every batch writes anew from the stream's state. It is empty before the first batch."""
-    return read_if_written(spark, path, StructType.fromDDL(columns))
+    schema = StructType.fromDDL("sales_rank int, product_name string, units_sold bigint")
+    return read_if_written(spark, f"{output_dir}/top_products", schema)
