@@ -1,4 +1,4 @@
-"""A small data folder full of nulls, ties, borderline values and broken text.
+"""A small data folder full of nulls, ties, borderline values and broken text, drawn with a fixed seed.
 
 Every name, address and corrupted record here is made up for the tests.
 """
@@ -6,6 +6,7 @@ Every name, address and corrupted record here is made up for the tests.
 from __future__ import annotations
 
 import random
+from collections.abc import Callable
 from datetime import date, datetime, timedelta
 from decimal import Decimal
 from pathlib import Path
@@ -13,20 +14,32 @@ from pathlib import Path
 from tests.support import write_data_folder
 
 NAN = float("nan")
+BASKET = "\N{BASKET}"
 STATUSES = ["Delivered", "Delivered", "Cancelled", "delivered", "Cancelled ", "Placed", "", None]
 CATEGORIES = ["Electronics", "Electronics", "electronics", "Electronics ", "Café", "", None]
 # The last two sort one way by code point and the other way in UTF-16.
-NAMES = ["Lamp", "lamp", "Lamp ", "", None, "～", "\U0001f9fa"]
-DAYS = [date(2023, 8, 31), date(2023, 12, 31), date(2024, 1, 1), date(2024, 2, 29), date(2024, 8, 9), date(2024, 8, 10)]
-DAYS += [date(2024, 8, 25), date(2024, 8, 26), date(2024, 12, 31), date(2025, 1, 1), date(2025, 3, 2), date(2025, 5, 31)]
-DATE_LITERALS = ["2024-02-30", "2023-02-29", "0999-12-31", "2024-1-05", " 2024-01-05", "2024-01-05\n", "٢٠٢٤-01-05", ""]
-NUMBER_LITERALS = ["1e3", " 5", "5.", ".5", "10%", "", "1,200", "٥", "5\n", "NaN", "2147483648", "99999999.995", "9" * 60]
-
-
-def write_awkward_shop(folder: Path) -> str:
-    chance = random.Random(7)
+NAMES = ["Lamp", "lamp", "Lamp ", "", None, "\N{FULLWIDTH TILDE}", BASKET]
+# Days on both sides of the reports' range ends and the models' cut-offs.
+DAYS = [
+    date.fromisoformat(day)
+    for day in """2023-08-31 2023-12-31 2024-01-01 2024-02-29 2024-08-09 2024-08-10
+                  2024-08-25 2024-08-26 2024-12-31 2025-01-01 2025-03-02 2025-05-31""".split()
+]
+UNFIT_DATES = ["2024-02-30", "2023-02-29", "0999-12-31", "2024-1-05", " 2024-01-05", "2024-01-05\n", "٢٠٢٤-01-05", ""]
+UNFIT_NUMBERS = ["1e3", " 5", "5.", ".5", "10%", "", "1,200", "٥", "5\n", "NaN", "2147483648", "99999999.995", "9" * 60]
+
+
+def write_awkward_shop(folder: Path, seed: int = 7) -> str:
+    chance = random.Random(seed)
     return write_data_folder(
-        folder, **_stored(chance), **_incoming(chance), order_updates=_feed(chance), listings=_listings(chance),
+        folder,
+        shop_customers=[_customer(chance, key) for key in [*range(-2, 38), 2**62]],
+        shop_products=[_product(chance, key) for key in range(1, 25)],
+        shop_orders=[*(_order(chance, key) for key in range(1, 150)), (150, 2, DAYS[0], "Delivered", Decimal("0.95"))],
+        shop_order_items=[*(_line(chance, key) for key in range(700)), (700, 150, 1, 1, Decimal(1), Decimal(5))],
+        **_incoming(chance),
+        order_updates=_feed(chance),
+        listings=_listings(chance),
         listing_records=_records(chance),
     )
 
@@ -35,34 +48,51 @@ def _amounts(*texts: str) -> list[Decimal | None]:
     return [*map(Decimal, texts), None]
 
 
-def _stored(chance: random.Random) -> dict[str, list[tuple]]:
-    pick = chance.choice
-    emails = ["a@x.example", "A@x.example", "á@x.example", "a@x.example ", "a.@x.example", "", " "]
-    places = [("Pune", "Maharashtra"), ("Pune", "Goa"), (" pune", "maharashtra"), ("", "Goa")]
-    customers = [
-        (key, pick(["Ann", "ANN ", "Bo", "Cy", ""]), pick(["Lee", "Léé", "Roy"]), pick([*emails, *[f"{key}@x.example"] * 9]))
-        + (*pick(places), pick(DAYS), pick([True, False, None]))
-        for key in [*range(-2, 38), 2**62]
-    ]
-    prices = _amounts("2000.00", "2000.01", "1.00", "1.01", "0.00", "-3.50", "99999999.99")
-    products = [
-        (key, pick(NAMES), pick(CATEGORIES), pick(["Acme", None]), pick(prices), pick([0, -4, 7, 2**31 - 1, None]))
-        for key in range(1, 25)
-    ]
-    totals = _amounts("0.00", "-5.00", "0.95", "100.00", "100.00", "9999999999.99")
-    orders = [
-        (key, pick([1, 1, 1, None, 999, 2**62, *[chance.randrange(30)] * 3]), pick([*DAYS, None]), pick(STATUSES), pick(totals))
-        for key in range(1, 150)
-    ]
-    line_prices, discounts = _amounts("1.00", "0.05", "-0.05", "0.00", "99999999.99"), _amounts("0", "5", "10", "-999.99", "150")
-    lines = [
-        (key, pick([1, None, 999, *[chance.randrange(60)] * 5]), pick([1, 2, 3, 4, None, 999, chance.randrange(20)]))
-        + (pick([1, 1, 1, 2, 3, 0, -1, 2**31 - 1, None]), pick(line_prices), pick(discounts))
-        for key in range(700)
-    ]
-    lines.append((700, 150, 1, 1, Decimal("1.00"), Decimal(5)))
-    orders.append((150, 2, DAYS[0], "Delivered", Decimal("0.95")))
-    return {"shop_customers": customers, "shop_products": products, "shop_orders": orders, "shop_order_items": lines}
+def _customer(chance: random.Random, key: int) -> dict:
+    shared_emails = ["a@x.example", "A@x.example", "á@x.example", "a@x.example ", "a.@x.example", "", " "]
+    city, state = chance.choice([("Pune", "Maharashtra"), ("Pune", "Goa"), (" pune", "maharashtra"), ("", "Goa")])
+    return {
+        "customer_id": key,
+        "first_name": chance.choice(["Ann", "ANN ", "Bo", "Cy", ""]),
+        "last_name": chance.choice(["Lee", "Léé", "Roy"]),
+        "email": chance.choice([chance.choice(shared_emails), f"{key}@x.example"]),
+        "city": city,
+        "state": state,
+        "join_date": chance.choice(DAYS),
+        "is_premium": chance.choice([True, False, None]),
+    }
+
+
+def _product(chance: random.Random, key: int) -> dict:
+    return {
+        "product_id": key,
+        "product_name": chance.choice(NAMES),
+        "category": chance.choice(CATEGORIES),
+        "brand": chance.choice(["Acme", None]),
+        "unit_price": chance.choice(_amounts("2000.00", "2000.01", "1.00", "1.01", "0.00", "-3.50", "99999999.99")),
+        "stock_qty": chance.choice([0, -4, 7, 2**31 - 1, None]),
+    }
+
+
+def _order(chance: random.Random, key: int) -> dict:
+    return {
+        "order_id": key,
+        "customer_id": chance.choice([1, chance.choice([None, 999, 2**62]), chance.randrange(30)]),
+        "order_date": chance.choice([*DAYS, None]),
+        "status": chance.choice(STATUSES),
+        "total_amount": chance.choice(_amounts("0.00", "-5.00", "0.95", "100.00", "100.00", "9999999999.99")),
+    }
+
+
+def _line(chance: random.Random, key: int) -> dict:
+    return {
+        "item_id": key,
+        "order_id": chance.choice([1, None, 999, *[chance.randrange(60)] * 5]),
+        "product_id": chance.choice([1, 2, 3, 4, None, 999, chance.randrange(20)]),
+        "quantity": chance.choice([1, 1, 1, 2, 3, 0, -1, 2**31 - 1, None]),
+        "unit_price": chance.choice(_amounts("1.00", "0.05", "-0.05", "0.00", "99999999.99")),
+        "discount_pct": chance.choice(_amounts("0", "5", "10", "-999.99", "150")),
+    }
 
 
 def _incoming(chance: random.Random) -> dict[str, list[tuple]]:
@@ -73,76 +103,95 @@ def _incoming(chance: random.Random) -> dict[str, list[tuple]]:
         return mostly([chance.randrange(limit)], [None])
 
     def text(length: int) -> str | None:
-        return mostly(["x", "", "NULL", "DEFAULT", "\U0001f9fa" * length], ["x" * length + " ", None])
+        return mostly(["x", "", "NULL", "DEFAULT", BASKET * length], ["x" * length + " ", None])
 
     def day() -> str | None:
-        return mostly(["2024-02-29", "1000-01-01", "1582-10-10", "9999-12-31"], [*DATE_LITERALS, None])
+        return mostly(["2024-02-29", "1000-01-01", "1582-10-10", "9999-12-31"], [*UNFIT_DATES, None])
 
-    def number(*good: str) -> str | None:
-        return mostly([*good, "+007", "-0", None], NUMBER_LITERALS)
+    def integer() -> str | None:
+        return mostly(["3", "+007", "-0", "-2147483648", None], UNFIT_NUMBERS)
 
-    def batches(row) -> list[tuple]:
-        return [(row_id, chance.randrange(-5, 110), *row()) for row_id in range(220)]
+    def amount() -> str | None:
+        return mostly(["1.005", "-1.005", "+007", "999.994", "0." + "0" * 45 + "9", None], [*UNFIT_NUMBERS, "999.995"])
 
-    def flag() -> str | None:
-        return mostly(["TRUE", "false", "1", "0", "Default", None], ["y", " 1", "", "2", "true\n"])
+    def customer() -> tuple:
+        is_premium = mostly(["TRUE", "false", "1", "0", "Default", None], ["y", " 1", "", "2", "true\n"])
+        return key(250), text(50), text(50), f"{key(250)}@x.example", text(50), text(50), day(), is_premium
 
-    prices = "1.005", "-1.005", "999.994", "0." + "0" * 45 + "9"
-    return {
-        "incoming_customers": batches(
-            lambda: (key(250), text(50), text(50), f"{key(250)}@x.example", text(50), text(50), day(), flag())
-        ),
-        "incoming_products": batches(lambda: (key(60), text(100), text(50), text(50), number(*prices), number("-2147483648"))),
-        "incoming_orders": batches(
-            lambda: (key(400), chance.choice([None, key(40)]), day(), mostly(STATUSES, ["x" * 21]), number(*prices))
-        ),
-        "incoming_order_items": batches(
-            lambda: (chance.randrange(650, 950), chance.choice([None, key(160)]), key(60), number("3"), number(*prices))
-            + (mostly([number(*prices)], ["999.995"]),)
-        ),
-    }
+    def product() -> tuple:
+        return key(60), text(100), text(50), text(50), amount(), integer()
+
+    def order() -> tuple:
+        return key(400), chance.choice([None, key(40)]), day(), mostly(STATUSES, ["x" * 21]), amount()
 
+    def line() -> tuple:
+        return chance.randrange(650, 950), chance.choice([None, key(160)]), key(60), integer(), amount(), amount()
 
-def _feed(chance: random.Random) -> list[tuple]:
-    pick = chance.choice
+    def batches(row: Callable[[], tuple]) -> list[tuple]:
+        return [(row_id, chance.randrange(-5, 110), *row()) for row_id in range(220)]
+
+    makers = {"customers": customer, "products": product, "orders": order, "order_items": line}
+    return {f"incoming_{name}": batches(row) for name, row in makers.items()}
+
+
+def _feed(chance: random.Random) -> list[dict]:
     # The first is a time of day that clocks in New York skip.
-    moments = [datetime(2025, 3, 9, 2, 30), datetime(2025, 7, 1), datetime(2025, 7, 1, 0, 59, 59, 999999), datetime(2025, 8, 2, 5)]
-    delays = [timedelta(0), timedelta(hours=24), timedelta(hours=24, microseconds=1), timedelta(days=200), timedelta(hours=-1)]
+    moments = ["2025-03-09 02:30", "2025-07-01 00:00", "2025-07-01 00:59:59.999999", "2025-08-02 05:00"]
+    delays = [timedelta(0), timedelta(days=1), timedelta(days=1, microseconds=1), timedelta(days=200), timedelta(-1)]
     messages = []
     for update_id in range(160):
-        changed = pick(moments)
-        order_id = pick([1, chance.randrange(30), 5_000_000_000 + chance.randrange(9), -chance.randrange(9)])
-        state = pick([1, None]), pick([*DAYS[:3], date(2030, 1, 1), None]), pick(STATUSES), pick(_amounts("1.50", "-2"))
-        messages += [(update_id, order_id, *state, changed, changed + pick(delays))] * pick([1, 1, 3])
-    chance.shuffle(messages)
-    return messages
-
-
-def _listings(chance: random.Random) -> list[tuple]:
-    pick = chance.choice
-    texts = ['"', '""', '"a"', 'a"', ' a ', "a,b", "a\nb", "\n", "a\r\nb", "\r", "\\", 'x\\"y', "\t", "#1", "NA", "null", "", None]
+        changed = datetime.fromisoformat(chance.choice(moments))
+        message = {
+            "update_id": update_id,
+            "order_id": chance.choice([1, chance.randrange(-9, 30), 5_000_000_000 + chance.randrange(9)]),
+            "customer_id": chance.choice([1, None]),
+            "order_date": chance.choice([*DAYS[:3], date(2030, 1, 1), None]),
+            "status": chance.choice(STATUSES),
+            "total_amount": chance.choice(_amounts("1.50", "-2")),
+            "changed_at": changed,
+            "received_at": changed + chance.choice(delays),
+        }
+        messages += [message] * chance.choice([1, 1, 3])
+    return chance.sample(messages, len(messages))
+
+
+def _listings(chance: random.Random) -> list[dict]:
+    texts = ['"', '""', '"a"', 'a"', " a ", "a,b", "a\nb", "\n", "a\r\nb", "\r", 'x\\"y', "\t", "#1", "NA", "", None]
     prices = ["₹1,240.00", "Rs. 780", " Rs.\t 7,,8.5 ", "1.234", "5-9", ",5", "9999999999.99", "10000000000", "", None]
     days = ["2024-02-29", " 31/12/2024\n", "30/02/2024", "1/2/2024", "0999-01-01", "12/31/2024", None]
-    rows = [(None,) * 15, (None,) * 6 + (NAN,) + (None,) * 8]
+    rows = [{}, {"rating": NAN}]
     for _ in range(130):
-        row = (pick([None, "", *[f"L{chance.randrange(90)}"] * 8]), pick([1, 2, 7]), pick([*NAMES, " A  b\r\n"]), pick(CATEGORIES))
-        row += (pick(texts), pick(["007", "7", None]), pick([4.0, 4.5, 5.5, 0.0, -0.0, NAN, None]), pick([0, 3, 2**40, None]))
-        row += (pick([10.0, 10.5, 11.0, 12.0, -1.0, NAN, None, 4.0 ** chance.randrange(9)]), pick(prices), pick([True, False, None]))
-        row += (pick(["S,M", "L", "", None]), pick(days), pick([*texts, 'long "text",\n' * 3000]), pick([None, NAN]))
-        rows += [row] * pick([1, 1, 2]) + [(*row[:10], None, *row[11:])] * pick([0, 0, 1])
+        row = {
+            "listing_code": chance.choice([None, "", *[f"L{chance.randrange(90)}"] * 8]),
+            "image_count": chance.choice([1, 2, 7]),
+            "title": chance.choice([*NAMES, " A  b\r\n"]),
+            "category": chance.choice(CATEGORIES),
+            "seller": chance.choice(texts),
+            "model_no": chance.choice(["007", "7", None]),
+            "rating": chance.choice([4.0, 4.5, 5.5, 0.0, -0.0, NAN, None]),
+            "ratings_count": chance.choice([0, 3, 2**40, None]),
+            "initial_price": chance.choice([10.0, 10.5, 11.0, 12.0, -1.0, NAN, None, 4.0 ** chance.randrange(9)]),
+            "final_price": chance.choice(prices),
+            "in_stock": chance.choice([True, False, None]),
+            "sizes": chance.choice(["S,M", " s,,S", "L", "", None]),
+            "listed_on": chance.choice(days),
+            "description": chance.choice([*texts, 'long "text",\n' * 3000]),
+            "shipping_fee": chance.choice([None, NAN]),
+        }
+        rows += [row] * chance.choice([1, 1, 2]) + [{**row, "in_stock": None}] * chance.choice([0, 0, 1])
     return rows
 
 
 def _records(chance: random.Random) -> list[tuple]:
-    pick = chance.choice
-    texts = ["plain", " padded ", '"a,b"', '"a\nb"', '"a\r\nb"', '""""', '"""x"" y"', '""', "", "NA", '"n/a"', " NA", "\\", "#x"]
-    records = ["", "", " ", ",", "," * 14, "," * 15, '"unclosed', 'a,"b"c', 'a"b', "a\nb", '"' + 'long ""text"",\n' * 3000 + '"']
+    texts = ["plain", " padded ", '"a,b"', '"a\nb"', '"a\r\nb"', '""""', '"""x"" y"', '""', "NA", '"n/a"', " NA", "#\\"]
+    numbers = ["4", "-4.50", ".5", "1e3", '"4.0"', "", "NaN"] * 6 + ["12d", '"1,200"', " 4", "Infinity"]
+    integers = ["3", "+03", '"3"', "", "null"] * 8 + ["3.0", "9223372036854775808"]
+    flags = ["true", "FALSE", ""] * 6 + ["y"]
+    fixed = ["t"], ["c"], ["s"], ["007"]
+    columns = texts, integers, *fixed, numbers, integers, numbers, ["9"], flags, [""], ["day"], texts, [""], ["extra"]
+    records = ["", "", " ", ",", "," * 14, "," * 15, '"unclosed', 'a,"b"c', 'a"b', "a\nb"]
+    records.append('"' + 'long ""text"",\n' * 3000 + '"')
     for _ in range(120):
-        numbers = ["4", "-4.50", ".5", "1e3", '"4.0"', "", "NaN"] * 6 + ["12d", '"1,200"', " 4", "Infinity"]
-        integers = ["3", "+03", '"3"', "", "null"] * 8 + ["3.0", "9223372036854775808"]
-        fields = [pick(texts), pick(integers), "t", "c", "s", "007", pick(numbers), pick(integers), pick(numbers), "9"]
-        fields += [pick(["true", "FALSE", ""] * 6 + ["y"]), "", "2024-01-01", pick(texts), "", "extra"]
-        records += [",".join(fields[: pick([15] * 8 + [3, 14, 16])])] * pick([1, 1, 2])
-    numbered = list(enumerate(records))
-    chance.shuffle(numbered)
-    return numbered
+        fields = [chance.choice(column) for column in columns[: chance.choice([15] * 8 + [3, 14, 16])]]
+        records += [",".join(fields)] * chance.choice([1, 1, 2])
+    return chance.sample(list(enumerate(records)), len(records))

@@ -40,7 +40,9 @@ def stopping(owner: object, name: str, when: Callable[..., bool] = lambda *argum
 
 
 def start_session(warehouse: Path) -> SparkSession:
-    settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.warehouse.dir": str(warehouse), "spark.driver.memory": "4g"}
+    settings = {
+        "spark.sql.shuffle.partitions": "8", "spark.sql.warehouse.dir": str(warehouse), "spark.driver.memory": "4g"
+    }
     spark = build_session("tillworks-tests", "local[*]", settings)
     spark.sparkContext.setLogLevel("ERROR")
     return spark

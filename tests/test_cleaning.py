@@ -16,8 +16,12 @@ DAY = date(2024, 1, 1)
 
 @pytest.fixture
 def table(spark):
-    rows = [(1, 1, NAN, "b", True, None, DAY), (2, None, None, "a", False, None, None), (3, 2, NAN, None, None, None, DAY)]
-    return frame(spark, rows, "id bigint, `unit.count` int, fee double, `the name` string, flag boolean, note string, day date")
+    rows = [
+        (1, 1, NAN, "b", True, None, DAY), (2, None, None, "a", False, None, None), (3, 2, NAN, None, None, None, DAY)
+    ]
+    return frame(
+        spark, rows, "id bigint, `unit.count` int, fee double, `the name` string, flag boolean, note string, day date"
+    )
 
 
 def test_profiles(table):
@@ -25,7 +29,8 @@ def test_profiles(table):
     assert rows_of(profiling.schema_table(table))[:2] == [("id", 1, "bigint"), ("unit.count", 2, "int")]
     assert [row.null_count for row in profiling.null_counts(table).collect()] == [0, 1, 3, 1, 1, 3, 1]
     assert [row.distinct_count for row in profiling.distinct_counts(table).collect()] == [3, 2, 0, 2, 2, 0, 1]
-    assert [row.median_value for row in profiling.describe_numbers(table).orderBy("column_name").collect()] == [None, 2, 1.5]
+    described = profiling.describe_numbers(table).orderBy("column_name")
+    assert [row.median_value for row in described.collect()] == [None, 2, 1.5]
     assert [row.id for row in profiling.preview(table, 2, order_by=["the name"]).collect()] == [3, 2]
     assert profiling.select_by_type(table, "numeric").columns == ["id", "unit.count", "fee"]
     assert profiling.select_by_type(table, "text").columns == ["the name", "flag", "note"]
@@ -34,7 +39,11 @@ def test_profiles(table):
 def test_filling_keeps_ids_whole_and_breaks_ties_by_the_smallest_value(table):
     filled = imputation.impute(table)
     assert filled.dtypes[:2] == [("id", "bigint"), ("unit.count", "double")]
-    expected = [(1, 1.0, None, "b", True, None, DAY), (2, 1.5, None, "a", False, None, None), (3, 2.0, None, "a", False, None, DAY)]
+    expected = [
+        (1, 1.0, None, "b", True, None, DAY),
+        (2, 1.5, None, "a", False, None, None),
+        (3, 2.0, None, "a", False, None, DAY),
+    ]
     assert_same_rows(filled, expected)
     assert_same_rows(imputation.impute(filled), expected)
 

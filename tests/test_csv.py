@@ -29,7 +29,10 @@ mug,3.5,3,50,45,
 def awkward_rows(count: int, alphabet: str) -> list[tuple]:
     chance = random.Random(count)
     lengths = [0, 1, 1, 2, 3, 5, 8] * 10 + [900]
-    return [tuple("".join(chance.choices(alphabet, k=chance.choice(lengths))) or None for _ in range(3)) for _ in range(count)]
+    return [
+        tuple("".join(chance.choices(alphabet, k=chance.choice(lengths))) or None for _ in range(3))
+        for _ in range(count)
+    ]
 
 
 def as_rows(table: pd.DataFrame) -> list[tuple]:
@@ -62,7 +65,12 @@ def test_a_broken_record_spoils_no_other_and_is_found_by_its_line(spark, source)
     assert_same_rows(table.rows, [("two\nlines", 2), ("last", 5)])
     assert_same_rows(
         table.rejected.select("line_no", "outcome", "record_text"),
-        [(2, "malformed", '12" wide,1'), (5, "malformed", '"a"b,3'), (6, "unfit", "fine,x"), (8, "malformed", '"never closed,6')],
+        [
+            (2, "malformed", '12" wide,1'),
+            (5, "malformed", '"a"b,3'),
+            (6, "unfit", "fine,x"),
+            (8, "malformed", '"never closed,6'),
+        ],
     )
 
 
@@ -89,14 +97,17 @@ def test_types_are_inferred_from_every_value(spark, source):
     records = [columns, *zip(*(values for values, _ in columns.values()))]
     (source / "a.csv").write_text("\n".join(map(",".join, records)))
     profile = profile_csv(spark, str(source))
-    assert_same_rows(profile.select("column_name", "inferred_type"), [(name, kind) for name, (_, kind) in columns.items()])
+    assert_same_rows(
+        profile.select("column_name", "inferred_type"), [(name, kind) for name, (_, kind) in columns.items()]
+    )
 
 
 def test_cleaning_from_folder_to_folder_and_again(spark, source, tmp_path):
     target = tmp_path / "target"
     (source / "a.csv").write_text(LISTINGS)
     result = clean_csv(spark, str(source), str(target))
-    assert (result.shape, list(result.missing_values.values()), result.duplicates_removed) == ((6, 6), [1, 1, 1, 0, 0, 6], 2)
+    assert (result.shape, result.duplicates_removed) == ((6, 6), 2)
+    assert list(result.missing_values.values()) == [1, 1, 1, 0, 0, 6]
     assert rows_of(result.quarantine.select("line_no", "outcome")) == [(8, "malformed")]
     expected = [
         ("lamp", 4.5, 10.0, 100, 90, None, 1000.0),
@@ -123,10 +134,13 @@ def test_cleaning_agrees_with_pandas(spark, source, tmp_path):
         "initial_price": ["10", "1e1", "2.5", "nan"],
         "ratings_count": ["1", "2"],
     }
-    pd.DataFrame({name: chance.choices(values, k=200) for name, values in choices.items()}).to_csv(source / "a.csv", index=False)
+    drawn = pd.DataFrame({name: chance.choices(values, k=200) for name, values in choices.items()})
+    drawn.to_csv(source / "a.csv", index=False)
     raw = pd.read_csv(source / "a.csv")
     fillers = {name: values.mode()[0] if values.dtype == object else values.mean() for name, values in raw.items()}
-    expected = {tuple(fillers[name] if value is None else value for name, value in zip(raw, row)) for row in as_rows(raw)}
+    expected = {
+        tuple(fillers[name] if value is None else value for name, value in zip(raw, row)) for row in as_rows(raw)
+    }
 
     clean_csv(spark, str(source), str(tmp_path / "target"))
     exported = pd.concat(map(pd.read_csv, (tmp_path / "target" / "cleaned").glob("*.csv")))
@@ -135,7 +149,9 @@ def test_cleaning_agrees_with_pandas(spark, source, tmp_path):
 
 
 def test_export_is_read_back_exactly_here_and_by_other_tools(spark, tmp_path):
-    rows, schema = awkward_rows(3000, 'a ,""\n\r\t\\#\0﻿\U0001f9fa'), StructType.fromDDL("a string, b string, c string")
+    rows, schema = awkward_rows(
+        3000, 'a ,""\n\r\t\\#\0\ufeff\U0001f9fa'
+    ), StructType.fromDDL("a string, b string, c string")
     write_csv(frame(spark, rows, schema), str(tmp_path / "export"))
     assert_same_rows(read_export(spark, str(tmp_path / "export"), schema), rows)
     parsed = []
@@ -157,6 +173,6 @@ def test_extreme_numbers_survive_an_export(spark, tmp_path):
 def test_import_writes_typed_rows_and_quarantines_raw_text(spark, tmp_path):
     records = frame(spark, enumerate(["a,1", "b", "", "c,x", "d,1,2"]), CSV_RECORDS)
     result = import_records(records, StructType.fromDDL("name string, count bigint"), str(tmp_path))
-    assert [row.outcome for row in result.orderBy("record_no").collect()] == ["ok", "padded", "empty", "unfit", "malformed"]
+    assert_same_rows(result.select("record_no", "outcome"), enumerate(["ok", "padded", "empty", "unfit", "malformed"]))
     assert_same_rows(spark.read.parquet(str(tmp_path / "rows")), [(0, "a", 1), (1, "b", None)])
     assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")), [(3, "c,x", "unfit"), (4, "d,1,2", "malformed")])

@@ -28,7 +28,9 @@ def test_order_value_quantiles_are_real_amounts_near_their_rank(spark, shop):
     statement = "SELECT status, list_sort(list(total_amount)) FROM shop_orders WHERE total_amount IS NOT NULL GROUP BY ALL"
     amounts = dict(run_sql(shop, statement)[1])
     result = reports.approx_order_value_quantiles(spark, shop).collect()
-    assert {row.status: row.order_count for row in result} == {status: len(values) for status, values in amounts.items()}
+    assert {row.status: row.order_count for row in result} == {
+        status: len(values) for status, values in amounts.items()
+    }
     for row in result:
         for name, quantile in estimates.ORDER_VALUE_QUANTILES.items():
             first, last = bisect_left(amounts[row.status], row[name]) + 1, bisect_right(amounts[row.status], row[name])
@@ -53,7 +55,9 @@ def test_monthly_buyers_are_within_five_percent(spark, shop):
 def test_the_trailing_year_counts_calendar_months_across_gaps(spark):
     days = [date(2023, 1, 31), date(2023, 12, 1), date(2024, 1, 1), None]
     orders = frame(spark, [(key, key, day, None, None) for key, day in enumerate(days)], ORDERS.schema)
-    assert_same_rows(estimates.monthly_buyers(orders), [("2023-01", 1, 1, 1), ("2023-12", 1, 1, 2), ("2024-01", 1, 1, 2)])
+    assert_same_rows(
+        estimates.monthly_buyers(orders), [("2023-01", 1, 1, 1), ("2023-12", 1, 1, 2), ("2024-01", 1, 1, 2)]
+    )
 
 
 def test_frequent_products_among_more_products_than_the_sketch_tracks(spark):
@@ -68,8 +72,11 @@ def test_frequent_products_among_more_products_than_the_sketch_tracks(spark):
 
 
 def test_listing_cardinality_is_within_five_percent(spark, shop):
-    _, (counts,) = run_sql(shop, expand("SELECT [count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM {{listings_without_nan}}"))
-    for row, (present, distinct) in zip(listings.approx_listing_cardinality(spark, shop).collect(), counts, strict=True):
+    _, (counts,) = run_sql(
+        shop, expand("SELECT [count(COLUMNS(*)), count(DISTINCT COLUMNS(*))] FROM {{listings_without_nan}}")
+    )
+    result = listings.approx_listing_cardinality(spark, shop).collect()
+    for row, (present, distinct) in zip(result, counts, strict=True):
         assert (row.present_count, row.distinct_estimate) == (present, pytest.approx(distinct, rel=0.05))
 
 
@@ -83,13 +90,17 @@ def test_sample_takes_twenty_real_rows_of_each_category(spark, shop):
     sizes = Counter(row[3] for row in population.elements())
     sample = rows_of(listings.sample_listings_by_category(spark, shop))
     assert Counter(row[:-1] for row in sample) <= population
-    assert Counter((row[3], row[-1]) for row in sample) == {(category, size): min(size, 20) for category, size in sizes.items()}
+    assert Counter((row[3], row[-1]) for row in sample) == {
+        (category, size): min(size, 20) for category, size in sizes.items()
+    }
 
 
 def test_sample_gives_each_copy_its_chance_and_ignores_row_order(spark):
     # In every group, thirty of the forty rows are copies of one row.
     number = F.col("id")
-    rows = spark.range(40_000).select(F.floor(number / 40).alias("group"), F.greatest(number % 40 - 29, F.lit(0)).alias("value"))
+    rows = spark.range(40_000).select(
+        F.floor(number / 40).alias("group"), F.greatest(number % 40 - 29, F.lit(0)).alias("value")
+    )
     sample = rows_of(sample_per_group(rows, "group", 4, seed=1, count_as="rows"))
     shares = {value: count / len(sample) for value, count in Counter(row[1] for row in sample).items()}
     assert shares == {0: pytest.approx(0.75, abs=0.03), **dict.fromkeys(range(1, 11), pytest.approx(0.025, abs=0.01))}

@@ -38,7 +38,9 @@ def numbered(*rows: tuple) -> list[tuple]:
     return [(row_id, *row) for row_id, row in enumerate(rows)]
 
 
-def update(update_id: int, order_id: int, hour: int, status: str | None = None, day: date | None = None, amount: int = 0):
+def update(
+    update_id: int, order_id: int, hour: int, status: str | None = None, day: date | None = None, amount: int = 0
+):
     return update_id, order_id, None, day, status, Decimal(amount), datetime(2025, 7, 1, hour), datetime(2025, 7, 2)
 
 
@@ -154,7 +156,10 @@ def test_rebuilding_months_of_the_sales_fact_leaves_the_others_untouched(spark,
         sales_fact.write_sales_fact(shop, str(tmp_path))
     january = data_files(tmp_path / "sales_fact" / "month=2024-01")
 
-    moved = {**shop, "orders": shop["orders"].withColumn("order_date", F.when(F.col("order_id") > 1, MARCH).otherwise(JANUARY))}
+    moved = {
+        **shop,
+        "orders": shop["orders"].withColumn("order_date", F.when(F.col("order_id") > 1, MARCH).otherwise(JANUARY)),
+    }
     for month in ("2024-02", "2024-03", None):
         sales_fact.rebuild_month(moved, str(tmp_path), month)
     stored = sales_fact.read_sales_fact(spark, str(tmp_path))
@@ -163,7 +168,9 @@ def test_rebuilding_months_of_the_sales_fact_leaves_the_others_untouched(spark,
 
 
 def test_orders_and_their_summary_stay_in_step_through_a_stop(spark, tmp_path):
-    stored = frame(spark, [(1, 7, JANUARY, "Placed", Decimal(10)), (2, 7, FEBRUARY, "Placed", Decimal(20))], ORDERS.schema)
+    stored = frame(
+        spark, [(1, 7, JANUARY, "Placed", Decimal(10)), (2, 7, FEBRUARY, "Placed", Decimal(20))], ORDERS.schema
+    )
     first = frame(spark, [update(5, 2, 9, day=MARCH, amount=25), update(6, 2**40, 9, amount=1)] * 2, ORDER_UPDATES)
     late_and_older = frame(spark, [update(9, 2, 8, day=JANUARY), update(4, 2, 9, day=JANUARY)], ORDER_UPDATES)
     table = OrderTable(str(tmp_path), stored, SALES_BY_MONTH)
@@ -183,7 +190,9 @@ def test_orders_and_their_summary_stay_in_step_through_a_stop(spark, tmp_path):
 
 
 def test_a_late_update_splits_a_written_run(spark, tmp_path):
-    StatusHistory(spark, str(tmp_path)).add(frame(spark, [update(1, 1, 1, "Placed"), update(3, 1, 3, "Placed"), update(4, 2, 1)], ORDER_UPDATES))
+    StatusHistory(spark, str(tmp_path)).add(
+        frame(spark, [update(1, 1, 1, "Placed"), update(3, 1, 3, "Placed"), update(4, 2, 1)], ORDER_UPDATES)
+    )
     late = frame(spark, [update(2, 1, 2), update(3, 1, 3, "Placed")], ORDER_UPDATES)
     with stopping(TableFolder, "replace"), pytest.raises(Stop):
         StatusHistory(spark, str(tmp_path)).add(late)
@@ -191,13 +200,21 @@ def test_a_late_update_splits_a_written_run(spark, tmp_path):
     assert history.read().count() == 2
     history.add(late)
     runs = history.read().select("order_id", "version", "status", F.hour("valid_from"), F.hour("valid_to"))
-    assert_same_rows(runs, [(1, 1, "Placed", 1, 2), (1, 2, None, 2, 3), (1, 3, "Placed", 3, None), (2, 1, None, 1, None)])
+    assert_same_rows(
+        runs, [(1, 1, "Placed", 1, 2), (1, 2, None, 2, 3), (1, 3, "Placed", 3, None), (2, 1, None, 1, None)]
+    )
 
 
 def test_merging_the_same_products_again_changes_nothing(spark, tmp_path):
     stored = frame(spark, [(1, "mug", None, None, Decimal(1), 1), (2, "pen", None, None, None, 1)], PRODUCTS.schema)
-    rows = [(1, "mug", "1.004"), (2, "old", "1"), (2, None, "2"), (2, "unfit", "x"), (3, "new", "3"), (None, "keyless", "1")]
-    incoming = frame(spark, numbered(*[(1, key, name, None, None, price, "1") for key, name, price in rows]), PRODUCTS.incoming_schema)
+    rows = [
+        (1, "mug", "1.004"), (2, "old", "1"), (2, None, "2"), (2, "unfit", "x"), (3, "new", "3"), (None, "keyless", "1")
+    ]
+    incoming = frame(
+        spark,
+        numbered(*[(1, key, name, None, None, price, "1") for key, name, price in rows]),
+        PRODUCTS.incoming_schema,
+    )
     merged = ProductTable(str(tmp_path), stored).merge(incoming).select("product_id", "product_name", "action")
     assert_same_rows(merged, [(1, "mug", "unchanged"), (2, None, "updated"), (3, "new", "inserted")])
 
@@ -210,4 +227,6 @@ def test_merging_the_same_products_again_changes_nothing(spark, tmp_path):
 
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     folder = scratch_folder(spark, "probe")
-    assert files.is_within(spark, folder, spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+    assert files.is_within(
+        spark, folder, spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    )

@@ -51,7 +51,9 @@ def test_categories_are_mostly_right_on_held_out_listings(spark, shop):
 def test_held_out_labels_influence_no_prediction(spark, sample_data, model, label, value):
     listings = read_table(spark, str(sample_data / "sf0.001"), "listings")
     relabelled = listings.withColumn(label, F.when(gap_fillers.is_held_out(), value).otherwise(F.col(label)))
-    first, second = (rows_of(model(rows).select("listing_code", f"predicted_{label}")) for rows in (listings, relabelled))
+    first, second = (
+        rows_of(model(rows).select("listing_code", f"predicted_{label}")) for rows in (listings, relabelled)
+    )
     assert_same_rows(first, second)
 
 
@@ -75,7 +77,9 @@ def test_cancelled_orders_rank_above_delivered_ones_whatever_later_statuses_say(
     result = cancellation.predict_cancellations(customers, orders).toPandas().set_index("order_id").sort_index()
     assert len(result) == orders.where(is_new).count()
     assert result.cancel_probability.between(0, 1).all()
-    cancelled, delivered = (result.cancel_probability[result.was_cancelled == outcome].to_numpy() for outcome in (True, False))
+    cancelled, delivered = (
+        result.cancel_probability[result.was_cancelled == outcome].to_numpy() for outcome in (True, False)
+    )
     assert (cancelled[:, None] > delivered).mean() > 0.7
 
     rewritten = orders.withColumn("status", F.when(is_new, "Cancelled").otherwise(F.col("status")))
@@ -84,8 +88,11 @@ def test_cancelled_orders_rank_above_delivered_ones_whatever_later_statuses_say(
 
 
 def test_cancellation_with_a_single_outcome_to_learn_from(spark):
-    orders = frame(spark, [(1, 1, date(2024, 1, 1), "Delivered", None), (2, None, date(2025, 1, 1), None, None)], ORDERS.schema)
-    assert rows_of(cancellation.predict_cancellations(frame(spark, [customer(1)], CUSTOMERS.schema), orders)) == [(2, None, 0.0)]
+    orders = frame(
+        spark, [(1, 1, date(2024, 1, 1), "Delivered", None), (2, None, date(2025, 1, 1), None, None)], ORDERS.schema
+    )
+    customers = frame(spark, [customer(1)], CUSTOMERS.schema)
+    assert rows_of(cancellation.predict_cancellations(customers, orders)) == [(2, None, 0.0)]
 
 
 def test_forecast_beats_the_training_mean(spark, shop):
@@ -102,7 +109,9 @@ def test_forecast_beats_the_training_mean(spark, shop):
         means[category] += total / len(training_months) if month in training_months else 0
     result = queries.forecast_category_demand(spark, shop).collect()
     assert len(result) == 3 * len(+means)
-    assert all(row.actual_units == actual.get((row.category, row.month), 0) and row.forecast_units >= 0 for row in result)
+    assert all(
+        row.actual_units == actual.get((row.category, row.month), 0) and row.forecast_units >= 0 for row in result
+    )
     error = sum(abs(row.actual_units - row.forecast_units) for row in result)
     assert error < 0.8 * sum(abs(row.actual_units - means[row.category]) for row in result)
 
@@ -112,7 +121,9 @@ def test_forecast_recovers_a_planted_trend_and_season(spark, history, expected):
     months = {ahead: date(2025 + (3 + ahead) // 12, (3 + ahead) % 12 + 1, 15) for ahead in range(-history, 1)}
     orders = frame(spark, [{"order_id": ahead, "order_date": day} for ahead, day in months.items()], ORDERS.schema)
     units = {ahead: (2000 + 10 * ahead) * (2 if day.month == 4 else 1) for ahead, day in months.items()} | {0: 7}
-    lines = frame(spark, [(ahead, ahead, 1, quantity, None, None) for ahead, quantity in units.items()], ORDER_ITEMS.schema)
+    lines = frame(
+        spark, [(ahead, ahead, 1, quantity, None, None) for ahead, quantity in units.items()], ORDER_ITEMS.schema
+    )
     products = frame(spark, [{"product_id": 1, "category": "Toys"}], PRODUCTS.schema)
     result = demand.forecast_category_demand(products, orders, lines).orderBy("month").collect()
     assert [row.actual_units for row in result] == [7, 0, 0]
@@ -133,8 +144,13 @@ def test_segments_are_tight_and_numbered_by_spending(spark, shop):
 @pytest.mark.parametrize("amounts, expected", [([5, 5, 5], [0, 0, 0]), ([900, 5, 5], [1, 0, 0])])
 def test_fewer_different_customers_than_segments(spark, amounts, expected):
     customers = frame(spark, map(customer, range(3)), CUSTOMERS.schema)
-    orders = frame(spark, [(key, key, date(2024, 1, 1), None, Decimal(amount)) for key, amount in enumerate(amounts)], ORDERS.schema)
-    assert [row.segment for row in segments.segment_customers(customers, orders).orderBy("customer_id").collect()] == expected
+    orders = frame(
+        spark,
+        [(key, key, date(2024, 1, 1), None, Decimal(amount)) for key, amount in enumerate(amounts)],
+        ORDERS.schema,
+    )
+    result = segments.segment_customers(customers, orders)
+    assert_same_rows(result.select("customer_id", "segment"), enumerate(expected))
 
 
 def test_recommendations_beat_the_most_popular_products(spark, shop):
@@ -157,7 +173,9 @@ def test_recommendations_beat_the_most_popular_products(spark, shop):
         assert sorted(positions.values()) == list(range(1, min(5, len(buyers) - len(owned[buyer])) + 1))
         assert positions.keys() <= buyers.keys() - owned[buyer]
     hits = sum(not later[buyer].isdisjoint(recommended[buyer]) for buyer in owned)
-    baseline = sum(not later[buyer].isdisjoint(islice((p for p in popular if p not in owned[buyer]), 5)) for buyer in owned)
+    baseline = sum(
+        not later[buyer].isdisjoint(islice((p for p in popular if p not in owned[buyer]), 5)) for buyer in owned
+    )
     assert hits > 1.3 * baseline
 
 
@@ -198,7 +216,9 @@ def test_listings_find_their_product_despite_spelling_and_namesakes(spark):
         None: (1.0, None),
     }
     rows = [{"title": title, "initial_price": price, "final_price": "Rs. 90"} for title, (price, _) in offers.items()]
-    result = matching.match_listings(frame(spark, rows * 2, LISTINGS), frame(spark, products, PRODUCTS.schema)).collect()
+    result = matching.match_listings(
+        frame(spark, rows * 2, LISTINGS), frame(spark, products, PRODUCTS.schema)
+    ).collect()
     found = [(row.title, row.product_id, row.matched_on, row.spelling_corrected, row.namesakes) for row in result]
     assert_same_rows(found, [(title, *link) for title, (_, link) in offers.items() if link])
     assert {row.price_gap for row in result if row.product_id == 1} == {Decimal(-10)}
@@ -206,7 +226,9 @@ def test_listings_find_their_product_despite_spelling_and_namesakes(spark):
 
 def test_matches_in_the_sample_agree_with_prices_they_did_not_see(spark, shop):
     result = queries.match_listings_to_products(spark, shop).toPandas()
-    offers = read_table(spark, shop, "listings").select("listing_code", "title", "initial_price", "final_price").distinct()
+    offers = read_table(spark, shop, "listings").select(
+        "listing_code", "title", "initial_price", "final_price"
+    ).distinct()
     assert 0.25 < len(result) / offers.count() < 0.4
     priced = result[result.namesakes == 1].dropna(subset=["list_price", "catalog_price"])
     assert (priced.list_price == priced.catalog_price.astype(float)).mean() > 0.9
@@ -215,11 +237,19 @@ def test_matches_in_the_sample_agree_with_prices_they_did_not_see(spark, shop):
 def test_planted_anomalies_are_flagged_and_nothing_else(spark):
     chance = random.Random(3)
     products = [(1, "pen", "Bulk", None, Decimal(10), 1), (2, "sofa", "Furniture", None, Decimal(500), 1)]
-    lines = {key: [1 + key % 2, chance.randint(1, 3) if key % 2 else chance.randint(20, 60), chance.choice([0, 5, 10])] for key in range(600)}
+    lines = {
+        key: [1 + key % 2, chance.randint(1, 3) if key % 2 else chance.randint(20, 60), chance.choice([0, 5, 10])]
+        for key in range(600)
+    }
     lines[1][1], lines[3][2] = 40, 90
     prices = {key: products[product - 1][4] * (3 if key == 5 else 1) for key, (product, _, _) in lines.items()}
-    totals = {key: quantity * prices[key] * (100 - off) / 100 * (100 if key == 7 else 1) for key, (_, quantity, off) in lines.items()}
-    order_lines = [(key, key, product, quantity, prices[key], Decimal(off)) for key, (product, quantity, off) in lines.items()]
+    totals = {
+        key: quantity * prices[key] * (100 - off) / 100 * (100 if key == 7 else 1)
+        for key, (_, quantity, off) in lines.items()
+    }
+    order_lines = [
+        (key, key, product, quantity, prices[key], Decimal(off)) for key, (product, quantity, off) in lines.items()
+    ]
     result = anomalies.flag_unusual_orders(
         frame(spark, products, PRODUCTS.schema),
         frame(spark, [{"order_id": key, "total_amount": totals.get(key)} for key in range(602)], ORDERS.schema),

@@ -19,7 +19,9 @@ from tillworks.schema import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 def customers(spark):
     # Made-up people and addresses.
     emails = {1: "rené@x.example", 2: "RENE@x.example", 3: "rene@x.example "}
-    rows = [{"customer_id": key, "first_name": "Ann", "last_name": "Lee", "email": email} for key, email in emails.items()]
+    rows = [
+        {"customer_id": key, "first_name": "Ann", "last_name": "Lee", "email": email} for key, email in emails.items()
+    ]
     return frame(spark, rows, CUSTOMERS.schema)
 
 
@@ -37,10 +39,14 @@ def orders(spark):
 
 
 def test_means_are_tested_before_they_are_shown_to_the_cent(spark):
-    prices = {"half": ["1.00", "1.01"], "barely": ["2000.02", *["2000"] * 4], "level": ["2000"], None: ["-1.00", "-1.01"]}
+    prices = {
+        "half": ["1.00", "1.01"], "barely": ["2000.02", *["2000"] * 4], "level": ["2000"], None: ["-1.00", "-1.01"]
+    }
     rows = [{"category": category, "unit_price": Decimal(price)} for category in prices for price in prices[category]]
     products = frame(spark, [*rows, {"category": "unpriced"}], PRODUCTS.schema)
-    expected = [("half", Decimal("1.01")), ("barely", 2000), ("level", 2000), (None, Decimal("-1.01")), ("unpriced", None)]
+    expected = [
+        ("half", Decimal("1.01")), ("barely", 2000), ("level", 2000), (None, Decimal("-1.01")), ("unpriced", None)
+    ]
     assert_same_rows(standard.avg_price_by_category(products), expected)
     assert rows_of(standard.avg_price_by_category(products, above=Decimal(2000))) == [("barely", 2000)]
 
@@ -70,10 +76,18 @@ def test_a_customer_without_orders_gets_one_row(customers, orders):
 
 
 def test_namesakes_merge_and_lines_keep_their_own_price(spark, orders):
-    products = frame(spark, [(key, name, None, None, Decimal(9), 1) for key, name in enumerate(["mug", "mug", "pen"])], PRODUCTS.schema)
-    lines = frame(spark, [(key, key, key, units, Decimal(7), None) for key, units in enumerate([2, 2, 3])], ORDER_ITEMS.schema)
+    products = frame(
+        spark,
+        [(key, name, None, None, Decimal(9), 1) for key, name in enumerate(["mug", "mug", "pen"])],
+        PRODUCTS.schema,
+    )
+    lines = frame(
+        spark, [(key, key, key, units, Decimal(7), None) for key, units in enumerate([2, 2, 3])], ORDER_ITEMS.schema
+    )
     assert rows_of(standard.top_products(products, lines, k=1)) == [("mug", 4)]
-    assert_same_rows(standard.order_line_details(products, orders, lines), [(1, "mug", 2, 7, None), (2, "pen", 3, 7, None)])
+    assert_same_rows(
+        standard.order_line_details(products, orders, lines), [(1, "mug", 2, 7, None), (2, "pen", 3, 7, None)]
+    )
 
 
 @pytest.mark.parametrize(

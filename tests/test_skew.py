@@ -69,8 +69,12 @@ def test_scan_in_order_equals_a_window_but_splits_heavy_groups(cluster, keys):
 def test_frequent_sets_equal_brute_force(spark, max_basket, min_support):
     chance = random.Random(2)
     baskets = [chance.choices(range(22), k=chance.choice([1, 2, 3, 3, 4, 9, 20])) for _ in range(40)]
-    counts = Counter(items for basket in baskets for size in (2, 3) for items in combinations(sorted(set(basket)), size))
-    lines = frame(spark, [(number, item) for number, basket in enumerate(baskets) for item in basket], "basket int, item bigint")
+    counts = Counter(
+        items for basket in baskets for size in (2, 3) for items in combinations(sorted(set(basket)), size)
+    )
+    lines = frame(
+        spark, [(number, item) for number, basket in enumerate(baskets) for item in basket], "basket int, item bigint"
+    )
     found = frequent_sets(lines, min_support, [2, 3], max_basket)
     assert_same_rows(found, [(list(items), count) for items, count in counts.items() if count >= min_support])
 
@@ -91,7 +95,9 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(cluster):
 @pytest.mark.parametrize("shape", ["chain", "tangle", "early_giant", "late_giant"])
 def test_competing_batches_end_as_if_taken_one_by_one(cluster, shape):
     chance = random.Random(4)
-    batches = {number: {number, number + 1} if shape == "chain" else set(chance.sample(range(500), 2)) for number in range(300)}
+    batches = {
+        number: {number, number + 1} if shape == "chain" else set(chance.sample(range(500), 2)) for number in range(300)
+    }
     if shape.endswith("giant"):
         batches[2 if shape == "early_giant" else 200] = set(range(500)) - batches[0] - batches[1]
     taken, beaten = set(), []
@@ -101,7 +107,9 @@ def test_competing_batches_end_as_if_taken_one_by_one(cluster, shape):
         else:
             beaten.append((number,))
     cluster.conf.set("spark.sql.shuffle.partitions", "4")
-    claims = frame(cluster, [(number, claim) for number in batches for claim in batches[number]], "batch_id bigint, claim bigint")
+    claims = frame(
+        cluster, [(number, claim) for number in batches for claim in batches[number]], "batch_id bigint, claim bigint"
+    )
     assert_same_rows(beaten_batches(claims), beaten)
 
 
@@ -122,5 +130,7 @@ def test_sigma_clipping_is_the_same_in_one_task_and_across_tasks(spark, max_valu
             kept = [value for value in before if abs(value - mean) <= limit]
         expected.append((group, len(kept), len(values) - len(kept), statistics.mean(kept), min(kept), max(kept)))
     ignored = [("equal", None), ("equal", float("nan")), ("endless", float("-inf"))]
-    rows = frame(spark, [(group, value) for group in groups for value in groups[group]] + ignored, "kind string, price double")
+    rows = frame(
+        spark, [(group, value) for group in groups for value in groups[group]] + ignored, "kind string, price double"
+    )
     assert_same_rows(sigma_clip(rows, "kind", "price", 3, max_values), expected)

@@ -111,5 +111,9 @@ def test_every_line_is_accepted_or_quarantined_once(spark, shop, stream, output)
 
 def test_lines_wait_for_their_orders(spark, shop, stream, output):
     products = read_table(spark, shop, "shop_products")
-    stream(lambda *sources: order_lines.start_line_details(*sources, products, output, FILE_BY_FILE), "shop_orders", "shop_order_items")
+    stream(
+        lambda *sources: order_lines.start_line_details(*sources, products, output, FILE_BY_FILE),
+        "shop_orders",
+        "shop_order_items",
+    )
     assert_matches_sql(order_lines.read_line_details(spark, output), shop, sql_spec("stream_order_line_details"))
