@@ -25,7 +25,8 @@ def shop(sample_data):
 
 
 def test_order_value_quantiles_are_real_amounts_near_their_rank(spark, shop):
-    statement = "SELECT status, list_sort(list(total_amount)) FROM shop_orders WHERE total_amount IS NOT NULL GROUP BY ALL"
+    statement = """SELECT status, list_sort(list(total_amount)) FROM shop_orders
+                   WHERE total_amount IS NOT NULL GROUP BY ALL"""
     amounts = dict(run_sql(shop, statement)[1])
     result = reports.approx_order_value_quantiles(spark, shop).collect()
     assert {row.status: row.order_count for row in result} == {

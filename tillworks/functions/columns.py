@@ -53,6 +53,11 @@ def fingerprint(fields: Iterable[StructField]) -> Column:
     return F.unhex(F.sha2(F.to_json(row, _EXACT_JSON), 256))
 
 
+def computed_once(value: Column) -> Column:
+    """A costly value for ``withColumn``. Spark copies a plain expression into every filter on it, but no generator."""
+    return F.explode(F.array(value))
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, LongType, StringType, StructType
 
-from tillworks.functions.columns import any_of, named
+from tillworks.functions.columns import any_of, computed_once, named
 from tillworks.functions.csv_fields import field_texts, is_well_formed, typed
 from tillworks.operators.profiling import preview
 from tillworks.sources.tables import one_row
@@ -25,8 +25,7 @@ def split_records(records: DataFrame, names: Sequence[str]) -> DataFrame:
     Missing-value tokens and absent fields are null.
     """
     text, texts = F.col("record_text"), F.col("_texts")
-    # Filters are not pushed through a generator, so a record is split once and not again for every condition.
-    split = records.withColumn("_texts", F.explode(F.array(F.when(_gives_row(len(names)), field_texts(text)))))
+    split = records.withColumn("_texts", computed_once(F.when(_gives_row(len(names)), field_texts(text))))
     outcome = (
         F.when(text == "", "empty")
         .when(texts.isNull(), "malformed")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillworks.functions.columns import fingerprint
+from tillworks.functions.columns import computed_once, fingerprint
 from tillworks.listings.cleaning import with_total_amount
 from tillworks.operators.imputation import FillValues, fill, fill_values
 from tillworks.operators.records import FAULTY, parse_records
@@ -31,7 +31,8 @@ def start_cleaning(
     # Only faulty records keep their number and text, so that they are never copies of one another.
     fault = F.when(F.col("outcome").isin(*FAULTY), F.struct(*CSV_RECORDS.names, "outcome"))
     filled = fill(parsed.select("fields.*", fault.alias("fault")), _fixed_fill_values(past_listings, output_dir))
-    distinct = runner.once_per_key(filled.withColumn("row", fingerprint(filled.schema)), "row").drop("row")
+    identified = filled.withColumn("row", computed_once(fingerprint(filled.schema)))
+    distinct = runner.once_per_key(identified, "row").drop("row")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         outputs = {
