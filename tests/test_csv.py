@@ -163,6 +163,14 @@ def test_export_is_read_back_exactly_here_and_by_other_tools(spark, tmp_path):
     assert_same_rows(parsed, rows)
 
 
+def test_an_export_never_replaces_other_files(spark, source):
+    (source / "precious.csv").write_text("a\n")
+    for target in (source, source / "precious.csv"):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), str(target))
+    assert (source / "precious.csv").exists()
+
+
 def test_extreme_numbers_survive_an_export(spark, tmp_path):
     rows = [(float("-inf"), -(2**63), True), (5e-324, 2**63 - 1, False), (0.1 + 0.2, None, None)]
     schema = StructType.fromDDL("number double, count bigint, flag boolean")

@@ -9,6 +9,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from tests.awkward_shop import write_awkward_shop
 from tests.support import assert_same_rows, frame, rows_of, run_sql
 from tillworks.listings import queries as listings
 from tillworks.operators.profiling import distinct_estimates
@@ -19,9 +20,11 @@ from tillworks.schema import ORDERS
 from tillworks.sql_specs import expand, sql_spec
 
 
-@pytest.fixture(scope="module")
-def shop(sample_data):
-    return str(sample_data / "sf0.1")
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def shop(request, sample_data, tmp_path_factory):
+    if request.param == "sample":
+        return str(sample_data / "sf0.1")
+    return write_awkward_shop(tmp_path_factory.mktemp("awkward"))
 
 
 def test_order_value_quantiles_are_real_amounts_near_their_rank(spark, shop):

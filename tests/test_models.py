@@ -87,6 +87,20 @@ def test_cancelled_orders_rank_above_delivered_ones_whatever_later_statuses_say(
     assert np.allclose(again.cancel_probability, result.cancel_probability, atol=1e-5)
 
 
+def test_cancellation_learns_a_planted_rule_and_scores_odd_orders(spark):
+    past = [
+        (key, key % 20, date(2024, 1, 1), "Cancelled" if key % 3 == 0 else "Delivered", Decimal(9 if key % 3 else 900))
+        for key in range(300)
+    ]
+    day = cancellation.CUT_OFF
+    new = [(-1, 1, day, None, Decimal(900)), (-2, 1, day, "", Decimal(9)), (-3, 99, day, None, Decimal(-1))]
+    orders = frame(spark, [*past, *new, (-4, None, day, "cancelled", None), (-5, 1, None, None, None)], ORDERS.schema)
+    result = cancellation.predict_cancellations(frame(spark, map(customer, range(20)), CUSTOMERS.schema), orders)
+    chances = dict(result.select("order_id", "cancel_probability").collect())
+    assert chances.keys() == {-1, -2, -3, -4} and all(0 <= chance <= 1 for chance in chances.values())
+    assert chances[-1] > 0.9 and chances[-2] < 0.1
+
+
 def test_cancellation_with_a_single_outcome_to_learn_from(spark):
     orders = frame(
         spark, [(1, 1, date(2024, 1, 1), "Delivered", None), (2, None, date(2025, 1, 1), None, None)], ORDERS.schema

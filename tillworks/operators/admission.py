@@ -95,10 +95,19 @@ def _screen(incoming: DataFrame, spec: TableSpec, stored: Mapping[str, DataFrame
         **{f"{column.name} does not fit its type": is_unfit(column) for column in spec.columns if not column.is_id},
         **{f"{name} is missing": F.col(name).isNull() for name in spec.required},
     }
-    batches = incoming.groupBy("batch_id").agg(
-        F.count("*").alias("row_count"),
-        labels_where({reason: F.bool_or(fault) for reason, fault in row_faults.items()}).alias("own"),
-    )
+    offenders = _offenders(incoming, spec, stored)
+    # Each reason is one bit, so that all checks meet in a single fixed-width aggregate.
+    bits = {reason: F.lit(1 << position) for position, reason in enumerate(sorted([*row_faults, *offenders]))}
+    own_bits = sum(F.when(fault, bits[reason]).otherwise(0) for reason, fault in row_faults.items())
+    findings = incoming.select("batch_id", F.lit(1).alias("rows"), own_bits.alias("faults"))
+    for reason, rows in offenders.items():
+        findings = findings.union(rows.select("batch_id", F.lit(0), bits[reason]))
+    reasons = labels_where({reason: F.bit_or("faults").bitwiseAND(bit) != 0 for reason, bit in bits.items()})
+    return findings.groupBy("batch_id").agg(F.sum("rows").alias("row_count"), reasons.alias("reasons"))
+
+
+def _offenders(incoming: DataFrame, spec: TableSpec, stored: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """By reason, the ``batch_id`` of the rows that are at odds with their own batch or with the stored tables."""
     offenders = {}
     for name in spec.unique:
         values = incoming.where(F.col(name).isNotNull()).select("batch_id", name)
@@ -108,10 +117,7 @@ def _screen(incoming: DataFrame, spec: TableSpec, stored: Mapping[str, DataFrame
         offenders[f"{name} is already stored"] = lookup(values, held, name, "left_semi")
     for name, parent in spec.foreign_keys.items():
         offenders[f"{name} has no parent"] = check_foreign_key(incoming.select("batch_id", name), name, stored[parent])
-    findings = union_all(rows.select("batch_id", F.lit(reason).alias("reason")) for reason, rows in offenders.items())
-    related = findings.groupBy("batch_id").agg(F.collect_set("reason").alias("related"))
-    reasons = F.sort_array(F.concat("own", F.coalesce("related", F.array())))
-    return batches.join(related, "batch_id", "left").select("batch_id", "row_count", reasons.alias("reasons"))
+    return offenders
 
 
 def _fail(rows: DataFrame, condition: Column, outcome: str) -> DataFrame:

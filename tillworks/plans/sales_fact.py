@@ -11,7 +11,8 @@ from pyspark.sql.types import StructType
 from tillworks.functions.dates import month_of
 from tillworks.functions.money import net_amount
 from tillworks.operators.joins import lookup
-from tillworks.sources.tables import Tables
+from tillworks.sources.files import replaceable
+from tillworks.sources.tables import Tables, write_table
 
 _COLUMNS = (
     "item_id bigint, order_id bigint, product_id bigint, quantity int, customer_id bigint, status string, "
@@ -35,8 +36,9 @@ def sales_fact(shop: Tables) -> DataFrame:
 def write_sales_fact(shop: Tables, output_dir: str) -> None:
     """Build all months in ``<output_dir>/sales_fact``, in place of an earlier build."""
     # Rebalancing gathers each month in few files, and splits a month that is too large for one task.
-    writer = sales_fact(shop).hint("rebalance", "month").write.option("partitionOverwriteMode", "static")
-    writer.mode("overwrite").partitionBy("month").parquet(f"{output_dir}/sales_fact")
+    rows = sales_fact(shop).hint("rebalance", "month")
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month")
+    writer.parquet(replaceable(rows.sparkSession, f"{output_dir}/sales_fact"))
 
 
 def rebuild_month(shop: Tables, output_dir: str, month: str | None) -> None:
@@ -51,7 +53,7 @@ def rebuild_month(shop: Tables, output_dir: str, month: str | None) -> None:
         lines = lookup(lines, orders.select("order_id"), "order_id", "left_semi")
     rows = sales_fact({**shop, "orders": orders, "order_items": lines}).drop("month")
     # Writing to the month's own folder also empties a month that has lost all its lines.
-    rows.hint("rebalance").write.mode("overwrite").parquet(f"{output_dir}/sales_fact/month={folder}")
+    write_table(rows.hint("rebalance"), f"{output_dir}/sales_fact/month={folder}")
 
 
 def read_sales_fact(spark: SparkSession, output_dir: str) -> DataFrame:

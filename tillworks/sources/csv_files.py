@@ -17,6 +17,7 @@ from tillworks.functions.columns import named, present
 from tillworks.functions.csv_fields import ends_inside_quotes, typed
 from tillworks.operators.records import USABLE, faulty_records, infer_types, parse_records, usable_rows, with_types
 from tillworks.session import session_settings
+from tillworks.sources.files import replaceable
 from tillworks.sources.scratch import materialize
 
 _HEADER = "header"
@@ -68,7 +69,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
         parsed = parse_records(_read_records(spark, path), schema or _as_text(names))
         marked = parsed.withColumn("outcome", F.when(is_header, _HEADER).otherwise(outcome))
         records = materialize(marked.withColumn("record_text", F.when(~outcome.isin(*USABLE), F.col("record_text"))))
-    if records.where(outcome == _HEADER).agg(F.min("record_text") != F.max("record_text")).first()[0]:
+    least, greatest = records.where(outcome == _HEADER).agg(F.min("record_text"), F.max("record_text")).first()
+    if least != greatest or least == "":
         raise ValueError(f"the files in {path} do not all start with the same header")
     return CsvTable(records, schema)
 
@@ -79,7 +81,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
     Values survive exactly; only the spelling of numbers is Spark's own.
     """
     rows.select(*[present(field).alias(field.name) for field in rows.schema]).write.csv(
-        path,
+        replaceable(rows.sparkSession, path),
         mode="overwrite",
         header=True,
         escape='"',

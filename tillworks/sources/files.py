@@ -38,6 +38,16 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"cannot rename {source} to {target}")
 
 
+def replaceable(spark: SparkSession, path: str) -> str:
+    """The path, checked to hold nothing but what a Spark writer leaves, so that a mistyped target costs no files."""
+    file_system, location = hadoop_path(spark, path)
+    if file_system.exists(location):
+        is_output = spark._jvm.org.apache.hadoop.fs.GlobFilter("{part-*,_SUCCESS,_temporary,.spark-staging-*,*=*}")
+        if len(file_system.listStatus(location, is_output)) < len(file_system.listStatus(location)):
+            raise FileExistsError(f"{path} holds files that are not an earlier output")
+    return path
+
+
 def is_within(spark: SparkSession, path: str, folder: str) -> bool:
     """Whether a path is the folder itself or lies below it."""
     inner, outer = (hadoop_path(spark, each)[1].toString().rstrip("/") + "/" for each in (path, folder))

@@ -82,7 +82,8 @@ class TableFolder:
     def create(self, name: str, rows: DataFrame) -> None:
         """Write a table's first rows, unless an earlier run has done so."""
         if not self.has(name):
-            rows.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(f"{self.path}/{name}")
+            folder = files.replaceable(self.spark, f"{self.path}/{name}")
+            rows.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(folder)
             self._remember(f"_schemas/{name}", rows.schema.json())
 
     def append(self, name: str, rows: DataFrame) -> None:

@@ -65,7 +65,7 @@ def read_if_written(spark: SparkSession, path: str, schema: StructType) -> DataF
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
     """Write rows in place of any earlier or unfinished table at the path, and read them back."""
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.mode("overwrite").parquet(files.replaceable(rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
