@@ -32,3 +32,18 @@ def test_load_then_publish_with_parameters(spark, sample_data, tmp_path):
 def test_publish_refuses_a_location_without_a_database(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         main(["publish", "--location", str(tmp_path / "mistyped"), str(tmp_path / "reports")])
+
+
+@pytest.mark.parametrize(
+    "command, table",
+    [
+        (["merge-orders"], "monthly_sales"),
+        (["merge-products"], "products"),
+        (["status-history"], "history"),
+        (["sales-fact", "--month", "2024-08", "--data-dir"], "sales_fact"),
+        (["stream", "stream_top_products"], "top_products"),
+    ],
+)
+def test_maintenance_jobs_leave_plain_parquet_tables(spark, sample_data, tmp_path, command, table):
+    assert main([*command, str(sample_data / "sf0.001"), str(tmp_path)]) == 0
+    assert not spark.read.parquet(str(tmp_path / table)).isEmpty()

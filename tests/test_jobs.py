@@ -104,6 +104,8 @@ def test_a_stopped_load_resumes_and_a_second_load_accepts_nothing(database, inco
             ("order_items", 2, ["order_id has no parent"]),
         ],
     )
+    with pytest.raises(ValueError, match="a new name"):
+        load_batches(database, {**incoming, "orders": incoming["orders"].union(incoming["orders"])})
     assert load_batches(database, incoming, "again").where("accepted").isEmpty()
     assert_same_rows(database.table("customers"), [person(1, "a", JANUARY, False), person(2, "b", JANUARY, None)])
     assert rows_of(database.table("products")) == [(1, "mug", "Home", None, Decimal("1.01"), 3)]
@@ -167,7 +169,8 @@ def test_rebuilding_months_of_the_sales_fact_leaves_the_others_untouched(spark,
     assert january and data_files(tmp_path / "sales_fact" / "month=2024-01") == january
 
 
-def test_orders_and_their_summary_stay_in_step_through_a_stop(spark, tmp_path):
+@pytest.mark.parametrize("restarted", [True, False])
+def test_orders_and_their_summary_stay_in_step_through_a_failure(spark, tmp_path, restarted):
     stored = frame(
         spark, [(1, 7, JANUARY, "Placed", Decimal(10)), (2, 7, FEBRUARY, "Placed", Decimal(20))], ORDERS.schema
     )
@@ -178,7 +181,10 @@ def test_orders_and_their_summary_stay_in_step_through_a_stop(spark, tmp_path):
     with stopping(TableFolder, "_publish", when=lambda *arguments: "monthly_sales" in arguments), pytest.raises(Stop):
         table.merge(first)
 
-    table = OrderTable(str(tmp_path), stored, SALES_BY_MONTH)
+    if restarted:
+        table = OrderTable(str(tmp_path), stored, SALES_BY_MONTH)
+    else:
+        table.merge(first)
     written = data_files(tmp_path)
     table.merge(first)
     table.merge(late_and_older)

@@ -79,9 +79,12 @@ def test_frequent_sets_equal_brute_force(spark, max_basket, min_support):
     assert_same_rows(found, [(list(items), count) for items, count in counts.items() if count >= min_support])
 
 
-def test_enormous_baskets_count_without_being_paired_up(spark):
-    enormous = spark.range(200_000).select((F.col("id") % 4).alias("basket"), F.floor(F.col("id") / 4).alias("item"))
-    lines = enormous.union(frame(spark, [(9, item) for item in (3, 30, 300, 3000)], "basket bigint, item bigint"))
+@pytest.mark.parametrize("also_sold_alone", [False, True])
+def test_enormous_baskets_count_without_being_paired_up(spark, also_sold_alone):
+    items = spark.range(50_000).withColumnRenamed("id", "item")
+    baskets = [*map(F.lit, range(-4, 0)), *([F.col("item")] if also_sold_alone else [])]
+    lines = items.select(F.explode(F.array(*baskets)).alias("basket"), "item")
+    lines = lines.union(frame(spark, [(-9, item) for item in (3, 30, 300, 3000)], "basket bigint, item bigint"))
     assert rows_of(frequent_sets(lines, 5, [4])) == [([3, 30, 300, 3000], 5)]
 
 

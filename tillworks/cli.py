@@ -7,22 +7,28 @@ import dataclasses
 import inspect
 from collections.abc import Callable, Sequence
 from datetime import date
+from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.catalog import named_queries
 from tillworks.plans.listing_files import clean_csv, profile_csv
-from tillworks.plans.loading import load_batches, load_rows, refusal_summary
+from tillworks.plans.loading import FIRST_LOAD, load_batches, load_rows, refusal_summary
+from tillworks.plans.order_merge import SALES_BY_MONTH, OrderTable
+from tillworks.plans.product_merge import ProductTable
 from tillworks.plans.publishing import describe_reports, publish_reports
+from tillworks.plans.sales_fact import rebuild_month, write_sales_fact
 from tillworks.plans.shop_run import run_shop
+from tillworks.plans.status_history import StatusHistory
 from tillworks.plans.validation import validate_shop
 from tillworks.reports.standard import ReportParameters
 from tillworks.session import build_session
 from tillworks.sources.database import create_database, open_database
-from tillworks.sources.tables import Tables, read_incoming, read_shop
+from tillworks.sources.tables import Tables, read_incoming, read_shop, read_table
+from tillworks.streaming.runner import StreamOptions
 
-SHOWN_ROWS = 30
+SHOWN_ROWS = 40
 
 Command = Callable[[SparkSession, argparse.Namespace], int | None]
 
@@ -37,6 +43,15 @@ def main(argv: Sequence[str] | None = None) -> int:
     return args.run(SparkSession.getActiveSession() or build_session(f"tillworks {args.name}"), args) or 0
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a named query on a data folder."""
+    result = named_queries()[args.query](spark, args.data_dir)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        _show(result)
+
+
 def _profile_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the inferred types and the missing values of CSV files."""
     _show(profile_csv(spark, args.source).orderBy("position"))
@@ -44,7 +59,7 @@ def _profile_csv(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _clean_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fill the gaps of listing CSV files, remove duplicates, add total_amount and export them."""
-    result = clean_csv(spark, args.source, args.target)
+    result = clean_csv(spark, args.source, args.output)
     print("rows and columns read:", *result.shape)
     print("missing values:", result.missing_values)
     print("records quarantined:", result.quarantine.count())
@@ -54,9 +69,11 @@ def _clean_csv(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load insert batches into a shop database, creating it if need be."""
-    database, incoming = create_database(spark, args.database, args.location), read_incoming(spark, args.data_dir)
+    incoming = read_incoming(spark, args.data_dir)
+    database = create_database(spark, args.database, args.location)
     if args.by_row:
-        _show(load_rows(database, incoming, args.load_name).groupBy("table_name", "outcome").count())
+        outcomes = load_rows(database, incoming, args.load_name)
+        _show(outcomes.groupBy("table_name", "outcome").count().orderBy("table_name", "outcome"))
     else:
         verdicts = load_batches(database, incoming, args.load_name)
         sizes = F.count("*").alias("batches"), F.sum("row_count").alias("rows")
@@ -83,13 +100,35 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     summary.show(vertical=True)
 
 
-def _query(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Run a named query on a data folder."""
-    result = named_queries()[args.query](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
+def _merge_orders(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the data folder's order updates into a copy of its orders, and keep monthly sales in step."""
+    table = OrderTable(args.output, read_table(spark, args.data_dir, "shop_orders"), SALES_BY_MONTH)
+    table.merge(read_table(spark, args.data_dir, "order_updates"))
+    _show(SALES_BY_MONTH.read(spark, args.output).orderBy(F.desc("month")))
+
+
+def _merge_products(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Merge the data folder's incoming products into a copy of its catalog."""
+    table = ProductTable(args.output, read_table(spark, args.data_dir, "shop_products"))
+    _show(table.merge(read_table(spark, args.data_dir, "incoming_products")).groupBy("action").count())
+
+
+def _status_history(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add the data folder's order updates to a history of order statuses."""
+    StatusHistory(spark, args.output).add(read_table(spark, args.data_dir, "order_updates"))
+
+
+def _sales_fact(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Write the wide table of order lines by month, or rebuild one month of it."""
+    if args.month:
+        rebuild_month(_shop(spark, args), args.output, None if args.month == "undated" else args.month)
     else:
-        _show(result)
+        write_sales_fact(_shop(spark, args), args.output)
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Run a streaming job on the files that arrive in a data folder's tables. It resumes where it stopped."""
+    _show(named_queries()[args.job](spark, args.data_dir, args.output, options=StreamOptions(args.interval)))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -97,46 +136,85 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="name", required=True)
     commands.add_parser("list", help="List the named queries.")
 
-    def add(name: str, run: Command) -> argparse.ArgumentParser:
+    def add(name: str, run: Command, *arguments: Callable[[argparse.ArgumentParser], None]) -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         command.set_defaults(run=run)
+        for add_argument in arguments:
+            add_argument(command)
         return command
 
-    query, profile, clean = add("query", _query), add("profile-csv", _profile_csv), add("clean-csv", _clean_csv)
-    load, publish, validate = add("load", _load), add("publish", _publish), add("validate", _validate)
-    run = add("run", _run)
-
-    query.add_argument("query", choices=named_queries(), metavar="query", help="one of the names that 'list' shows")
+    query = add("query", _query, _query_name, _data_dir)
     query.add_argument("--output", help="a new folder for the whole result as Parquet, instead of showing its start")
-    for command in (profile, clean):
-        command.add_argument("source", help="a CSV file with a header, or a folder of them")
-    clean.add_argument("target", help="the folder that receives cleaned, quarantine and profile")
-    for command in (query, load, run):
-        command.add_argument("data_dir", help="a folder that holds each input table as <name>.parquet")
-    for command in (load, run):
-        command.add_argument("location", help="the folder of the database")
-        command.add_argument("--load-name", default="first", help="the same to resume, a new one for new batches")
+    add("profile-csv", _profile_csv, _csv_source)
+    add("clean-csv", _clean_csv, _csv_source, _output)
+    load = add("load", _load, _data_dir, _load_target)
     load.add_argument("--by-row", action="store_true", help="quarantine bad rows instead of refusing their batches")
-    for command in (publish, validate):
-        source = command.add_mutually_exclusive_group(required=True)
-        source.add_argument("--data-dir", help="a folder that holds each shop table as shop_<name>.parquet")
-        source.add_argument("--location", help="the folder of a loaded database")
-    for command in (load, publish, validate, run):
-        command.add_argument("--database", default="shop", help="its name in the catalog (default: %(default)s)")
-    for command in (publish, validate, run):
-        command.add_argument("output", help="the folder that receives the results")
-        _add_report_parameters(command)
+    add("publish", _publish, _shop_source, _output, _report_parameters)
+    add("validate", _validate, _shop_source, _output, _report_parameters)
+    add("run", _run, _data_dir, _load_target, _output, _report_parameters)
+    add("merge-orders", _merge_orders, _data_dir, _output)
+    add("merge-products", _merge_products, _data_dir, _output)
+    add("status-history", _status_history, _data_dir, _output)
+    fact = add("sales-fact", _sales_fact, _shop_source, _output)
+    fact.add_argument("--month", help="the one month to rebuild, written like 2024-08, or 'undated'")
+    stream = add("stream", _stream, _stream_name, _data_dir, _output)
+    stream.add_argument("--interval", help="keep looking for files this often, such as '1 minute', instead of ending")
     return parser
 
 
-def _add_report_parameters(command: argparse.ArgumentParser) -> None:
+def _query_name(command: argparse.ArgumentParser) -> None:
+    command.add_argument("query", choices=named_queries(), metavar="query", help="one of the names that 'list' shows")
+
+
+def _stream_name(command: argparse.ArgumentParser) -> None:
+    jobs = [name for name in named_queries() if name.startswith("stream_")]
+    command.add_argument("job", choices=jobs, metavar="job", help="one of %(choices)s")
+
+
+def _csv_source(command: argparse.ArgumentParser) -> None:
+    command.add_argument("source", help="a CSV file with a header, or a folder of them")
+
+
+def _data_dir(command: argparse.ArgumentParser) -> None:
+    command.add_argument("data_dir", help="a folder that holds each input table as <name>.parquet")
+
+
+def _output(command: argparse.ArgumentParser) -> None:
+    command.add_argument("output", help="the folder that receives the results")
+
+
+def _database_name(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--database", default="shop", help="the database's name in the catalog (default: shop)")
+
+
+def _load_target(command: argparse.ArgumentParser) -> None:
+    command.add_argument("location", help="the folder of the database")
+    command.add_argument("--load-name", default=FIRST_LOAD, help="the same one to resume, a new one for new batches")
+    _database_name(command)
+
+
+def _shop_source(command: argparse.ArgumentParser) -> None:
+    source = command.add_mutually_exclusive_group(required=True)
+    source.add_argument("--data-dir", help="a folder that holds each shop table as shop_<name>.parquet")
+    source.add_argument("--location", help="the folder of a loaded database")
+    _database_name(command)
+
+
+def _report_parameters(command: argparse.ArgumentParser) -> None:
     group = command.add_argument_group("report parameters")
-    parsers = {date: date.fromisoformat, type(None): str}
+    parsers = {date: date.fromisoformat, Decimal: _amount, type(None): str}
     for field in dataclasses.fields(ReportParameters):
         kind, option = type(field.default), "--" + field.name.replace("_", "-")
         group.add_argument(option, type=parsers.get(kind, kind), default=field.default, help="default: %(default)s")
 
 
+def _amount(text: str) -> Decimal:
+    try:
+        return Decimal(text)
+    except InvalidOperation:
+        raise argparse.ArgumentTypeError(f"not an amount: {text!r}") from None
+
+
 def _parameters(args: argparse.Namespace) -> ReportParameters:
     return ReportParameters(**{field.name: getattr(args, field.name) for field in dataclasses.fields(ReportParameters)})
 

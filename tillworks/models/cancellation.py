@@ -34,9 +34,13 @@ def predict_cancellations(customers: DataFrame, orders: DataFrame, cut_off: date
         return labelled.where(is_new).select("order_id", "was_cancelled", constant)
 
     described = lookup(labelled.where(is_example | is_new), _track_records(customers, labelled), "customer_id", "left")
-    rows = materialize(described.select("order_id", "order_date", "was_cancelled", "label", _features(base_rate)))
-    rows = rows.withColumn("features", array_to_vector("features"))
-    model = LogisticRegression(regParam=1 / examples, tol=1e-5).fit(rows.where(is_example))
+    features = [*_measures(), *[_excess_log_odds(group, base_rate) for group in PRIOR_ORDERS]]
+    values = F.array(*[F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features])
+    rows = materialize(described.select("order_id", "order_date", "was_cancelled", "label", values.alias("values")))
+    rows = rows.withColumn("features", array_to_vector("values"))
+    # Within a group, a record that leaves the order out is a hair lower just when the order was cancelled.
+    # Standardising would blow that hair up, and the model would read the outcome off it.
+    model = LogisticRegression(regParam=1 / examples, standardization=False).fit(rows.where(is_example))
     probability = F.round(vector_to_array("probability")[1], 6).alias("cancel_probability")
     return model.transform(rows.where(is_new)).select("order_id", "was_cancelled", probability)
 
@@ -53,14 +57,15 @@ def _track_records(customers: DataFrame, labelled: DataFrame) -> DataFrame:
     return lookup_summary(accounts, states, "state", "left", keys_from=customers)
 
 
-def _features(base_rate: float) -> Column:
-    def excess_rate(group: str) -> Column:
-        # A training order is taken out of its own group's record, which would otherwise give its outcome away.
-        ended = F.col(f"{group}_ended") - F.col("label").isNotNull().cast("int")
-        cancelled = F.col(f"{group}_cancelled") - F.coalesce("label", F.lit(0))
-        return (cancelled - base_rate * ended) / (ended + PRIOR_ORDERS[group])
-
-    # Spark's logarithm is null where it is undefined. A null measure becomes 0 beside a flag that says so.
+def _measures() -> list[Column]:
+    """The order's amount and the account's age and status, each with a flag for being unknown or undefined."""
     measures = [F.log("total_amount"), F.log1p(F.datediff("order_date", "join_date")), F.col("is_premium")]
-    values = [*measures, *[measure.isNull() for measure in measures], *map(excess_rate, PRIOR_ORDERS)]
-    return F.array(*[F.coalesce(value.cast("double"), F.lit(0.0)) for value in values]).alias("features")
+    return [*measures, *[measure.isNull() for measure in measures]]
+
+
+def _excess_log_odds(group: str, base_rate: float) -> Column:
+    """How much more often than usual the group cancelled. A training order is left out of its own group's record."""
+    ended = F.col(f"{group}_ended") - F.col("label").isNotNull().cast("int")
+    cancelled = F.col(f"{group}_cancelled") - F.coalesce("label", F.lit(0))
+    excess_rate = (cancelled - base_rate * ended) / (ended + PRIOR_ORDERS[group])
+    return excess_rate / (base_rate * (1 - base_rate))

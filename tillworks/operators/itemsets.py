@@ -13,12 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import lookup, union_all
+from tillworks.operators.joins import lookup, lookup_summary, union_all
 from tillworks.operators.ordered import first_per_group
 from tillworks.sources.scratch import materialize
 
 # The most items that are gathered in one row. Longer baskets take the route of ``_count_with_long_baskets``.
 MAX_BASKET = 256
+# Rare items are removed before any pairing if they are on at least this share of the lines.
+MIN_RARE_SHARE = 0.1
 
 _BASKET = ["prefix", "basket"]
 _PAIR = ["prefix", "first", "second"]
@@ -31,7 +33,7 @@ def frequent_sets(lines: DataFrame, min_support: int, sizes: Sequence[int], max_
     ``items`` of each set and its ``support``.
     """
     no_items = F.array().cast(f"array<{lines.schema['item'].dataType.simpleString()}>")
-    members = lines.select(no_items.alias("prefix"), "basket", "item")
+    members = _without_rare_items(lines, min_support).select(no_items.alias("prefix"), "basket", "item")
     # Baskets only shrink from level to level, so once none is long there is no need to look again.
     may_be_long = True
     found = []
@@ -56,6 +58,15 @@ def frequent_sets(lines: DataFrame, min_support: int, sizes: Sequence[int], max_
     return union_all(found)
 
 
+def _without_rare_items(lines: DataFrame, min_support: int) -> DataFrame:
+    """Drop the items with too few lines to be in any frequent set, if they have enough lines to repay the join."""
+    counts, is_rare = lines.groupBy("item").count(), F.col("count") < min_support
+    rare_lines, all_lines = counts.agg(F.sum(F.when(is_rare, F.col("count"))), F.sum("count")).first()
+    if not rare_lines or rare_lines < MIN_RARE_SHARE * all_lines:
+        return lines
+    return materialize(lookup_summary(lines, counts.where(~is_rare).select("item"), "item", "left_semi"))
+
+
 def _gathered(members: DataFrame) -> DataFrame:
     """One row per basket with two or more items. The caller has checked that no basket is long."""
     baskets = members.groupBy(*_BASKET).agg(F.sort_array(F.collect_set("item")).alias("items"))

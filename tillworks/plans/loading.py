@@ -15,17 +15,21 @@ from pyspark.sql import functions as F
 from tillworks.operators.admission import LOADED, judge_batches, judge_rows
 from tillworks.operators.constraints import apply_defaults, convert
 from tillworks.operators.joins import lookup, union_labelled
+from tillworks.operators.skew import input_bytes
 from tillworks.schema import SHOP_TABLES, TableSpec
 from tillworks.session import run_together
+from tillworks.sources import files
 from tillworks.sources.database import ShopDatabase
 from tillworks.sources.scratch import materialize, scratch_scope
 from tillworks.sources.tables import Tables, write_table
 
+FIRST_LOAD = "first"
+
 _VERDICTS = "batch_id bigint, row_count bigint, accepted boolean, reasons array<string>"
 _OUTCOMES = "row_id bigint, outcome string"
 
 
-def load_batches(database: ShopDatabase, incoming: Tables, load_name: str = "batches") -> DataFrame:
+def load_batches(database: ShopDatabase, incoming: Tables, load_name: str = FIRST_LOAD) -> DataFrame:
     """Append the batches that break no constraint, and refuse every other batch whole.
 
     The result has each table's batches with ``row_count``, ``accepted`` and the ``reasons`` for a refusal. It is
@@ -38,6 +42,7 @@ def load_batches(database: ShopDatabase, incoming: Tables, load_name: str = "bat
         verdicts = write_table(judge_batches(literals, spec, stored), log)
         return lookup(literals, verdicts.where(~F.col("accepted")).select("batch_id"), "batch_id", "left_anti")
 
+    _claim_name(database, load_name, "batches", incoming)
     return _load(database, load_name, admit, _VERDICTS)
 
 
@@ -47,7 +52,7 @@ def refusal_summary(verdicts: DataFrame) -> DataFrame:
     return reasons.groupBy("table_name", "reason").agg(F.count("*").alias("batches"), F.sum("row_count").alias("rows"))
 
 
-def load_rows(database: ShopDatabase, incoming: Tables, load_name: str = "bulk") -> DataFrame:
+def load_rows(database: ShopDatabase, incoming: Tables, load_name: str = FIRST_LOAD) -> DataFrame:
     """Bulk-load an empty database row by row, keeping every good row whatever its batch.
 
     Bad rows go unchanged to ``<location>/quarantine/<table>``. The result has each table's ``row_id`` and ``outcome``.
@@ -68,6 +73,7 @@ def load_rows(database: ShopDatabase, incoming: Tables, load_name: str = "bulk")
         )
         return judged.where(is_good)
 
+    _claim_name(database, load_name, "rows", incoming)
     return _load(database, load_name, admit, _OUTCOMES)
 
 
@@ -76,6 +82,15 @@ def copy_tables(database: ShopDatabase, shop: Tables, load_name: str = "copy") -
     run_together(database.spark, [partial(database.append, spec, shop[spec.name], load_name) for spec in SHOP_TABLES])
 
 
+def _claim_name(database: ShopDatabase, load_name: str, kind: str, incoming: Tables) -> None:
+    """Refuse a name that stands for other input, judged by its size. That input would be skipped as already loaded."""
+    sizes = ", ".join(str(input_bytes(incoming[spec.name])) for spec in SHOP_TABLES)
+    this_load = f"{kind} of {sizes} bytes"
+    named_load = files.remember(database.spark, f"{database.log_folder(load_name)}/_input", this_load)
+    if named_load != this_load:
+        raise ValueError(f"the load {load_name} took {named_load}, not {this_load}; give this one a new name")
+
+
 def _load(
     database: ShopDatabase, load_name: str, admit: Callable[[TableSpec, str], DataFrame], log_schema: str
 ) -> DataFrame:
@@ -84,11 +99,12 @@ def _load(
     ``admit`` writes its log to the given folder and returns the literal rows to append. The append comes last, so a
     table that has the load also has its complete log.
     """
+    log_folder = database.log_folder(load_name)
 
     def load(spec: TableSpec) -> None:
         if not database.has_load(spec, load_name):
             with scratch_scope():
-                admitted = admit(spec, database.log_folder(spec, load_name))
+                admitted = admit(spec, f"{log_folder}/{spec.name}")
                 database.append(spec, convert(admitted, spec), load_name)
 
     run_together(database.spark, [partial(load, spec) for spec in SHOP_TABLES if not spec.foreign_keys])
@@ -96,5 +112,5 @@ def _load(
         if spec.foreign_keys:
             load(spec)
     reader = database.spark.read.schema(log_schema)
-    logs = {spec.name: reader.parquet(database.log_folder(spec, load_name)) for spec in SHOP_TABLES}
+    logs = {spec.name: reader.parquet(f"{log_folder}/{spec.name}") for spec in SHOP_TABLES}
     return union_labelled("table_name", logs)

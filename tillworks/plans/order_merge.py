@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import month_of
-from tillworks.functions.money import TOTAL, sum_or_zero
+from tillworks.functions.money import TOTAL
 from tillworks.operators.joins import mentioned_in
 from tillworks.operators.ordered import latest_per_key
 from tillworks.operators.skew import input_bytes
@@ -27,40 +27,54 @@ VERSION = ("changed_at", "update_id")
 
 @dataclass(frozen=True)
 class OrderSummary:
-    """Order counts and amounts per ``group``, stored in the table ``name`` and rewritten by ``partition``."""
+    """Order counts and amounts per ``group``, stored in the table ``name`` and rewritten by ``partition``.
+
+    ``columns`` names the group, its number of orders and their sum.
+    """
 
     name: str
+    columns: tuple[str, str, str]
     group: Callable[[], Column]
     partition: Callable[[Column], Column]
 
     def contributions(self, orders: DataFrame, sign: int = 1) -> DataFrame:
         """What each order adds to its group or, with a negative sign, takes back from it."""
+        group, count, total = self.columns
         return orders.select(
-            self.group().alias("group"),
+            self.group().alias(group),
             self.partition(self.group()).alias(PART),
-            F.lit(sign).alias("order_count"),
-            F.when(F.col("total_amount").isNotNull(), sign).otherwise(0).alias("amount_count"),
-            (F.col("total_amount") * sign).cast(TOTAL).alias("amount"),
+            F.lit(sign).alias(count),
+            (F.col("total_amount") * sign).cast(TOTAL).alias(total),
+            F.when(F.col("total_amount").isNotNull(), sign).otherwise(0).alias("known_amounts"),
         )
 
-    @staticmethod
-    def added_up(contributions: DataFrame) -> DataFrame:
-        return contributions.groupBy("group", PART).agg(
-            F.sum("order_count").alias("order_count"),
-            F.sum("amount_count").alias("amount_count"),
-            sum_or_zero("amount").alias("amount"),
+    def added_up(self, contributions: DataFrame) -> DataFrame:
+        group, count, total = self.columns
+        return contributions.groupBy(group, PART).agg(
+            F.sum(count).alias(count),
+            # A sum from which every amount was taken back is null again, not zero.
+            F.when(F.sum("known_amounts") > 0, F.sum(total)).cast(TOTAL).alias(total),
+            F.sum("known_amounts").alias("known_amounts"),
         )
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """Each ``group`` that has orders, with its ``order_count`` and its ``amount``, null if no order has one."""
-        stored = read_partitioned(spark, path, self.name).where(F.col("order_count") > 0)
-        return stored.select("group", "order_count", F.when(F.col("amount_count") > 0, F.col("amount")).alias("amount"))
+        """The stored summary, without the groups that have lost all their orders."""
+        _, count, _ = self.columns
+        return read_partitioned(spark, path, self.name).where(F.col(count) > 0).select(*self.columns)
 
 
 SALES_BY_MONTH = OrderSummary(
-    "monthly_sales", lambda: month_of("order_date"), lambda month: F.coalesce(month, F.lit("undated"))
+    name="monthly_sales",
+    columns=("month", "order_count", "total_sales"),
+    group=lambda: month_of("order_date"),
+    partition=lambda month: F.coalesce(month, F.lit("undated")),
+)
+REVENUE_BY_STATUS = OrderSummary(
+    name="revenue_by_status",
+    columns=("status", "total_orders", "revenue"),
+    group=lambda: F.col("status"),
+    partition=lambda status: F.lit("all"),
 )
-REVENUE_BY_STATUS = OrderSummary("revenue_by_status", lambda: F.col("status"), lambda status: F.lit("all"))
 
 
 class OrderTable:

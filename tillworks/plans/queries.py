@@ -95,7 +95,7 @@ def refresh_monthly_sales(spark: SparkSession, data_dir: str, delivery_count: in
     table = OrderTable(path, orders, SALES_BY_MONTH)
     for delivery in deliveries(read_table(spark, data_dir, "order_updates"), delivery_count):
         table.merge(delivery)
-    return SALES_BY_MONTH.read(spark, path).toDF("month", "order_count", "total_sales")
+    return SALES_BY_MONTH.read(spark, path)
 
 
 def order_status_history(spark: SparkSession, data_dir: str, delivery_count: int = DELIVERIES) -> DataFrame:

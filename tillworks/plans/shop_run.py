@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.plans.loading import load_batches
+from tillworks.plans.loading import FIRST_LOAD, load_batches
 from tillworks.plans.publishing import publish_reports
 from tillworks.plans.validation import validate_shop
 from tillworks.reports.standard import DEFAULTS, ReportParameters
@@ -21,7 +21,7 @@ def run_shop(
     location: str,
     output_dir: str,
     parameters: ReportParameters = DEFAULTS,
-    load_name: str = "batches",
+    load_name: str = FIRST_LOAD,
 ) -> DataFrame:
     """Take raw insert batches through every stage and return one row of headline figures.
 

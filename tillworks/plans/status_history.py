@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.operators.joins import lookup
 from tillworks.operators.ordered import scan_in_order
 from tillworks.plans.order_merge import VERSION
-from tillworks.sources.partitioned import MIN_BUCKETS, PART, TableFolder, parts_of
+from tillworks.sources.partitioned import PART, TableFolder, parts_of
 from tillworks.sources.scratch import materialize, scratch_scope
 
 
@@ -35,7 +35,7 @@ class StatusHistory:
     ``<path>/updates``. Only the orders that a delivery mentions are worked out again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = MIN_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self._folder = TableFolder(spark, path, buckets)
 
     def read(self) -> DataFrame:

@@ -63,9 +63,9 @@ class ShopDatabase:
             files.rename(self.spark, hidden, self._load_folder(spec, load_name))
         self.spark.catalog.refreshTable(self.qualified(spec.name))
 
-    def log_folder(self, spec: TableSpec, load_name: str) -> str:
-        """Where a load keeps its verdicts on one table."""
-        return f"{self.location}/load_log/{files.folder_name(load_name)}/{spec.name}"
+    def log_folder(self, load_name: str) -> str:
+        """Where a load keeps its verdicts."""
+        return f"{self.location}/load_log/{files.folder_name(load_name)}"
 
     def _load_folder(self, spec: TableSpec, load_name: str) -> str:
         return f"{self.location}/{spec.name}/load-{files.folder_name(load_name)}"

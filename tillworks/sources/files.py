@@ -73,3 +73,11 @@ def write_note(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def remember(spark: SparkSession, path: str, text: str) -> str:
+    """Write a note unless an earlier run has, and return what it says."""
+    known = read_note(spark, path)
+    if not known:
+        write_note(spark, path, text)
+    return known or text

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillworks.session import run_together
+from tillworks.session import run_together, shuffle_partitions
 from tillworks.sources import files
 from tillworks.sources.tables import empty_table, write_tables
 
@@ -32,7 +32,7 @@ MIN_BUCKETS, MAX_BUCKETS = 16, 8192
 
 def buckets_for(size_in_bytes: int) -> int:
     """A number of key buckets that suits a table of this size."""
-    return min(max(math.ceil(size_in_bytes / _BUCKET_BYTES), MIN_BUCKETS), MAX_BUCKETS)
+    return math.ceil(size_in_bytes / _BUCKET_BYTES)
 
 
 def parts_of(rows: DataFrame) -> list[str]:
@@ -42,7 +42,7 @@ def parts_of(rows: DataFrame) -> list[str]:
 
 def read_partitioned(spark: SparkSession, path: str, name: str, if_absent: StructType | None = None) -> DataFrame:
     """A table of a folder, for readers. One that was never written has no rows and the schema ``if_absent``."""
-    schema = files.read_note(spark, f"{path}/_schemas/{name}")
+    schema = files.read_note(spark, _schema_note(path, name))
     if schema:
         return spark.read.schema(StructType.fromJson(json.loads(schema))).parquet(f"{path}/{name}")
     if if_absent is None:
@@ -51,45 +51,44 @@ def read_partitioned(spark: SparkSession, path: str, name: str, if_absent: Struc
 
 
 class TableFolder:
-    """The writer of a folder of tables, each in ``<path>/<name>``. It first finishes any change that was stopped.
+    """The writer of a folder of tables, each in ``<path>/<name>``. Before it reads, it finishes any stopped change.
 
-    ``buckets`` counts only for a new folder; an existing one keeps the number it was created with.
+    ``buckets`` counts only for a new folder, and is by default the number of shuffle partitions. An existing folder
+    keeps the number it was created with.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = MIN_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
         self.spark, self.path = spark, path
-        self._buckets = self._remember("_buckets", str(buckets))
+        buckets = min(max(buckets or shuffle_partitions(spark), MIN_BUCKETS), MAX_BUCKETS)
+        self._buckets = int(files.remember(spark, f"{path}/_buckets", str(buckets)))
         self._finish_pending()
 
-    @property
-    def last_step(self) -> int | None:
-        """The ``step`` of the latest change, for callers that must not apply one twice."""
-        steps = files.read_note(self.spark, f"{self.path}/_step")
-        return int(steps) if steps else None
+    def has_applied(self, step: int) -> bool:
+        """Whether the latest change carried this ``step``, for callers whose changes must not be made twice."""
+        self._finish_pending()
+        return files.read_note(self.spark, f"{self.path}/_step") == str(step)
 
     def bucket(self, key: str) -> Column:
         """The partition of a row in a table that is spread by an integer key."""
-        return F.pmod(F.shiftright(key, _KEY_RUN_BITS), F.lit(int(self._buckets))).cast("string")
-
-    def has(self, name: str) -> bool:
-        return bool(files.read_note(self.spark, f"{self.path}/_schemas/{name}"))
+        return F.pmod(F.shiftright(key, _KEY_RUN_BITS), F.lit(self._buckets)).cast("string")
 
     def read(self, name: str, parts: Sequence[str] | None = None, if_absent: StructType | None = None) -> DataFrame:
         """A table, or some of its partitions."""
+        self._finish_pending()
         rows = read_partitioned(self.spark, self.path, name, if_absent)
         return rows if parts is None else rows.where(F.col(PART).isin(list(parts)))
 
     def create(self, name: str, rows: DataFrame) -> None:
         """Write a table's first rows, unless an earlier run has done so."""
-        if not self.has(name):
+        if not files.read_note(self.spark, _schema_note(self.path, name)):
             folder = files.replaceable(self.spark, f"{self.path}/{name}")
             rows.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(folder)
-            self._remember(f"_schemas/{name}", rows.schema.json())
+            files.write_note(self.spark, _schema_note(self.path, name), rows.schema.json())
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table. A stop may leave only some of them, so a rerun should add those still absent."""
         files.make_folder(self.spark, f"{self.path}/{name}")
-        self._remember(f"_schemas/{name}", rows.schema.json())
+        files.remember(self.spark, _schema_note(self.path, name), rows.schema.json())
         rows.hint("rebalance", PART).write.mode("append").partitionBy(PART).parquet(f"{self.path}/{name}")
 
     def replace(self, contents: Mapping[str, DataFrame], step: int | None = None) -> None:
@@ -118,11 +117,9 @@ class TableFolder:
         staged = self.spark.read.schema(StructType.fromJson(schema)).parquet(f"{self.path}/{staging}/{name}")
         writer = staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy(PART).parquet(f"{self.path}/{name}")
-        self._remember(f"_schemas/{name}", json.dumps(schema))
-
-    def _remember(self, note: str, text: str) -> str:
-        """Write a note unless it is there, and return what it says."""
-        known = files.read_note(self.spark, f"{self.path}/{note}")
-        if not known:
-            files.write_note(self.spark, f"{self.path}/{note}", text)
-        return known or text
+        files.remember(self.spark, _schema_note(self.path, name), json.dumps(schema))
+
+
+def _schema_note(path: str, name: str) -> str:
+    """Where a table's schema is kept. It marks the table as written, and lets it be read while it has no rows."""
+    return f"{path}/_schemas/{name}"

@@ -51,6 +51,5 @@ def read_cleaned(spark: SparkSession, output_dir: str) -> DataFrame:
 def _fixed_fill_values(past_listings: DataFrame, output_dir: str) -> FillValues:
     """The fill values of the job's first start. If they drifted on a restart, filled rows would stop being copies."""
     spark, path = past_listings.sparkSession, f"{output_dir}/_fill_values"
-    if not files.read_note(spark, path):
-        files.write_note(spark, path, json.dumps(fill_values(past_listings, LISTINGS.names)))
-    return json.loads(files.read_note(spark, path))
+    values = files.read_note(spark, path) or json.dumps(fill_values(past_listings, LISTINGS.names))
+    return json.loads(files.remember(spark, path, values))

@@ -28,14 +28,13 @@ def start_revenue_by_status(
     Each batch is merged into a table of every order's latest state, and the totals are corrected by what changed.
     """
     no_orders = empty_table(spark, ORDER_UPDATES).select("order_id", "status", "total_amount")
-    buckets = options.state_partitions or spark.sparkContext.defaultParallelism
-    orders = OrderTable(output_dir, no_orders, REVENUE_BY_STATUS, buckets)
+    orders = OrderTable(output_dir, no_orders, REVENUE_BY_STATUS, options.state_partitions)
     feed = runner.arriving_files(spark, source, ORDER_UPDATES, options)
     return runner.start(feed, lambda delivery, batch_id: orders.merge(delivery), output_dir, options)
 
 
 def read_revenue_by_status(spark: SparkSession, output_dir: str) -> DataFrame:
-    return REVENUE_BY_STATUS.read(spark, output_dir).toDF("status", "total_orders", "revenue")
+    return REVENUE_BY_STATUS.read(spark, output_dir)
 
 
 def start_hourly_updates(
@@ -54,7 +53,7 @@ def start_hourly_updates(
     is_late = F.col("received_at") - F.col("changed_at") > F.lit(allowed_delay)
 
     def on_batch(updates: DataFrame, batch_id: int) -> None:
-        if folder.last_step == batch_id:
+        if folder.has_applied(batch_id):
             return
         runner.append_batch({"late": updates.where(is_late)}, output_dir, batch_id)
         counts = updates.select(

@@ -1,4 +1,8 @@
-"""The streaming jobs as named queries: each works off the files of a data folder and returns its final output."""
+"""The streaming jobs as named queries: each works off the files of a data folder and returns its final output.
+
+Called again with the same ``output_dir``, a job takes only the files that have arrived since. Without one it starts
+afresh in scratch space.
+"""
 
 from __future__ import annotations
 
@@ -9,54 +13,65 @@ from tillworks.sources.tables import read_stored, read_table, table_path
 from tillworks.streaming import listings, order_feed, order_lines, sales
 
 
-def stream_clean_listings(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
+def stream_clean_listings(spark: SparkSession, data_dir: str, output_dir: str | None = None, **parameters) -> DataFrame:
     """Clean listing records as a stream, filling their gaps from the stored listings."""
-    output_dir, source = scratch_folder(spark, "stream"), table_path(data_dir, "listing_records")
-    past_listings = read_table(spark, data_dir, "listings")
+    output_dir = output_dir or scratch_folder(spark, "stream")
+    source, past_listings = table_path(data_dir, "listing_records"), read_table(spark, data_dir, "listings")
     listings.start_cleaning(source, past_listings, output_dir, **parameters).awaitTermination()
     return listings.read_cleaned(spark, output_dir)
 
 
-def stream_monthly_sales(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
+def stream_monthly_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None, **parameters) -> DataFrame:
     """Keep the monthly sales trend current while orders stream in."""
-    output_dir, source = scratch_folder(spark, "stream"), table_path(data_dir, "shop_orders")
-    sales.start_monthly_sales(spark, source, output_dir, **parameters).awaitTermination()
+    output_dir = output_dir or scratch_folder(spark, "stream")
+    sales.start_monthly_sales(spark, table_path(data_dir, "shop_orders"), output_dir, **parameters).awaitTermination()
     return sales.read_monthly_sales(spark, output_dir)
 
 
-def stream_top_products(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
+def stream_top_products(spark: SparkSession, data_dir: str, output_dir: str | None = None, **parameters) -> DataFrame:
     """Keep the five best-selling product names current while order lines stream in."""
-    output_dir, source = scratch_folder(spark, "stream"), table_path(data_dir, "shop_order_items")
-    products = read_table(spark, data_dir, "shop_products")
+    output_dir = output_dir or scratch_folder(spark, "stream")
+    source, products = table_path(data_dir, "shop_order_items"), read_table(spark, data_dir, "shop_products")
     sales.start_top_products(source, products, output_dir, **parameters).awaitTermination()
     return sales.read_top_products(spark, output_dir)
 
 
-def stream_revenue_by_status(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
+def stream_revenue_by_status(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **parameters
+) -> DataFrame:
     """Keep orders and revenue per status current from the order feed."""
-    output_dir, source = scratch_folder(spark, "stream"), table_path(data_dir, "order_updates")
+    output_dir = output_dir or scratch_folder(spark, "stream")
+    source = table_path(data_dir, "order_updates")
     order_feed.start_revenue_by_status(spark, source, output_dir, **parameters).awaitTermination()
     return order_feed.read_revenue_by_status(spark, output_dir)
 
 
-def stream_hourly_order_updates(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
+def stream_hourly_order_updates(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **parameters
+) -> DataFrame:
     """Count the on-time and late messages of the order feed per hour and status."""
-    output_dir, source = scratch_folder(spark, "stream"), table_path(data_dir, "order_updates")
+    output_dir = output_dir or scratch_folder(spark, "stream")
+    source = table_path(data_dir, "order_updates")
     order_feed.start_hourly_updates(spark, source, output_dir, **parameters).awaitTermination()
     return order_feed.read_hourly_updates(spark, output_dir)
 
 
-def stream_validate_order_lines(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
+def stream_validate_order_lines(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **parameters
+) -> DataFrame:
     """Validate order lines as a stream, and give those that were quarantined."""
-    output_dir, source = scratch_folder(spark, "stream"), table_path(data_dir, "shop_order_items")
-    products, orders = read_stored(spark, data_dir, "products", "orders")
-    order_lines.start_line_validation(source, products, orders, output_dir, **parameters).awaitTermination()
+    output_dir = output_dir or scratch_folder(spark, "stream")
+    source, parents = table_path(data_dir, "shop_order_items"), read_stored(spark, data_dir, "products", "orders")
+    order_lines.start_line_validation(source, *parents, output_dir, **parameters).awaitTermination()
     return order_lines.read_quarantined_lines(spark, output_dir).select("item_id", "order_id", "product_id", "reason")
 
 
-def stream_order_line_details(spark: SparkSession, data_dir: str, **parameters) -> DataFrame:
+def stream_order_line_details(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, **parameters
+) -> DataFrame:
     """Match order lines with their orders while both stream in, and add product names."""
-    output_dir, products = scratch_folder(spark, "stream"), read_table(spark, data_dir, "shop_products")
+    output_dir = output_dir or scratch_folder(spark, "stream")
     sources = table_path(data_dir, "shop_orders"), table_path(data_dir, "shop_order_items")
+    products = read_table(spark, data_dir, "shop_products")
     order_lines.start_line_details(*sources, products, output_dir, **parameters).awaitTermination()
     return order_lines.read_line_details(spark, output_dir)
