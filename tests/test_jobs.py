@@ -14,7 +14,8 @@ from tests.support import Stop, assert_same_rows, frame, rows_of, stopping, writ
 from tillworks.operators.constraints import convert
 from tillworks.plans import sales_fact
 from tillworks.plans.loading import load_batches, load_rows
-from tillworks.plans.order_merge import SALES_BY_MONTH, OrderTable
+from tillworks.plans.order_merge import OrderTable
+from tillworks.plans.order_summary import SALES_BY_MONTH
 from tillworks.plans.product_merge import ProductTable
 from tillworks.plans.publishing import standard_reports
 from tillworks.plans.shop_run import run_shop

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tillworks.catalog import named_queries
 from tillworks.plans.listing_files import clean_csv, profile_csv
 from tillworks.plans.loading import FIRST_LOAD, load_batches, load_rows, refusal_summary
-from tillworks.plans.order_merge import SALES_BY_MONTH, OrderTable
+from tillworks.plans.order_merge import OrderTable
+from tillworks.plans.order_summary import SALES_BY_MONTH
 from tillworks.plans.product_merge import ProductTable
 from tillworks.plans.publishing import describe_reports, publish_reports
 from tillworks.plans.sales_fact import rebuild_month, write_sales_fact

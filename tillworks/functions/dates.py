@@ -1,4 +1,4 @@
-"""Calendar months and strict date parsing."""
+"""Calendar months, local times and strict date parsing. Nothing here depends on the session's time zone."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.text import matches
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+
 
 def month_number(day: Column | str) -> Column:
-    """Calendar months since year 0: an integer to group by and subtract, whatever the session's time zone."""
+    """Calendar months since year 0: an integer to group by and subtract."""
     return F.year(day) * 12 + F.month(day) - 1
 
 
@@ -26,6 +28,21 @@ def month_of(day: Column | str) -> Column:
     return month_label(month_number(day))
 
 
+def hour_start(moment: Column) -> Column:
+    """The start of a local time's clock hour. ``date_trunc`` would move the hours that the session's zone skips."""
+    fields = F.year(moment), F.month(moment), F.dayofmonth(moment), F.hour(moment)
+    return F.make_timestamp_ntz(*fields, F.lit(0), F.lit(0))
+
+
+def microseconds(moment: Column) -> Column:
+    """A local time as a number that sorts alike."""
+    return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), moment)
+
+
+def from_microseconds(number: int) -> Column:
+    return F.timestamp_add("MICROSECOND", F.lit(number), F.expr(_EPOCH))
+
+
 def iso_date(text: Column) -> Column:
     """A real day of the years 1000 to 9999 written exactly ``yyyy-MM-dd``; anything else is null."""
     return F.when(matches(text, "[1-9][0-9]{3}-[0-9]{2}-[0-9]{2}"), text.try_cast("date"))

@@ -6,77 +6,23 @@ remembers that pair, so repeated and late messages change nothing and any delive
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import month_of
-from tillworks.functions.money import TOTAL
+from tillworks.functions.dates import from_microseconds, microseconds
 from tillworks.operators.joins import mentioned_in
 from tillworks.operators.ordered import latest_per_key
 from tillworks.operators.skew import input_bytes
+from tillworks.plans.order_summary import OrderSummary
 from tillworks.session import run_together
-from tillworks.sources.partitioned import PART, TableFolder, buckets_for, parts_of, read_partitioned
+from tillworks.sources.partitioned import PART, TableFolder, buckets_for, parts_of
 from tillworks.sources.scratch import materialize, scratch_scope
 
 VERSION = ("changed_at", "update_id")
 
 
-@dataclass(frozen=True)
-class OrderSummary:
-    """Order counts and amounts per ``group``, stored in the table ``name`` and rewritten by ``partition``.
-
-    ``columns`` names the group, its number of orders and their sum.
-    """
-
-    name: str
-    columns: tuple[str, str, str]
-    group: Callable[[], Column]
-    partition: Callable[[Column], Column]
-
-    def contributions(self, orders: DataFrame, sign: int = 1) -> DataFrame:
-        """What each order adds to its group or, with a negative sign, takes back from it."""
-        group, count, total = self.columns
-        return orders.select(
-            self.group().alias(group),
-            self.partition(self.group()).alias(PART),
-            F.lit(sign).alias(count),
-            (F.col("total_amount") * sign).cast(TOTAL).alias(total),
-            F.when(F.col("total_amount").isNotNull(), sign).otherwise(0).alias("known_amounts"),
-        )
-
-    def added_up(self, contributions: DataFrame) -> DataFrame:
-        group, count, total = self.columns
-        return contributions.groupBy(group, PART).agg(
-            F.sum(count).alias(count),
-            # A sum from which every amount was taken back is null again, not zero.
-            F.when(F.sum("known_amounts") > 0, F.sum(total)).cast(TOTAL).alias(total),
-            F.sum("known_amounts").alias("known_amounts"),
-        )
-
-    def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """The stored summary, without the groups that have lost all their orders."""
-        _, count, _ = self.columns
-        return read_partitioned(spark, path, self.name).where(F.col(count) > 0).select(*self.columns)
-
-
-SALES_BY_MONTH = OrderSummary(
-    name="monthly_sales",
-    columns=("month", "order_count", "total_sales"),
-    group=lambda: month_of("order_date"),
-    partition=lambda month: F.coalesce(month, F.lit("undated")),
-)
-REVENUE_BY_STATUS = OrderSummary(
-    name="revenue_by_status",
-    columns=("status", "total_orders", "revenue"),
-    group=lambda: F.col("status"),
-    partition=lambda status: F.lit("all"),
-)
-
-
 class OrderTable:
     """A writable copy of the orders in ``<path>/orders``, into which deliveries of the feed are merged.
 
@@ -84,14 +30,14 @@ class OrderTable:
     A merge rewrites just the key buckets and summary partitions in which something really changed.
     """
 
-    def __init__(self, path: str, initial: DataFrame, summary: OrderSummary | None = None, buckets: int | None = None):
+    def __init__(self, path: str, initial: DataFrame, summary: OrderSummary | None = None):
         spark = initial.sparkSession
-        self._folder = TableFolder(spark, path, buckets or buckets_for(input_bytes(initial)))
+        self._folder = TableFolder(spark, path, buckets_for(input_bytes(initial)))
         self._columns, self._summary = initial.columns, summary
         unversioned = {"changed_at": F.lit(None).cast("timestamp_ntz"), "update_id": F.lit(None).cast("bigint")}
         tables = {"orders": self._bucketed(initial.withColumns(unversioned))}
         if summary:
-            tables[summary.name] = summary.added_up(summary.contributions(initial))
+            tables[summary.name] = summary.of(initial)
         run_together(spark, [partial(self._folder.create, name, rows) for name, rows in tables.items()])
 
     def read(self) -> DataFrame:
@@ -110,7 +56,7 @@ class OrderTable:
         contents = {"orders": untouched.unionByName(after)}
         if self._summary:
             before = changes.where(F.col("before").isNotNull()).select("before.*")
-            contents[self._summary.name] = self._summary_after(before, after)
+            contents[self._summary.name] = self._summary.corrected(self._folder, before, after)
         self._folder.replace(contents)
 
     def _bucketed(self, rows: DataFrame) -> DataFrame:
@@ -125,22 +71,16 @@ class OrderTable:
         # Null sorts first, so any update is newer than an absent or never updated order.
         return latest.join(before, "order_id", "left").where(F.struct(*VERSION) > stored_version)
 
-    def _summary_after(self, before: DataFrame, after: DataFrame) -> DataFrame:
-        """The affected partitions of the summary, corrected by the changes alone without reading any other order."""
-        summary = self._summary
-        corrections = summary.contributions(after).unionByName(summary.contributions(before, sign=-1))
-        return summary.added_up(self._folder.read(summary.name, parts_of(corrections)).unionByName(corrections))
-
 
 def deliveries(feed: DataFrame, count: int) -> list[DataFrame]:
     """Cut a stored backlog of the feed into ``count`` equal spans of arrival time, to be merged one after another."""
-    epoch, received = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"), F.col("received_at")
-    first, last = feed.agg(*[F.timestamp_diff("SECOND", epoch, end(received)) for end in (F.min, F.max)]).first()
+    received = F.col("received_at")
+    first, last = feed.agg(microseconds(F.min(received)), microseconds(F.max(received))).first()
     if first is None:
         return [feed]
     spans, rest = [], feed
     for number in range(1, count):
-        border = F.timestamp_add("SECOND", F.lit(first + (last - first) * number // count), epoch)
+        border = from_microseconds(first + (last - first) * number // count)
         spans.append(rest.where(received < border))
         rest = feed.where(received >= border)
     return [*spans, rest]

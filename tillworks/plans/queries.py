@@ -8,7 +8,8 @@ from tillworks.operators.skew import input_bytes
 from tillworks.plans import sales_fact
 from tillworks.plans.listing_files import import_records
 from tillworks.plans.loading import copy_tables, load_batches, load_rows
-from tillworks.plans.order_merge import SALES_BY_MONTH, OrderTable, deliveries
+from tillworks.plans.order_merge import OrderTable, deliveries
+from tillworks.plans.order_summary import SALES_BY_MONTH
 from tillworks.plans.product_merge import ProductTable
 from tillworks.plans.publishing import describe_reports, publish_reports
 from tillworks.plans.shop_run import run_shop
