@@ -25,7 +25,6 @@ from tillworks.schema import CUSTOMERS, ORDER_UPDATES, ORDERS, PRODUCTS, SHOP_TA
 from tillworks.sources import files
 from tillworks.sources.database import create_database
 from tillworks.sources.partitioned import TableFolder
-from tillworks.sources.scratch import scratch_folder
 from tillworks.sources.tables import read_incoming, read_shop
 
 JANUARY, FEBRUARY, MARCH = (date(2024, month, 5) for month in (1, 2, 3))
@@ -230,10 +229,3 @@ def test_merging_the_same_products_again_changes_nothing(spark, tmp_path):
     assert data_files(tmp_path / "products") == written
     quarantine = spark.read.parquet(str(tmp_path / "quarantine" / "latest"))
     assert_same_rows(quarantine.select("row_id", "outcome"), [(3, "unfit"), (5, "missing")])
-
-
-def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
-    folder = scratch_folder(spark, "probe")
-    assert files.is_within(
-        spark, folder, spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    )

@@ -48,6 +48,17 @@ def test_lookup_spreads_hot_and_null_keys_and_loses_nothing(cluster, how):
     assert largest_task_share(joined) < 0.3
 
 
+def test_a_few_rows_read_only_their_key_range_of_a_large_table(spark, monkeypatch, capsys):
+    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 10_000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")
+    rows = materialize(frame(session, [(99_990,), (99_990,), (100_005,), (None,)], "id bigint"))
+    orphans = joins.lookup(rows, materialize(session.range(100_000)), "id", "left_anti")
+    assert_same_rows(orphans, [(100_005,), (None,)])
+    orphans.explain("formatted")
+    assert "GreaterThanOrEqual(id,99990)" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_scan_in_order_equals_a_window_but_splits_heavy_groups(cluster, keys):
     chance, start = random.Random(1), datetime(2025, 1, 1)

@@ -13,7 +13,9 @@ SELECT
         initial_price, avg(initial_price) FILTER (category IS NOT NULL) OVER own, avg(initial_price) OVER ()
     ) AS initial_price,
     coalesce(
-        sizes, usual, (SELECT sizes FROM listings WHERE sizes IS NOT NULL GROUP BY ALL ORDER BY count(*) DESC, sizes LIMIT 1)
+        sizes,
+        usual,
+        (SELECT sizes FROM listings WHERE sizes IS NOT NULL GROUP BY ALL ORDER BY count(*) DESC, sizes LIMIT 1)
     ) AS sizes
 FROM {{listings_without_nan}}
 LEFT JOIN own_sizes USING (category)

@@ -1,6 +1,8 @@
 WITH versions AS (
     -- Adding zero turns -0.0 into 0.0, so that equal numbers also read alike.
-    SELECT * REPLACE (rating + 0 AS rating, initial_price + 0 AS initial_price, shipping_fee + 0 AS shipping_fee), count(*) AS copies
+    SELECT
+        * REPLACE (rating + 0 AS rating, initial_price + 0 AS initial_price, shipping_fee + 0 AS shipping_fee),
+        count(*) AS copies
     FROM {{listings_without_nan}}
     WHERE listing_code IS NOT NULL
     GROUP BY ALL

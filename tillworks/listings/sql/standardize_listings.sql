@@ -2,7 +2,9 @@ WITH tidied AS (
     SELECT
         listing_code,
         rating,
-        nullif(trim(regexp_replace(COLUMNS('^(title|category|final_price|listed_on)$'), '[ \t\r\n]+', ' ', 'g'), ' '), '') AS "\0"
+        nullif(
+            trim(regexp_replace(COLUMNS('^(title|category|final_price|listed_on)$'), '[ \t\r\n]+', ' ', 'g'), ' '), ''
+        ) AS "\0"
     FROM listings
 ), parsed AS (
     SELECT

@@ -11,7 +11,9 @@ WITH RECURSIVE batches AS MATERIALIZED (
     FROM {{incoming_claims}}
     GROUP BY table_name, turn, batch_id
 ), progress (step, accepted, held) AS (
-    SELECT 0::BIGINT, false, coalesce(list(claim), []) FROM stored WHERE claim IN (SELECT unnest(claims || needs) FROM batches)
+    SELECT 0::BIGINT, false, coalesce(list(claim), [])
+    FROM stored
+    WHERE claim IN (SELECT unnest(claims || needs) FROM batches)
     UNION ALL
     SELECT step, fits, CASE WHEN fits THEN held || claims ELSE held END
     FROM (
@@ -19,7 +21,10 @@ WITH RECURSIVE batches AS MATERIALIZED (
             batches.step,
             held,
             claims,
-            is_sound AND list_unique(claims) = len(claims) AND NOT list_has_any(held, claims) AND list_has_all(held, needs) AS fits
+            is_sound
+            AND list_unique(claims) = len(claims)
+            AND NOT list_has_any(held, claims)
+            AND list_has_all(held, needs) AS fits
         FROM progress
         JOIN batches ON batches.step = progress.step + 1
     )

@@ -1,5 +1,11 @@
 SELECT
-    item_id, line.order_id, line.product_id, quantity, shop_orders.customer_id, status, strftime(order_date, '%Y-%m') AS month,
+    item_id,
+    line.order_id,
+    line.product_id,
+    quantity,
+    shop_orders.customer_id,
+    status,
+    strftime(order_date, '%Y-%m') AS month,
     state, product_name, category, net_amount::DECIMAL(22, 2) AS net_amount
 FROM {{lines_with_net_amount}} AS line
 LEFT JOIN shop_orders USING (order_id)

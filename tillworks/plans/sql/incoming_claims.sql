@@ -17,4 +17,5 @@ WITH claims (table_name, turn, row_id, batch_id, claims, needs) AS (
     )
     GROUP BY ALL
 )
-SELECT * REPLACE ([need FOR need IN needs IF need IS NOT NULL] AS needs) FROM claims LEFT JOIN faults USING (table_name, row_id)
+SELECT * REPLACE ([need FOR need IN needs IF need IS NOT NULL] AS needs)
+FROM claims LEFT JOIN faults USING (table_name, row_id)

@@ -10,13 +10,17 @@ WITH RECURSIVE incoming AS MATERIALIZED {{incoming_claims}}, steps (step, turn,
             JOIN loaded ON turn = step + 1
         ), keyed AS (
             SELECT *, coalesce(
-                first_fault, CASE WHEN row_id > min(row_id) OVER (PARTITION BY first_fault, claims[1]) THEN 'duplicate_key' END
+                first_fault,
+                CASE WHEN row_id > min(row_id) OVER (PARTITION BY first_fault, claims[1]) THEN 'duplicate_key' END
             ) AS second_fault
             FROM screened
         )
         SELECT turn, turn, table_name, row_id, claims[1], coalesce(
             second_fault,
-            CASE WHEN turn = 1 AND row_id > min(row_id) OVER (PARTITION BY second_fault, claims[2]) THEN 'duplicate_email' END,
+            CASE
+                WHEN turn = 1 AND row_id > min(row_id) OVER (PARTITION BY second_fault, claims[2])
+                THEN 'duplicate_email'
+            END,
             'loaded'
         )
         FROM keyed

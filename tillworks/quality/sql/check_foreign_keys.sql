@@ -4,6 +4,7 @@ FROM (
     UNION ALL
     SELECT 'order_items', item_id, 'order_id', order_id FROM shop_order_items ANTI JOIN shop_orders USING (order_id)
     UNION ALL
-    SELECT 'order_items', item_id, 'product_id', product_id FROM shop_order_items ANTI JOIN shop_products USING (product_id)
+    SELECT 'order_items', item_id, 'product_id', product_id
+    FROM shop_order_items ANTI JOIN shop_products USING (product_id)
 )
 WHERE missing_id IS NOT NULL

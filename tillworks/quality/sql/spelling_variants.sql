@@ -3,7 +3,10 @@ WITH labels (table_name, column_name, spelling) AS (
     UNION ALL SELECT 'products', name, value FROM (UNPIVOT shop_products ON category, brand)
     UNION ALL SELECT 'orders', 'status', status FROM shop_orders
 ), counted AS (
-    SELECT *, lower(strip_accents(trim(regexp_replace(spelling, '[ \t\r\n]+', ' ', 'g'), ' '))) AS plain, count(*) AS row_count
+    SELECT
+        *,
+        lower(strip_accents(trim(regexp_replace(spelling, '[ \t\r\n]+', ' ', 'g'), ' '))) AS plain,
+        count(*) AS row_count
     FROM labels
     GROUP BY ALL
 )

@@ -4,5 +4,7 @@ WITH totals AS (
     FROM shop_products
     GROUP BY category
 )
-SELECT category, (sign(millionths) * ((2 * abs(millionths) + prices) // (2 * prices)))::DECIMAL(20, 0) * 0.000001 AS mean
+SELECT
+    category,
+    (sign(millionths) * ((2 * abs(millionths) + prices) // (2 * prices)))::DECIMAL(20, 0) * 0.000001 AS mean
 FROM totals

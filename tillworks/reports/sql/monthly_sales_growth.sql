@@ -3,7 +3,9 @@ WITH dated AS (
 ), calendar AS (
     SELECT unnest(generate_series(min(first_day), max(first_day), INTERVAL 1 MONTH)) AS first_day FROM dated
 ), sales AS (
-    SELECT first_day, coalesce(sum(total_amount), 0) AS total FROM calendar LEFT JOIN dated USING (first_day) GROUP BY ALL
+    SELECT first_day, coalesce(sum(total_amount), 0) AS total
+    FROM calendar LEFT JOIN dated USING (first_day)
+    GROUP BY ALL
 )
 SELECT
     strftime(this.first_day, '%Y-%m') AS month,

@@ -1,5 +1,10 @@
 WITH sales AS (
-    SELECT category, strftime(order_date, '%Y-%m') AS month, product_id, product_name, sum(quantity)::BIGINT AS units_sold
+    SELECT
+        category,
+        strftime(order_date, '%Y-%m') AS month,
+        product_id,
+        product_name,
+        sum(quantity)::BIGINT AS units_sold
     FROM shop_order_items
     JOIN shop_orders USING (order_id)
     JOIN shop_products USING (product_id)
