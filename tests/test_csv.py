@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import csv
+import json
 import random
 
 import pandas as pd
@@ -107,6 +108,7 @@ def test_cleaning_from_folder_to_folder_and_again(spark, source, tmp_path):
     (source / "a.csv").write_text(LISTINGS)
     result = clean_csv(spark, str(source), str(target))
     assert (result.shape, result.duplicates_removed) == ((6, 6), 2)
+    assert json.loads((target / "report.json").read_text())["missing_values"] == result.missing_values
     assert list(result.missing_values.values()) == [1, 1, 1, 0, 0, 6]
     assert rows_of(result.quarantine.select("line_no", "outcome")) == [(8, "malformed")]
     expected = [

@@ -61,11 +61,8 @@ def _profile_csv(spark: SparkSession, args: argparse.Namespace) -> None:
 def _clean_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fill the gaps of listing CSV files, remove duplicates, add total_amount and export them."""
     result = clean_csv(spark, args.source, args.output)
-    print("rows and columns read:", *result.shape)
-    print("missing values:", result.missing_values)
-    print("records quarantined:", result.quarantine.count())
-    print("duplicates removed:", result.duplicates_removed)
-    print("exported to:", result.export_path)
+    print(result.report())
+    print(f"exported to {result.export_path}; {result.quarantine.count()} malformed records were quarantined")
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import displayed_price
-from tillworks.functions.text import tidy, without_accents, words
+from tillworks.functions.text import short_identity, tidy, without_accents, words
 from tillworks.operators.joins import lookup, lookup_summary
 from tillworks.sources.scratch import materialize
 
@@ -27,17 +27,21 @@ def match_listings(listings: DataFrame, products: DataFrame) -> DataFrame:
     list price wins, and else the smallest id. ``price_gap`` is the asked price less the catalog's.
     """
     entries = materialize(_catalog_entries(products))
-    titles = materialize(listings.select("title").distinct().withColumn("words", _plain_words("title")).dropna())
+    # A title travels with each of its phrases, so a long one is represented by its digest.
+    keyed = listings.withColumn("title_key", short_identity(F.col("title")))
+    titles = keyed.select("title_key", "title").dropna().distinct()
+    titles = materialize(titles.select("title_key", _plain_words("title").alias("words")))
     phrases = entries.groupBy("phrase", "kind").agg(
         F.count("*").alias("namesakes"), F.min("product_id").alias("first_id")
     )
     lengths = entries.agg(F.collect_set("length")).first()[0]
-    best = _best_phrases(lookup(_runs(materialize(_readings(titles, entries)), lengths), phrases, "phrase"))
+    readings = materialize(_readings(titles, entries, max(lengths, default=1)))
+    best = _best_phrases(lookup(_runs(readings, lengths), phrases, "phrase"))
 
     price = F.col("unit_price").cast("double").alias("initial_price")
     same_price = entries.groupBy("phrase", "kind", price).agg(F.min("product_id").alias("priced_id"))
-    offers = listings.select("listing_code", "title", "initial_price", "final_price").distinct()
-    linked = materialize(lookup(offers, best, "title", keys_from=listings))
+    offers = keyed.select("listing_code", "title", "title_key", "initial_price", "final_price").distinct()
+    linked = materialize(lookup(offers, best, "title_key", keys_from=keyed))
     chosen = lookup(linked, same_price, ["phrase", "kind", "initial_price"], "left")
     chosen = chosen.withColumn("product_id", F.coalesce("priced_id", "first_id"))
     asked = displayed_price(tidy(F.col("final_price")))
@@ -81,13 +85,26 @@ def _catalog_entries(products: DataFrame) -> DataFrame:
     return described.where(F.col("length") > 0).drop("run")
 
 
-def _readings(titles: DataFrame, entries: DataFrame) -> DataFrame:
-    """Each title's words, and one more reading for each unknown word in it that is one slip from a known one."""
-    word = F.col("word")
-    correctable = F.length(word).between(MIN_CORRECTED_LETTERS - 1, MAX_CORRECTED_LETTERS) & ~word.rlike(r"\p{N}")
-    known = entries.select(F.explode(F.split("phrase", " ")).alias("word")).where(correctable).groupBy(word).count()
-    placed = titles.select("*", F.posexplode("words").alias("index", "word")).where(correctable)
+def _readings(titles: DataFrame, entries: DataFrame, longest_phrase: int) -> DataFrame:
+    """Each title's words as written and, around each misspelt word, the words that can share a phrase with it."""
+    index, reach = F.col("index"), longest_phrase - 1
+    placed = titles.select("*", F.posexplode("words").alias("index", "word")).where(_is_correctable())
+    in_context = placed.select(
+        "title_key",
+        "word",
+        F.slice("words", F.greatest(index - reach, F.lit(0)) + 1, F.least(index, F.lit(reach))).alias("before"),
+        F.slice("words", index + 2, F.lit(reach)).alias("after"),
+    )
+    misspelt = lookup_summary(in_context, _corrections(placed.select("word").distinct(), entries), "word")
+    corrected = misspelt.select("title_key", F.concat("before", F.array("corrected"), "after"), F.lit(True))
+    return titles.withColumn("spelling_corrected", F.lit(False)).union(corrected)
+
 
+def _corrections(title_words: DataFrame, entries: DataFrame) -> DataFrame:
+    """For each ``word`` that the catalog lacks, the most frequent catalog word one slip away as ``corrected``."""
+    word = F.col("word")
+    catalog_words = entries.select(F.explode(F.split("phrase", " ")).alias("word"))
+    known = catalog_words.where(_is_correctable()).groupBy(word).count()
     # Two words that are one slip apart are equal once at most one letter is dropped from each.
     drops = F.transform(F.sequence(F.lit(1), F.length(word) + 1), lambda at: F.overlay(word, F.lit(""), at, 1))
     stem = F.explode(F.array_distinct(drops)).alias("stem")
@@ -97,11 +114,13 @@ def _readings(titles: DataFrame, entries: DataFrame) -> DataFrame:
         .groupBy("stem")
         .agg(F.max("known").alias("known"))
     )
-    unknown = placed.select(word).distinct().join(known, "word", "left_anti").select(word, stem)
-    corrections = unknown.join(likeliest, "stem").groupBy(word).agg(F.max("known")["word"].alias("corrected"))
-    replaced = F.transform("words", lambda each, at: F.when(at == F.col("index"), F.col("corrected")).otherwise(each))
-    corrected = lookup_summary(placed, corrections, "word").select("title", replaced, F.lit(True))
-    return titles.withColumn("spelling_corrected", F.lit(False)).union(corrected)
+    unknown = title_words.join(known, "word", "left_anti").select(word, stem)
+    return unknown.join(likeliest, "stem").groupBy(word).agg(F.max("known")["word"].alias("corrected"))
+
+
+def _is_correctable() -> Column:
+    """Whether the ``word`` is of a length to correct, allowing for a lost letter, and is no model number."""
+    return F.length("word").between(MIN_CORRECTED_LETTERS - 1, MAX_CORRECTED_LETTERS) & ~F.col("word").rlike(r"\p{N}")
 
 
 def _runs(readings: DataFrame, lengths: list[int]) -> DataFrame:
@@ -117,11 +136,11 @@ def _best_phrases(hits: DataFrame) -> DataFrame:
     as_written = (~F.col("spelling_corrected")).alias("as_written")
     hit = F.struct("length", as_written, "kind", "phrase", "namesakes", "first_id")
     kind = F.col("kind")
-    titles = hits.groupBy("title").agg(
+    titles = hits.groupBy("title_key").agg(
         F.max(F.when(kind.isin("brand_and_name", "unbranded_name"), hit)).alias("sure"),
         F.max(F.when(kind == "branded_name", hit)).alias("without_brand"),
         F.bool_or((kind == "brand") & ~F.col("spelling_corrected")).alias("names_a_brand"),
     )
     best = F.greatest("sure", F.when(~F.col("names_a_brand"), F.col("without_brand")))
-    chosen = titles.select("title", best.alias("best")).where(F.col("best").isNotNull()).select("title", "best.*")
+    chosen = titles.select("title_key", best.alias("best")).dropna().select("title_key", "best.*")
     return chosen.withColumn("spelling_corrected", ~F.col("as_written")).drop("as_written", "length")

@@ -16,6 +16,8 @@ SAMPLE_BYTES = 4 << 20
 # A key with fewer rows is never worth splitting, and only so many of the heaviest keys are.
 MIN_HOT_ROWS = 20_000
 MAX_HOT_KEYS = 1000
+# Seeing a key fewer times in the sample says nothing.
+MIN_SIGHTINGS = 10
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -44,6 +46,6 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     fraction = min(1.0, max(SAMPLE_BYTES / max(input_bytes(rows), 1), 1e-6))
     heaviest = F.call_function("approx_top_k", key, F.lit(MAX_HOT_KEYS))
     sampled, candidates = rows.select(*keys).sample(fraction, seed=0).agg(F.count("*"), heaviest).first()
-    threshold = max(sampled / shuffle_partitions(rows.sparkSession) / 2, MIN_HOT_ROWS * fraction)
+    threshold = max(sampled / shuffle_partitions(rows.sparkSession) / 2, MIN_HOT_ROWS * fraction, MIN_SIGHTINGS)
     hot_hashes = [candidate for candidate, count in candidates if count > threshold]
     return key.isin(hot_hashes) if hot_hashes else None

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,24 +17,23 @@ from tillworks.sources.csv_files import read_csv, read_export, write_csv
 from tillworks.sources.scratch import materialize, scratch_scope
 from tillworks.sources.tables import write_table, write_tables
 
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class CleaningResult:
-    """What a cleaning run found and where it put the cleaned CSV files."""
+    """Where a cleaning run put its output, and what it found in the rows as they were read."""
 
     export_path: str
     export_schema: StructType
-    rows_read: int
+    quarantine: DataFrame
+    shape: tuple[int, int]
+    inferred_types: dict[str, str]
     missing_values: dict[str, int]
     duplicates_removed: int
-    quarantine: DataFrame
 
-    @property
-    def shape(self) -> tuple[int, int]:
-        """Rows and columns before cleaning."""
-        return self.rows_read, len(self.missing_values)
+    def report(self) -> str:
+        """The findings as JSON."""
+        findings = "shape", "inferred_types", "missing_values", "duplicates_removed"
+        return json.dumps({name: getattr(self, name) for name in findings}, indent=2, ensure_ascii=False)
 
 
 def profile_csv(spark: SparkSession, source: str) -> DataFrame:
@@ -46,35 +45,29 @@ def profile_csv(spark: SparkSession, source: str) -> DataFrame:
 def clean_csv(spark: SparkSession, source: str, target: str) -> CleaningResult:
     """Clean the listing CSV files in ``source``: infer types, fill gaps, remove duplicates and add ``total_amount``.
 
-    ``target`` receives ``cleaned`` (CSV with a header), ``quarantine`` (the malformed records) and ``profile`` (types
-    and missing values before filling). A rerun replaces these three and touches nothing else.
+    ``target`` receives ``cleaned`` (CSV with a header), ``quarantine`` (the malformed records) and ``report.json`` (the
+    shape, types and missing values before filling, and the duplicates removed). A rerun replaces only these three.
     """
-    export_path, quarantine_path, profile_path = (f"{target}/{name}" for name in ("cleaned", "quarantine", "profile"))
-    if any(files.is_within(spark, source, output) for output in (export_path, quarantine_path, profile_path)):
-        raise ValueError(f"cleaning into {target} would replace its own source")
+    export_path, quarantine_path = f"{target}/cleaned", f"{target}/quarantine"
+    if files.is_within(spark, target, source) or files.is_within(spark, source, export_path):
+        raise ValueError(f"cleaning into {target} would write into its own source")
 
     table = read_csv(spark, source)
     cleaned = clean(table.rows)
-    _, quarantine, _ = run_together(
-        spark,
-        [
-            lambda: write_csv(cleaned, export_path),
-            lambda: write_table(table.rejected, quarantine_path),
-            lambda: write_table(table.profile, profile_path),
-        ],
+    _, quarantine = run_together(
+        spark, [lambda: write_csv(cleaned, export_path), lambda: write_table(table.rejected, quarantine_path)]
     )
-    rows_read = table.columns[0].row_count
+    rows_read, rows_exported = table.columns[0].row_count, read_export(spark, export_path, cleaned.schema).count()
     result = CleaningResult(
         export_path,
         cleaned.schema,
-        rows_read,
+        quarantine,
+        shape=(rows_read, len(table.columns)),
+        inferred_types={column.column_name: column.inferred_type for column in table.columns},
         missing_values={column.column_name: column.null_count for column in table.columns},
-        duplicates_removed=rows_read - read_export(spark, export_path, cleaned.schema).count(),
-        quarantine=quarantine,
+        duplicates_removed=rows_read - rows_exported,
     )
-    logger.info("read %d rows of %d columns from %s", *result.shape, source)
-    logger.info("missing values before filling: %s", result.missing_values)
-    logger.info("removed %d duplicates and exported the rest to %s", result.duplicates_removed, export_path)
+    files.write_note(spark, f"{target}/report.json", result.report())
     return result
 
 

@@ -32,11 +32,11 @@ class CsvTable:
     records: DataFrame
     declared_schema: StructType | None = None
 
-    @cached_property
+    @property
     def profile(self) -> DataFrame:
         """Each column's position, inferred type and numbers of present and missing values."""
         fields = usable_rows(self.records)
-        return materialize(infer_types(fields.to(_as_text(fields.columns))))
+        return infer_types(fields.to(_as_text(fields.columns)))
 
     @cached_property
     def columns(self) -> list[Row]:
