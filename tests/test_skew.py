@@ -25,7 +25,6 @@ from tillworks.sources.scratch import materialize
 @pytest.fixture
 def cluster(spark, monkeypatch):
     """A session that treats every table as large: nothing is broadcast, and no shuffle shrinks to one task."""
-    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", -1)
     monkeypatch.setattr(skew, "MIN_HOT_ROWS", 20)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -48,8 +47,7 @@ def test_lookup_spreads_hot_and_null_keys_and_loses_nothing(cluster, how):
     assert largest_task_share(joined) < 0.3
 
 
-def test_a_few_rows_read_only_their_key_range_of_a_large_table(spark, monkeypatch, capsys):
-    monkeypatch.setattr(skew, "SMALL_INPUT_BYTES", 10_000)
+def test_a_few_rows_read_only_their_key_range_of_a_large_table(spark, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")
     rows = materialize(frame(session, [(99_990,), (99_990,), (100_005,), (None,)], "id bigint"))

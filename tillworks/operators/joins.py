@@ -30,7 +30,8 @@ def lookup(
 
     A table within Spark's broadcast limit needs no shuffle. Beyond it, a sample of the rows reveals the hot keys,
     null among them. Their rows are salted over all tasks, and only their matches in the table are repeated.
-    Adaptive execution alone would miss them whenever the table is itself an aggregate.
+    Adaptive execution alone would miss them whenever the table is itself an aggregate. Filter the rows
+    first, as Spark pushes no filter below the salt.
 
     If ``rows`` comes out of another join, pass the table that its keys come from as ``keys_from``. That is then sized
     and sampled instead.

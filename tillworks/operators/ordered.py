@@ -21,6 +21,7 @@ def scan_in_order(
     totals: Expressions | None = None,
     previous: Expressions | None = None,
     following: Expressions | None = None,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add window columns over each group of ``keys`` in ascending ``order``, which must have no ties in a group.
 
@@ -29,14 +30,14 @@ def scan_in_order(
 
     Ordinary groups take a plain window. Groups that would overload a task are cut into consecutive ranges; each range
     is windowed alone and then corrected by what the group's other ranges hold. The rows are read several times, so
-    costly input should be materialized first.
+    costly input should be materialized first, or the table that its keys come from be passed as ``keys_from``.
     """
     scan = _Scan(totals or {}, previous or {}, following or {})
     # Wrapped in a struct, a null key joins like any other.
     placed = rows.withColumns({"_group": F.struct(*keys) if keys else F.lit(0), "_place": F.struct(*order)})
     if not keys:
         scanned = scan.range_by_range(placed)
-    elif (is_hot := hot_key_test(rows, keys)) is None:
+    elif (is_hot := hot_key_test(rows if keys_from is None else keys_from, keys)) is None:
         scanned = scan.within(placed, keys, order)
     else:
         scanned = scan.within(placed.where(~is_hot), keys, order).unionByName(scan.range_by_range(placed.where(is_hot)))

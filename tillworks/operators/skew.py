@@ -4,17 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.session import shuffle_partitions
 
-# Input of this size is light work for a single task.
-SMALL_INPUT_BYTES = 16 << 20
 # About this much of the input is counted when looking for hot keys.
 SAMPLE_BYTES = 4 << 20
 # A key with fewer rows is never worth splitting, and only so many of the heaviest keys are.
-MIN_HOT_ROWS = 20_000
+MIN_HOT_ROWS = 10_000
 MAX_HOT_KEYS = 1000
 # Seeing a key fewer times in the sample says nothing.
 MIN_SIGHTINGS = 10
@@ -27,13 +25,14 @@ def input_bytes(rows: DataFrame) -> int:
 
 
 def is_small(rows: DataFrame) -> bool:
-    return input_bytes(rows) <= SMALL_INPUT_BYTES
+    """Whether all that a DataFrame reads could be broadcast, and so is light work even for a single task."""
+    return input_bytes(rows) <= _broadcast_limit(rows.sparkSession)
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``. This runs no job."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    """Whether Spark will broadcast a table, going by its own estimate of the size. This runs no job."""
+    estimate = int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return estimate <= _broadcast_limit(table.sparkSession)
 
 
 def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -49,3 +48,8 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     threshold = max(sampled / shuffle_partitions(rows.sparkSession) / 2, MIN_HOT_ROWS * fraction, MIN_SIGHTINGS)
     hot_hashes = [candidate for candidate, count in candidates if count > threshold]
     return key.isin(hot_hashes) if hot_hashes else None
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    """``spark.sql.autoBroadcastJoinThreshold`` in bytes."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

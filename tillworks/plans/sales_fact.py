@@ -10,8 +10,9 @@ from pyspark.sql.types import StructType
 
 from tillworks.functions.dates import month_of
 from tillworks.functions.money import net_amount
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import lookup, within_key_range
 from tillworks.sources.files import replaceable
+from tillworks.sources.partitioned import gathered_by
 from tillworks.sources.tables import Tables, write_table
 
 _COLUMNS = (
@@ -35,8 +36,7 @@ def sales_fact(shop: Tables) -> DataFrame:
 
 def write_sales_fact(shop: Tables, output_dir: str) -> None:
     """Build all months in ``<output_dir>/sales_fact``, in place of an earlier build."""
-    # Rebalancing gathers each month in few files, and splits a month that is too large for one task.
-    rows = sales_fact(shop).hint("rebalance", "month")
+    rows = gathered_by(sales_fact(shop), "month")
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("month")
     writer.parquet(replaceable(rows.sparkSession, f"{output_dir}/sales_fact"))
 
@@ -50,7 +50,7 @@ def rebuild_month(shop: Tables, output_dir: str, month: str | None) -> None:
     else:
         first_day = datetime.strptime(month, "%Y-%m").date()
         orders, folder = orders.where(day.between(first_day, F.last_day(F.lit(first_day)))), first_day.isoformat()[:7]
-        lines = lookup(lines, orders.select("order_id"), "order_id", "left_semi")
+        lines = lookup(within_key_range(orders, lines, "order_id"), orders.select("order_id"), "order_id", "left_semi")
     rows = sales_fact({**shop, "orders": orders, "order_items": lines}).drop("month")
     # Writing to the month's own folder also empties a month that has lost all its lines.
     write_table(rows.hint("rebalance"), f"{output_dir}/sales_fact/month={folder}")

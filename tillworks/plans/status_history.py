@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import lookup_summary, union_labelled
 from tillworks.operators.ordered import scan_in_order
 from tillworks.plans.order_merge import VERSION
 from tillworks.sources.partitioned import PART, TableFolder, parts_of
@@ -20,10 +20,9 @@ def status_runs(updates: DataFrame) -> DataFrame:
     # Wrapped in a struct, a null status differs from having no earlier update.
     status = F.struct("status")
     sequenced = scan_in_order(updates, ["order_id"], VERSION, previous={"earlier": status})
-    starts = materialize(sequenced.where(~F.col("earlier").eqNullSafe(status)).select("order_id", "status", *VERSION))
-    runs = scan_in_order(
-        starts, ["order_id"], VERSION, totals={"number": F.lit(1)}, following={"valid_to": F.col("changed_at")}
-    )
+    starts = sequenced.where(~F.col("earlier").eqNullSafe(status))
+    numbering, ends = {"number": F.lit(1)}, {"valid_to": F.col("changed_at")}
+    runs = scan_in_order(starts, ["order_id"], VERSION, totals=numbering, following=ends, keys_from=updates)
     version = F.col("number").cast("int").alias("version")
     return runs.select("order_id", version, "status", F.col("changed_at").alias("valid_from"), "valid_to")
 
@@ -45,12 +44,14 @@ class StatusHistory:
     def add(self, delivery: DataFrame) -> None:
         """Take in a delivery. Doing so again, or after a stop, is harmless."""
         folder, bucket = self._folder, self._folder.bucket("order_id").alias(PART)
-        updates = materialize(delivery.select("order_id", "status", *VERSION, bucket).distinct())
-        touched, orders = parts_of(updates), updates.select("order_id").distinct()
-        known = lookup(folder.read("updates", touched, if_absent=updates.schema), orders, "order_id", "left_semi")
-        folder.append("updates", updates.join(known, "update_id", "left_anti").select(*updates.columns))
-
-        concerned = materialize(lookup(folder.read("updates", touched), orders, "order_id", "left_semi"))
-        runs = status_runs(concerned).select("*", bucket)
-        others = lookup(folder.read("history", touched, if_absent=runs.schema), orders, "order_id", "left_anti")
-        folder.replace({"history": others.unionByName(runs)})
+        arrived = delivery.select("order_id", "status", *VERSION, bucket)
+        touched, orders = parts_of(arrived), arrived.select("order_id").distinct()
+        earlier = folder.read("updates", touched, if_absent=arrived.schema)
+        kept = lookup_summary(earlier, orders, "order_id", "left_semi")
+        both = union_labelled("origin", {"kept": kept, "arrived": arrived})
+        updates = materialize(both.groupBy(*arrived.columns).agg(F.every(F.col("origin") == "arrived").alias("is_new")))
+        folder.append("updates", updates.where("is_new").drop("is_new"))
+
+        runs = status_runs(updates).select("*", bucket)
+        written = folder.read("history", touched, if_absent=runs.schema)
+        folder.replace({"history": lookup_summary(written, orders, "order_id", "left_anti").unionByName(runs)})

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillworks.operators.skew import is_small
 from tillworks.session import run_together, shuffle_partitions
 from tillworks.sources import files
 from tillworks.sources.tables import empty_table, write_tables
@@ -28,6 +29,7 @@ PART = "part"
 _KEY_RUN_BITS = 20
 _BUCKET_BYTES = 1 << 30
 MIN_BUCKETS, MAX_BUCKETS = 16, 8192
+_SLICES = 8
 
 
 def buckets_for(size_in_bytes: int) -> int:
@@ -40,6 +42,17 @@ def parts_of(rows: DataFrame) -> list[str]:
     return [row[PART] for row in rows.select(PART).distinct().collect()]
 
 
+def gathered_by(rows: DataFrame, column: str) -> DataFrame:
+    """Rows shuffled for a write that is partitioned by a column: few files per value, but no heavy value in one task.
+
+    Each value is cut into a few slices, and adaptive execution splits those further where they are still large.
+    """
+    if is_small(rows):
+        return rows.hint("rebalance", column)
+    sliced = rows.withColumn("_slice", F.pmod(F.xxhash64("*"), F.lit(_SLICES)))
+    return sliced.hint("rebalance", column, "_slice").drop("_slice")
+
+
 def read_partitioned(spark: SparkSession, path: str, name: str, if_absent: StructType | None = None) -> DataFrame:
     """A table of a folder, for readers. One that was never written has no rows and the schema ``if_absent``."""
     schema = files.read_note(spark, _schema_note(path, name))
@@ -82,19 +95,19 @@ class TableFolder:
         """Write a table's first rows, unless an earlier run has done so."""
         if not files.read_note(self.spark, _schema_note(self.path, name)):
             folder = files.replaceable(self.spark, f"{self.path}/{name}")
-            rows.hint("rebalance", PART).write.mode("overwrite").partitionBy(PART).parquet(folder)
+            gathered_by(rows, PART).write.mode("overwrite").partitionBy(PART).parquet(folder)
             files.write_note(self.spark, _schema_note(self.path, name), rows.schema.json())
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table. A stop may leave only some of them, so a rerun should add those still absent."""
         files.make_folder(self.spark, f"{self.path}/{name}")
         files.remember(self.spark, _schema_note(self.path, name), rows.schema.json())
-        rows.hint("rebalance", PART).write.mode("append").partitionBy(PART).parquet(f"{self.path}/{name}")
+        gathered_by(rows, PART).write.mode("append").partitionBy(PART).parquet(f"{self.path}/{name}")
 
     def replace(self, contents: Mapping[str, DataFrame], step: int | None = None) -> None:
         """In each named table, replace the partitions that the given rows belong to by those rows."""
         staging = f"_staged/{uuid.uuid4().hex}"
-        write_tables({name: rows.hint("rebalance", PART) for name, rows in contents.items()}, f"{self.path}/{staging}")
+        write_tables({name: gathered_by(rows, PART) for name, rows in contents.items()}, f"{self.path}/{staging}")
         schemas = {name: rows.schema.jsonValue() for name, rows in contents.items()}
         pending = {"staging": staging, "schemas": schemas, "step": step}
         files.write_note(self.spark, f"{self.path}/_pending", json.dumps(pending))
