@@ -79,6 +79,7 @@ def test_database_declares_its_tables_and_serves_plain_sql(spark, database):
     create_database(session, database.name, database.location).use()
     session.sql("INSERT INTO customers VALUES (1, 'Ann', 'Lee', 'a', 'Pune', 'Goa', DATE '2024-01-05', DEFAULT)")
     assert rows_of(session.sql("SELECT customer_id, is_premium FROM customers")) == [(1, False)]
+    assert database.table("customers").count() == 1
     with pytest.raises(ValueError, match="another location"):
         create_database(spark, database.name, f"{database.location}-2")
 

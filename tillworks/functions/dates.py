@@ -40,6 +40,7 @@ def microseconds(moment: Column) -> Column:
 
 
 def from_microseconds(number: int) -> Column:
+    """The local time that ``microseconds`` turned into this number."""
     return F.timestamp_add("MICROSECOND", F.lit(number), F.expr(_EPOCH))
 
 

@@ -59,6 +59,7 @@ def check_types(literals: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def has_unfit_literal(spec: TableSpec) -> Column:
+    """Whether any literal of a row does not fit its declared type."""
     return any_of(is_unfit(column) for column in spec.columns)
 
 

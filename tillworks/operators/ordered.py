@@ -71,6 +71,7 @@ class _Scan:
     following: Expressions
 
     def within(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str | Column]) -> DataFrame:
+        """The columns from one plain window per group."""
         in_order = Window.partitionBy(*keys).orderBy(*order)
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return rows.select(
@@ -81,6 +82,7 @@ class _Scan:
         )
 
     def range_by_range(self, rows: DataFrame) -> DataFrame:
+        """The same columns for heavy groups, from one window per range and what the other ranges carry into it."""
         # Range borders come from a sample. Writing the rows out fixes them for the two passes below.
         ranged = materialize(rows.repartitionByRange("_group", "_place").withColumn("_range", F.spark_partition_id()))
         # A neighbour is wrapped in a struct, to tell "no such row in this range" from a null value.

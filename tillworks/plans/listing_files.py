@@ -49,7 +49,8 @@ def clean_csv(spark: SparkSession, source: str, target: str) -> CleaningResult:
     shape, types and missing values before filling, and the duplicates removed). A rerun replaces only these three.
     """
     export_path, quarantine_path = f"{target}/cleaned", f"{target}/quarantine"
-    if files.is_within(spark, target, source) or files.is_within(spark, source, export_path):
+    overlaps = (target, source), (source, export_path), (source, quarantine_path)
+    if any(files.is_within(spark, inner, outer) for inner, outer in overlaps):
         raise ValueError(f"cleaning into {target} would write into its own source")
 
     table = read_csv(spark, source)

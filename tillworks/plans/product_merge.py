@@ -24,6 +24,7 @@ class ProductTable:
         self._folder.create("products", self._bucketed(initial))
 
     def read(self) -> DataFrame:
+        """The current products."""
         return self._folder.read("products").drop(PART)
 
     def merge(self, incoming: DataFrame, delivery_name: str = "latest") -> DataFrame:

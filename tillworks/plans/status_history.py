@@ -38,6 +38,7 @@ class StatusHistory:
         self._folder = TableFolder(spark, path, buckets)
 
     def read(self) -> DataFrame:
+        """The stored runs of all orders."""
         return self._folder.read("history").drop(PART)
 
     @scratch_scope()

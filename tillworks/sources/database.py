@@ -34,9 +34,12 @@ class ShopDatabase:
         self.spark.catalog.setCurrentDatabase(self.name)
 
     def table(self, name: str) -> DataFrame:
+        """A table's rows as they are now, including loads that another application has made."""
+        self.spark.catalog.refreshTable(self.qualified(name))
         return self.spark.table(self.qualified(name))
 
     def tables(self) -> Tables:
+        """All four tables by name."""
         return {spec.name: self.table(spec.name) for spec in SHOP_TABLES}
 
     def qualified(self, table: str) -> str:
@@ -52,6 +55,7 @@ class ShopDatabase:
         )
 
     def has_load(self, spec: TableSpec, load_name: str) -> bool:
+        """Whether a load has reached this table."""
         return files.exists(self.spark, self._load_folder(spec, load_name))
 
     def append(self, spec: TableSpec, rows: DataFrame, load_name: str) -> None:

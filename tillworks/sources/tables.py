@@ -50,6 +50,7 @@ def read_incoming(spark: SparkSession, data_dir: str) -> Tables:
 
 
 def one_row(spark: SparkSession, *constants: Column) -> DataFrame:
+    """A single row of constants."""
     return spark.range(1, numPartitions=1).select(*constants)
 
 

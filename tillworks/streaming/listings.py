@@ -45,6 +45,7 @@ def start_cleaning(
 
 
 def read_cleaned(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The distinct cleaned rows so far."""
     return runner.read_batches(spark, output_dir, "cleaned", CLEANED_LISTINGS).drop(BATCH)
 
 

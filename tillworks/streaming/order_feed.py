@@ -47,6 +47,7 @@ def start_revenue_by_status(
 
 
 def read_revenue_by_status(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Orders and revenue per status as of the latest batch."""
     return REVENUE_BY_STATUS.read(spark, output_dir)
 
 
@@ -89,6 +90,7 @@ def start_hourly_updates(
 
 
 def read_hourly_updates(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The counts per hour and status as of the latest batch."""
     schema = StructType.fromDDL("hour_start timestamp_ntz, status string, on_time_count bigint, late_count bigint")
     return read_partitioned(spark, output_dir, "hourly", if_absent=schema).select(*schema.names)
 

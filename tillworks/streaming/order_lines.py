@@ -46,6 +46,7 @@ def start_line_validation(
 
 
 def read_quarantined_lines(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The faulty lines so far, each with its reason."""
     schema = ORDER_ITEMS.schema.add("reason", StringType())
     return runner.read_batches(spark, output_dir, "quarantine", schema).drop(BATCH)
 
@@ -90,4 +91,5 @@ def start_line_details(
 
 
 def read_line_details(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The lines that have met their order so far."""
     return runner.read_batches(spark, output_dir, "details", StructType.fromDDL(_DETAILS)).drop(BATCH)

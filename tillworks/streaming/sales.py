@@ -37,6 +37,7 @@ def start_monthly_sales(
 
 
 def read_monthly_sales(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Orders and sales per month as of the latest batch."""
     schema = StructType.fromDDL("month string, order_count bigint, total_sales decimal(22,2)")
     return read_if_written(spark, f"{output_dir}/monthly_sales", schema)
 
@@ -61,5 +62,6 @@ def start_top_products(
 
 
 def read_top_products(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The best-selling names as of the latest batch."""
     schema = StructType.fromDDL("sales_rank int, product_name string, units_sold bigint")
     return read_if_written(spark, f"{output_dir}/top_products", schema)
