@@ -40,8 +40,7 @@ def lookup(
     origin = rows if keys_from is None else keys_from
     if is_small(origin):
         # Spark broadcasts the left side only of an inner join; for the others it would shuffle all of a large table.
-        needs_all = how == "inner" or is_small(table) or fits_broadcast(table)
-        return rows.join(table if needs_all else mentioned_in(origin, table, *keys), keys, how)
+        return rows.join(table if how == "inner" else narrowed_to(origin, table, *keys), keys, how)
     is_hot = None if fits_broadcast(table) else hot_key_test(origin, keys)
     if is_hot is None:
         return rows.join(table, keys, how)
@@ -68,11 +67,11 @@ def lookup_summary(
     return lookup(rows, summary if is_small(rows) else materialize(summary), on, how, keys_from)
 
 
-def mentioned_in(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
-    """The part of a table without hot keys that the rows mention. For few rows it is read but not shuffled."""
-    wanted = rows.select(*keys).distinct()
-    if not is_small(table):
-        wanted = materialize(wanted)
+def narrowed_to(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
+    """A large table without hot keys, narrowed to the rows' keys. For few rows it is read but not shuffled."""
+    if is_small(table) or fits_broadcast(table):
+        return table
+    wanted = materialize(rows.select(*keys).distinct())
     return within_key_range(wanted, table, keys[-1]).join(wanted, list(keys), "left_semi")
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import from_microseconds, microseconds
-from tillworks.operators.joins import mentioned_in
+from tillworks.operators.joins import narrowed_to
 from tillworks.operators.ordered import latest_per_key
 from tillworks.operators.skew import input_bytes
 from tillworks.plans.order_summary import OrderSummary
@@ -66,7 +66,7 @@ class OrderTable:
         """Each order's latest update if it is newer than the stored row, which comes along as ``before``."""
         latest = latest_per_key(updates, "order_id", VERSION)
         stored = self._folder.read("orders", parts_of(updates))
-        before = mentioned_in(updates, stored, "order_id").select("order_id", F.struct("*").alias("before"))
+        before = narrowed_to(updates, stored, "order_id").select("order_id", F.struct("*").alias("before"))
         stored_version = F.struct(*[F.col("before")[name].alias(name) for name in VERSION])
         # Null sorts first, so any update is newer than an absent or never updated order.
         return latest.join(before, "order_id", "left").where(F.struct(*VERSION) > stored_version)

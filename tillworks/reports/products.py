@@ -10,6 +10,7 @@ from tillworks.functions.money import GRAND_TOTAL, gross_amount, net_amount
 from tillworks.operators.itemsets import frequent_sets
 from tillworks.operators.joins import lookup, within_key_range
 from tillworks.operators.ordered import first_per_group, scan_in_order
+from tillworks.session import run_together
 from tillworks.sources.scratch import materialize
 
 # A product is in class A or B while the products ranked before it earn less than this percentage of all revenue.
@@ -91,11 +92,17 @@ def discount_cost_by_category(products: DataFrame, order_items: DataFrame) -> Da
 def products_bought_together(order_items: DataFrame, min_orders: int = 5) -> DataFrame:
     """Pairs of products that share at least ``min_orders`` orders. ``lift`` compares that count with chance."""
     lines = _basket_lines(order_items)
-    pairs = _with_product_columns(frequent_sets(lines, min_orders, sizes=[2]), "ab")
-    popularity = lines.groupBy("item").agg(F.count_distinct("basket"))
+    sets, popularity, all_orders = run_together(
+        lines.sparkSession,
+        [
+            lambda: frequent_sets(lines, min_orders, sizes=[2]),
+            lambda: materialize(lines.distinct().groupBy("item").count()),
+            lambda: lines.select("basket").distinct().count(),
+        ],
+    )
+    pairs = _with_product_columns(sets, "ab")
     with_a = lookup(pairs, popularity.toDF("product_a", "orders_a"), "product_a")
     with_both = lookup(with_a, popularity.toDF("product_b", "orders_b"), "product_b", keys_from=pairs)
-    all_orders = lines.agg(F.count_distinct("basket")).scalar()
     lift = F.col("order_count").cast("double") * all_orders / (F.col("orders_a").cast("double") * F.col("orders_b"))
     return with_both.select("product_a", "product_b", "order_count", lift.alias("lift"))
 
