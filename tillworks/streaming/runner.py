@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tillworks.session import session_settings
+from tillworks.session import is_local, session_settings, shuffle_partitions
 from tillworks.sources.scratch import ScratchTable, scratch_scope
 from tillworks.sources.tables import read_if_written, write_tables
 
@@ -34,8 +34,8 @@ class StreamOptions:
     """How a streaming job runs.
 
     With an ``interval``, such as ``"1 minute"``, it keeps looking for files; without one it works off those that have
-    arrived and stops. ``max_batch_bytes`` bounds a micro-batch. ``state_partitions`` is one per core by default and
-    is fixed for the life of the job's checkpoint.
+    arrived and stops. ``max_batch_bytes`` bounds a micro-batch. ``state_partitions`` is fixed for the life of the
+    job's checkpoint. By default it is the number of shuffle partitions on a cluster, and of cores in local mode.
     """
 
     interval: str | None = None
@@ -87,7 +87,9 @@ def start_stateful(
     def on_stateful_batch(batch: DataFrame, batch_id: int) -> None:
         on_batch(ScratchTable(batch).read_in(spark), batch_id)
 
-    partitions = options.state_partitions or spark.sparkContext.defaultParallelism
+    # A cluster may still be growing when the job starts, so its present cores are no guide.
+    usual = spark.sparkContext.defaultParallelism if is_local(spark) else shuffle_partitions(spark)
+    partitions = options.state_partitions or usual
     with session_settings(spark, {**_STATE_ON_DISK, "spark.sql.shuffle.partitions": str(partitions)}):
         return start(stream, on_stateful_batch, output_dir, options, output_mode)
 
