@@ -11,9 +11,10 @@ from tillworks.session import shuffle_partitions
 
 # About this much of the input is counted when looking for hot keys.
 SAMPLE_BYTES = 4 << 20
-# A key with fewer rows is never worth splitting, and only so many of the heaviest keys are.
+# A key with fewer rows is seldom worth splitting.
 MIN_HOT_ROWS = 10_000
-MAX_HOT_KEYS = 1000
+# Spark's frequent-items sketch tracks between so many keys.
+MIN_TRACKED, MAX_TRACKED = 10_000, 1_000_000
 # Seeing a key fewer times in the sample says nothing.
 MIN_SIGHTINGS = 10
 
@@ -35,17 +36,19 @@ def fits_broadcast(table: DataFrame) -> bool:
     return estimate <= _broadcast_limit(table.sparkSession)
 
 
-def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+def hot_key_test(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> Column | None:
     """A condition that holds for the keys, null too, that would each fill over half a task; None if there are none.
 
     They are found by a frequent-items sketch over a sample. Callers only route rows by the condition, so a key that
-    is judged wrongly costs time but never changes a result.
+    is judged wrongly costs time but never changes a result. ``min_rows`` takes the place of ``MIN_HOT_ROWS``.
     """
     key = F.xxhash64(*keys)
+    half_tasks = 2 * shuffle_partitions(rows.sparkSession)
+    tracked = min(max(10 * half_tasks, MIN_TRACKED), MAX_TRACKED)
     fraction = min(1.0, max(SAMPLE_BYTES / max(input_bytes(rows), 1), 1e-6))
-    heaviest = F.call_function("approx_top_k", key, F.lit(MAX_HOT_KEYS))
+    heaviest = F.call_function("approx_top_k", key, F.lit(min(half_tasks, tracked)), F.lit(tracked))
     sampled, candidates = rows.select(*keys).sample(fraction, seed=0).agg(F.count("*"), heaviest).first()
-    threshold = max(sampled / shuffle_partitions(rows.sparkSession) / 2, MIN_HOT_ROWS * fraction, MIN_SIGHTINGS)
+    threshold = max(sampled / half_tasks, (min_rows or MIN_HOT_ROWS) * fraction, MIN_SIGHTINGS)
     hot_hashes = [candidate for candidate, count in candidates if count > threshold]
     return key.isin(hot_hashes) if hot_hashes else None
 

@@ -10,9 +10,11 @@ import atexit
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
+from functools import wraps
+from typing import ParamSpec
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +23,8 @@ from tillworks.session import is_local
 from tillworks.sources.files import hadoop_path
 from tillworks.sources.tables import write_table
 
+P = ParamSpec("P")
+
 _own_folders: dict[str, str] = {}
 _lock = threading.Lock()
 _scope: ContextVar[list[ScratchTable]] = ContextVar("scratch_scope")
@@ -41,17 +45,17 @@ class ScratchTable:
     """Rows computed once and kept in a new scratch folder; ``rows`` reads them back."""
 
     def __init__(self, rows: DataFrame):
-        self._spark, self._path = rows.sparkSession, scratch_folder(rows.sparkSession, "table")
+        self._spark, self.path = rows.sparkSession, scratch_folder(rows.sparkSession, "table")
         _scope.get([]).append(self)
-        self.rows = write_table(rows, self._path)
+        self.rows = write_table(rows, self.path)
 
     def read_in(self, spark: SparkSession) -> DataFrame:
         """The same rows under another session's settings."""
-        return spark.read.schema(self.rows.schema).parquet(self._path)
+        return spark.read.schema(self.rows.schema).parquet(self.path)
 
     def discard(self) -> None:
         """Free the space early, as loops should. Nothing may read ``rows`` afterwards."""
-        file_system, location = hadoop_path(self._spark, self._path)
+        file_system, location = hadoop_path(self._spark, self.path)
         file_system.delete(location, True)
 
 
@@ -61,18 +65,47 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[list[ScratchTable]]:
     """Discard the scratch tables made within a block at its end, so that long-running jobs do not pile them up."""
     tables: list[ScratchTable] = []
     token = _scope.set(tables)
     try:
-        yield
+        yield tables
     finally:
         _scope.reset(token)
         for table in tables:
             table.discard()
 
 
+def frees_scratch(build: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
+    """Make a function discard the scratch tables that it made, except those that its result reads."""
+
+    @wraps(build)
+    def tidy(*arguments: P.args, **keywords: P.kwargs) -> DataFrame:
+        outer = _scope.get([])
+        with scratch_scope() as tables:
+            result = build(*arguments, **keywords)
+            needed = _folders_read(result)
+            outer.extend(table for table in tables if table.path in needed)
+            tables[:] = [table for table in tables if table.path not in needed]
+        return result
+
+    return tidy
+
+
+def _folders_read(rows: DataFrame) -> set[str]:
+    """The paths of all file tables in a plan and its subqueries. This runs no job."""
+    plan = rows._jdf.queryExecution().analyzed()
+    leaves = [leaf for part in (plan, *_listed(plan.subqueriesAll())) for leaf in _listed(part.collectLeaves())]
+    relations = [leaf.relation() for leaf in leaves if leaf.nodeName() == "LogicalRelation"]
+    on_files = [relation for relation in relations if relation.getClass().getSimpleName() == "HadoopFsRelation"]
+    return {path.toString() for relation in on_files for path in _listed(relation.location().rootPaths())}
+
+
+def _listed(scala_sequence) -> list:
+    return [scala_sequence.apply(index) for index in range(scala_sequence.size())]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
