@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -22,15 +23,14 @@ class QualitySettings:
     """How the models are trained and where the line is drawn.
 
     A language's model of n-grams up to ``order`` learns from at most ``max_training_docs`` whole trusted texts, chosen
-    by hash. Its threshold lies above the upper of two ``quantiles`` of log perplexity by ``reach`` times the distance
-    between them. The defaults reject outliers only, so a clean corpus loses next to nothing. A ``reach`` of 0 keeps a
-    fixed share instead.
+    by hash. Its threshold is ``tolerance`` times the ``quantile`` of its documents' perplexities. The defaults reject
+    outliers only, so a clean corpus loses next to nothing. A tolerance of 1 keeps a fixed share instead.
     """
 
     order: int = 3
     max_training_docs: int = 1000
-    quantiles: tuple[float, float] = (0.25, 0.75)
-    reach: float = 3.0
+    quantile: float = 0.6
+    tolerance: float = 3.0
 
 
 @frees_scratch
@@ -70,8 +70,8 @@ def _verdicts(docs: DataFrame, trusted: DataFrame, settings: QualitySettings) ->
     }))
     step, has_words = F.floor(F.col("surprise") * _STEPS_PER_DECADE), F.col("n_tokens") > 1
     unseen = scored.where(has_words & ~F.col("trained_on")).select("language", "digest", step.alias("step")).distinct()
-    low, high = (F.percentile("step", quantile) for quantile in settings.quantiles)
-    limits = materialize(unseen.groupBy("language").agg(F.floor(high + settings.reach * (high - low)).alias("limit")))
+    limit = F.percentile("step", settings.quantile) + math.log10(settings.tolerance) * _STEPS_PER_DECADE
+    limits = materialize(unseen.groupBy("language").agg(F.floor(limit).alias("limit")))
     return lookup(scored, limits, "language", "left").withColumns({
         "perplexity": F.pow(10, "surprise"),
         "threshold": F.pow(10, (F.col("limit") + 1) / _STEPS_PER_DECADE),
