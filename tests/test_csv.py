@@ -8,6 +8,7 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tests.support import assert_same_rows, frame, rows_of
@@ -75,6 +76,42 @@ def test_a_broken_record_spoils_no_other_and_is_found_by_its_line(spark, source)
     )
 
 
+@pytest.mark.parametrize("last_line", ["", '"quoted, late",-1\n'])
+def test_an_unclosed_quote_takes_no_other_line_with_it(spark, source, last_line):
+    (source / "a.csv").write_text('name,count\n"never closed,0\n' + "good,1\n" * 200_000 + last_line)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 50_000)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = read_csv(session, str(source))
+    assert table.rows.count() == 200_000 + bool(last_line)
+    assert rows_of(table.rejected.select("line_no", "record_text")) == [(2, '"never closed,0')]
+    assert max(count for _, count in table.records.groupBy(F.input_file_name()).count().collect()) < 80_000
+
+
+@pytest.mark.parametrize("block_bytes", [97, 1 << 20])
+def test_broken_quoting_is_resolved_as_by_reading_line_after_line(spark, source, block_bytes):
+    # For each line: whether it opens a field as a record's first line, and what it does to a field that is open.
+    kinds = {
+        "a,b": (False, "keeps"), 'a,""': (False, "keeps"), 'a,"b': (True, "breaks"), '"a",b': (False, "breaks"),
+        'a",b': (False, "closes"), 'a,"': (True, "closes"), 'a","b': (True, "keeps"),
+    }
+    lines, starts, at = random.Random(1).choices(list(kinds), [30, 1, 2, 1, 1, 1, 1], k=2500), [], 0
+    while at < len(lines):
+        starts.append((at + 2,))
+        stop = next((later for later in range(at + 1, len(lines)) if kinds[lines[later]][1] != "keeps"), None)
+        at = 1 + (stop if kinds[lines[at]][0] and stop and kinds[lines[stop]][1] == "closes" else at)
+    (source / "a.csv").write_text("\n".join(["x,y", *lines]))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", block_bytes)
+    assert_same_rows(read_csv(session, str(source)).records.select("line_no"), [(1,), *starts])
+
+
+def test_the_head_is_typed_and_in_file_order(spark, source):
+    (source / "b.csv").write_text("n\n1\n0\n")
+    (source / "a.csv").write_text("n\n9\n\n5,5\n10\n")
+    assert rows_of(read_csv(spark, str(source)).head(3)) == [(9,), (10,), (1,)]
+
+
 def test_files_with_different_headers_are_refused(spark, source):
     (source / "a.csv").write_text("a,b\n1,2\n")
     (source / "b.csv").write_text("b,a\n1,2\n")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, IntegerType
 
 from tests.support import assert_same_rows, frame
-from tillworks.functions.csv_fields import ends_inside_quotes, field_texts, is_well_formed
+from tillworks.functions.csv_fields import field_texts, is_well_formed, opens_field
 from tillworks.functions.literals import converted
 from tillworks.functions.money import net_amount
 from tillworks.schema import ColumnSpec
@@ -43,7 +43,7 @@ def read_record(text: str) -> tuple[list[str | None] | None, bool]:
 def test_records_are_split_as_by_reading_them_letter_by_letter(spark):
     texts, text = all_texts('a,"\n', 7), F.col("text")
     result = frame(spark, zip(texts), "text string").select(
-        text, F.when(is_well_formed(text), field_texts(text)), ends_inside_quotes(text, starts_inside=False)
+        text, F.when(is_well_formed(text), field_texts(text)), opens_field(text)
     )
     assert_same_rows(result, [(each, *read_record(each)) for each in texts])
 

@@ -46,13 +46,22 @@ def field_texts(record: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1), text)
 
 
-def ends_inside_quotes(line: Column, starts_inside: bool) -> Column:
-    """Whether a quoted field is still open at the end of a line.
+def opens_field(line: Column) -> Column:
+    """Whether the first line of a record ends inside a quoted field.
 
     Only a quote at the start of a field opens one, so a stray quote spoils its own record and no other.
     """
-    text = F.concat(F.lit('"'), line) if starts_inside else line
-    return matches(text, f'(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}')
+    return line.contains('"') & matches(line, f'(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}')
+
+
+def keeps_field_open(line: Column) -> Column:
+    """Whether a line that starts inside a quoted field is well formed so far, and ends inside one too."""
+    return ~line.contains('"') | matches(F.concat(F.lit('"'), line), f'(?:(?:{_FIELD}),)*+"{_QUOTED_TEXT}')
+
+
+def ends_record(line: Column) -> Column:
+    """Whether a line that starts inside a quoted field closes it and is well formed to its end."""
+    return line.contains('"') & matches(F.concat(F.lit('"'), line), rf"(?:{_FIELD})(?:,(?:{_FIELD}))*+\r?")
 
 
 def typed(text: Column, data_type: DataType) -> Column:

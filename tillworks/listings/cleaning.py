@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
@@ -19,12 +21,12 @@ LOWEST_RATING, HIGHEST_RATING = 1.0, 5.0
 HIGH_RATING = 4.0
 
 
-def clean(listings: DataFrame) -> DataFrame:
-    """Fill the gaps, remove duplicates and add ``total_amount``.
+def clean(listings: DataFrame, incomplete: Sequence[str] | None = None) -> DataFrame:
+    """Fill the gaps, remove duplicates and add ``total_amount``. Name the ``incomplete`` columns if they are known.
 
     The order matters: means and modes count repeated rows, and filling can turn different rows into copies.
     """
-    return with_total_amount(drop_duplicates(impute(listings)))
+    return with_total_amount(drop_duplicates(impute(listings, incomplete)))
 
 
 def with_total_amount(listings: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,7 +13,7 @@ from tillworks.listings.cleaning import clean
 from tillworks.operators.records import USABLE, faulty_records, parse_records
 from tillworks.session import run_together
 from tillworks.sources import files
-from tillworks.sources.csv_files import read_csv, read_export, write_csv
+from tillworks.sources.csv_files import read_csv, write_csv
 from tillworks.sources.scratch import materialize, scratch_scope
 from tillworks.sources.tables import write_table, write_tables
 
@@ -54,11 +54,13 @@ def clean_csv(spark: SparkSession, source: str, target: str) -> CleaningResult:
         raise ValueError(f"cleaning into {target} would write into its own source")
 
     table = read_csv(spark, source)
-    cleaned = clean(table.rows)
+    exported = Observation()
+    cleaned = clean(table.rows, [column.column_name for column in table.columns if column.null_count])
+    counted = cleaned.observe(exported, F.count("*").alias("rows"))
     _, quarantine = run_together(
-        spark, [lambda: write_csv(cleaned, export_path), lambda: write_table(table.rejected, quarantine_path)]
+        spark, [lambda: write_csv(counted, export_path), lambda: write_table(table.rejected, quarantine_path)]
     )
-    rows_read, rows_exported = table.columns[0].row_count, read_export(spark, export_path, cleaned.schema).count()
+    rows_read, rows_exported = table.columns[0].row_count, exported.get["rows"]
     result = CleaningResult(
         export_path,
         cleaned.schema,

@@ -1,7 +1,8 @@
 """Reading and writing CSV files with a header, in the dialect of ``tillworks.functions.csv_fields``.
 
 Spark's CSV reader gives a whole file to one task as soon as fields may hold line breaks. Here a file of any size is
-read as lines, block by block in parallel, and the lines are then joined into records.
+read as lines, block by block in parallel, and the lines are then joined into records. A quote that is never closed
+properly joins nothing: its line is one malformed record, and the next line starts another.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DataType, NumericType, StringType, StructField, StructType
 
 from tillworks.functions.columns import named, present
-from tillworks.functions.csv_fields import ends_inside_quotes, typed
+from tillworks.functions.csv_fields import ends_record, keeps_field_open, opens_field, typed
 from tillworks.operators.records import USABLE, faulty_records, infer_types, parse_records, usable_rows, with_types
 from tillworks.session import session_settings
 from tillworks.sources.files import replaceable
@@ -46,16 +47,24 @@ class CsvTable:
     @property
     def rows(self) -> DataFrame:
         """The usable records, in the declared types or else the inferred ones."""
-        if self.declared_schema is not None:
-            return usable_rows(self.records)
-        fields = [StructField(column.column_name, DataType.fromDDL(column.inferred_type)) for column in self.columns]
-        return with_types(usable_rows(self.records), StructType(fields))
+        return self._typed(usable_rows(self.records))
+
+    def head(self, n: int = 5) -> DataFrame:
+        """The first ``n`` of the ``rows``, in the order of the files' names and of their lines."""
+        first = self.records.where(F.col("outcome").isin(*USABLE)).orderBy("file", "line_no").limit(n)
+        return self._typed(first.select("fields.*"))
 
     @property
     def rejected(self) -> DataFrame:
         """The malformed and unfit records, with their file, line and raw text."""
         return faulty_records(self.records)
 
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        if self.declared_schema is not None:
+            return rows
+        fields = [StructField(column.column_name, DataType.fromDDL(column.inferred_type)) for column in self.columns]
+        return with_types(rows, StructType(fields))
+
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> CsvTable:
     """Read a CSV file, or a folder of files that all start with the same header."""
@@ -120,8 +129,9 @@ def _read_records(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("place"),
         F.col("value").alias("text"),
-        ends_inside_quotes(F.col("value"), starts_inside=False).alias("opens"),
-        ends_inside_quotes(F.col("value"), starts_inside=True).alias("stays_open"),
+        opens_field(F.col("value")).alias("opens"),
+        keeps_field_open(F.col("value")).alias("stays_open"),
+        ends_record(F.col("value")).alias("closes"),
     )
     blocks = materialize(_describe_blocks(lines))
     numbered = lines.join(blocks, ["file", "block"]).withColumn("line_no", F.col("place") + F.col("line_shift"))
@@ -135,9 +145,15 @@ def _describe_blocks(lines: DataFrame) -> DataFrame:
     """One row per block of a file: how its lines are numbered, and which of them finish an earlier block's record."""
     opens, stays_open, place = F.col("opens"), F.col("stays_open"), F.col("place")
     decisive_place = F.when(opens == stays_open, place)
-    summaries = lines.groupBy("file", "block").agg(
-        F.count("*").alias("lines"),
+    # Most lines do nothing to the quoting. They are counted where they are read; only the others' flags are shuffled.
+    marks = lines.groupBy("file", "block", opens, stays_open, "closes", F.when(opens | ~stays_open, place).alias("at")).agg(
+        F.count("*").alias("lines"), F.min(place).alias("place")
+    )
+    hopeful = _opening_only_if_closed(marks, Window.partitionBy("file", "block").orderBy(place.desc()), at_the_end=True)
+    summaries = hopeful.groupBy("file", "block").agg(
+        F.sum("lines").alias("lines"),
         F.min(place).alias("first_place"),
+        F.min_by("closes", F.when(~stays_open, place)).alias("closes"),
         F.bool_or(opens).alias("has_open_line"),
         F.min(F.when(~stays_open, place)).alias("first_closing"),
         F.max(decisive_place).alias("decided_at"),
@@ -146,10 +162,12 @@ def _describe_blocks(lines: DataFrame) -> DataFrame:
     )
     late_reversals = F.filter("reversals", lambda at: at > F.coalesce("decided_at", F.lit(-1)))
     is_reversed = F.size(late_reversals) % 2 == 1
-    # A whole block acts on the quoting just as a single line does.
+    # A whole block acts on the quoting just as a single line does, but ends inside quotes only if a later one closes them.
+    later = Window.partitionBy("file").orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
+    gets_closed = F.coalesce(F.last("closes", ignorenulls=True).over(later), F.lit(False))
     effects = {
-        "opens": F.coalesce("decided", F.lit(False)) != is_reversed,
-        "stays_open": F.coalesce("decided", F.lit(True)) != is_reversed,
+        "opens": gets_closed & (F.coalesce("decided", F.lit(False)) != is_reversed),
+        "stays_open": gets_closed & (F.coalesce("decided", F.lit(True)) != is_reversed),
     }
     in_file = Window.partitionBy("file").orderBy("block")
     earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
@@ -165,6 +183,16 @@ def _describe_blocks(lines: DataFrame) -> DataFrame:
     )
 
 
+def _opening_only_if_closed(lines: DataFrame, backwards: WindowSpec, at_the_end: bool) -> DataFrame:
+    """Let a line open a field only if the next line that would not keep it open ends the record properly.
+
+    ``at_the_end`` decides for the lines after which their window has no such line.
+    """
+    later = backwards.rowsBetween(Window.unboundedPreceding, -1)
+    outcome = F.last(F.when(~F.col("stays_open"), F.col("closes")), ignorenulls=True).over(later)
+    return lines.withColumn("opens", F.col("opens") & F.coalesce(outcome, F.lit(at_the_end)))
+
+
 def _mark_continuations(steps: DataFrame, in_order: WindowSpec) -> DataFrame:
     """Add whether each line, or block, ``continues`` a quoted field. The first of each window does not.
 
@@ -183,12 +211,13 @@ def _join_lines(lines: DataFrame) -> DataFrame:
     """Join lines into records with one shuffle, by block. A record that crosses blocks goes to the one it starts in."""
     finishes_earlier_record = F.col("first_closing").isNull() | (F.col("place") <= F.col("first_closing"))
     home = F.coalesce(F.when(finishes_earlier_record, F.col("owner")), "block")
-    moved = lines.select("file", home.alias("home"), "line_no", "text", "opens", "stays_open")
+    moved = lines.select("file", home.alias("home"), "line_no", "text", "opens", "stays_open", "closes")
+    backwards = Window.partitionBy("file", "home").orderBy(F.desc("line_no"))
     in_block = Window.partitionBy("file", "home").orderBy("line_no")
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     first_line = F.max(F.when(~F.col("continues"), F.col("line_no"))).over(so_far)
     return (
-        _mark_continuations(moved, in_block)
+        _mark_continuations(_opening_only_if_closed(moved, backwards, at_the_end=False), in_block)
         .withColumn("first_line", first_line)
         .groupBy("file", "home", "first_line")
         .agg(F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "text")))["text"], "\n").alias("text"))
