@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from tillworks.cli import main
@@ -29,6 +31,18 @@ def test_load_then_publish_with_parameters(spark, sample_data, tmp_path):
     assert spark.read.parquet(str(tmp_path / "reports" / "top_products")).count() == 2
 
 
+def test_load_of_one_table_under_a_collation(spark, sample_data, tmp_path):
+    options = ["--database", "one_table_shop", "--tables", "customers", "--collation", "UNICODE_CI_AI"]
+    assert main(["load", str(sample_data / "sf0.001"), str(tmp_path), *options]) == 0
+    assert spark.table("one_table_shop.products").isEmpty() and not spark.table("one_table_shop.customers").isEmpty()
+
+
+def test_preview_shows_the_first_rows(spark, tmp_path, capsys):
+    (tmp_path / "a.csv").write_text("title\nlamp\ndesk\nmug\n")
+    assert main(["preview-csv", str(tmp_path), "--rows", "2"]) == 0
+    assert re.findall("[a-z]+", capsys.readouterr().out) == ["title", "lamp", "desk"]
+
+
 def test_publish_refuses_a_location_without_a_database(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         main(["publish", "--location", str(tmp_path / "mistyped"), str(tmp_path / "reports")])

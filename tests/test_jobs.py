@@ -22,7 +22,7 @@ from tillworks.plans.shop_run import run_shop
 from tillworks.plans.status_history import StatusHistory
 from tillworks.plans.validation import validate_shop
 from tillworks.schema import CUSTOMERS, ORDER_UPDATES, ORDERS, PRODUCTS, SHOP_TABLES
-from tillworks.sources import files
+from tillworks.sources import change_log, files
 from tillworks.sources.database import create_database
 from tillworks.sources.partitioned import TableFolder
 from tillworks.sources.tables import read_incoming, read_shop
@@ -105,15 +105,48 @@ def test_a_stopped_load_resumes_and_a_second_load_accepts_nothing(database, inco
             ("order_items", 2, ["order_id has no parent"]),
         ],
     )
-    with pytest.raises(ValueError, match="a new name"):
-        load_batches(database, {**incoming, "orders": incoming["orders"].union(incoming["orders"])})
-    assert load_batches(database, incoming, "again").where("accepted").isEmpty()
+    assert load_batches(database, incoming).where("accepted").isEmpty()
     assert_same_rows(database.table("customers"), [person(1, "a", JANUARY, False), person(2, "b", JANUARY, None)])
     assert rows_of(database.table("products")) == [(1, "mug", "Home", None, Decimal("1.01"), 3)]
     assert rows_of(database.table("orders")) == [(1, 1, JANUARY, "Delivered", 10)]
     assert rows_of(database.table("order_items")) == [(1, 1, 1, 2, 5, None)]
 
 
+def test_loads_of_equal_size_are_told_apart_by_their_rows(spark, database):
+    rows = numbered(*[(1, key, "mug", None, None, "1", "1") for key in (1, 2, 3)])
+    one, two, three = (
+        {"products": frame(spark, rows, PRODUCTS.incoming_schema).where(F.col("product_id") == key)} for key in (1, 2, 3)
+    )
+    loads = [(one, None), (two, None), (three, "named"), (three, "named")]
+    assert all(load_batches(database, *load).first().accepted for load in loads)
+    with pytest.raises(ValueError, match="a new name"):
+        load_batches(database, two, "named")
+    with pytest.raises(ValueError, match="a load takes"):
+        load_batches(database, {"prodcuts": one["products"]})
+    assert_same_rows(database.table("products").select("product_id"), [(1,), (2,), (3,)])
+
+
+def test_unique_emails_can_ignore_case_and_accents(spark, database):
+    def customers(*emails: tuple[int, str]) -> dict:
+        rows = numbered(*[(key // 10, *person(key, email)) for key, email in emails])
+        return {"customers": frame(spark, rows, CUSTOMERS.incoming_schema)}
+
+    outcomes = load_rows(database, customers((1, "René"), (2, "rene")), collation="UNICODE_CI_AI")
+    assert_same_rows(outcomes.select("outcome"), [("loaded",), ("duplicate_email",)])
+    batches = customers((10, "RENE"), (20, "bo"), (21, "Bo"), (30, "cy"), (40, "CY"))
+    assert_same_rows(
+        load_batches(database, batches, collation="UNICODE_CI_AI").select("batch_id", "reasons"),
+        [
+            (1, ["email is already stored"]),
+            (2, ["email repeats in the batch"]),
+            (3, []),
+            (4, ["customer_id or email taken by an earlier batch"]),
+        ],
+    )
+    assert load_batches(database, customers((50, "Cy"))).first().accepted
+    assert_same_rows(database.table("customers").select("email"), [("René",), ("cy",), ("Cy",)])
+
+
 def test_bulk_load_quarantines_rows_unchanged_and_doubles_nothing(spark, database, incoming):
     assert_same_rows(load_rows(database, incoming), rows_of(load_rows(database, incoming)))
     assert_same_rows(database.table("customers").select("customer_id", "email"), [(1, "a"), (2, "b"), (4, "d")])
@@ -196,15 +229,44 @@ def test_orders_and_their_summary_stay_in_step_through_a_failure(spark, tmp_path
     assert_same_rows(SALES_BY_MONTH.read(spark, str(tmp_path)), [("2024-01", 1, 10), ("2024-03", 1, 25), (None, 1, 1)])
 
 
-def test_a_late_update_splits_a_written_run(spark, tmp_path):
+def test_merging_one_order_writes_one_row_and_touches_no_file(spark, sample_data, tmp_path):
+    stored = read_shop(spark, str(sample_data / "sf0.1"))["orders"]
+    table, key = OrderTable(str(tmp_path), stored), stored.first().order_id
+    before = {path: path.stat().st_mtime_ns for path in data_files(tmp_path)}
+    table.merge(frame(spark, [update(1, key, 9, "Returned")], ORDER_UPDATES))
+    assert all(path.stat().st_mtime_ns == time for path, time in before.items())
+    assert spark.read.parquet(*map(str, data_files(tmp_path) - before.keys())).count() == 1
+    assert rows_of(table.read().agg(F.count("*"), F.count("last_update_id"))) == [(stored.count(), 1)]
+
+
+def test_compaction_bounds_the_folders_and_spares_the_bulk_of_a_table(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(change_log, "MAX_FOLDERS", 3)
+    bulk = spark.range(20_000).withColumn("value", F.lit(0))
+    log = change_log.ChangeLog(spark, str(tmp_path), bulk.schema, ["id"])
+    log.append(bulk)
+    for value in range(1, 7):
+        log.tidy()
+        log.append(frame(spark, [(value % 4, value)], log.schema))
+    log.append(frame(spark, [(0, -1)], log.schema), number=6)
+    expected = [(0, 4), (1, 5), (2, 6), (3, 3), (4, 0)]
+    assert_same_rows(log.current_for(spark.range(5)).select("id", "value"), expected)
+    live = {str(path) for path in tmp_path.iterdir()} - set(log.superseded_folders())
+    assert len(live) <= 4 and str(tmp_path / "changes=0-0") in live
+    log.compact()
+    assert_same_rows(log.current().where("id < 5").select("id", "value"), expected)
+    assert spark.read.parquet(str(tmp_path / "changes=0-6")).count() == 20_000
+
+
+@pytest.mark.parametrize("stopped_table, runs_after_stop", [("history", 2), ("updates", 4)])
+def test_a_late_update_splits_a_written_run(spark, tmp_path, stopped_table, runs_after_stop):
     StatusHistory(spark, str(tmp_path)).add(
         frame(spark, [update(1, 1, 1, "Placed"), update(3, 1, 3, "Placed"), update(4, 2, 1)], ORDER_UPDATES)
     )
     late = frame(spark, [update(2, 1, 2), update(3, 1, 3, "Placed")], ORDER_UPDATES)
-    with stopping(TableFolder, "replace"), pytest.raises(Stop):
+    with stopping(files, "rename", lambda spark, source, target: f"/{stopped_table}/" in target), pytest.raises(Stop):
         StatusHistory(spark, str(tmp_path)).add(late)
     history = StatusHistory(spark, str(tmp_path))
-    assert history.read().count() == 2
+    assert history.read().count() == runs_after_stop
     history.add(late)
     runs = history.read().select("order_id", "version", "status", F.hour("valid_from"), F.hour("valid_to"))
     assert_same_rows(

@@ -5,16 +5,19 @@ from __future__ import annotations
 import random
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests.awkward_shop import write_awkward_shop
 from tests.support import Stop, assert_matches_sql, assert_same_rows, run_sql
-from tillworks.sources.tables import read_stored, read_table
+from tillworks.sources.tables import SCHEMAS, read_stored, read_table
 from tillworks.sql_specs import expand, sql_spec
-from tillworks.streaming import listings, order_feed, order_lines, sales
+from tillworks.streaming import listings, order_feed, order_lines, queries, sales
 from tillworks.streaming.runner import StreamOptions
 
 FILE_BY_FILE = StreamOptions(max_batch_bytes=1, state_partitions=2)
@@ -117,3 +120,42 @@ def test_lines_wait_for_their_orders(spark, shop, stream, output):
         "shop_order_items",
     )
     assert_matches_sql(order_lines.read_line_details(spark, output), shop, sql_spec("stream_order_line_details"))
+
+
+def bytes_moved(spark) -> int:
+    """All that this application has read from and written to Hadoop file systems so far."""
+    statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()
+    return sum(each.getBytesRead() + each.getBytesWritten() for each in statistics)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        queries.stream_revenue_by_status,
+        queries.stream_top_products,
+        queries.stream_order_line_details,
+        queries.stream_validate_order_lines,
+    ],
+)
+def test_a_small_batch_with_a_late_row_touches_little_of_a_long_history(spark, tmp_path, output, job):
+    def deliver(table: str, ids: np.ndarray, name: str) -> None:
+        # Uneven gaps keep the ids from compressing to nothing.
+        keys = ids * 1000 + ids**2 % 997
+        known = {"changed_at": np.zeros(len(ids), "datetime64[us]"), "product_name": keys.astype(str), "quantity": ids % 9}
+        schema = to_arrow_schema(SCHEMAS[table])
+        columns = [keys if column.endswith("_id") else known.get(column, pa.nulls(len(ids))) for column in schema.names]
+        (tmp_path / f"{table}.parquet").mkdir(exist_ok=True)
+        pq.write_table(pa.table(columns, schema.names).cast(schema), tmp_path / f"{table}.parquet" / name, 20_000)
+
+    session, moved = spark.newSession(), []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", 100_000)
+    # Vectored reads would bypass the statistics.
+    session.conf.set("parquet.hadoop.vectored.io.enabled", "false")
+    arriving = ["shop_order_items", "order_updates"]
+    for ids, tables in ((np.arange(400_000), [*arriving, "shop_orders", "shop_products"]), (np.array([5, 399_999]), arriving)):
+        for table in tables:
+            deliver(table, ids, f"{len(ids)}.parquet")
+        before = bytes_moved(spark)
+        job(session, str(tmp_path), output)
+        moved.append(bytes_moved(spark) - before)
+    assert moved[1] < 0.1 * moved[0]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillworks.catalog import named_queries
 from tillworks.plans.listing_files import clean_csv, profile_csv
-from tillworks.plans.loading import FIRST_LOAD, load_batches, load_rows, refusal_summary
+from tillworks.plans.loading import load_batches, load_rows, refusal_summary
 from tillworks.plans.order_merge import OrderTable
 from tillworks.plans.order_summary import SALES_BY_MONTH
 from tillworks.plans.product_merge import ProductTable
@@ -24,7 +24,9 @@ from tillworks.plans.shop_run import run_shop
 from tillworks.plans.status_history import StatusHistory
 from tillworks.plans.validation import validate_shop
 from tillworks.reports.standard import ReportParameters
+from tillworks.schema import SHOP_TABLES
 from tillworks.session import build_session
+from tillworks.sources.csv_files import read_csv
 from tillworks.sources.database import create_database, open_database
 from tillworks.sources.tables import Tables, read_incoming, read_shop, read_table
 from tillworks.streaming.runner import StreamOptions
@@ -53,6 +55,11 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> None:
         _show(result)
 
 
+def _preview_csv(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Show the first rows of CSV files, in the order in which they stand there."""
+    read_csv(spark, args.source).head(args.rows).show(args.rows, truncate=60)
+
+
 def _profile_csv(spark: SparkSession, args: argparse.Namespace) -> None:
     """Show the inferred types and the missing values of CSV files."""
     _show(profile_csv(spark, args.source).orderBy("position"))
@@ -67,13 +74,13 @@ def _clean_csv(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> None:
     """Load insert batches into a shop database, creating it if need be."""
-    incoming = read_incoming(spark, args.data_dir)
+    incoming = read_incoming(spark, args.data_dir, args.tables)
     database = create_database(spark, args.database, args.location)
     if args.by_row:
-        outcomes = load_rows(database, incoming, args.load_name)
+        outcomes = load_rows(database, incoming, args.load_name, args.collation)
         _show(outcomes.groupBy("table_name", "outcome").count().orderBy("table_name", "outcome"))
     else:
-        verdicts = load_batches(database, incoming, args.load_name)
+        verdicts = load_batches(database, incoming, args.load_name, args.collation)
         sizes = F.count("*").alias("batches"), F.sum("row_count").alias("rows")
         _show(verdicts.groupBy("table_name", "accepted").agg(*sizes).orderBy("table_name", "accepted"))
         _show(refusal_summary(verdicts).orderBy(F.desc("rows")))
@@ -143,10 +150,15 @@ def _parser() -> argparse.ArgumentParser:
 
     query = add("query", _query, _query_name, _data_dir)
     query.add_argument("--output", help="a new folder for the whole result as Parquet, instead of showing its start")
+    preview = add("preview-csv", _preview_csv, _csv_source)
+    preview.add_argument("--rows", type=int, default=5, help="how many (default: %(default)s)")
     add("profile-csv", _profile_csv, _csv_source)
     add("clean-csv", _clean_csv, _csv_source, _output)
     load = add("load", _load, _data_dir, _load_target)
     load.add_argument("--by-row", action="store_true", help="quarantine bad rows instead of refusing their batches")
+    tables = [spec.name for spec in SHOP_TABLES]
+    load.add_argument("--tables", nargs="+", choices=tables, help="load only these tables (default: all)")
+    load.add_argument("--collation", help="how unique text compares, such as UNICODE_CI_AI (default: exactly)")
     add("publish", _publish, _shop_source, _output, _report_parameters)
     add("validate", _validate, _shop_source, _output, _report_parameters)
     add("run", _run, _data_dir, _load_target, _output, _report_parameters)
@@ -187,7 +199,7 @@ def _database_name(command: argparse.ArgumentParser) -> None:
 
 def _load_target(command: argparse.ArgumentParser) -> None:
     command.add_argument("location", help="the folder of the database")
-    command.add_argument("--load-name", default=FIRST_LOAD, help="the same one to resume, a new one for new batches")
+    command.add_argument("--load-name", help="a name for the load, instead of one made from its content")
     _database_name(command)
 
 

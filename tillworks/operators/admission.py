@@ -7,37 +7,50 @@ unique value depend on one another, and only those are settled in order.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator, Mapping
-from itertools import groupby
+from functools import partial
+from itertools import cycle, groupby
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from tillworks.functions.columns import any_of, labels_where
 from tillworks.functions.literals import is_unfit
-from tillworks.operators.constraints import check_foreign_key, has_unfit_literal
+from tillworks.functions.text import collated
+from tillworks.operators.constraints import has_unfit_literal
 from tillworks.operators.joins import lookup, lookup_summary, union_all
+from tillworks.operators.skew import HotValues
 from tillworks.schema import TableSpec
 from tillworks.sources.scratch import materialize
 
 LOADED = "loaded"
+# The claims that one task walks through in order, and so holds in memory.
+RANGE_ROWS = 1_000_000
 # States of a competing batch. Where several tasks see parts of one batch, the greatest state holds.
 _WON, _WAITING, _LOST = range(3)
 
 
-def judge_batches(incoming: DataFrame, spec: TableSpec, stored: Mapping[str, DataFrame]) -> DataFrame:
+def judge_batches(
+    incoming: DataFrame, spec: TableSpec, stored: Mapping[str, DataFrame], collation: str | None = None
+) -> DataFrame:
     """One row per ``batch_id`` with its ``row_count``, whether it is ``accepted``, and the ``reasons`` if not.
 
     ``stored`` holds the target table and its parents by name. Batches count in ascending id, each is accepted or
-    refused whole, and a refused one leaves its keys free for later ones.
+    refused whole, and a refused one leaves its keys free for later ones. Unique text compares under ``collation``.
     """
-    screened = materialize(_screen(incoming, spec, stored))
+    incoming, target = _with_unique_forms(spec, collation, incoming, stored[spec.name])
+    forms = [_form(name) for name in spec.unique]
+    hot = HotValues(incoming, ["batch_id", *forms, *spec.foreign_keys])
+    screened = materialize(_screen(incoming, spec, _offenders(incoming, spec, {**stored, spec.name: target}, hot)))
     refused = screened.where(F.size("reasons") > 0).select("batch_id")
-    sound = lookup(incoming, refused, "batch_id", "left_anti")
-    values = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in spec.unique]
-    claim = F.explode(F.array(*values)) if len(values) > 1 else F.col(spec.key)
-    beaten = beaten_batches(sound.select("batch_id", claim.alias("claim")))
+    sound = lookup(incoming, refused, "batch_id", "left_anti", hot)
+    # A claim is a struct with one of the unique values and nulls for the others, and so hashes as that value does.
+    claims = [F.struct(*[F.when(F.lit(form == own), F.col(form)).alias(form) for form in forms]) for own in forms]
+    claim = F.explode(F.array(*claims)) if len(forms) > 1 else F.col(forms[0])
+    beaten = beaten_batches(sound.select("batch_id", claim.alias("claim")), hot)
     clash = F.array(F.lit(f"{' or '.join(spec.unique)} taken by an earlier batch"))
     reasons = F.coalesce("clash", "reasons")
     return screened.join(beaten.withColumn("clash", clash), "batch_id", "left").select(
@@ -45,57 +58,84 @@ def judge_batches(incoming: DataFrame, spec: TableSpec, stored: Mapping[str, Dat
     )
 
 
-def judge_rows(incoming: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
+def judge_rows(
+    incoming: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame], collation: str | None = None
+) -> DataFrame:
     """The rows for a new table, each with its ``outcome``: the first check that it fails, or ``loaded``.
 
     The checks are ``unfit``, ``missing``, ``orphan``, ``duplicate_key`` and ``duplicate_<column>`` for every other
     unique column. Among the rows that reach a duplicate check, the smallest ``row_id`` keeps the value.
     """
+    (compared,) = _with_unique_forms(spec, collation, incoming)
+    hot = HotValues(compared, [*map(_form, spec.unique), *spec.foreign_keys])
     incomplete = any_of(F.col(name).isNull() for name in spec.required)
-    rows = incoming.withColumn("outcome", F.when(has_unfit_literal(spec), "unfit").when(incomplete, "missing"))
+    rows = compared.withColumn("outcome", F.when(has_unfit_literal(spec), "unfit").when(incomplete, "missing"))
     for name, parent in spec.foreign_keys.items():
         known = parents[parent].select(name, F.lit(True).alias("_known"))
         orphan = F.col(name).isNotNull() & F.col("_known").isNull()
-        rows = _fail(lookup(rows, known, name, "left", keys_from=incoming), orphan, "orphan").drop("_known")
+        rows = _fail(lookup(rows, known, name, "left", hot), orphan, "orphan").drop("_known")
     if spec.foreign_keys:
         rows = materialize(rows)
     for name in spec.unique:
-        holders = rows.where(F.col("outcome").isNull()).groupBy(name)
+        holders = rows.where(F.col("outcome").isNull()).groupBy(_form(name))
         shared = holders.agg(F.min("row_id").alias("_first"), F.count("*").alias("_rows")).where(F.col("_rows") > 1)
-        rows = lookup_summary(rows, shared.drop("_rows"), name, "left", keys_from=incoming)
+        rows = lookup_summary(rows, shared.drop("_rows"), _form(name), "left", hot)
         outcome = "duplicate_key" if name == spec.key else f"duplicate_{name}"
         rows = _fail(rows, F.col("row_id") > F.col("_first"), outcome).drop("_first")
     return rows.select(*incoming.columns, F.coalesce("outcome", F.lit(LOADED)).alias("outcome"))
 
 
-def beaten_batches(claims: DataFrame) -> DataFrame:
+def beaten_batches(claims: DataFrame, hot: HotValues | None = None) -> DataFrame:
     """The ``batch_id`` of each batch that loses when batches, in ascending id, win all their claims or none.
 
-    ``claims`` has one row per ``batch_id`` and ``claim``. Each pass spreads the contested claims over tasks in ranges
-    of batch ids, and each task settles its range in order. A batch that hinges on an earlier range waits for the
-    next pass. So a chain of overlapping batches needs one pass per range it crosses, not one per link.
+    ``claims`` has one row per ``batch_id`` and ``claim``. Joins settle the plain cases, such as batches sent twice.
+    What remains are chains of overlapping batches. Their claims are cut into ranges of ``RANGE_ROWS``, and each task
+    settles its range in order; a batch that hinges on an earlier range waits for the next pass. So a chain needs at
+    most one pass per range, whatever the number of its links or the size of the cluster.
     """
-    losers = []
-    while True:
-        states = materialize(_settle_ranges(_contested(claims)))
-        won, waiting, lost = (states.where(F.col("state") == state).drop("state") for state in (_WON, _WAITING, _LOST))
+    hot, losers = hot or HotValues(claims, ["batch_id", "claim"]), []
+    for settle in cycle([partial(_settle_plain_cases, hot=hot), _settle_ranges]):
+        contested = materialize(_contested(claims, hot))
+        if contested.isEmpty():
+            break
+        states = materialize(settle(contested).groupBy("batch_id").agg(F.max("state").alias("state")))
+        waiting, lost = (states.where(F.col("state") == state).drop("state") for state in (_WAITING, _LOST))
         losers.append(lost)
         if waiting.isEmpty():
-            return union_all(losers)
-        taken = lookup(claims, won, "batch_id", "left_semi").select("claim")
-        open_claims = materialize(lookup(claims, waiting, "batch_id", "left_semi"))
-        too_late = lookup(open_claims, taken, "claim", "left_semi").select("batch_id").distinct()
-        losers = [materialize(union_all([*losers, too_late]))]
-        claims = lookup(open_claims, losers[0], "batch_id", "left_anti")
+            break
+        # Winners stay in, for the next pass to refuse the waiting batches that touch them.
+        claims = lookup(contested.drop("earliest"), lost, "batch_id", "left_anti", hot)
+    return union_all([contested.select("batch_id").limit(0), *losers])
 
 
-def _screen(incoming: DataFrame, spec: TableSpec, stored: Mapping[str, DataFrame]) -> DataFrame:
+def _form(name: str) -> str:
+    """The column by which the values of a unique column are compared."""
+    return f"_unique_{name}"
+
+
+def _with_unique_forms(spec: TableSpec, collation: str | None, *tables: DataFrame) -> list[DataFrame]:
+    """The tables with a ``_form`` of each unique column, which is exactly equal where the values count as equal.
+
+    Under a collation, a text's form is the least of the spellings that any of the tables has for it.
+    """
+    formed = [table.withColumns({_form(name): F.col(name) for name in spec.unique}) for table in tables]
+    for name in spec.unique:
+        if collation and isinstance(spec.schema[name].dataType, StringType):
+            spellings = union_all(table.select(name) for table in tables).distinct()
+            spellings = spellings.withColumn("_value", collated(name, collation))
+            least = spellings.groupBy("_value").agg(F.min(name).alias(_form(name)))
+            forms = materialize(spellings.join(least, "_value").drop("_value"))
+            formed = [lookup(table.drop(_form(name)), forms, name, "left") for table in formed]
+            formed[0] = materialize(formed[0])
+    return formed
+
+
+def _screen(incoming: DataFrame, spec: TableSpec, offenders: Mapping[str, DataFrame]) -> DataFrame:
     """Each batch's size and the faults that it has whatever happens to the other batches."""
     row_faults = {
         **{f"{column.name} does not fit its type": is_unfit(column) for column in spec.columns if not column.is_id},
         **{f"{name} is missing": F.col(name).isNull() for name in spec.required},
     }
-    offenders = _offenders(incoming, spec, stored)
     # Each reason is one bit, so that all checks meet in a single fixed-width aggregate.
     bits = {reason: F.lit(1 << position) for position, reason in enumerate(sorted([*row_faults, *offenders]))}
     own_bits = sum(F.when(fault, bits[reason]).otherwise(0) for reason, fault in row_faults.items())
@@ -106,17 +146,20 @@ def _screen(incoming: DataFrame, spec: TableSpec, stored: Mapping[str, DataFrame
     return findings.groupBy("batch_id").agg(F.sum("rows").alias("row_count"), reasons.alias("reasons"))
 
 
-def _offenders(incoming: DataFrame, spec: TableSpec, stored: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def _offenders(
+    incoming: DataFrame, spec: TableSpec, stored: Mapping[str, DataFrame], hot: HotValues
+) -> dict[str, DataFrame]:
     """By reason, the ``batch_id`` of the rows that are at odds with their own batch or with the stored tables."""
     offenders = {}
     for name in spec.unique:
-        values = incoming.where(F.col(name).isNotNull()).select("batch_id", name)
-        offenders[f"{name} repeats in the batch"] = values.groupBy("batch_id", name).count().where(F.col("count") > 1)
+        values, held = incoming.select("batch_id", _form(name)).dropna(), stored[spec.name].select(_form(name))
+        offenders[f"{name} repeats in the batch"] = values.groupBy(*values.columns).count().where(F.col("count") > 1)
         # Stored rows may never have been checked, so only their key is trusted to be unique.
-        held = stored[spec.name].select(name) if name == spec.key else stored[spec.name].select(name).distinct()
-        offenders[f"{name} is already stored"] = lookup(values, held, name, "left_semi")
+        held = held if name == spec.key else held.distinct()
+        offenders[f"{name} is already stored"] = lookup(values, held, _form(name), "left_semi", hot)
     for name, parent in spec.foreign_keys.items():
-        offenders[f"{name} has no parent"] = check_foreign_key(incoming.select("batch_id", name), name, stored[parent])
+        references = incoming.select("batch_id", name).dropna()
+        offenders[f"{name} has no parent"] = lookup(references, stored[parent].select(name), name, "left_anti", hot)
     return offenders
 
 
@@ -124,18 +167,27 @@ def _fail(rows: DataFrame, condition: Column, outcome: str) -> DataFrame:
     return rows.withColumn("outcome", F.coalesce("outcome", F.when(condition, outcome)))
 
 
-def _contested(claims: DataFrame) -> DataFrame:
+def _contested(claims: DataFrame, hot: HotValues) -> DataFrame:
     """The claims that several batches make, each with the ``earliest`` of those batches."""
     spans = claims.groupBy("claim").agg(F.min("batch_id").alias("earliest"), F.max("batch_id").alias("latest"))
-    return lookup_summary(claims, spans.where(F.col("earliest") < F.col("latest")).drop("latest"), "claim")
+    return lookup_summary(claims, spans.where(F.col("earliest") < F.col("latest")).drop("latest"), "claim", "inner", hot)
+
+
+def _settle_plain_cases(contested: DataFrame, hot: HotValues) -> DataFrame:
+    """A ``state`` for each claim: a batch that is the earliest on all its claims wins, and whoever touches it loses."""
+    is_earliest = F.col("batch_id") == F.col("earliest")
+    leaders = contested.groupBy("batch_id").agg(F.every(is_earliest).alias("wins")).toDF("earliest", "wins")
+    state = F.when(is_earliest, _WON).when(F.col("wins"), _LOST).otherwise(_WAITING)
+    return lookup(contested, leaders, "earliest", "inner", hot).select("batch_id", state.alias("state"))
 
 
 def _settle_ranges(contested: DataFrame) -> DataFrame:
-    """The ``state`` of each batch after one pass. A huge batch is spread over several ranges."""
-    ranges = contested.repartitionByRange("batch_id", "claim").sortWithinPartitions("batch_id")
-    ordered = ranges.select("batch_id", "claim", "earliest", (F.spark_partition_id() > 0).alias("follows_others"))
-    states = ordered.mapInPandas(_range_settler(), "batch_id bigint, state int")
-    return states.groupBy("batch_id").agg(F.max("state").alias("state"))
+    """The ``state`` of each batch in each range. A huge batch is spread over several ranges."""
+    n_ranges = math.ceil(contested.count() / RANGE_ROWS)
+    ranges = contested.repartitionByRange(n_ranges, "batch_id", "claim").sortWithinPartitions("batch_id")
+    claim = F.to_json(F.struct("claim")).alias("claim")
+    ordered = ranges.select("batch_id", claim, "earliest", (F.spark_partition_id() > 0).alias("follows_others"))
+    return ordered.mapInPandas(_range_settler(), "batch_id bigint, state int")
 
 
 def _range_settler() -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:

@@ -4,19 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
+from heapq import nlargest
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tillworks.operators.skew import fits_broadcast, hot_key_test, is_small
+from tillworks.functions.columns import any_of
+from tillworks.operators.skew import HotValues, fits_broadcast, hot_key_test, is_small
 from tillworks.session import shuffle_partitions
 from tillworks.sources.scratch import materialize
 
 # Salts are hashed to tasks, so it takes several per task to fill the tasks evenly.
 SALTS_PER_TASK = 4
+MAX_KEY_RANGES = 32
 
 _SALT = "_salt"
+# Ids are summed up in cells of 2 ** bits, which are made coarser until no more than so many have to be fetched.
+_CELL_BITS, _MAX_CELLS = 10, 50_000
 
 
 def lookup(
@@ -24,7 +30,7 @@ def lookup(
     table: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    keys_from: DataFrame | None = None,
+    keys_from: DataFrame | HotValues | None = None,
 ) -> DataFrame:
     """Join rows to a table that has one row, or a few, per key. ``how`` is inner, left, left_semi or left_anti.
 
@@ -34,14 +40,17 @@ def lookup(
     first, as Spark pushes no filter below the salt.
 
     If ``rows`` comes out of another join, pass the table that its keys come from as ``keys_from``. That is then sized
-    and sampled instead.
+    and sampled instead. For several joins on keys of one table, pass its ``HotValues``, so that it is sampled once.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    origin = rows if keys_from is None else keys_from
-    if is_small(origin):
+    known = keys_from if isinstance(keys_from, HotValues) else None
+    origin = rows if keys_from is None or known else keys_from
+    if is_small(known.table if known else origin):
         # Spark broadcasts the left side only of an inner join; for the others it would shuffle all of a large table.
         return rows.join(table if how == "inner" else narrowed_to(origin, table, *keys), keys, how)
-    is_hot = None if fits_broadcast(table) else hot_key_test(origin, keys)
+    if fits_broadcast(table):
+        return rows.join(table, keys, how)
+    is_hot = known.test(*keys) if known else hot_key_test(origin, keys)
     if is_hot is None:
         return rows.join(table, keys, how)
 
@@ -57,7 +66,7 @@ def lookup_summary(
     summary: DataFrame,
     on: str | Sequence[str],
     how: str = "inner",
-    keys_from: DataFrame | None = None,
+    keys_from: DataFrame | HotValues | None = None,
 ) -> DataFrame:
     """``lookup`` in an aggregate that is probably, but not provably, far smaller than its input.
 
@@ -72,15 +81,27 @@ def narrowed_to(rows: DataFrame, table: DataFrame, *keys: str) -> DataFrame:
     if is_small(table) or fits_broadcast(table):
         return table
     wanted = materialize(rows.select(*keys).distinct())
-    return within_key_range(wanted, table, keys[-1]).join(wanted, list(keys), "left_semi")
+    return within_key_ranges(wanted, table, keys[-1]).join(wanted, list(keys), "left_semi")
+
 
+def within_key_ranges(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """A large table narrowed to a few ranges that hold all the rows' ids, so that files between them are skipped.
 
-def within_key_range(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """A large table narrowed to the range of the rows' ids, so that a batch of recent rows skips its older files."""
+    The ranges are parted at the widest gaps between the ids. A late row among recent ones adds a range of its own.
+    """
     if is_small(table) or not isinstance(table.schema[key].dataType, IntegralType):
         return table
-    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-    return table.where(F.col(key).between(lowest, highest))
+    ids = rows.select(F.col(key).cast("long")).dropna()
+    for bits in range(_CELL_BITS, 64, _CELL_BITS):
+        cells = ids.groupBy(F.shiftright(key, bits)).agg(F.min(key), F.max(key)).take(_MAX_CELLS + 1)
+        if len(cells) <= _MAX_CELLS:
+            break
+    if not cells:
+        return table.limit(0)
+    _, lows, highs = zip(*sorted(cells))
+    starts = sorted(nlargest(MAX_KEY_RANGES - 1, range(1, len(cells)), key=lambda at: lows[at] - highs[at - 1]))
+    spans = pairwise([0, *starts, len(cells)])
+    return table.where(any_of(F.col(key).between(lows[start], highs[end - 1]) for start, end in spans))
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import cached_property
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,14 +46,35 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str], min_rows: int | None = No
     is judged wrongly costs time but never changes a result. ``min_rows`` takes the place of ``MIN_HOT_ROWS``.
     """
     key = F.xxhash64(*keys)
+    (hashes,) = _hot_hashes(rows, [key], min_rows or MIN_HOT_ROWS)
+    return key.isin(hashes) if hashes else None
+
+
+@dataclass(frozen=True)
+class HotValues:
+    """The hot values in several columns of a table. One scan finds them all, when the first is asked for."""
+
+    table: DataFrame
+    columns: Sequence[str]
+
+    def test(self, name: str) -> Column | None:
+        """Like ``hot_key_test``. A name that is not among the columns stands for a mix of their values."""
+        hashes = self._hashes.get(name, list(chain.from_iterable(self._hashes.values())))
+        return F.xxhash64(name).isin(hashes) if hashes else None
+
+    @cached_property
+    def _hashes(self) -> dict[str, list[int]]:
+        return dict(zip(self.columns, _hot_hashes(self.table, list(map(F.xxhash64, self.columns)), MIN_HOT_ROWS)))
+
+
+def _hot_hashes(rows: DataFrame, hashes: Sequence[Column], min_rows: int) -> list[list[int]]:
     half_tasks = 2 * shuffle_partitions(rows.sparkSession)
     tracked = min(max(10 * half_tasks, MIN_TRACKED), MAX_TRACKED)
     fraction = min(1.0, max(SAMPLE_BYTES / max(input_bytes(rows), 1), 1e-6))
-    heaviest = F.call_function("approx_top_k", key, F.lit(min(half_tasks, tracked)), F.lit(tracked))
-    sampled, candidates = rows.select(*keys).sample(fraction, seed=0).agg(F.count("*"), heaviest).first()
-    threshold = max(sampled / half_tasks, (min_rows or MIN_HOT_ROWS) * fraction, MIN_SIGHTINGS)
-    hot_hashes = [candidate for candidate, count in candidates if count > threshold]
-    return key.isin(hot_hashes) if hot_hashes else None
+    heaviest = [F.call_function("approx_top_k", key, F.lit(min(half_tasks, tracked)), F.lit(tracked)) for key in hashes]
+    sampled, *candidates = rows.sample(fraction, seed=0).agg(F.count("*"), *heaviest).first()
+    threshold = max(sampled / half_tasks, min_rows * fraction, MIN_SIGHTINGS)
+    return [[value for value, count in counted if count > threshold] for counted in candidates]
 
 
 def _broadcast_limit(spark: SparkSession) -> int:

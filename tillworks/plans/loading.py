@@ -1,13 +1,15 @@
 """Loading raw insert batches into the shop database under its constraints, parents first.
 
-Every load has a name. Running it again under that name finishes what a stopped run left undone and adds nothing
-twice. Under a new name the same batches are judged afresh, and clash with the rows they brought before.
+A load takes batches for any of the four tables, and is known by their content. Running it again finishes what a
+stopped run left undone, and never adds a row twice.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from functools import partial
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,6 @@ from pyspark.sql import functions as F
 from tillworks.operators.admission import LOADED, judge_batches, judge_rows
 from tillworks.operators.constraints import apply_defaults, convert
 from tillworks.operators.joins import lookup, union_labelled
-from tillworks.operators.skew import input_bytes
 from tillworks.schema import SHOP_TABLES, TableSpec
 from tillworks.session import run_together
 from tillworks.sources import files
@@ -23,27 +24,31 @@ from tillworks.sources.database import ShopDatabase
 from tillworks.sources.scratch import materialize, scratch_scope
 from tillworks.sources.tables import Tables, write_table
 
-FIRST_LOAD = "first"
-
 _VERDICTS = "batch_id bigint, row_count bigint, accepted boolean, reasons array<string>"
 _OUTCOMES = "row_id bigint, outcome string"
 
 
-def load_batches(database: ShopDatabase, incoming: Tables, load_name: str = FIRST_LOAD) -> DataFrame:
+def load_batches(
+    database: ShopDatabase, incoming: Tables, load_name: str | None = None, collation: str | None = None
+) -> DataFrame:
     """Append the batches that break no constraint, and refuse every other batch whole.
 
     The result has each table's batches with ``row_count``, ``accepted`` and the ``reasons`` for a refusal. It is
-    also kept in ``<location>/load_log/<load_name>``.
+    also kept below ``<location>/load_log``. Once a load has ended, its batches are judged afresh when they come again,
+    and clash with their own rows; under the same ``load_name`` they get their first verdicts instead.
+    Unique text compares exactly, or else under ``collation``.
     """
 
     def admit(spec: TableSpec, log: str) -> DataFrame:
         literals = apply_defaults(incoming[spec.name], spec)
         stored = {name: database.table(name) for name in (spec.name, *spec.foreign_keys.values())}
-        verdicts = write_table(judge_batches(literals, spec, stored), log)
+        verdicts = write_table(judge_batches(literals, spec, stored, collation), log)
         return lookup(literals, verdicts.where(~F.col("accepted")).select("batch_id"), "batch_id", "left_anti")
 
-    _claim_name(database, load_name, "batches", incoming)
-    return _load(database, load_name, admit, _VERDICTS)
+    content = content_name("batches", incoming)
+    attempts = (f"{content}-{attempt}" for attempt in count(1))
+    name = load_name or next(name for name in attempts if not database.has_load(_specs(incoming)[-1], name))
+    return _load(database, incoming, name, content, admit, _VERDICTS)
 
 
 def refusal_summary(verdicts: DataFrame) -> DataFrame:
@@ -52,8 +57,10 @@ def refusal_summary(verdicts: DataFrame) -> DataFrame:
     return reasons.groupBy("table_name", "reason").agg(F.count("*").alias("batches"), F.sum("row_count").alias("rows"))
 
 
-def load_rows(database: ShopDatabase, incoming: Tables, load_name: str = FIRST_LOAD) -> DataFrame:
-    """Bulk-load an empty database row by row, keeping every good row whatever its batch.
+def load_rows(
+    database: ShopDatabase, incoming: Tables, load_name: str | None = None, collation: str | None = None
+) -> DataFrame:
+    """Bulk-load empty tables row by row, keeping every good row whatever its batch.
 
     Bad rows go unchanged to ``<location>/quarantine/<table>``. The result has each table's ``row_id`` and ``outcome``.
     """
@@ -62,7 +69,7 @@ def load_rows(database: ShopDatabase, incoming: Tables, load_name: str = FIRST_L
         if not database.table(spec.name).isEmpty():
             raise ValueError(f"a bulk load needs empty tables, but {database.qualified(spec.name)} has rows")
         parents = {name: database.table(name) for name in spec.foreign_keys.values()}
-        judged = materialize(judge_rows(apply_defaults(incoming[spec.name], spec), spec, parents))
+        judged = materialize(judge_rows(apply_defaults(incoming[spec.name], spec), spec, parents, collation))
         is_good = F.col("outcome") == LOADED
         run_together(
             database.spark,
@@ -73,8 +80,8 @@ def load_rows(database: ShopDatabase, incoming: Tables, load_name: str = FIRST_L
         )
         return judged.where(is_good)
 
-    _claim_name(database, load_name, "rows", incoming)
-    return _load(database, load_name, admit, _OUTCOMES)
+    content = content_name("rows", incoming)
+    return _load(database, incoming, load_name or content, content, admit, _OUTCOMES)
 
 
 def copy_tables(database: ShopDatabase, shop: Tables, load_name: str = "copy") -> None:
@@ -82,24 +89,44 @@ def copy_tables(database: ShopDatabase, shop: Tables, load_name: str = "copy") -
     run_together(database.spark, [partial(database.append, spec, shop[spec.name], load_name) for spec in SHOP_TABLES])
 
 
-def _claim_name(database: ShopDatabase, load_name: str, kind: str, incoming: Tables) -> None:
-    """Refuse a name that stands for other input, judged by its size. That input would be skipped as already loaded."""
-    sizes = ", ".join(str(input_bytes(incoming[spec.name])) for spec in SHOP_TABLES)
-    this_load = f"{kind} of {sizes} bytes"
-    named_load = files.remember(database.spark, f"{database.log_folder(load_name)}/_input", this_load)
-    if named_load != this_load:
-        raise ValueError(f"the load {load_name} took {named_load}, not {this_load}; give this one a new name")
+def content_name(kind: str, incoming: Tables) -> str:
+    """A name that depends on the rows of the tables, by their numbers and sums of hashes, but not on their order."""
+
+    def digest(rows: DataFrame) -> DataFrame:
+        # The hash skips nulls, so where they stand is hashed too.
+        values = [rows[name] for name in sorted(rows.columns)]
+        hashes = F.xxhash64(F.lit(sorted(rows.columns)), *values, *[value.isNull() for value in values])
+        return rows.agg(F.count("*").alias("rows"), F.sum(hashes.cast("decimal(28)")).alias("hashes"))
+
+    digests = union_labelled("table_name", {spec.name: digest(incoming[spec.name]) for spec in _specs(incoming)})
+    listed = ";".join(sorted(f"{table}:{rows}:{hashes}" for table, rows, hashes in digests.collect()))
+    return f"{kind}-{hashlib.sha256(listed.encode()).hexdigest()[:24]}"
+
+
+def _specs(incoming: Tables) -> list[TableSpec]:
+    """The tables that a load has batches for, parents first."""
+    specs = [spec for spec in SHOP_TABLES if spec.name in incoming]
+    if not specs or len(specs) < len(incoming):
+        raise ValueError(f"a load takes some of {[spec.name for spec in SHOP_TABLES]}, not {list(incoming)}")
+    return specs
 
 
 def _load(
-    database: ShopDatabase, load_name: str, admit: Callable[[TableSpec, str], DataFrame], log_schema: str
+    database: ShopDatabase,
+    incoming: Tables,
+    load_name: str,
+    content: str,
+    admit: Callable[[TableSpec, str], DataFrame],
+    log_schema: str,
 ) -> DataFrame:
     """Load every table that lacks this load, and gather the logs.
 
     ``admit`` writes its log to the given folder and returns the literal rows to append. The append comes last, so a
     table that has the load also has its complete log.
     """
-    log_folder = database.log_folder(load_name)
+    log_folder, specs = database.log_folder(load_name), _specs(incoming)
+    if files.remember(database.spark, f"{log_folder}/_input", content) != content:
+        raise ValueError(f"the load {load_name} took other input; give this one a new name")
 
     def load(spec: TableSpec) -> None:
         if not database.has_load(spec, load_name):
@@ -107,10 +134,9 @@ def _load(
                 admitted = admit(spec, f"{log_folder}/{spec.name}")
                 database.append(spec, convert(admitted, spec), load_name)
 
-    run_together(database.spark, [partial(load, spec) for spec in SHOP_TABLES if not spec.foreign_keys])
-    for spec in SHOP_TABLES:
+    run_together(database.spark, [partial(load, spec) for spec in specs if not spec.foreign_keys])
+    for spec in specs:
         if spec.foreign_keys:
             load(spec)
     reader = database.spark.read.schema(log_schema)
-    logs = {spec.name: reader.parquet(f"{log_folder}/{spec.name}") for spec in SHOP_TABLES}
-    return union_labelled("table_name", logs)
+    return union_labelled("table_name", {spec.name: reader.parquet(f"{log_folder}/{spec.name}") for spec in specs})

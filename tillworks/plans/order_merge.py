@@ -12,13 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import from_microseconds, microseconds
-from tillworks.operators.joins import narrowed_to
 from tillworks.operators.ordered import latest_per_key
-from tillworks.operators.skew import input_bytes
 from tillworks.plans.order_summary import OrderSummary
 from tillworks.session import run_together
-from tillworks.sources.partitioned import PART, TableFolder, buckets_for, parts_of
-from tillworks.sources.scratch import materialize, scratch_scope
+from tillworks.sources.change_log import ChangeLog
+from tillworks.sources.partitioned import TableFolder
+from tillworks.sources.scratch import scratch_scope
 
 VERSION = ("changed_at", "update_id")
 
@@ -27,49 +26,49 @@ class OrderTable:
     """A writable copy of the orders in ``<path>/orders``, into which deliveries of the feed are merged.
 
     ``initial`` holds ``order_id`` and the columns to track; its rows count only when the table is first created.
-    A merge rewrites just the key buckets and summary partitions in which something really changed.
+    A merge appends just the orders that really changed to the ``log``, each with the values that it replaces. The
+    summary is corrected from those, at once or, after a stop, by the next run.
     """
 
     def __init__(self, path: str, initial: DataFrame, summary: OrderSummary | None = None):
         spark = initial.sparkSession
-        self._folder = TableFolder(spark, path, buckets_for(input_bytes(initial)))
-        self._columns, self._summary = initial.columns, summary
-        unversioned = {"changed_at": F.lit(None).cast("timestamp_ntz"), "update_id": F.lit(None).cast("bigint")}
-        tables = {"orders": self._bucketed(initial.withColumns(unversioned))}
+        self._columns, self._summary, self._summaries = initial.columns, summary, TableFolder(spark, path)
+        blanks = {"changed_at": "timestamp_ntz", "update_id": "bigint", "before": initial.schema.toNullable()}
+        first = initial.withColumns({name: F.lit(None).cast(kind) for name, kind in blanks.items()})
+        self.log = ChangeLog(spark, f"{path}/orders", first.schema, ["order_id"])
+        steps = [partial(self.log.append, first, 0)]
         if summary:
-            tables[summary.name] = summary.of(initial)
-        run_together(spark, [partial(self._folder.create, name, rows) for name, rows in tables.items()])
+            steps.append(partial(self._summaries.create, summary.name, summary.of(initial)))
+        run_together(spark, steps)
+        self._correct_summary()
 
     def read(self) -> DataFrame:
         """The current orders, with the ``last_update_id`` that was applied to each, if any."""
-        return self._folder.read("orders").select(*self._columns, F.col("update_id").alias("last_update_id"))
+        return self.log.current().select(*self._columns, F.col("update_id").alias("last_update_id"))
 
     @scratch_scope()
     def merge(self, delivery: DataFrame) -> None:
         """Insert the new orders of a delivery and move the known ones to their latest state."""
-        changes = materialize(self._changes(self._bucketed(delivery)))
-        touched = parts_of(changes)
-        if not touched:
-            return
-        after = changes.drop("before")
-        untouched = self._folder.read("orders", touched).join(after, "order_id", "left_anti")
-        contents = {"orders": untouched.unionByName(after)}
-        if self._summary:
-            before = changes.where(F.col("before").isNotNull()).select("before.*")
-            contents[self._summary.name] = self._summary.corrected(self._folder, before, after)
-        self._folder.replace(contents)
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*self._columns, *VERSION, self._folder.bucket("order_id").alias(PART))
+        self._correct_summary()
+        self.log.tidy()
+        self.log.append(self._changes(delivery.select(*self._columns, *VERSION)))
+        self._correct_summary()
 
     def _changes(self, updates: DataFrame) -> DataFrame:
         """Each order's latest update if it is newer than the stored row, which comes along as ``before``."""
-        latest = latest_per_key(updates, "order_id", VERSION)
-        stored = self._folder.read("orders", parts_of(updates))
-        before = narrowed_to(updates, stored, "order_id").select("order_id", F.struct("*").alias("before"))
-        stored_version = F.struct(*[F.col("before")[name].alias(name) for name in VERSION])
-        # Null sorts first, so any update is newer than an absent or never updated order.
-        return latest.join(before, "order_id", "left").where(F.struct(*VERSION) > stored_version)
+        stored = self.log.current_for(updates).select(
+            "order_id", F.struct(*self._columns).alias("before"), F.struct(*VERSION).alias("version")
+        )
+        compared = latest_per_key(updates, "order_id", VERSION).join(stored, "order_id", "left")
+        # Null sorts first, so any update is newer than an order that was never updated.
+        return compared.where(F.col("before").isNull() | (F.struct(*VERSION) > F.col("version")))
+
+    def _correct_summary(self) -> None:
+        last = self.log.last_change()
+        if self._summary and last > 0 and not self._summaries.has_applied(last):
+            after = self.log.change(last)
+            before = after.where(F.col("before").isNotNull()).select("before.*")
+            self._summaries.replace({self._summary.name: self._summary.corrected(self._summaries, before, after)}, last)
 
 
 def deliveries(feed: DataFrame, count: int) -> list[DataFrame]:

@@ -7,12 +7,11 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.constraints import convert, has_unfit_literal
 from tillworks.operators.ordered import latest_per_key
-from tillworks.operators.skew import input_bytes
 from tillworks.schema import PRODUCTS
 from tillworks.session import run_together
+from tillworks.sources.change_log import CHANGE, ChangeLog
 from tillworks.sources.files import folder_name
-from tillworks.sources.partitioned import PART, TableFolder, buckets_for, parts_of
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import scratch_scope
 from tillworks.sources.tables import write_table
 
 
@@ -20,43 +19,39 @@ class ProductTable:
     """A writable copy of the catalog in ``<path>/products``. ``initial`` counts only when it is first created."""
 
     def __init__(self, path: str, initial: DataFrame):
-        self._folder = TableFolder(initial.sparkSession, path, buckets_for(input_bytes(initial)))
-        self._folder.create("products", self._bucketed(initial))
+        first = initial.withColumn("action", F.lit("inserted"))
+        self._path, self.log = path, ChangeLog(initial.sparkSession, f"{path}/products", first.schema, ["product_id"])
+        self.log.append(first, 0)
 
     def read(self) -> DataFrame:
         """The current products."""
-        return self._folder.read("products").drop(PART)
+        return self.log.current().drop("action", CHANGE)
 
+    @scratch_scope()
     def merge(self, incoming: DataFrame, delivery_name: str = "latest") -> DataFrame:
-        """Apply the last usable row of each product, rewriting only the key buckets in which something differs.
+        """Apply the last usable row of each product, by appending to the ``log`` only those that differ.
 
         Rows without a key or with an unfit literal go to ``<path>/quarantine/<delivery_name>``. The result is the
         merged table with each product's ``action``: inserted, updated or unchanged.
         """
         fault = F.when(has_unfit_literal(PRODUCTS), "unfit").when(F.col("product_id").isNull(), "missing")
         unusable = incoming.where(fault.isNotNull()).withColumn("outcome", fault)
-        usable = self._bucketed(convert(incoming.where(fault.isNull()), PRODUCTS, keep=["row_id"]))
-        changes, _ = run_together(
+        usable = convert(incoming.where(fault.isNull()), PRODUCTS, keep=["row_id"])
+        self.log.tidy()
+        number = self.log.last_change() + 1
+        run_together(
             incoming.sparkSession,
             [
-                lambda: materialize(self._changes(usable)),
-                lambda: write_table(unusable, f"{self._folder.path}/quarantine/{folder_name(delivery_name)}"),
+                lambda: self.log.append(self._changes(usable), number),
+                lambda: write_table(unusable, f"{self._path}/quarantine/{folder_name(delivery_name)}"),
             ],
         )
-        touched = parts_of(changes)
-        if touched:
-            untouched = self._folder.read("products", touched).join(changes, "product_id", "left_anti")
-            self._folder.replace({"products": untouched.unionByName(changes.drop("action"))})
-        actions = changes.select("product_id", "action")
-        return self.read().join(actions, "product_id", "left").fillna({"action": "unchanged"})
-
-    def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(PART, self._folder.bucket("product_id"))
+        action = F.when(F.col(CHANGE) == number, F.col("action")).otherwise("unchanged")
+        return self.log.current().withColumn("action", action).drop(CHANGE)
 
     def _changes(self, usable: DataFrame) -> DataFrame:
         values = F.struct(*PRODUCTS.names)
-        winners = latest_per_key(usable, "product_id", ["row_id"]).drop("row_id")
-        stored = self._folder.read("products", parts_of(usable)).select("product_id", values.alias("before"))
+        winners = latest_per_key(usable, "product_id", ["row_id"])
+        stored = self.log.current_for(usable).select("product_id", values.alias("before"))
         differing = winners.join(stored, "product_id", "left").where(~F.col("before").eqNullSafe(values))
-        action = F.when(F.col("before").isNull(), "inserted").otherwise("updated")
-        return differing.withColumn("action", action).drop("before")
+        return differing.withColumn("action", F.when(F.col("before").isNull(), "inserted").otherwise("updated"))

@@ -8,6 +8,7 @@ from pyspark.sql.types import DecimalType
 
 from tillworks.functions.money import GRAND_TOTAL
 from tillworks.operators.joins import union_labelled
+from tillworks.operators.skew import HotValues
 from tillworks.reports import standard
 from tillworks.reports.standard import DEFAULTS, ReportParameters
 from tillworks.sources.tables import Tables, write_tables
@@ -17,10 +18,11 @@ def standard_reports(shop: Tables, parameters: ReportParameters = DEFAULTS) -> d
     """The sixteen standard reports by name."""
     customers, products, orders, lines = (shop[name] for name in ("customers", "products", "orders", "order_items"))
     collation, price = parameters.collation, parameters.price
+    hot_customers = HotValues(orders, ["customer_id"])
     return {
         "order_line_details": standard.order_line_details(products, orders, lines),
-        "customers_with_orders": standard.customers_with_orders(customers, orders),
-        "orders_with_customer": standard.orders_with_customer(customers, orders),
+        "customers_with_orders": standard.customers_with_orders(customers, orders, hot_customers),
+        "orders_with_customer": standard.orders_with_customer(customers, orders, hot_customers),
         "top_products": standard.top_products(products, lines, parameters.top, collation),
         "top_customers": standard.top_customers(customers, orders, parameters.top),
         "monthly_sales": standard.monthly_sales(orders),

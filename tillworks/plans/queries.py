@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.operators.skew import input_bytes
 from tillworks.plans import sales_fact
 from tillworks.plans.listing_files import import_records
 from tillworks.plans.loading import copy_tables, load_batches, load_rows
@@ -18,7 +17,6 @@ from tillworks.plans.validation import validate_shop
 from tillworks.schema import LISTINGS
 from tillworks.sources.csv_files import read_export, write_csv
 from tillworks.sources.database import trial_database
-from tillworks.sources.partitioned import buckets_for
 from tillworks.sources.scratch import scratch_folder
 from tillworks.sources.tables import read_incoming, read_shop, read_table
 
@@ -102,7 +100,7 @@ def refresh_monthly_sales(spark: SparkSession, data_dir: str, delivery_count: in
 def order_status_history(spark: SparkSession, data_dir: str, delivery_count: int = DELIVERIES) -> DataFrame:
     """Build the status history of the order feed, delivery by delivery."""
     feed = read_table(spark, data_dir, "order_updates")
-    history = StatusHistory(spark, scratch_folder(spark, "history"), buckets_for(input_bytes(feed)))
+    history = StatusHistory(spark, scratch_folder(spark, "history"))
     for delivery in deliveries(feed, delivery_count):
         history.add(delivery)
     return history.read()

@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tillworks.functions.dates import month_of
 from tillworks.functions.money import net_amount
-from tillworks.operators.joins import lookup, within_key_range
+from tillworks.operators.joins import lookup, within_key_ranges
 from tillworks.sources.files import replaceable
 from tillworks.sources.partitioned import gathered_by
 from tillworks.sources.tables import Tables, write_table
@@ -50,7 +50,7 @@ def rebuild_month(shop: Tables, output_dir: str, month: str | None) -> None:
     else:
         first_day = datetime.strptime(month, "%Y-%m").date()
         orders, folder = orders.where(day.between(first_day, F.last_day(F.lit(first_day)))), first_day.isoformat()[:7]
-        lines = lookup(within_key_range(orders, lines, "order_id"), orders.select("order_id"), "order_id", "left_semi")
+        lines = lookup(within_key_ranges(orders, lines, "order_id"), orders.select("order_id"), "order_id", "left_semi")
     rows = sales_fact({**shop, "orders": orders, "order_items": lines}).drop("month")
     # Writing to the month's own folder also empties a month that has lost all its lines.
     write_table(rows.hint("rebalance"), f"{output_dir}/sales_fact/month={folder}")

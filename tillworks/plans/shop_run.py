@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.plans.loading import FIRST_LOAD, load_batches
+from tillworks.plans.loading import content_name, load_batches
 from tillworks.plans.publishing import publish_reports
 from tillworks.plans.validation import validate_shop
 from tillworks.reports.standard import DEFAULTS, ReportParameters
@@ -21,15 +21,16 @@ def run_shop(
     location: str,
     output_dir: str,
     parameters: ReportParameters = DEFAULTS,
-    load_name: str = FIRST_LOAD,
+    load_name: str | None = None,
 ) -> DataFrame:
     """Take raw insert batches through every stage and return one row of headline figures.
 
     ``output_dir`` receives ``refused_batches``, ``reports``, ``validation`` and ``summary``. Each stage can be run
-    again, so after a stop the same call ends with the same tables and reports.
+    again, so after a stop the same call ends with the same tables and reports. The collation of the ``parameters``
+    also decides which emails the load takes for equal.
     """
     database = create_database(spark, database_name, location)
-    verdicts = load_batches(database, incoming, load_name)
+    verdicts = load_batches(database, incoming, load_name or content_name("run", incoming), parameters.collation)
     shop = database.tables()
     reports, validation, _ = run_together(
         spark,

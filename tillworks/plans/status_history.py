@@ -4,13 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillworks.operators.joins import lookup_summary, union_labelled
+from tillworks.operators.joins import lookup, union_labelled
 from tillworks.operators.ordered import scan_in_order
 from tillworks.plans.order_merge import VERSION
-from tillworks.sources.partitioned import PART, TableFolder, parts_of
+from tillworks.sources.change_log import CHANGE, ChangeLog
 from tillworks.sources.scratch import materialize, scratch_scope
 
+_UPDATES = "order_id bigint, status string, changed_at timestamp_ntz, update_id bigint"
+_RUNS = "order_id bigint, version int, status string, valid_from timestamp_ntz, valid_to timestamp_ntz"
+
 
 def status_runs(updates: DataFrame) -> DataFrame:
     """One row per unbroken run of an order's updates with one status. Each ``update_id`` must come once.
@@ -31,28 +35,27 @@ class StatusHistory:
     """The history in ``<path>/history``, kept right as deliveries of the order feed arrive in any order.
 
     A late update can split or move runs that were written long ago, so the updates are kept too, in
-    ``<path>/updates``. Only the orders that a delivery mentions are worked out again.
+    ``<path>/updates``. Only the orders for which a delivery has news are worked out again and appended to the ``log``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
-        self._folder = TableFolder(spark, path, buckets)
+    def __init__(self, spark: SparkSession, path: str):
+        self.log = ChangeLog(spark, f"{path}/history", StructType.fromDDL(_RUNS), ["order_id"])
+        self._updates = ChangeLog(spark, f"{path}/updates", StructType.fromDDL(_UPDATES), ["order_id"], append_only=True)
 
     def read(self) -> DataFrame:
         """The stored runs of all orders."""
-        return self._folder.read("history").drop(PART)
+        return self.log.current().drop(CHANGE)
 
     @scratch_scope()
     def add(self, delivery: DataFrame) -> None:
         """Take in a delivery. Doing so again, or after a stop, is harmless."""
-        folder, bucket = self._folder, self._folder.bucket("order_id").alias(PART)
-        arrived = delivery.select("order_id", "status", *VERSION, bucket)
-        touched, orders = parts_of(arrived), arrived.select("order_id").distinct()
-        earlier = folder.read("updates", touched, if_absent=arrived.schema)
-        kept = lookup_summary(earlier, orders, "order_id", "left_semi")
-        both = union_labelled("origin", {"kept": kept, "arrived": arrived})
+        self.log.tidy()
+        self._updates.tidy()
+        arrived = delivery.select(*self._updates.schema.names)
+        both = union_labelled("origin", {"kept": self._updates.current_for(arrived).drop(CHANGE), "arrived": arrived})
         updates = materialize(both.groupBy(*arrived.columns).agg(F.every(F.col("origin") == "arrived").alias("is_new")))
-        folder.append("updates", updates.where("is_new").drop("is_new"))
-
-        runs = status_runs(updates).select("*", bucket)
-        written = folder.read("history", touched, if_absent=runs.schema)
-        folder.replace({"history": lookup_summary(written, orders, "order_id", "left_anti").unionByName(runs)})
+        news = updates.where("is_new")
+        if not news.isEmpty():
+            # The updates are stored last, so after a stop they still count as news.
+            self.log.append(status_runs(lookup(updates, news.select("order_id").distinct(), "order_id", "left_semi")))
+            self._updates.append(news)

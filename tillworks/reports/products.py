@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import month_label, month_number
 from tillworks.functions.money import GRAND_TOTAL, gross_amount, net_amount
 from tillworks.operators.itemsets import frequent_sets
-from tillworks.operators.joins import lookup, within_key_range
+from tillworks.operators.joins import lookup, within_key_ranges
 from tillworks.operators.ordered import first_per_group, scan_in_order
 from tillworks.session import run_together
 from tillworks.sources.scratch import materialize
@@ -60,7 +60,7 @@ def stock_cover(products: DataFrame, orders: DataFrame, order_items: DataFrame,
     """How long each product's stock lasts at its rate of sale over the ``days`` ending with the latest order."""
     day_before = orders.agg(F.date_sub(F.max("order_date"), days)).scalar()
     recent = orders.where(F.col("order_date") > day_before).select("order_id")
-    recent_lines = lookup(within_key_range(recent, order_items, "order_id"), recent, "order_id", "left_semi")
+    recent_lines = lookup(within_key_ranges(recent, order_items, "order_id"), recent, "order_id", "left_semi")
     sold = recent_lines.groupBy("product_id").agg(F.sum("quantity").alias("sold"))
     stock = F.when(F.col("stock_qty") < 0, 0).otherwise(F.col("stock_qty")).cast("double")
     return products.join(sold, "product_id", "left").select(

@@ -18,6 +18,7 @@ from tillworks.functions.dates import month_label, month_number
 from tillworks.functions.money import exact_mean
 from tillworks.functions.text import collated
 from tillworks.operators.joins import lookup
+from tillworks.operators.skew import HotValues
 
 
 @dataclass(frozen=True)
@@ -117,25 +118,26 @@ def price_range_by_category(products: DataFrame, collation: str | None = None) -
     return by_category.agg(F.max("unit_price").alias("highest_price"), F.min("unit_price").alias("lowest_price"))
 
 
-def orders_with_customer(customers: DataFrame, orders: DataFrame) -> DataFrame:
+def orders_with_customer(customers: DataFrame, orders: DataFrame, hot: HotValues | None = None) -> DataFrame:
     """Each order of a known customer, with that customer's name."""
-    named = lookup(orders, customers.select("customer_id", "first_name", "last_name"), "customer_id")
+    named = lookup(orders, customers.select("customer_id", "first_name", "last_name"), "customer_id", keys_from=hot)
     return named.select("order_id", "order_date", "first_name", "last_name", "total_amount")
 
 
-def customers_with_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
+def customers_with_orders(customers: DataFrame, orders: DataFrame, hot: HotValues | None = None) -> DataFrame:
     """Every customer with each of their orders; one who never ordered gets a single row without an order."""
     names = customers.select("customer_id", "first_name", "last_name")
     # An outer join cannot split the orders of one heavy customer over tasks, so its two halves are built apart.
-    buyers = lookup(orders.select("customer_id", "order_id", "status"), names, "customer_id")
+    buyers = lookup(orders.select("customer_id", "order_id", "status"), names, "customer_id", keys_from=hot)
     others = names.join(orders.select("customer_id").distinct(), "customer_id", "left_anti")
     return others.unionByName(buyers, allowMissingColumns=True)
 
 
 def order_line_details(products: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:
     """The lines of known orders and products, with the product's name and the line's own price."""
-    ordered = lookup(order_items, orders.select("order_id"), "order_id", "left_semi")
-    named = lookup(ordered, products.select("product_id", "product_name"), "product_id", keys_from=order_items)
+    hot = HotValues(order_items, ["order_id", "product_id"])
+    ordered = lookup(order_items, orders.select("order_id"), "order_id", "left_semi", keys_from=hot)
+    named = lookup(ordered, products.select("product_id", "product_name"), "product_id", keys_from=hot)
     return named.select("order_id", "product_name", "quantity", "unit_price", "discount_pct")
 
 

@@ -26,6 +26,19 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly below a folder; none if it does not exist."""
+    file_system, location = hadoop_path(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    return [entry.getPath().getName() for entry in entries]
+
+
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in all files below a path."""
+    file_system, location = hadoop_path(spark, path)
+    return file_system.getContentSummary(location).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = hadoop_path(spark, path)
     file_system.mkdirs(location)

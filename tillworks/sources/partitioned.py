@@ -1,6 +1,6 @@
-"""Plain partitioned Parquet folders that a job changes in place, rewriting only the partitions it touches.
+"""Small summary tables, as plain Parquet folders that a job changes in place, partition by partition.
 
-Overwriting partitions is not atomic, and a merge reads the very rows it replaces. New contents are therefore staged
+Overwriting partitions is not atomic, and a correction reads the very rows it replaces. New contents are therefore staged
 and noted as pending before they are copied over the old ones. A run that stops during the copy is finished by the
 next one, so nothing is lost and tables that change together stay in step. There must be one writer at a time.
 """
@@ -8,7 +8,6 @@ next one, so nothing is lost and tables that change together stay in step. There
 from __future__ import annotations
 
 import json
-import math
 import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
@@ -18,27 +17,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.operators.skew import is_small
-from tillworks.session import run_together, shuffle_partitions
+from tillworks.session import run_together
 from tillworks.sources import files
 from tillworks.sources.tables import empty_table, write_tables
 
 # The partition column of every table. It holds text that is safe as a folder name.
 PART = "part"
 
-# Runs of this many consecutive keys share a bucket, so that new and recent keys touch few buckets.
-_KEY_RUN_BITS = 20
-_BUCKET_BYTES = 1 << 30
-MIN_BUCKETS, MAX_BUCKETS = 16, 8192
 _SLICES = 8
 
 
-def buckets_for(size_in_bytes: int) -> int:
-    """A number of key buckets that suits a table of this size."""
-    return math.ceil(size_in_bytes / _BUCKET_BYTES)
-
-
 def parts_of(rows: DataFrame) -> list[str]:
-    """The partitions that rows belong to: buckets or calendar periods, and so few."""
+    """The partitions that rows belong to: calendar periods at most, and so few."""
     return [row[PART] for row in rows.select(PART).distinct().collect()]
 
 
@@ -64,16 +54,10 @@ def read_partitioned(spark: SparkSession, path: str, name: str, if_absent: Struc
 
 
 class TableFolder:
-    """The writer of a folder of tables, each in ``<path>/<name>``. Before it reads, it finishes any stopped change.
-
-    ``buckets`` counts only for a new folder, and is by default the number of shuffle partitions. An existing folder
-    keeps the number it was created with.
-    """
+    """The writer of a folder of tables, each in ``<path>/<name>``. Before it reads, it finishes any stopped change."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int | None = None):
+    def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-        buckets = min(max(buckets or shuffle_partitions(spark), MIN_BUCKETS), MAX_BUCKETS)
-        self._buckets = int(files.remember(spark, f"{path}/_buckets", str(buckets)))
         self._finish_pending()
 
     def has_applied(self, step: int) -> bool:
@@ -81,10 +65,6 @@ class TableFolder:
         self._finish_pending()
         return files.read_note(self.spark, f"{self.path}/_step") == str(step)
 
-    def bucket(self, key: str) -> Column:
-        """The partition of a row in a table that is spread by an integer key."""
-        return F.pmod(F.shiftright(key, _KEY_RUN_BITS), F.lit(self._buckets)).cast("string")
-
     def read(self, name: str, parts: Sequence[str] | None = None, if_absent: StructType | None = None) -> DataFrame:
         """A table, or some of its partitions."""
         self._finish_pending()
@@ -98,12 +78,6 @@ class TableFolder:
             gathered_by(rows, PART).write.mode("overwrite").partitionBy(PART).parquet(folder)
             files.write_note(self.spark, _schema_note(self.path, name), rows.schema.json())
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table. A stop may leave only some of them, so a rerun should add those still absent."""
-        files.make_folder(self.spark, f"{self.path}/{name}")
-        files.remember(self.spark, _schema_note(self.path, name), rows.schema.json())
-        gathered_by(rows, PART).write.mode("append").partitionBy(PART).parquet(f"{self.path}/{name}")
-
     def replace(self, contents: Mapping[str, DataFrame], step: int | None = None) -> None:
         """In each named table, replace the partitions that the given rows belong to by those rows."""
         staging = f"_staged/{uuid.uuid4().hex}"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -44,9 +44,10 @@ def read_shop(spark: SparkSession, data_dir: str) -> Tables:
     return {spec.name: read_table(spark, data_dir, f"shop_{spec.name}") for spec in SHOP_TABLES}
 
 
-def read_incoming(spark: SparkSession, data_dir: str) -> Tables:
-    """The unchecked insert batches for all four shop tables."""
-    return {spec.name: read_table(spark, data_dir, f"incoming_{spec.name}") for spec in SHOP_TABLES}
+def read_incoming(spark: SparkSession, data_dir: str, names: Sequence[str] | None = None) -> Tables:
+    """The unchecked insert batches for the named shop tables, by default for all four."""
+    chosen = names or [spec.name for spec in SHOP_TABLES]
+    return {name: read_table(spark, data_dir, f"incoming_{name}") for name in chosen}
 
 
 def one_row(spark: SparkSession, *constants: Column) -> DataFrame:

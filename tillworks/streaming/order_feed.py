@@ -2,17 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from datetime import timedelta
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from tillworks.functions.dates import hour_start, microseconds, month_of
+from tillworks.functions.dates import hour_start, month_of
+from tillworks.plans.order_merge import OrderTable
 from tillworks.plans.order_summary import REVENUE_BY_STATUS
 from tillworks.schema import ORDER_UPDATES
 from tillworks.sources.partitioned import PART, TableFolder, parts_of, read_partitioned
@@ -22,28 +20,19 @@ from tillworks.streaming.runner import CATCH_UP, StreamOptions
 
 ALLOWED_DELAY = timedelta(hours=24)
 
-# Orders whose ids differ only in this many low bits share a state entry, which spreads the cost of a Python call.
-_SHARED_STATE_BITS = 11
-
 
 def start_revenue_by_status(
     spark: SparkSession, source: str, output_dir: str, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
     """Keep orders and revenue per status current in ``<output_dir>/revenue_by_status``, moving orders as they change.
 
-    The stream's state holds each order's latest update, and the stored totals are corrected by what changed. A batch
-    therefore costs the same however many orders came before it.
+    Each batch is merged into a table of the orders' latest updates, and the stored totals are corrected by what changed.
+    A batch reads only the id ranges of its own orders, and a replay finds nothing newer.
     """
-    folder, summary = TableFolder(spark, output_dir), REVENUE_BY_STATUS
-    folder.create(summary.name, summary.of(empty_table(spark, ORDER_UPDATES)))
-
-    def on_batch(moves: DataFrame, batch_id: int) -> None:
-        if not folder.has_applied(batch_id):
-            totals = summary.corrected(folder, before=moves.where(~F.col("is_new")), after=moves.where("is_new"))
-            folder.replace({summary.name: totals}, step=batch_id)
-
+    no_orders = empty_table(spark, ORDER_UPDATES).select("order_id", "status", "total_amount")
+    orders = OrderTable(output_dir, no_orders, REVENUE_BY_STATUS)
     feed = runner.arriving_files(spark, source, ORDER_UPDATES, options)
-    return runner.start_stateful(_order_moves(feed, ["status", "total_amount"]), on_batch, output_dir, options)
+    return runner.start(feed, lambda updates, batch_id: orders.merge(updates), output_dir, options)
 
 
 def read_revenue_by_status(spark: SparkSession, output_dir: str) -> DataFrame:
@@ -93,49 +82,3 @@ def read_hourly_updates(spark: SparkSession, output_dir: str) -> DataFrame:
     """The counts per hour and status as of the latest batch."""
     schema = StructType.fromDDL("hour_start timestamp_ntz, status string, on_time_count bigint, late_count bigint")
     return read_partitioned(spark, output_dir, "hourly", if_absent=schema).select(*schema.names)
-
-
-def _order_moves(feed: DataFrame, columns: list[str]) -> DataFrame:
-    """Whenever an order gets a later update: the given columns of that one (``is_new``) and of the one it replaces.
-
-    A built-in aggregate could keep the latest update, but cannot tell what it replaced.
-    """
-    # Python only compares versions. The columns pass through it as one piece of text, and so stay exact.
-    updates = feed.select(
-        "order_id",
-        microseconds(F.col("changed_at")).alias("changed_at"),
-        "update_id",
-        F.to_json(F.struct(*columns)).alias("content"),
-    )
-    names = updates.columns
-
-    def latest_in_chunk(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Combining before the shuffle keeps a much updated order from flooding one task.
-        for chunk in chunks:
-            yield chunk.sort_values(["changed_at", "update_id"]).drop_duplicates("order_id", keep="last")
-
-    def move(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        # An update is a tuple of order id, version and content, so of two for one order the greater is the later.
-        before = {update[0]: update for update in zip(*state.get)} if state.exists else {}
-        later = {}
-        for chunk in chunks:
-            for update in zip(*(chunk[name].tolist() for name in names)):
-                if update > later.get(update[0], before.get(update[0], ())):
-                    later[update[0]] = update
-        if later:
-            state.update(tuple(map(list, zip(*(before | later).values()))))
-            moves = [(update[-1], True) for update in later.values()]
-            moves += [(before[order_id][-1], False) for order_id in later.keys() & before.keys()]
-            yield pd.DataFrame(moves, columns=["content", "is_new"])
-
-    state_schema = ", ".join(f"{name} array<{data_type}>" for name, data_type in updates.dtypes)
-    moved = (
-        updates.mapInPandas(latest_in_chunk, updates.schema)
-        .withColumn("entry", F.shiftright("order_id", _SHARED_STATE_BITS))
-        .groupBy("entry")
-        .applyInPandasWithState(
-            move, "content string, is_new boolean", state_schema, "append", GroupStateTimeout.NoTimeout
-        )
-    )
-    content = F.from_json("content", feed.select(*columns).schema).alias("content")
-    return moved.select(content, "is_new").select("content.*", "is_new")

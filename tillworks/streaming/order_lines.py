@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructType
 
-from tillworks.operators.joins import lookup, within_key_range
+from tillworks.operators.joins import lookup, within_key_ranges
 from tillworks.schema import ORDER_ITEMS, ORDERS
+from tillworks.session import run_together
+from tillworks.sources.change_log import CHANGE, ChangeLog
 from tillworks.sources.scratch import materialize
-from tillworks.sources.tables import read_if_written, write_table
 from tillworks.streaming import runner
 from tillworks.streaming.runner import BATCH, CATCH_UP, StreamOptions
 
@@ -24,7 +25,7 @@ def judge_lines(lines: DataFrame, products: DataFrame, orders: DataFrame) -> Dat
     """Add each line's ``reason`` for rejection: unknown_order, unknown_product, invalid_price or null. Nulls pass."""
     checked, reasons = lines, []
     for parents, key, kind in ((orders, "order_id", "order"), (products, "product_id", "product")):
-        known = within_key_range(lines, parents, key).select(key, F.lit(True).alias(kind))
+        known = within_key_ranges(lines, parents, key).select(key, F.lit(True).alias(kind))
         checked = lookup(checked, known, key, "left", keys_from=lines)
         reasons.append(F.when(F.col(key).isNotNull() & F.col(kind).isNull(), f"unknown_{kind}"))
     reason = F.coalesce(*reasons, F.when(F.col("unit_price") <= 0, "invalid_price"))
@@ -57,7 +58,8 @@ def start_line_details(
     """Append each line of a known product to ``<output_dir>/details`` as soon as its order has arrived too.
 
     A line may come any time before or after its order. Spark's join of two streams would then keep every line for
-    ever, and all lines of one order in one task. Here only the orders and the lines that still wait are kept.
+    ever, and all lines of one order in one task. Here only the orders and the lines that came early are kept, in tables
+    sorted by order id. A batch appends its own rows to them and reads just the id ranges that it names.
     """
     spark = products.sparkSession
     order_columns = "order_id", "order_date", "status"
@@ -66,26 +68,34 @@ def start_line_details(
     both = order_stream.withColumn("is_order", F.lit(True)).unionByName(
         line_stream.withColumn("is_order", F.lit(False)), allowMissingColumns=True
     )
+    seen = ChangeLog(spark, f"{output_dir}/orders_seen", order_stream.schema, ["order_id"], append_only=True)
+    named_schema = ORDER_ITEMS.schema.add("product_name", StringType())
+    early = ChangeLog(spark, f"{output_dir}/early_lines", named_schema, ["order_id"], append_only=True)
+
+    def still_waiting(lines: DataFrame) -> DataFrame:
+        return lookup(lines, seen.current_for(lines), "order_id", "left_anti")
 
     def on_batch(arrivals: DataFrame, batch_id: int) -> None:
+        # A replay must still find the lines that its own orders release.
+        if seen.last_change() < batch_id:
+            seen.tidy()
+            early.tidy(keep=still_waiting)
         new_orders = arrivals.where("is_order").select(*order_columns)
-        runner.append_batch({"orders_seen": new_orders}, output_dir, batch_id)
+        seen.append(new_orders, batch_id)
+
         new_lines = arrivals.where(~F.col("is_order")).select(*line_stream.columns)
         named = lookup(new_lines, products.select("product_id", "product_name"), "product_id")
-        # Waiting lines alternate between two folders, so a replayed batch finds those of the batch before it intact.
-        waiting = read_if_written(spark, f"{output_dir}/waiting_lines/{(batch_id - 1) % 2}", named.schema)
-
-        # Of the earlier orders only those of new lines matter: a waiting line can only match an order of this batch.
-        seen = runner.read_batches(spark, output_dir, "orders_seen", new_orders.schema)
-        earlier = within_key_range(new_lines, seen.where(F.col(BATCH) < batch_id), "order_id")
-        orders = earlier.unionByName(seen.where(F.col(BATCH) == batch_id))
-        keys = new_lines.select("order_id").union(waiting.select("order_id"))
-        joined = materialize(lookup(named.unionByName(waiting), orders, "order_id", "left", keys_from=keys))
-
-        has_order = F.col(BATCH).isNotNull()
-        details = joined.where(has_order).select(*StructType.fromDDL(_DETAILS).names)
-        runner.append_batch({"details": details}, output_dir, batch_id)
-        write_table(joined.where(~has_order).select(*named.columns), f"{output_dir}/waiting_lines/{batch_id % 2}")
+        joined = materialize(lookup(named, seen.current_for(new_lines), "order_id", "left", keys_from=new_lines))
+        released = lookup(early.current_for(new_orders), new_orders, "order_id")
+        has_order, columns = F.col(CHANGE).isNotNull(), StructType.fromDDL(_DETAILS).names
+        details = joined.where(has_order).select(*columns).union(released.select(*columns))
+        run_together(
+            spark,
+            [
+                lambda: runner.append_batch({"details": details}, output_dir, batch_id),
+                lambda: early.append(joined.where(~has_order), batch_id),
+            ],
+        )
 
     return runner.start(both, on_batch, output_dir, options)
 

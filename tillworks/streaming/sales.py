@@ -1,6 +1,6 @@
 """Live sales figures from streams of new orders and order lines.
 
-Both outputs are a few rows that every batch writes anew from the stream's state, so a replay changes nothing.
+Both outputs are a few rows that every batch writes anew from running totals, so a replay changes nothing.
 """
 
 from __future__ import annotations
@@ -11,8 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillworks.functions.dates import month_label, month_number
-from tillworks.reports.standard import DEFAULTS, top_products
+from tillworks.operators.joins import narrowed_to
+from tillworks.reports.standard import DEFAULTS
 from tillworks.schema import ORDER_ITEMS, ORDERS
+from tillworks.sources.change_log import ChangeLog
+from tillworks.sources.scratch import materialize
 from tillworks.sources.tables import read_if_written, write_table
 from tillworks.streaming import runner
 from tillworks.streaming.runner import CATCH_UP, StreamOptions
@@ -47,21 +50,51 @@ def start_top_products(
 ) -> StreamingQuery:
     """Keep the ``k`` best-selling product names in ``<output_dir>/top_products`` as line files arrive.
 
-    Returns can push a name off the list and let any other on, so the state holds the units of every product id.
+    A batch appends the new totals of the names that it sells to ``<output_dir>/units``. Only those names can join the
+    list, unless returns cost a listed name units: then, and after a stop, all names are ranked again.
     """
-    lines = runner.arriving_files(products.sparkSession, source, ORDER_ITEMS.schema, options)
-    units = lines.groupBy("product_id").agg(F.sum("quantity").alias("quantity"))
-
-    def on_batch(totals: DataFrame, batch_id: int) -> None:
+    spark = products.sparkSession
+    # Wrapped in a struct, the null name joins like any other. Its hash lets the table be sorted and searched.
+    schema = StructType.fromDDL("name struct<product_name: string>, name_hash bigint, units_sold bigint")
+    totals = ChangeLog(spark, f"{output_dir}/units", schema, ["name", "name_hash"])
+    names = products.select("product_id", F.struct("product_name").alias("name"), F.xxhash64("product_name").alias("name_hash"))
+    columns = "name.product_name", "units_sold"
+
+    def added_up(units: DataFrame) -> DataFrame:
+        return units.groupBy(*totals.keys).agg(F.sum("units_sold").alias("units_sold"))
+
+    def publish(contenders: DataFrame | None) -> None:
+        ranked = totals.current().select(*columns) if contenders is None else contenders
+        best_first = F.desc("units_sold"), "product_name"
         # The window sees only the k rows that the limit has left.
-        rank = F.row_number().over(Window.orderBy(F.desc("units_sold"), "product_name"))
-        best = top_products(products, totals, k).select(rank.alias("sales_rank"), "*")
-        write_table(best, f"{output_dir}/top_products")
+        rank = F.row_number().over(Window.orderBy(*best_first)).alias("sales_rank")
+        write_table(ranked.orderBy(*best_first).limit(k).select(rank, "*"), f"{output_dir}/top_products")
+
+    def on_batch(lines: DataFrame, batch_id: int) -> None:
+        if totals.last_change() >= batch_id:
+            publish(None)
+            return
+        totals.tidy()
+        by_product = lines.groupBy("product_id").agg(F.sum("quantity").alias("units_sold"))
+        sold = materialize(added_up(by_product.join(narrowed_to(lines, names, "product_id"), "product_id")))
+        if not sold.isEmpty():
+            totals.append(added_up(sold.unionByName(totals.current_for(sold).select(*sold.columns))), batch_id)
+            listed = read_top_products(spark, output_dir).drop("sales_rank")
+            publish(_contenders(totals.change(batch_id).select(*columns), listed))
 
-    return runner.start_stateful(units, on_batch, output_dir, options, output_mode="complete")
+    return runner.start(runner.arriving_files(spark, source, ORDER_ITEMS.schema, options), on_batch, output_dir, options)
 
 
 def read_top_products(spark: SparkSession, output_dir: str) -> DataFrame:
     """The best-selling names as of the latest batch."""
     schema = StructType.fromDDL("sales_rank int, product_name string, units_sold bigint")
     return read_if_written(spark, f"{output_dir}/top_products", schema)
+
+
+def _contenders(changed: DataFrame, listed: DataFrame) -> DataFrame | None:
+    """The changed names and the other listed ones with their units, or None if a listed name has lost units."""
+    before = materialize(listed.toDF("listed_name", "listed_units"))
+    same_name = F.col("product_name").eqNullSafe(F.col("listed_name"))
+    if not changed.join(before, same_name & (F.col("units_sold") < F.col("listed_units"))).isEmpty():
+        return None
+    return changed.union(before).groupBy("product_name").agg(F.max("units_sold").alias("units_sold"))
