@@ -1,16 +1,18 @@
 from __future__ import annotations
 
 import random
+from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
 import pytest
 
 from tests.llm.support import ODD_TEXTS, least_ids, own_columns, prose, table, words_of
-from tests.support import assert_same_rows
-from tillworks.llm import near_dedup
+from tests.support import assert_same_rows, frame
+from tillworks.llm import star_links
 from tillworks.llm.minhash import Banding
 from tillworks.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
+from tillworks.llm.shipping import ship_library
 
 
 def brute_force(rows: list[tuple], width: int) -> list[tuple]:
@@ -42,25 +44,40 @@ def test_signatures_agree_as_often_as_sets_overlap_however_sparse_the_bins(size)
     assert np.mean(shares) == pytest.approx(0.8, abs=0.01) and np.std(shares) < 0.05
 
 
-def test_drifting_copies_and_hot_groups_equal_brute_force(cluster):
+def test_drifting_copies_and_hot_groups_equal_brute_force(cluster, monkeypatch):
+    monkeypatch.setattr(star_links, "BLOCK_SHINGLES", 3000)
     chance = random.Random(1)
     original, drifting = prose(chance, 200), [prose(chance, 200)]
     for _ in range(25):
         drifting.append(edited(chance, drifting[-1], chance.choice([2, 9, 14])))
-    texts = [*drifting, *[edited(chance, original, chance.randint(1, 16)) for _ in range(80)], *[prose(chance, 50)] * 60]
+    near_copies = [edited(chance, original, chance.randint(1, 16)) for _ in range(80)]
+    texts = drifting + near_copies + [prose(chance, 50)] * 60
     rows = list(zip(chance.sample(range(1000), len(texts)), texts))
     assert_same_rows(near_duplicate_groups(table(cluster, rows), shingle_words=2), brute_force(rows, 2))
 
 
-def test_a_common_passage_costs_few_comparisons_and_hides_no_pair(spark, monkeypatch):
-    chance = random.Random(2)
-    passage = prose(chance, 150)
-    texts = [f"{passage} {prose(chance, 35, f'own{number}_')}" for number in range(300)]
-    rows = list(enumerate([*texts, edited(chance, texts[7], 2)]))
-    compared, confirm = [], near_dedup._confirmed
-    monkeypatch.setattr(near_dedup, "_confirmed", lambda edges, *rest: compared.append(edges.count()) or confirm(edges, *rest))
-    assert_same_rows(near_duplicate_groups(table(spark, rows)), brute_force(rows, 5))
-    assert sum(compared) < 10 * len(rows)
+def test_members_link_although_their_centre_is_like_neither(spark, monkeypatch):
+    monkeypatch.setattr(star_links, "BLOCK_SHINGLES", 3000)
+    passage = list(range(150))
+    sets = {node: [*passage, *range(1000 * node, 1000 * node + 35)] for node in range(1, 300)}
+    sets |= {300: sets[7][:-2], 301: sets[1][:-30], 302: sets[1][:-30][25:]}
+    tile_rows, tiles = [], star_links._tiles
+
+    def counted(*arguments):
+        rows = tiles(*arguments)
+        tile_rows.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(star_links, "_tiles", counted)
+    ship_library(spark)
+    edges = frame(spark, [(1, node) for node in sets if node != 1], "centre long, node long")
+    stored = frame(spark, sets.items(), "node long, shingles array<long>")
+    roots = star_links.connect_stars(edges, stored, Fraction(4, 5))
+    held = {node: set(shingles) for node, shingles in sets.items()}
+    similar = [(a, b) for a, b in combinations(held, 2) if 5 * len(held[a] & held[b]) >= 4 * len(held[a] | held[b])]
+    assert similar == [(1, 301), (7, 300), (301, 302)]
+    assert_same_rows(roots, [(300, 7), (301, 1), (302, 1)])
+    assert tile_rows[0] < 2 * len(sets)
 
 
 def test_odd_rows(spark):

@@ -33,11 +33,6 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def owners_of(offsets: np.ndarray) -> np.ndarray:
-    """For each value of a ragged array, its row."""
-    return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-
-
 def ranges(starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
     """The integers ``start`` to ``start + length - 1`` for each pair, one range after another."""
     offsets = offsets_of(lengths)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import list_array, padded_matrix
-from tillworks.llm.link_groups import with_component_ids
+from tillworks.llm.link_groups import least_reachable, with_component_ids
 from tillworks.llm.shipping import ship_library
 from tillworks.operators.components import connected_components
 from tillworks.operators.joins import lookup
@@ -65,7 +65,8 @@ def near_duplicate_vectors(
     """
     ship_library(vectors.sparkSession)
     digest = F.struct(F.xxhash64("label", "embedding").alias("hash"), F.xxhash64("embedding", "label").alias("check"))
-    rows = vectors.select(F.col("vec_id").cast("long"), "label", "embedding", F.when(_can_link(), digest).alias("digest"))
+    rows = vectors.select(F.col("vec_id").cast("long"), "label", "embedding")
+    rows = rows.withColumn("digest", F.when(_can_link(), digest))
     distinct = rows.where(F.col("digest").isNotNull()).groupBy("digest", "label", "embedding").agg(
         F.count("*").alias("copies"), F.min("vec_id").alias("least_id")
     )
@@ -132,7 +133,8 @@ def _described(points: DataFrame, threshold: float, settings: PivotSettings) ->
         return list_array(ranked.ravel(), count * np.arange(len(embeddings) + 1))
 
     return materialize(points.select(
-        "node", "copies", "label", F.size("embedding").alias("width"), "embedding", nearest("embedding").alias("nearest")
+        "node", "copies", "label", "embedding",
+        F.size("embedding").alias("width"), nearest("embedding").alias("nearest"),
     ))
 
 
@@ -170,7 +172,7 @@ def _link_tile(tile: pa.Table, threshold: float, settings: PivotSettings) -> pa.
     n_others[left] += is_link @ copies[right]
     n_others[right] += copies[left] @ is_link
     one, other = np.nonzero(is_link)
-    roots = _least_reachable(len(nodes), left[one], right[other])
+    roots = least_reachable(len(nodes), left[one], right[other])
     return pa.table({"node": nodes, "root": nodes[roots], "n_others": n_others}).filter(n_others > 0)
 
 
@@ -181,15 +183,3 @@ def _shared_counts(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     inverted = np.zeros((len(pivots), len(right)), np.uint8)
     inverted[codes[len(left):], np.arange(len(right))[:, None]] = 1
     return inverted[codes[:len(left)].T].sum(axis=0, dtype=np.uint16)
-
-
-def _least_reachable(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """For each of a tile's rows, the first row that the edges between ``one`` and ``other`` connect it with."""
-    roots = np.arange(size)
-    while len(one):
-        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-        apart = roots[one] != roots[other]
-        one, other = roots[one[apart]], roots[other[apart]]
-    return roots

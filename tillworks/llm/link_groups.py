@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,3 +20,15 @@ def with_component_ids(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     names = materialize(linked.groupBy("root").agg(F.min("least_id").alias("component_id")))
     named = lookup(linked, names, "root").select("node", "component_id")
     return nodes.join(named, "node", "left").withColumn("component_id", F.coalesce("component_id", "least_id"))
+
+
+def least_reachable(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """For each of a tile's rows, the first row that the edges between ``one`` and ``other`` connect it with."""
+    roots = np.arange(size)
+    while len(one):
+        np.minimum.at(roots, np.maximum(one, other), np.minimum(one, other))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        apart = roots[one] != roots[other]
+        one, other = roots[one[apart]], roots[other[apart]]
+    return roots

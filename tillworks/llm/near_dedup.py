@@ -1,9 +1,7 @@
 """Groups of near-duplicate documents, from MinHash buckets and star-shaped candidate edges.
 
-Documents with equal shingle sets become one node. In each bucket, one member is the centre of a star and is compared
-with the others, so a bucket of ``n`` costs ``n - 1`` comparisons. Two members may be alike although neither is like
-the centre, so a bucket stays open for further stars until its members are all connected or provably cannot link.
-The groups are thus the same as if all pairs in all buckets had been compared.
+Documents with equal shingle sets become one node. One member of each bucket is its centre, and the only candidate edges
+lead from there to the other members, so their number is linear in the bucket's size. ``star_links`` confirms them.
 """
 
 from __future__ import annotations
@@ -14,7 +12,7 @@ from fractions import Fraction
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import list_array, offsets_of, text_chunks
@@ -23,15 +21,11 @@ from tillworks.llm.documents import pick_rows, row_key
 from tillworks.llm.link_groups import with_component_ids
 from tillworks.llm.minhash import Banding, shingle_sets
 from tillworks.llm.shipping import ship_library
-from tillworks.operators.components import connected_components
+from tillworks.llm.star_links import connect_stars
 from tillworks.operators.joins import lookup
-from tillworks.operators.ordered import first_per_group
+from tillworks.session import run_together
 from tillworks.sources.scratch import frees_scratch, materialize
 
-# Each pass draws this many times more stars in an open bucket than the last, up to a limit that bounds a pass's edges.
-STAR_GROWTH = 16
-MAX_STARS_PER_PASS = 256
-
 
 @frees_scratch
 def near_duplicate_groups(
@@ -76,11 +70,13 @@ def _grouped(docs: DataFrame, shingle_words: int, threshold: float, banding: Ban
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
     crowded = materialize(entries.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1"))
     members = materialize(lookup(entries, crowded, "bucket"))
-    # A text that others were copied from is in most of their buckets, which makes it the best centre.
     popular = members.groupBy("node").agg(F.sum("crowd").alias("popularity"))
-    candidates = materialize(nodes.drop("buckets").join(popular, "node"))
-    sets = materialize(_full_sets(texts, candidates, shingle_words))
-    roots = _connect(members.select("bucket", "node"), candidates, sets, Fraction(threshold).limit_denominator(10_000))
+    candidates = materialize(nodes.select("node", "set_digest", "text_digest").join(popular, "node"))
+    edges, sets = run_together(docs.sparkSession, [
+        lambda: materialize(_star_edges(members, candidates)),
+        lambda: materialize(_full_sets(texts, candidates, shingle_words)),
+    ])
+    roots = connect_stars(edges, sets, Fraction(threshold).limit_denominator(10_000))
 
     named = materialize(with_component_ids(nodes, roots).select("set_digest", "component_id"))
     component_id = F.coalesce("component_id", "key.doc_id")
@@ -127,64 +123,13 @@ def _full_sets(texts: DataFrame, candidates: DataFrame, width: int) -> DataFrame
     return found.dropDuplicates(["set_digest"]).join(candidates, "set_digest").select("node", "shingles")
 
 
-def _connect(members: DataFrame, candidates: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The ``root`` of each linked ``node``, after as many passes of stars as the buckets need."""
-    facts = candidates.select("node", F.col("n_shingles").alias("size"), "popularity")
-    alone = facts.withColumns({"root": F.col("node"), "shared": F.col("size")})
-    waiting = materialize(members.join(alone, "node"))
-    roots, n_stars = alone.select("node", "root").limit(0), 1
-    while not waiting.isEmpty():
-        order = [F.desc(F.col("shared") / F.col("size")), F.desc("popularity"), "node"]
-        centres = materialize(first_per_group(waiting, ["bucket"], order, n_stars, "rank"))
-        links = _confirmed(_star_edges(waiting, centres, threshold), sets, threshold)
-        if not links.isEmpty():
-            roots = connected_components(roots.union(links))
-        rest = waiting.join(centres, ["bucket", "node"], "left_anti").drop("root").join(roots, "node", "left")
-        waiting = _still_open(materialize(rest.withColumn("root", F.coalesce("root", "node"))), threshold)
-        if not waiting.isEmpty():
-            bounded = waiting.drop("shared").join(_shared_with_others(waiting, sets), "node")
-            waiting = _still_open(materialize(bounded.where(_reaches(F.col("shared"), F.col("size"), threshold))), threshold)
-        n_stars = min(n_stars * STAR_GROWTH, MAX_STARS_PER_PASS)
-    return roots
-
-
-def _reaches(common: Column, union: Column, threshold: Fraction) -> Column:
-    return common.cast("long") * threshold.denominator >= union.cast("long") * threshold.numerator
-
-
-def _star_edges(members: DataFrame, centres: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each ``centre`` with each ``node`` of its buckets that is not connected with it yet and could be like it."""
-    spokes = lookup(members, centres.select("bucket", F.struct("node", "root", "size", "shared").alias("hub")), "bucket")
-    most = F.least("shared", "hub.shared")
-    could_link = (F.col("root") != F.col("hub.root")) & _reaches(most, F.col("size") + F.col("hub.size") - most, threshold)
-    return materialize(spokes.where(could_link).select("node", F.col("hub.node").alias("centre")).distinct())
-
-
-def _confirmed(edges: DataFrame, sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """The edges whose full sets are similar enough."""
-    paired = lookup(edges.join(sets, "node"), sets.toDF("centre", "others"), "centre", keys_from=edges)
-    common = F.size(F.array_intersect("shingles", "others")).cast("long")
-    # The same test as common / (sizes - common) >= threshold, but with the costly intersection named only once.
-    similar = _reaches(common, F.size("shingles").cast("long") + F.size("others"), threshold / (1 + threshold))
-    return materialize(paired.where(similar).select("node", "centre"))
-
-
-def _still_open(members: DataFrame, threshold: Fraction) -> DataFrame:
-    """The members of buckets that span several components, if they could be like the smallest set there."""
-    buckets = members.groupBy("bucket").agg(F.min("size").alias("smallest"), (F.min("root") < F.max("root")).alias("open"))
-    joined = lookup(members, materialize(buckets.where("open").drop("open")), "bucket")
-    union = F.col("size") + F.greatest(F.col("smallest") - F.col("shared"), F.lit(0))
-    return materialize(joined.where(_reaches(F.col("shared"), union, threshold)).drop("smallest"))
-
-
-def _shared_with_others(members: DataFrame, sets: DataFrame) -> DataFrame:
-    """For each node, how many of its shingles are ``shared`` with waiting nodes of other components, if any are.
-
-    No new link of the node can have a larger intersection. That rules out, at a cost linear in their size, the many
-    documents that share a bucket only for a common passage.
+def _star_edges(members: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The distinct edges from each bucket's ``centre`` to each other ``node`` in it.
+
+    A text that others were copied from is in most of their buckets. The member with the fullest buckets is therefore
+    the centre, and a group's many buckets mostly give the same star.
     """
-    held = materialize(members.select("node", "root").distinct().join(sets, "node"))
-    shingles = held.select("node", "root", F.explode("shingles").alias("shingle"))
-    spread = shingles.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("is_shared"))
-    found = lookup(shingles, materialize(spread.where("is_shared").select("shingle")), "shingle", "left_semi")
-    return found.groupBy("node").agg(F.count("*").alias("shared"))
+    centres = members.join(candidates, "node").groupBy("bucket").agg(
+        F.max_by("node", F.struct("popularity", "text_digest")).alias("centre")
+    )
+    return lookup(members, centres, "bucket").where("node <> centre").select("centre", "node").distinct()
