@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
 from collections import Counter, defaultdict
+from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
 from itertools import islice
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, rows_of, run_sql, write_data_folder
 from tillworks.models import anomalies, cancellation, demand, gap_fillers, matching, queries, segments
 from tillworks.schema import CUSTOMERS, LISTINGS, ORDER_ITEMS, ORDERS, PRODUCTS
+from tillworks.sources.scratch import scratch_scope
 from tillworks.sources.tables import read_stored, read_table
 
 
@@ -57,6 +60,24 @@ def test_held_out_labels_influence_no_prediction(spark, sample_data, model, labe
     assert_same_rows(first, second)
 
 
+def test_words_that_each_occur_in_many_categories_still_tell_them_apart(spark):
+    rows = [
+        {"listing_code": f"L{copy}", "title": f"a{one} b{other}", "category": f"c{one}_{other}"}
+        for one in range(25) for other in range(25) for copy in range(3)
+    ]
+    held_out = gap_fillers.predict_categories(frame(spark, rows, LISTINGS)).where("held_out").collect()
+    assert len(held_out) == 625 and all(row.predicted_category == row.known_category for row in held_out)
+
+
+def test_a_word_in_the_middle_of_a_title_moves_the_rating(spark):
+    rows = [
+        {"listing_code": f"L{number}", "title": f"acme {word[0]}{number} {word} lamp", "rating": rating}
+        for number in range(100) for word, rating in (("superb", 5.0), ("flimsy", 2.0))
+    ]
+    held_out = gap_fillers.predict_ratings(frame(spark, rows, LISTINGS)).where("held_out").collect()
+    assert all(row.predicted_rating == pytest.approx(row.known_rating, abs=0.3) for row in held_out)
+
+
 def test_gap_fillers_with_one_example_or_none(spark):
     rows = [
         {"listing_code": "L1", "title": "red lamp", "category": " Home ", "rating": 3.5},
@@ -144,6 +165,15 @@ def test_forecast_recovers_a_planted_trend_and_season(spark, history, expected):
     assert [row.forecast_units for row in result] == pytest.approx(expected, rel=0.005)
 
 
+def test_seasons_gain_weight_month_by_month_as_they_come_again():
+    def units(time: int) -> int:
+        return round(1000 + 300 * math.cos(time * math.pi / 2 + 0.7))
+
+    swings = [np.ptp(demand._fit_seasons({time: units(time) for time in range(-n, 0)})[0]) for n in range(10, 30)]
+    assert swings[:3] == [0, 0, 0] and swings[-1] == pytest.approx(0.46, abs=0.01)
+    assert np.abs(np.diff(swings)).max() < 0.1
+
+
 def test_segments_are_tight_and_numbered_by_spending(spark, shop):
     result = queries.segment_customers(spark, shop).toPandas()
     logs = np.log1p(result[list(segments.MEASURES)].astype(float).to_numpy())
@@ -207,6 +237,39 @@ def test_recommendations_fall_back_on_popularity_until_candidates_run_out(spark,
     assert_same_rows(queries.recommend_products(spark, folder), rows)
 
 
+def shop_of(folder, orders: list[tuple[int, Sequence[int]]]) -> str:
+    """A data folder in which each order is given as its customer and its products."""
+    lines = [(number, key) for number, (_, keys) in enumerate(orders) for key in keys]
+    return write_data_folder(
+        folder,
+        shop_customers=map(customer, {buyer for buyer, _ in orders}),
+        shop_products=[{"product_id": key} for key in {key for _, key in lines}],
+        shop_orders=[(number, buyer, date(2024, 1, 1), None, None) for number, (buyer, _) in enumerate(orders)],
+        shop_order_items=[(item, *line, 1, None, None) for item, line in enumerate(lines)],
+    )
+
+
+def test_a_product_with_many_equally_frequent_companions_suggests_them(spark, tmp_path):
+    together = [(1, [0, companion]) for companion in range(1, 61)] * 3
+    best_sellers = [(buyer, [key]) for buyer in range(10, 15) for key in range(100, 105)]
+    folder = shop_of(tmp_path, [*together, *best_sellers, (2, [0]), (2, [2])])
+    found = queries.recommend_products(spark, folder).where("customer_id = 2").orderBy("position")
+    assert [row.product_id for row in found.collect()] == [1, 3, 4, 5, 6]
+
+
+def test_huge_overlapping_orders_are_not_paired_up(spark, tmp_path):
+    folder = shop_of(tmp_path, [*[(buyer, range(50_000)) for buyer in (1, 2, 3)], *[(4, [70, 900])] * 2, (5, [70])])
+    found = queries.recommend_products(spark, folder).where("customer_id <> 4").orderBy("position")
+    assert rows_of(found.select("customer_id", "product_id")) == [(5, key) for key in (900, 0, 1, 2, 3)]
+
+
+def test_a_slip_in_a_very_long_word_is_corrected(spark):
+    name = "".join(random.Random(1).choices("abcdef", k=20_000))
+    products = frame(spark, [{"product_id": 1, "product_name": name}], PRODUCTS.schema)
+    titles = frame(spark, [{"title": name[:9000] + name[9001:]}, {"title": name[2:]}], LISTINGS)
+    assert rows_of(matching.match_listings(titles, products).select(F.length("title"), "product_id")) == [(19_999, 1)]
+
+
 def test_listings_find_their_product_despite_spelling_and_namesakes(spark):
     products = [
         (1, "Voralda Amber Kettle", None, "Brimco", Decimal(100), 1),
@@ -273,3 +336,18 @@ def test_planted_anomalies_are_flagged_and_nothing_else(spark):
     planted = {1: "quantity", 3: "discount", 5: "price_against_catalog", 7: "amount_against_lines"}
     assert reasons.keys() == planted.keys()
     assert all(reason in reasons[key] for key, reason in planted.items())
+
+
+def test_anomaly_scores_change_gradually_with_the_size_of_a_category_and_leave_one_table(spark):
+    sizes = {1: 100, 2: 199, 3: 200, 4: 400}
+    usual = [(0, product, 2) for product, size in sizes.items() for _ in range(size - 1)] + [(0, 9, 20)] * 300
+    lines = [(item, *line, None, None) for item, line in enumerate(usual + [(key, key, 90) for key in sizes])]
+    with scratch_scope() as tables:
+        flagged = anomalies.flag_unusual_orders(
+            frame(spark, [{"product_id": key, "category": str(key)} for key in (*sizes, 9)], PRODUCTS.schema),
+            frame(spark, [{"order_id": key} for key in sizes], ORDERS.schema),
+            frame(spark, lines, ORDER_ITEMS.schema),
+        )
+        scores = [row.score for row in flagged.orderBy("order_id").collect()]
+        assert len(tables) == 1
+    assert scores == sorted(set(scores)) and scores[2] < 1.01 * scores[1]

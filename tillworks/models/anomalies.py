@@ -10,17 +10,18 @@ from pyspark.sql import functions as F
 from tillworks.functions.columns import labels_where
 from tillworks.functions.money import net_amount
 from tillworks.operators.joins import lookup, lookup_summary
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import frees_scratch, materialize
 
 # The usual range of a measure, and its middle. Quantiles are not moved by the very outliers that are sought.
 USUAL_QUANTILES = [0.025, 0.5, 0.975]
-# A category with fewer lines is judged by the norms of the whole shop.
-MIN_CATEGORY_LINES = 200
+# A category's norms are drawn towards those of the whole shop, as if it had this many more lines that follow those.
+PRIOR_LINES = 40
 # For each measure, the least distance from the middle that counts as usual, for where nearly all values are equal.
 LINE_MEASURES = {"quantity": 0.3, "discount": 1.0, "price_against_catalog": 0.05}
 ORDER_MEASURES = {"amount": 0.25, "amount_against_lines": 0.25}
 
 
+@frees_scratch
 def flag_unusual_orders(
     products: DataFrame, orders: DataFrame, order_items: DataFrame, threshold: float = 3.0
 ) -> DataFrame:
@@ -46,9 +47,10 @@ def flag_unusual_orders(
     names = [*ORDER_MEASURES, *LINE_MEASURES]
     reasons = F.array_join(labels_where({name: F.col(name) > threshold for name in names}), ",")
     score = F.greatest(*names)
-    return scored.where(score > threshold).select(
+    flagged = scored.where(score > threshold).select(
         *orders.columns, "lines_amount", F.round(score, 2).alias("score"), reasons.alias("reasons"), "item_id"
     )
+    return materialize(flagged)
 
 
 def _scored_lines(products: DataFrame, order_items: DataFrame) -> DataFrame:
@@ -58,7 +60,8 @@ def _scored_lines(products: DataFrame, order_items: DataFrame) -> DataFrame:
         lookup(order_items, catalog, "product_id", "left").select(
             "order_id",
             "item_id",
-            "category",
+            # Wrapped in a struct, the null category joins like any other.
+            F.struct("category").alias("category"),
             net_amount().alias("net"),
             F.col("quantity").cast("double").alias("quantity"),
             F.col("discount_pct").cast("double").alias("discount"),
@@ -66,9 +69,15 @@ def _scored_lines(products: DataFrame, order_items: DataFrame) -> DataFrame:
         )
     )
     categories = lines.groupBy("category").agg(_norms(LINE_MEASURES).alias("norms"), F.count("*").alias("lines"))
-    compared = lookup_summary(lines, categories.where(F.col("lines") >= MIN_CATEGORY_LINES), "category", "left")
-    compared = compared.withColumn("norms", F.coalesce("norms", lines.agg(_norms(LINE_MEASURES)).scalar()))
-    return compared.withColumns(_scores(LINE_MEASURES, F.col("norms")))
+    own_share = F.col("lines") / (F.col("lines") + PRIOR_LINES)
+
+    def blended(name: str) -> Column:
+        own, shop = F.col("norms")[name], F.col("shop")[name]
+        return F.zip_with(own, shop, lambda own, shop: shop + own_share * (own - shop)).alias(name)
+
+    with_shop = categories.withColumn("shop", lines.agg(_norms(LINE_MEASURES)).scalar())
+    norms = with_shop.select("category", F.struct(*map(blended, LINE_MEASURES)).alias("norms"))
+    return lookup_summary(lines, norms, "category").withColumns(_scores(LINE_MEASURES, F.col("norms")))
 
 
 def _norms(measures: Mapping[str, float]) -> Column:

@@ -10,13 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import lookup, lookup_summary
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import frees_scratch, materialize
 
 CUT_OFF = date(2025, 1, 1)
 # A customer's or a state's cancellation rate is shrunk as if it had this many more orders at the overall rate.
 PRIOR_ORDERS = {"customer_id": 10, "state": 100}
 
 
+@frees_scratch
 def predict_cancellations(customers: DataFrame, orders: DataFrame, cut_off: date = CUT_OFF) -> DataFrame:
     """The ``cancel_probability`` of every order from the cut-off on, and whether it ``was_cancelled`` if that is known.
 

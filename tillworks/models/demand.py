@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import warnings
 from datetime import date
 
 import numpy as np
@@ -16,9 +17,9 @@ from tillworks.sources.scratch import materialize
 CUT_OFF = date(2025, 4, 1)
 # A month's weight in the fit halves with every this many months that it lies back.
 HALF_LIFE_MONTHS = 24
-# Seasons can be told from the trend only once every calendar month has come twice.
-MIN_SEASONAL_MONTHS = 24
-_FIT_STEPS = 20
+# Trend and seasons are fitted in turns until no factor moves by more than this.
+TOLERANCE = 1e-7
+_MAX_FIT_STEPS = 10_000
 
 
 def forecast_category_demand(
@@ -65,8 +66,28 @@ def _fit_seasons(totals: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
         return np.linalg.pinv(line.T @ (line * (weight * seasons[calendar_month] ** 2)[:, None]))
 
     seasons = np.ones(12)
-    for _ in range(_FIT_STEPS if len(totals) >= MIN_SEASONAL_MONTHS else 0):
+    for _ in range(_MAX_FIT_STEPS):
         trend = np.maximum(line @ solver(seasons) @ (line.T @ (weight * seasons[calendar_month] * units)), 0)
-        # One unit on both sides keeps the factor of a month without sales positive and finite.
-        seasons = (np.bincount(calendar_month, weight * units) + 1) / (np.bincount(calendar_month, weight * trend) + 1)
+        step = _credible_seasons(units, trend, weight, calendar_month) - seasons
+        if np.abs(step).max() < TOLERANCE:
+            break
+        seasons += step / 2
+    else:
+        warnings.warn("the seasonal factors did not converge", RuntimeWarning, stacklevel=3)
     return seasons, solver(seasons)
+
+
+def _credible_seasons(units: np.ndarray, trend: np.ndarray, weight: np.ndarray, months: np.ndarray) -> np.ndarray:
+    """Each calendar month's ratio of sales to trend, drawn towards 1 as far as the ratios fail to come again.
+
+    Within the first year nothing can come again, so there are no seasons. Each further month adds its evidence.
+    """
+    # One unit on both sides keeps the ratio of a month without sales positive and finite.
+    ratios = (np.bincount(months, weight * units, 12) + 1) / (np.bincount(months, weight * trend, 12) + 1)
+    deviations = (units + 1) / (trend + 1) / ratios.mean() - 1
+    later, earlier = deviations[12:], deviations[:-12]
+    unpaired = deviations[len(earlier):12]
+    spread = (later @ later + earlier @ earlier) / 2 + unpaired @ unpaired
+    agreement, years = max(later @ earlier, 0) / max(spread, TOLERANCE), len(units) / 12
+    # The Spearman-Brown formula gives the reliability of a mean over several years.
+    return 1 + years * agreement / (1 + (years - 1) * agreement) * (ratios / ratios.mean() - 1)

@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.text import folded, words
+from tillworks.functions.text import folded, short_identity, words
 from tillworks.listings.cleaning import HIGHEST_RATING, LOWEST_RATING, valid_rating
 from tillworks.operators.imputation import column_modes
 from tillworks.operators.joins import lookup, lookup_summary
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import frees_scratch, materialize
 
-# A trait's effect on the rating is shrunk as if about this many more listings had shown none.
+# A trait's effect on the rating is shrunk as if this many more listings had shown none.
 RATING_PRIOR_LISTINGS = 3.0
-RATING_ITERATIONS = 25
-MIN_FEATURE_BITS, MAX_FEATURE_BITS = 10, 18
-# A word speaks for a category if at least this share of the titles with it belong there: for twenty at most.
-MIN_WORD_SHARE = 0.05
+# The ridge penalty on the weights with which the kinds of trait are combined.
+KIND_PENALTY = 0.1
 
 
 def is_held_out() -> Column:
@@ -26,34 +23,36 @@ def is_held_out() -> Column:
     return F.coalesce(F.right("listing_code", F.lit(1)).isin("0", "5"), F.lit(False))
 
 
+@frees_scratch
 def predict_ratings(listings: DataFrame) -> DataFrame:
     """A ``predicted_rating`` for every listing, beside its ``known_rating``. It is null if no rating can be learned.
 
-    A ridge regression adds up the effects of category, seller, brand, images and price level. These traits are
-    hashed into a vector of bounded size, so neither the model nor its use grows with the number of sellers.
+    Every seller, category, title word and other trait has an effect of its own: the shrunken amount by which its
+    listings are rated above the mean. The effects are a table, so there may be any number of them. One small linear
+    regression, solved exactly, then weighs the kinds of trait against each other.
     """
+    traits = _traits()
     rows = listings.select(
-        "listing_code", valid_rating().alias("known_rating"), is_held_out().alias("held_out"), _traits().alias("traits")
+        "listing_code", valid_rating().alias("known_rating"), is_held_out().alias("held_out"),
+        F.array(*traits.values()).alias("traits"),
+    ).withColumn("profile", F.unhex(F.md5(F.to_json("traits"))))
+    example = F.when(~F.col("held_out"), F.col("known_rating"))
+    mean = rows.agg(F.avg(example)).first()[0]
+    if mean is None:
+        return rows.drop("traits", "profile").withColumn("predicted_rating", F.lit(None).cast("double"))
+
+    profiles = rows.groupBy("profile", "traits").agg(
+        F.count(example).alias("examples"), F.zeroifnull(F.sum(example - mean)).alias("excess")
     )
-    examples = materialize(rows.where(F.col("known_rating").isNotNull() & ~F.col("held_out")).drop("listing_code"))
-    size = examples.count()
-    if not size:
-        return rows.drop("traits").withColumn("predicted_rating", F.lit(None).cast("double"))
-
-    bits = min(max(size.bit_length() + 2, MIN_FEATURE_BITS), MAX_FEATURE_BITS)
-    hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=1 << bits, binary=True)
-    ridge = LinearRegression(
-        labelCol="known_rating",
-        regParam=RATING_PRIOR_LISTINGS / size,
-        standardization=False,
-        solver="l-bfgs",
-        maxIter=RATING_ITERATIONS,
-    )
-    predicted = ridge.fit(hasher.transform(examples)).transform(hasher.transform(rows))
-    on_scale = F.round(F.least(F.greatest("prediction", F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING)), 3)
-    return predicted.select("listing_code", "known_rating", "held_out", on_scale.alias("predicted_rating"))
+    effects = materialize(_effects_by_kind(materialize(profiles), len(traits)))
+    weights = _kind_weights(effects, len(traits))
+    prediction = sum((F.col("effects")[kind] * weight for kind, weight in enumerate(weights)), F.lit(mean))
+    on_scale = F.round(F.least(F.greatest(prediction, F.lit(LOWEST_RATING)), F.lit(HIGHEST_RATING)), 3)
+    predicted = lookup(rows, effects.select("profile", on_scale.alias("predicted_rating")), "profile")
+    return predicted.select("listing_code", "known_rating", "held_out", "predicted_rating")
 
 
+@frees_scratch
 def predict_categories(listings: DataFrame) -> DataFrame:
     """A ``predicted_category`` for every listing with a title, beside its ``known_category`` in lower case.
 
@@ -65,38 +64,65 @@ def predict_categories(listings: DataFrame) -> DataFrame:
     rows = listings.select("listing_code", "title", known.alias("known_category"), is_held_out().alias("held_out"))
     examples = rows.where(F.col("title").isNotNull() & F.col("known_category").isNotNull() & ~F.col("held_out"))
     word = F.explode(F.array_distinct(words(F.col("title")))).alias("word")
-    title_words = rows.select("title").distinct().select("title", word)
+    # A title travels with each of its words' votes, so a long one is represented by its digest.
+    keyed = rows.withColumn("title_key", short_identity(F.col("title")))
+    title_words = keyed.select("title_key", "title").distinct().select("title_key", word)
     votes = _word_votes(examples.select(word, "known_category"))
     winners = (
         lookup_summary(title_words, votes, "word", keys_from=rows.select(word))
-        .groupBy("title", "category")
+        .groupBy("title_key", "category")
         .agg((-F.sum("votes")).alias("doubt"))
-        .groupBy("title")
+        .groupBy("title_key")
         .agg(F.min(F.struct("doubt", "category"))["category"].alias("winner"))
     )
     most_frequent = F.lit(column_modes(examples, ["known_category"])["known_category"])
     prediction = F.when(F.col("title").isNotNull(), F.coalesce("winner", most_frequent))
-    return lookup(rows, winners, "title", "left").select(*rows.columns, prediction.alias("predicted_category"))
+    return lookup(keyed, winners, "title_key", "left").select(*rows.columns, prediction.alias("predicted_category"))
 
 
-def _traits() -> Column:
-    """What a listing says about itself, as ``name=value`` labels. A gap is a trait like any other."""
+def _traits() -> dict[str, Column]:
+    """What a listing says about itself: for each kind of trait, a list of values. A gap is a value like any other."""
 
     def magnitude(name: str) -> Column:
         return F.rint(F.asinh(name))
 
-    values = {
+    title_words = words(F.coalesce("title", F.lit("")))
+    single = {
         "category": folded(F.col("category")),
         "seller": folded(F.col("seller")),
-        # Titles start with the brand and end with the kind of product.
-        "brand": F.get(words(F.col("title")), 0),
-        "kind": F.try_element_at(words(F.col("title")), F.lit(-1)),
+        # Titles start with the brand.
+        "brand": F.get(title_words, 0),
         "images": F.col("image_count"),
         "in_stock": F.col("in_stock"),
         "price": magnitude("initial_price"),
         "ratings": magnitude("ratings_count"),
     }
-    return F.array(*[F.concat_ws("=", F.lit(name), value.cast("string")) for name, value in values.items()])
+    lists = {kind: F.array(F.coalesce(value.cast("string"), F.lit(""))) for kind, value in single.items()}
+    return {**lists, "word": F.array_distinct(title_words)}
+
+
+def _effects_by_kind(profiles: DataFrame, n_kinds: int) -> DataFrame:
+    """For each profile, the mean ``effects`` of its traits of each kind, and the same as ``others`` alone show them."""
+    by_kind = profiles.select("*", F.posexplode("traits").alias("kind", "values"))
+    traits = by_kind.select("profile", "examples", "excess", "kind", F.explode("values").alias("value"))
+    totals = traits.groupBy("kind", "value").agg(F.sum("examples").alias("seen"), F.sum("excess").alias("total"))
+    evidence = F.col("seen") + RATING_PRIOR_LISTINGS
+
+    def means(effect: Column) -> Column:
+        return F.array(*[F.zeroifnull(F.avg(F.when(F.col("kind") == kind, effect))) for kind in range(n_kinds)])
+
+    return lookup_summary(traits, totals, ["kind", "value"]).groupBy("profile", "examples", "excess").agg(
+        means(F.col("total") / evidence).alias("effects"),
+        means((F.col("total") - F.col("excess")) / (evidence - F.col("examples"))).alias("others"),
+    )
+
+
+def _kind_weights(effects: DataFrame, n_kinds: int) -> list[float]:
+    """Regress ratings on the effects that other listings show, so that rare traits get no credit for mere memory."""
+    rows = effects.select("*", F.posexplode("others").alias("kind", "effect")).groupBy("kind")
+    products = [F.sum(F.col("examples") * F.col("effect") * F.col("others")[kind]) for kind in range(n_kinds)]
+    equations = np.array(sorted(rows.agg(*products, F.sum(F.col("effect") * F.col("excess"))).collect()))
+    return np.linalg.solve(equations[:, 1:-1] + KIND_PENALTY * np.eye(n_kinds), equations[:, -1]).tolist()
 
 
 def _word_votes(sightings: DataFrame) -> DataFrame:
@@ -104,5 +130,5 @@ def _word_votes(sightings: DataFrame) -> DataFrame:
     counts = materialize(sightings.groupBy("word", F.col("known_category").alias("category")).count())
     totals = counts.groupBy("word").agg(F.sum("count").alias("total"))
     share = F.col("count") / (F.col("total") + 1)
-    votes = F.round(-1000 * F.log1p(-share)).cast("bigint").alias("votes")
-    return lookup(counts, totals, "word").where(share >= MIN_WORD_SHARE).select("word", "category", votes)
+    votes = F.ceil(-1e9 * F.log1p(-share)).alias("votes")
+    return lookup(counts, totals, "word").select("word", "category", votes)

@@ -7,18 +7,19 @@ Each side is made distinct first, so a name or title that a third of all rows sh
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.money import displayed_price
 from tillworks.functions.text import short_identity, tidy, without_accents, words
 from tillworks.operators.joins import lookup, lookup_summary
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import frees_scratch, materialize
 
-# Only words of these lengths are corrected: shorter ones are too easily other words, longer ones are no words.
-MIN_CORRECTED_LETTERS, MAX_CORRECTED_LETTERS = 5, 30
+# Shorter words are too easily other words to be corrected.
+MIN_CORRECTED_LETTERS = 5
 
 
+@frees_scratch
 def match_listings(listings: DataFrame, products: DataFrame) -> DataFrame:
     """One row per distinct offer whose title names a catalog product, with both sides' prices.
 
@@ -102,25 +103,40 @@ def _readings(titles: DataFrame, entries: DataFrame, longest_phrase: int) -> Dat
 
 def _corrections(title_words: DataFrame, entries: DataFrame) -> DataFrame:
     """For each ``word`` that the catalog lacks, the most frequent catalog word one slip away as ``corrected``."""
-    word = F.col("word")
+    identity = short_identity(F.col("word")).alias("identity")
     catalog_words = entries.select(F.explode(F.split("phrase", " ")).alias("word"))
-    known = catalog_words.where(_is_correctable()).groupBy(word).count()
+    known = catalog_words.where(_is_correctable()).groupBy("word").count().select("*", identity)
+    unknown = title_words.join(known, "word", "left_anti").select("word", identity)
     # Two words that are one slip apart are equal once at most one letter is dropped from each.
-    drops = F.transform(F.sequence(F.lit(1), F.length(word) + 1), lambda at: F.overlay(word, F.lit(""), at, 1))
-    stem = F.explode(F.array_distinct(drops)).alias("stem")
-    likeliest = (
-        known.where(F.length(word) >= MIN_CORRECTED_LETTERS)
-        .select(stem, F.struct("count", "word").alias("known"))
-        .groupBy("stem")
-        .agg(F.max("known").alias("known"))
+    likeliest = _stems(known.where(F.length("word") >= MIN_CORRECTED_LETTERS)).groupBy("stem").agg(
+        F.max(F.struct("count", "identity")).alias("known")
     )
-    unknown = title_words.join(known, "word", "left_anti").select(word, stem)
-    return unknown.join(likeliest, "stem").groupBy(word).agg(F.max("known")["word"].alias("corrected"))
+    chosen = _stems(unknown).join(likeliest, "stem").groupBy("identity").agg(F.max("known")["identity"].alias("meant"))
+    spelt_out = known.select(F.col("identity").alias("meant"), F.col("word").alias("corrected"))
+    return chosen.join(unknown, "identity").join(spelt_out, "meant").select("word", "corrected")
+
+
+def _stems(vocabulary: DataFrame) -> DataFrame:
+    """In place of each ``word``, a hash of it and of each form of it that lacks one letter, as ``stem``.
+
+    A hash is the exclusive or of its letters' hashes with their places. Dropping a letter moves those behind it up by
+    one place, so all stems follow from two running totals, at a cost that is linear in the word's length.
+    """
+    others = [name for name in vocabulary.columns if name != "word"]
+    letters = vocabulary.select(*others, F.posexplode(F.split("word", "")).alias("place", "letter"))
+    in_place, moved_up = F.xxhash64("letter", "place"), F.xxhash64("letter", F.col("place") - 1)
+    so_far = Window.partitionBy("identity").orderBy("place")
+    whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = F.bit_xor(in_place).over(so_far).bitwiseXOR(in_place)
+    behind = F.bit_xor(moved_up).over(whole).bitwiseXOR(F.bit_xor(moved_up).over(so_far))
+    unchanged = F.when(F.col("place") == 0, F.bit_xor(in_place).over(whole))
+    hashed = letters.withColumn("stems", F.array_compact(F.array(before.bitwiseXOR(behind), unchanged)))
+    return hashed.select(*others, F.explode("stems").alias("stem"))
 
 
 def _is_correctable() -> Column:
-    """Whether the ``word`` is of a length to correct, allowing for a lost letter, and is no model number."""
-    return F.length("word").between(MIN_CORRECTED_LETTERS - 1, MAX_CORRECTED_LETTERS) & ~F.col("word").rlike(r"\p{N}")
+    """Whether the ``word`` is long enough to correct, allowing for a lost letter, and is no model number."""
+    return (F.length("word") >= MIN_CORRECTED_LETTERS - 1) & ~F.col("word").rlike(r"\p{N}")
 
 
 def _runs(readings: DataFrame, lengths: list[int]) -> DataFrame:

@@ -4,40 +4,46 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.itemsets import frequent_sets
+from tillworks.operators.itemsets import weighted_pairs
 from tillworks.operators.joins import lookup, lookup_summary
 from tillworks.operators.ordered import first_per_group, scan_in_order
 from tillworks.session import run_together
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import frees_scratch, materialize
 from tillworks.sources.tables import Tables
 
 CUT_OFF = date(2025, 1, 1)
-# One product suggests another if they share this many orders...
-MIN_SHARED_ORDERS = 3
-# ...and the other makes up this share of its companions. No product can thus suggest more than fifty.
-MIN_COMPANION_SHARE = 0.02
-# Suggestions are weakened as if each product had this many more companions that suggest nothing.
-PRIOR_COMPANIONS = 10
+# The more products an order has, the less it says about any two of them: at this many, half as much as it could.
+HALF_WEIGHT_PRODUCTS = 20
+# Suggestions are weakened as if each product had this many more buyers who bought nothing with it.
+PRIOR_BUYERS = 1
+# Weights are whole multiples of the inverse of this, so that their sums do not depend on row order.
+_UNIT = 10**9
 
 
-def recommend_products(shop: Tables, k: int = 5, cut_off: date = CUT_OFF) -> DataFrame:
+@frees_scratch
+def recommend_products(shop: Tables, k: int = 5, cut_off: date = CUT_OFF, chance_orders: float = 1.0) -> DataFrame:
     """For each customer who bought before the cut-off, ``k`` products new to them, best first by ``position``.
 
-    Each product a customer has bought suggests those that often share an order with it, and the suggestions add up.
-    Where they run out, the products with the most buyers follow.
+    Each product a customer has bought makes recommendations of its own: those that most often share its orders, as many
+    as it takes for ``k`` to be new. Their strengths add up. Of the orders that two products share, the weight of
+    ``chance_orders`` is put down to chance, so a strength grows from nothing as the evidence does. Where suggestions
+    run out, the products with the most buyers follow.
     """
     orders = shop["orders"].where(F.col("order_date") < cut_off).select("order_id", "customer_id")
     orders = lookup(orders, shop["customers"].select("customer_id"), "customer_id", "left_semi")
     lines = shop["order_items"].select("order_id", "product_id")
     known_lines = lookup(lines, shop["products"].select("product_id"), "product_id", "left_semi")
     purchases = materialize(lookup(known_lines, orders, "order_id", keys_from=lines))
-    owned = materialize(purchases.select("customer_id", "product_id").distinct())
+    pairs = materialize(purchases.select("customer_id", "product_id").distinct())
+    buyers = materialize(pairs.groupBy("product_id").agg(F.count("*").alias("buyers")))
+    owned = materialize(lookup(pairs, pairs.groupBy("customer_id").agg(F.count("*").alias("size")), "customer_id"))
 
     suggested, popular = run_together(
-        owned.sparkSession, [lambda: _suggested(purchases, owned), lambda: _popular(owned, k)]
+        owned.sparkSession,
+        [lambda: _suggested(_rules(purchases, buyers, chance_orders), owned, k), lambda: _popular(buyers, owned, k)],
     )
     candidates = (
         suggested.unionByName(popular, allowMissingColumns=True)
@@ -51,31 +57,40 @@ def recommend_products(shop: Tables, k: int = 5, cut_off: date = CUT_OFF) -> Dat
     return best.select("customer_id", "position", "product_id")
 
 
-def _suggested(purchases: DataFrame, owned: DataFrame) -> DataFrame:
-    """A row for each suggestion made to a customer. ``strength`` is a whole number, so sums ignore row order."""
+def _rules(purchases: DataFrame, buyers: DataFrame, chance_orders: float) -> DataFrame:
+    """Every ``companion`` that a product suggests, with its ``strength`` and its ``place`` among the product's."""
+
+    def weight_of(n_products: Column) -> Column:
+        return F.ceil(_UNIT / (1 + n_products / HALF_WEIGHT_PRODUCTS))
+
     baskets = purchases.select(F.col("order_id").alias("basket"), F.col("product_id").alias("item"))
-    both_ways = F.explode(F.array("items", F.reverse("items"))).alias("pair")
-    companions = (
-        frequent_sets(baskets, MIN_SHARED_ORDERS, sizes=[2])
-        .select(both_ways, "support")
-        .select(F.col("pair")[0].alias("product_id"), F.col("pair")[1].alias("companion"), "support")
-    )
-    totals = companions.groupBy("product_id").agg(F.sum("support").alias("total"))
-    strength = F.floor(1_000_000 * F.col("support") / (F.col("total") + PRIOR_COMPANIONS)).alias("strength")
-    rules = lookup(companions, totals, "product_id").where(F.col("support") >= MIN_COMPANION_SHARE * F.col("total"))
-    applied = lookup_summary(owned, rules.select("product_id", "companion", strength), "product_id")
-    return applied.select("customer_id", F.col("companion").alias("product_id"), "strength")
+    chance = round(chance_orders * _UNIT)
+    pairs = materialize(weighted_pairs(baskets, weight_of, chance))
+    both_ways = pairs.union(pairs.select("second", "first", "weight")).toDF("product_id", "companion", "weight")
+    strength = F.ceil((F.col("weight") - chance) / (F.col("buyers") + PRIOR_BUYERS))
+    rules = lookup(both_ways, buyers, "product_id").select("product_id", "companion", strength.alias("strength"))
+    strongest_first = [-F.col("strength"), "companion"]
+    return materialize(scan_in_order(rules, ["product_id"], strongest_first, {"place": F.lit(1)}, keys_from=both_ways))
+
+
+def _suggested(rules: DataFrame, owned: DataFrame, k: int) -> DataFrame:
+    """A row for each suggestion made to a customer, with its ``strength``.
+
+    A product's companions are walked in order until ``k`` of them must be new to the customer. A best seller thus
+    costs each of its buyers a few rows, not one for every product that it was ever sold with.
+    """
+    counted = lookup_summary(owned, rules.groupBy("product_id").agg(F.max("place").alias("last")), "product_id")
+    places = F.explode(F.sequence(F.lit(1), F.least("last", F.col("size") - 1 + k))).alias("place")
+    walked = lookup(counted.select("customer_id", "product_id", places), rules, ["product_id", "place"])
+    return walked.select("customer_id", F.col("companion").alias("product_id"), "strength")
 
 
-def _popular(owned: DataFrame, k: int) -> DataFrame:
+def _popular(buyers: DataFrame, owned: DataFrame, k: int) -> DataFrame:
     """Products with their popularity ``rank``, among them each customer's ``k`` most popular ones not yet bought."""
-    buyers = materialize(owned.groupBy("product_id").agg(F.count("*").alias("buyers")))
     ranked = scan_in_order(buyers, [], [-F.col("buyers"), "product_id"], totals={"rank": F.lit(1)})
     ranks = materialize(ranked.drop("buyers"))
-    sizes = owned.groupBy("customer_id").agg(F.count("*").alias("size"))
     # The first k ranks that a customer lacks lie at the very top, or shortly after an early rank that they own.
-    owned_ranks = lookup(lookup(owned, ranks, "product_id"), sizes, "customer_id", keys_from=owned)
-    early = owned_ranks.where(F.col("rank") < F.col("size") + k)
-    starts = early.select("customer_id", "rank").union(sizes.select("customer_id", F.lit(0)))
+    early = lookup(owned, ranks, "product_id").where(F.col("rank") < F.col("size") + k)
+    starts = early.select("customer_id", "rank").union(owned.select("customer_id", F.lit(0)).distinct())
     nearby = starts.withColumn("rank", F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + k)))
     return lookup(nearby, ranks, "rank")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from tillworks.reports.customers import buying_habits
 
 MEASURES = ("recency_days", "order_count", "total_spending")
+MAX_ITERATIONS = 200
 
 
 def segment_customers(customers: DataFrame, orders: DataFrame, segments: int = 5, seed: int = 0) -> DataFrame:
@@ -27,7 +30,9 @@ def segment_customers(customers: DataFrame, orders: DataFrame, segments: int = 5
     # A measure that is the same for everyone is not scaled, and so is 0 throughout.
     scaled = [(log - mean) / (deviation or 1.0) for log, mean, deviation in zip(logs, means, deviations)]
     points = buyers.withColumn("features", array_to_vector(F.array(*scaled)))
-    model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01).fit(points)
+    model = KMeans(k=segments, seed=seed, maxIter=MAX_ITERATIONS, tol=0.01).fit(points)
+    if model.summary.numIter == MAX_ITERATIONS:
+        warnings.warn(f"the segments were still moving after {MAX_ITERATIONS} steps", RuntimeWarning, stacklevel=2)
     spending = [center[MEASURES.index("total_spending")] for center in model.clusterCenters()]
     by_spending = sorted(range(len(spending)), key=spending.__getitem__)
     segment = F.array_position(F.lit(by_spending), F.col("prediction")).cast("int") - 1

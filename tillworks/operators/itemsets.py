@@ -8,13 +8,13 @@ MLlib's FP-growth cannot bound the set size, and so never ends once a few long b
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.joins import lookup, lookup_summary, union_all
-from tillworks.operators.ordered import first_per_group
+from tillworks.operators.ordered import first_per_group, scan_in_order
 from tillworks.sources.scratch import materialize
 
 # The most items that are gathered in one row. Longer baskets take the route of ``_count_with_long_baskets``.
@@ -58,6 +58,32 @@ def frequent_sets(lines: DataFrame, min_support: int, sizes: Sequence[int], max_
     return union_all(found)
 
 
+def weighted_pairs(
+    lines: DataFrame, weight_of: Callable[[Column], Column], floor: int, max_basket: int = MAX_BASKET
+) -> DataFrame:
+    """The pairs of a ``first`` and a greater ``second`` item whose shared baskets have a ``weight`` above ``floor``.
+
+    ``lines`` is as for ``frequent_sets``. ``weight_of`` gives a basket's whole, positive weight from its number of
+    items. Each item is withheld from as many of its longest baskets as weigh no more than ``floor`` together. A pair
+    above the floor still meets in its shortest basket, and what was withheld from it is then looked up by key.
+    """
+    held = materialize(lines.select("basket", "item").distinct())
+    lengths = held.groupBy("basket").agg(F.count("*").alias("length"))
+    # The length travels inside the basket's key, and a pair has no prefix.
+    basket = F.struct("length", F.col("basket").alias("id")).alias("basket")
+    members = materialize(lookup(held, lengths, "basket").select(F.lit(0).alias("prefix"), basket, "item"))
+    is_long, weight = F.col("basket.length") > max_basket, weight_of(F.col("basket.length"))
+    met, in_long = _pairs_within(_gathered(members.where(~is_long))), members.where(is_long)
+    if not in_long.isEmpty():
+        longest_first = [(-F.col("basket.length")).alias("shortness"), "basket"]
+        piled = materialize(scan_in_order(in_long, ["item"], longest_first, totals={"so_far": weight}))
+        is_withheld = F.col("so_far") <= floor
+        met = met.unionByName(_pairs_by_tiles(piled.where(~is_withheld), max_basket))
+        candidates = materialize(met.select(*_PAIR).distinct())
+        met = met.unionByName(_withheld_occurrences(candidates, piled.where(is_withheld), in_long))
+    return met.groupBy("first", "second").agg(F.sum(weight).alias("weight")).where(F.col("weight") > floor)
+
+
 def _without_rare_items(lines: DataFrame, min_support: int) -> DataFrame:
     """Drop the items with too few lines to be in any frequent set, if they have enough lines to repay the join."""
     counts, is_rare = lines.groupBy("item").count(), F.col("count") < min_support
@@ -103,13 +129,18 @@ def _count_with_long_baskets(
     # The baskets in which a pair was missed are all withheld from the same one of its items.
     most_missed = withheld.agg(F.max("rank")).first()[0] or 0
     candidates = _supported(met, min_support - most_missed)
+    missed = _withheld_occurrences(candidates, withheld, in_long)
+    totals = candidates.union(missed.select(*_PAIR, F.lit(1))).groupBy(*_PAIR).agg(F.sum("support").alias("support"))
+    return met.unionByName(missed), materialize(totals.where(F.col("support") >= min_support))
+
+
+def _withheld_occurrences(candidates: DataFrame, withheld: DataFrame, in_long: DataFrame) -> DataFrame:
+    """The baskets that hold a candidate pair although one of its items was withheld from them."""
     found_late = []
     for one, other in (("first", "second"), ("second", "first")):
         probes = lookup(candidates, withheld.withColumnRenamed("item", one), ["prefix", one]).select(*_PAIR, "basket")
         found_late.append(lookup(probes, in_long.withColumnRenamed("item", other), [*_BASKET, other], "left_semi"))
-    missed = materialize(union_all(found_late).distinct())
-    totals = candidates.union(missed.select(*_PAIR, F.lit(1))).groupBy(*_PAIR).agg(F.sum("support").alias("support"))
-    return met.unionByName(missed), materialize(totals.where(F.col("support") >= min_support))
+    return materialize(union_all(found_late).distinct())
 
 
 def _pairs_by_tiles(members: DataFrame, max_basket: int) -> DataFrame:
