@@ -97,10 +97,20 @@ class Encoder:
     def _memo(self) -> _Memo:
         return _Memo()
 
+    @cached_property
+    def _added_tokens(self) -> list[str]:
+        return [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+
+    @cached_property
+    def _kinds(self) -> bytes:
+        """The kind of each byte. An added token ends the text before it, so no word starts where one could."""
+        kinds = _KINDS.copy()
+        kinds[[token.encode()[0] for token in self._added_tokens]] = 0
+        return kinds.tobytes()
+
     @cached_property
     def _allows_cuts(self) -> bool:
-        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
-        probes = [_PROBE, *[f"a  {token}  b{token}c" for token in added]]
+        probes = [_PROBE, *[f"a\n\n{token}  b{token}c" for token in self._added_tokens]]
         return np.array_equal(self._by_fragments(pa.array(probes))[0], self._ask(probes)[0])
 
     def _ask(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -109,7 +119,7 @@ class Encoder:
 
     def _by_fragments(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = text_bytes(texts)
-        cuts = _cuts(data, offsets)
+        cuts = _cuts(data, offsets, self._kinds)
         hashes = span_hashes(data, cuts[:-1], np.diff(cuts))
         places, missing = self._memo.find(hashes)
         new, first, inverse = np.unique(hashes[missing], return_index=True, return_inverse=True)
@@ -151,9 +161,9 @@ class _Memo:
         self._slots, self.ids, self._used = np.zeros(MEMO_SLOTS, self._ENTRY), np.empty(MEMO_IDS, np.uint32), 0
 
 
-def _cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def _cuts(data: np.ndarray, offsets: np.ndarray, byte_kinds: bytes) -> np.ndarray:
     """The borders of all fragments: of the texts, before a word's leading blank, and before punctuation after it."""
-    kinds = np.frombuffer(data.tobytes().translate(_KINDS.tobytes()), np.uint8)
+    kinds = np.frombuffer(data.tobytes().translate(byte_kinds), np.uint8)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[:-2] = (kinds[:-1] == _SPACE) & (kinds[1:] >= _LETTER)
     is_cut[1:-1] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _PUNCTUATION)

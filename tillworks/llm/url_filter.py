@@ -83,7 +83,8 @@ def _entries(rules: DataFrame) -> DataFrame:
     host, path = lower_ascii(F.col("host")), F.coalesce("path", F.lit(""))
     can_fit = host.rlike(r"\A[^/?#]+\z") & path.rlike(r"\A(/|\z)") & F.col("verdict").isin("allow", "block")
     distinct = rules.where(can_fit).groupBy(host.alias("host"), path.alias("path")).agg(F.max("verdict").alias("value"))
-    lengths = distinct.groupBy("host").agg(F.array_join(F.collect_set(F.length("path").cast("string")), " ").alias("value"))
+    listed = F.array_join(F.collect_set(F.length("path").cast("string")), " ")
+    lengths = distinct.groupBy("host").agg(listed.alias("value"))
     hosts = lengths.select(F.concat(F.lit(_LENGTHS), "host").alias("key"), "value", _n_labels().alias("n_labels"))
     return hosts.unionByName(distinct.select(F.concat("host", "path").alias("key"), "value"), allowMissingColumns=True)
 
@@ -116,7 +117,7 @@ def _longest_by_join(parsed: DataFrame, entries: DataFrame, depth: int, name: st
     """The same two probes as joins, for each distinct host and path that some rule fits."""
     entries = entries.select("key", "value")
     counts = F.sequence(F.lit(1), F.least(_n_labels(), F.lit(depth)))
-    suffixes = F.transform(counts, lambda count: F.call_function("substring_index", F.col("host"), F.lit("."), count))
+    suffixes = F.transform(counts, lambda count: F.call_function("substring_index", F.col("host"), F.lit("."), -count))
     domains = materialize(parsed.select("host", "path").distinct()).withColumn("domain", F.explode(suffixes))
     known = lookup(domains.withColumn("key", F.concat(F.lit(_LENGTHS), "domain")), entries, "key")
     cut = known.select("host", "path", "domain", F.explode(F.split("value", " ").cast("array<int>")).alias("length"))
