@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 import string
@@ -79,6 +80,13 @@ def least_ids(ids: list[int | None], links: Iterable[tuple[Hashable, Hashable]])
     return [min((ids[at] for at in group if ids[at] is not None), default=None) for group in groups]
 
 
+def assert_close(found: Iterable[tuple], expected: Iterable[tuple], tolerance: float) -> None:
+    """Compare bags of rows whose last value may differ by a relative tolerance."""
+    for one, other in zip(sorted(map(tuple, found), key=str), sorted(expected, key=str), strict=True):
+        assert one[:-1] == other[:-1]
+        assert one[-1] == other[-1] or math.isclose(one[-1], other[-1], rel_tol=tolerance), f"{one} is not {other}"
+
+
 def assert_matches_spec(result: DataFrame, data_dir: Path, name: str) -> None:
     with duckdb.connect() as connection:
         for source in ("documents", "embeddings", "pages"):

@@ -43,7 +43,8 @@ def test_hot_lines_and_odd_rows_equal_brute_force(cluster):
 
     rows = [(key, "\n".join(line() for _ in range(chance.randint(1, 6)))) for key in range(-200, 300)]
     in_four = f"{FOOTER}, in four documents of which one comes twice"
-    rows += [*ODD_TEXTS, (None, FOOTER), *[(key, in_four) for key in (1, 2, 3, 4, 4)], *[(9999, f"{FOOTER}\n{FOOTER}")] * 2]
+    rows += [*ODD_TEXTS, (None, FOOTER), *[(key, in_four) for key in (1, 2, 3, 4, 4)]]
+    rows += [(9999, f"{FOOTER}\n{FOOTER}")] * 2
     rows.append((5000, f"{FOOTER}\nshort\n" * 50_000 + "x" * 1_000_000))
     shortened = drop_repeated_lines(table(cluster, rows))
     assert_same_rows(own_columns(shortened), brute_force(rows))

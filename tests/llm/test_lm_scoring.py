@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_TEXTS, lower_ascii, prose, table, words_of
+from tests.llm.support import ODD_TEXTS, assert_close, lower_ascii, prose, table, words_of
 from tillworks.llm import context_mixing as cm
 from tillworks.llm import feature_sums, queries
 from tillworks.llm.lm_scoring import score_documents
@@ -25,7 +25,10 @@ def decisions(text: str | None) -> list[list[tuple[list[tuple], int]]]:
     slots = (np.array(list(SMALL.cells(windows))) >> 4).transpose(2, 1, 0).tolist()
     return [
         [
-            ([(*slot, f"{byte:08b}"[place // 4 * 4:place]) for slot in enumerate(halves[place // 4])], byte >> 7 - place & 1)
+            (
+                [(*slot, f"{byte:08b}"[place // 4 * 4:place]) for slot in enumerate(halves[place // 4])],
+                (byte >> (7 - place)) & 1,
+            )
             for place in range(8)
         ]
         for byte, halves in zip(data[7:], slots)
@@ -63,10 +66,6 @@ def baselines(rows: list[tuple], held_out: list[bool]) -> list[tuple]:
     ]
 
 
-def assert_close(found: list[tuple], expected: list[tuple], tolerance: float) -> None:
-    assert sorted(found, key=str) == [pytest.approx(row, rel=tolerance) for row in sorted(expected, key=str)]
-
-
 def test_both_scores_equal_plain_loops_that_never_see_held_out_texts(cluster, monkeypatch):
     monkeypatch.setattr(feature_sums, "MAX_FREQUENT", 10)
     chance = random.Random(1)
@@ -76,7 +75,8 @@ def test_both_scores_equal_plain_loops_that_never_see_held_out_texts(cluster, mo
     assert_close([row[:6] for row in result], baselines(rows, held_out), 1e-8)
 
     training = [text for (_, text), is_held in zip(rows, held_out) if not is_held]
-    counts = Counter((node, bit) for text in training for byte in decisions(text) for nodes, bit in byte for node in nodes)
+    seen = [decision for text in training for byte in decisions(text) for decision in byte]
+    counts = Counter((node, bit) for nodes, bit in seen for node in nodes)
     expected = [(key, len((text or "").encode()) + 1, bit_by_bit(text, counts)) for key, text in rows]
     assert_close([(row.doc_id, row.n_bytes, row.score) for row in result], expected, 1e-3)
 

@@ -45,7 +45,8 @@ def test_sources_meet_their_targets_whatever_the_order_of_rows(spark, cluster, m
     shares = {"B": 1, "a": 30, "b": 8, "é": 10, "\U0001f9fa": 3, None: 6}
     sources = chance.choices(list(shares), list(shares.values()), k=1200)
     rows = [(key, "w " * chance.choice([0, 3, 80, 900]), source) for key, source in enumerate(sources)]
-    rows += [*[(*row, "b") for row in ODD_TEXTS], *[(7, "the same row", "a")] * 600, (8, "w " * 200_000, "a"), (9, "", "c")]
+    rows += [(*row, "b") for row in ODD_TEXTS] + [(7, "the same row", "a")] * 600
+    rows += [(8, "w " * 200_000, "a"), (9, "", "c")]
     weights = dict(zip(["B", "a", "b", "c", "é", "\U0001f9fa", None], [3, 1, 2] * 3))
     sizes = Counter()
     for _, text, source in rows:
@@ -53,7 +54,8 @@ def test_sources_meet_their_targets_whatever_the_order_of_rows(spark, cluster, m
 
     docs, settings = table(cluster, rows, SOURCED), MixSettings(volume=1.5)
     plan = plan_mix(docs, cyclic_weights(docs, [3, 1, 2]), settings).collect()
-    assert_same_rows([row[:3] for row in plan], [(key, len(words_of(text)), sizes[source]) for key, text, source in rows])
+    measured = [(key, len(words_of(text)), sizes[source]) for key, text, source in rows]
+    assert_same_rows([row[:3] for row in plan], measured)
     assert all(0 <= row.taken <= 2 * row.size for row in plan)
     for source, target in reshared_targets(sizes, weights).items():
         own = [row for row in plan if row.source == source]

@@ -39,14 +39,17 @@ def assert_gapless(placed, size: int) -> int:
     return ordered.sequence_id.nunique()
 
 
-@pytest.mark.parametrize("name, prefix", [(TRAINING_TOKENIZER, ""), ("byte_bpe_50k.json", ""), ("byte_bpe_50k.json", "_")])
+@pytest.mark.parametrize(
+    "name, prefix", [(TRAINING_TOKENIZER, ""), ("byte_bpe_50k.json", ""), ("byte_bpe_50k.json", "_")]
+)
 def test_remembered_words_give_the_ids_of_whole_texts(name, prefix, monkeypatch):
     monkeypatch.setattr(tokenizing, "MEMO_SLOTS", 64)
     monkeypatch.setattr(tokenizing, "MEMO_IDS", 3000)
     tokenizer, chance = load(name), random.Random(1)
     if prefix:
         tokenizer.normalizer = normalizers.Prepend(prefix)
-    parts = [*"aB1.,!'&<|é\u0301Σİ東\U0001f9fa\x00\x1c\x85\u00a0\u2003\u3000\t\r\n\x0b   ", "'s", "word", "<|endoftext|>"]
+    characters = "aB1.,!'&<|é\u0301Σİ東\U0001f9fa\x00\x1c\x85\u00a0\u2003\u3000\t\r\n\x0b   "
+    parts = [*characters, "'s", "word", "<|endoftext|>"]
     encoder = Encoder(tokenizer.to_str())
     for _ in range(20):
         texts = ["".join(chance.choices(parts, k=chance.randint(0, 30))) for _ in range(100)]

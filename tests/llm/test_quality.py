@@ -8,7 +8,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.llm.support import ODD_TEXTS, own_columns, prose, table, words_of
+from tests.llm.support import ODD_TEXTS, assert_close, own_columns, prose, table, words_of
 from tests.support import assert_same_rows
 from tillworks.llm import feature_sums, kneser_ney, queries
 from tillworks.llm.documents import row_key
@@ -65,13 +65,12 @@ def test_sharded_sums_equal_the_textbook_formula(cluster, monkeypatch):
     model = kneser_ney.train(texts.select(language, "text"))
     scored = kneser_ney.log_probabilities(docs.select(row_key(docs).alias("key"), language, "text"), model)
 
-    found = sorted(map(tuple, scored.select("key.doc_id", "n_tokens", "log10_probability").collect()), key=str)
-    expected = []
-    for key, text, tongue in rows:
-        grams = TextbookModel.grams(text)
-        known = tongue in models
-        expected.append((key, len(grams), sum(math.log10(models[tongue].probability(g)) for g in grams) if known else None))
-    assert found == [pytest.approx(row, rel=1e-7) for row in sorted(expected, key=str)]
+    def expected(key: int | None, text: str | None, tongue: int) -> tuple:
+        grams, own = TextbookModel.grams(text), models.get(tongue)
+        return key, len(grams), own and sum(math.log10(own.probability(gram)) for gram in grams)
+
+    found = scored.select("key.doc_id", "n_tokens", "log10_probability").collect()
+    assert_close(found, [expected(*row) for row in rows], 1e-7)
 
 
 def test_junk_goes_and_clean_text_stays_in_the_sample(spark, sample_data):
@@ -87,14 +86,17 @@ def test_each_language_has_its_own_threshold_and_odd_rows_their_verdicts(spark):
     clean = [(2 * n + at, prose(chance, 400, *shapes[lang]), lang) for n in range(60) for at, lang in enumerate(shapes)]
     good = [*clean, clean[-1], (None, prose(chance, 400, "p", 30), "plain"), (500, "no model for this", "other")]
     # Made-up junk: a stutter, text in the wrong language, and texts without words.
-    bad = [(501, "p1 " * 200, "plain"), (502, clean[1][1], "plain"), (0, None, "plain"), (None, " ", None), (503, "", "other")]
+    bad = [(501, "p1 " * 200, "plain"), (502, clean[1][1], "plain")]
+    bad += [(0, None, "plain"), (None, " ", None), (503, "", "other")]
     bad += [bad[0]] * 70
-    docs, trusted = table(spark, good + bad, TEXTS_WITH_LANGUAGE), table(spark, [(None,), *zip(range(80)), (1,)], "doc_id long")
+    docs = table(spark, good + bad, TEXTS_WITH_LANGUAGE)
+    trusted = table(spark, [(None,), *zip(range(80)), (1,)], "doc_id long")
     settings = QualitySettings(order=2, max_training_docs=25)
     assert_same_rows(own_columns(drop_low_quality(docs, trusted, settings)), good)
 
     scores = score_quality(docs, trusted, QualitySettings(order=1, max_training_docs=25, quantile=0.5, tolerance=1))
-    unseen = scores.where("lang IS NULL AND n_tokens > 1").distinct().toPandas().groupby("trained_on").kept.agg(["size", "sum"])
+    judged = scores.where("lang IS NULL AND n_tokens > 1").distinct().toPandas()
+    unseen = judged.groupby("trained_on").kept.agg(["size", "sum"])
     assert unseen.loc[True, "size"] == 25 and unseen.loc[False, "sum"] == pytest.approx(18, abs=1)
 
 

@@ -41,7 +41,7 @@ def shaped_secrets(text: str) -> list[tuple[str, int, int]]:
 
 def test_shapes_equal_plain_matching_on_random_texts(scanner):
     chance = random.Random(1)
-    parts = ["token", "API_key", "to\u212aen", "=", ":", " ", '"', "é\U0001f9fa", "AKIA", "A1B2C3D4", "abc", "0123456789ab", "\n"]
+    parts = ["token", "API_key", "to\u212aen", "AKIA", "A1B2C3D4", "abc", "0123456789ab", *'=: "\n\U0001f9fa']
     texts = ["".join(chance.choices(parts, k=chance.randint(0, 40))) for _ in range(3000)]
     found = [[span[:3] for span in spans if span[0] != "random"] for spans in scanner.scan(pa.array(texts))]
     assert found == list(map(shaped_secrets, texts))

@@ -46,7 +46,7 @@ def test_many_blocks_with_many_ties(cluster, monkeypatch):
     monkeypatch.setattr(top_k_search, "MAX_BLOCK_VALUES", 500)
     monkeypatch.setattr(top_k_search, "QUERY_BLOCK_VALUES", 60)
     chance = random.Random(1)
-    rows = [(key, [0.01] * 4 if key % 3 else [chance.uniform(-0.02, 0.02) for _ in range(4)]) for key in range(-50, 550)]
+    rows = [(key, [0.01 if key % 3 else chance.uniform(-0.02, 0.02) for _ in range(4)]) for key in range(-50, 550)]
     result = top_k_by_inner_product(table(cluster, rows, VECTORS), table(cluster, rows[::20], VECTORS))
     assert_same_rows(result, brute_force(rows, rows[::20], 5))
 

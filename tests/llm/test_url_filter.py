@@ -52,12 +52,14 @@ def test_mapped_and_joined_lists_equal_brute_force(spark, monkeypatch, mapped_by
     rules = [(f"{host(['a', 'ab', 'é'], 2)}.b", path("xé/"), chance.choice(["allow", "block"])) for _ in range(60)]
     blocklist = [(host(["a", "b"], 3), path("xy"), "block") for _ in range(8)]
     urls = [f"http://{host(['a', 'A', 'b', 'b', 'ab', 'é', 'É', ''], 5)}{path('xxyé/?#')}" for _ in range(3000)]
-    urls += [None, "", "a.b/x", "://", "x?y=http://a.b/x://c", "ftp://a.b\n/x", f"s://{'a.' * 200_000}b/{'x' * 400_000}"]
+    urls += [None, "", "a.b/x", "://", "x?y=http://a.b/x://c", "ftp://a.b\n/x"]
+    urls.append(f"s://{'a.' * 200_000}b/{'x' * 400_000}")
     pages = [*enumerate(urls), *[(None, urls[0])] * 1500]
     ignored = [(None, "/", "block"), ("b", "/", None), ("", "", "block")]
     given = frame(spark, [*rules, *ignored, ("B.B", None, "allow")], RULES)
     result = judge_urls(table(spark, pages, PAGES), given, frame(spark, blocklist, RULES))
-    assert_same_rows(result, [(key, *brute_force(url, [*rules, ("b.b", "", "allow")], blocklist)) for key, url in pages])
+    rules.append(("b.b", "", "allow"))
+    assert_same_rows(result, [(key, *brute_force(url, rules, blocklist)) for key, url in pages])
 
 
 def test_filtering_keeps_all_columns_and_takes_empty_tables(spark):

@@ -1,6 +1,6 @@
 """A bit-sliced index over a block of integer vectors (Rinfret, O'Neil and O'Neil, "Bit-sliced index arithmetic", 2001).
 
-A slice is a bitmap with one bit per row, 64 rows to a word, and slice ``s`` of an attribute has bit ``s`` of its values.
+A slice is a bitmap with one bit per row, 64 rows to a word; slice ``s`` of an attribute has bit ``s`` of its values.
 Weighted sums of attributes are built from AND, OR and XOR of whole slices, and are themselves bit-sliced.
 """
 

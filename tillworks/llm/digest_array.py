@@ -37,14 +37,15 @@ class DigestArray:
 
     @classmethod
     def build(cls, entries: DataFrame, n_bytes: int, mask: int = -1) -> DigestArray:
-        """Sort entries with a unique ``key`` and a ``value``, about ``n_bytes`` in all, and send them to the executors."""
+        """Sort entries with a unique ``key`` and a ``value``, about ``n_bytes`` in all, for the executors to map."""
         spark = entries.sparkSession
         ship_library(spark)
         folder = scratch_folder(spark, "digests")
         hashed = entries.selectExpr(f"xxhash64(key) & {mask}L AS digest", "key", "value")
         ordered = hashed.repartitionByRange(n_bytes // PART_BYTES + 1, "digest").sortWithinPartitions("digest")
         # The text writer stores a lone value byte for byte, and an Arrow stream ignores the line feed behind it.
-        ordered.mapInArrow(_as_arrow_stream, "part binary").selectExpr("cast(part AS string)").write.text(folder, "none")
+        parts = ordered.mapInArrow(_as_arrow_stream, "part binary")
+        parts.selectExpr("cast(part AS string)").write.text(folder, compression="none")
         paths = sorted(spark.read.text(folder).inputFiles())
         for path in paths:
             spark.sparkContext.addFile(path)

@@ -157,10 +157,11 @@ def _interpolated(grams: DataFrame, contexts: DataFrame, shorter: DataFrame) ->
     rows = lookup(lookup(grams, contexts, "context"), suffixes, "suffix", keys_from=grams)
     backed_off = F.col("backoff") * F.col("suffix_probability")
     probability = (F.col("count") - F.col("discount")) / F.col("context_count") + backed_off
-    return rows.select("feature", probability.alias("probability"), F.log10(probability / backed_off).alias("gain"), "uses")
+    gain = F.log10(probability / backed_off)
+    return rows.select("feature", probability.alias("probability"), gain.alias("gain"), "uses")
 
 
 def _weights(grams: DataFrame, contexts: DataFrame) -> DataFrame:
-    backoffs = contexts.select(F.col("context").alias("feature"), F.log10("backoff").alias("gain"), F.lit(1).alias("uses"))
+    backoffs = contexts.select("context", F.log10("backoff"), F.lit(1)).toDF("feature", "gain", "uses")
     both = grams.select("feature", "gain", "uses").unionByName(backoffs)
     return both.groupBy("feature").agg(as_weight(F.sum("gain")).alias("weight"), F.max("uses").alias("uses"))

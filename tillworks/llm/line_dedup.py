@@ -36,7 +36,8 @@ def keep_bitmaps(docs: DataFrame, min_length: int = 40, min_documents: int = 5)
     lines = materialize(_hashed_lines(docs, min_length))
     ranked = _with_first_document(lines)
     dropped = ranked.where((F.col("n_documents") >= min_documents) & ~F.col("doc_id").eqNullSafe(F.col("first_id")))
-    positions = dropped.groupBy("doc_id", "digest", "n_lines").agg(F.sort_array(F.collect_set("position")).alias("gaps"))
+    gaps = F.sort_array(F.collect_set("position"))
+    positions = dropped.groupBy("doc_id", "digest", "n_lines").agg(gaps.alias("gaps"))
     return materialize(positions.select(
         F.struct("doc_id", "digest").alias("key"),
         F.size("gaps").cast("long").alias("n_dropped"),

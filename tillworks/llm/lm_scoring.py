@@ -71,7 +71,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _vocabulary(texts: DataFrame) -> DataFrame:
-    """Each token's count as ``uses``, and as its ``weight`` the log10 of how much likelier it is than an unknown one."""
+    """Each token's count as ``uses``, and as ``weight`` the log10 of how much likelier it is than an unknown one."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for portion in text_chunks(batches, 16 << 20):

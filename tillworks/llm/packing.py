@@ -59,9 +59,10 @@ def pack_pieces(pieces: DataFrame, max_length: int = 2048, shard_pieces: int = 1
 
 
 def join_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence of ``pack_pieces``: its ``length``, its ``ids``, and each piece's ``doc_ids`` and ``offsets``."""
+    """Each sequence of ``pack_pieces`` with its ``length``, its ``ids`` and its pieces' ``doc_ids`` and ``offsets``."""
     grouped = placed.groupBy("sequence_id").agg(
-        F.sum("length").alias("length"), F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
+        F.sum("length").alias("length"),
+        F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts"),
     )
     return grouped.select(
         "sequence_id", "length",

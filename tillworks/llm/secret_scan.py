@@ -71,7 +71,8 @@ def find_secrets(docs: DataFrame, ranks_file: str | Path, max_chars_per_token: f
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches):
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "spans": pa.array(scanner.value.scan(chunk["text"]), _SPANS)})
+            spans = pa.array(scanner.value.scan(chunk["text"]), _SPANS)
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "spans": spans})
 
     schema = "doc_id long, spans array<struct<kind: string, start: long, end: long, value_start: long>>"
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(scan, schema)

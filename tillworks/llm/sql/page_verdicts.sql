@@ -2,7 +2,9 @@ WITH parsed AS (
     SELECT
         page_id,
         translate(
-            regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+            regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+            'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+            'abcdefghijklmnopqrstuvwxyz'
         ) AS host,
         regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
     FROM pages
@@ -24,5 +26,10 @@ matched AS (
     QUALIFY row_number() OVER (PARTITION BY page_id ORDER BY length(domain || prefix) DESC) = 1
 )
 SELECT
-    page_id, host, path, domain || prefix AS rule, coalesce(outcome, if(listed IS NULL, 'allow', 'block')) AS verdict, listed
+    page_id,
+    host,
+    path,
+    domain || prefix AS rule,
+    coalesce(outcome, if(listed IS NULL, 'allow', 'block')) AS verdict,
+    listed
 FROM matched

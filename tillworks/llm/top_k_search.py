@@ -46,7 +46,8 @@ def top_k_by_inner_product(vectors: DataFrame, queries: DataFrame, k: int = 5, s
     n_query_blocks = max(math.ceil(_n_values(asking) / QUERY_BLOCK_VALUES), 1)
 
     blocks = _dealt(rows, "block", n_blocks).groupBy("block")
-    index = materialize(blocks.applyInArrow(_slice_block, "block int, ids array<long>, floors array<long>, slices binary"))
+    layout = "block int, ids array<long>, floors array<long>, slices binary"
+    index = materialize(blocks.applyInArrow(_slice_block, layout))
     tile = ["block", "query_block"]
     n_tasks = min(n_tasks, 4 * n_blocks * n_query_blocks)
     left = _repeated(index, "query_block", n_query_blocks).repartition(n_tasks, *tile)
