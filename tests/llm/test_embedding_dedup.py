@@ -19,7 +19,7 @@ def true_links(vectors: np.ndarray, labels: np.ndarray) -> np.ndarray:
 
 
 def test_recall_against_brute_force_beside_a_dense_group_and_a_flood_of_copies(cluster, monkeypatch):
-    monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", 100)
+    monkeypatch.setattr(embedding_dedup, "MAX_BLOCK_ROWS", 100)
     chance = np.random.default_rng(1)
     scattered = chance.normal(size=(900, 64))
     # This much noise puts the cosines on both sides of the threshold.

@@ -22,10 +22,12 @@ from tillworks.llm.link_groups import least_reachable, with_component_ids
 from tillworks.llm.shipping import ship_library
 from tillworks.operators.components import connected_components
 from tillworks.operators.joins import lookup
+from tillworks.session import shuffle_partitions
 from tillworks.sources.scratch import frees_scratch, materialize
 
-# A longer inverted list is cut into blocks of about this size, and a task compares two blocks at a time.
-BLOCK_ROWS = 1024
+# Long inverted lists are cut into blocks, and a task compares two blocks at a time. Within these limits, a block has
+# half a task's share of all entries.
+MIN_BLOCK_ROWS, MAX_BLOCK_ROWS = 256, 1024
 _DESCRIBED_AT_ONCE = 256
 _LIST = ["label", "width", "pivot"]
 
@@ -141,7 +143,9 @@ def _described(points: DataFrame, threshold: float, settings: PivotSettings) ->
 def _tiles(described: DataFrame, n_lists: int) -> DataFrame:
     """The entries of the inverted lists, once for each pair of blocks, ``low`` and ``high``, that their own is in."""
     entries = described.withColumn("pivot", F.explode(F.slice("nearest", 1, n_lists)))
-    sizes = entries.groupBy(*_LIST).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("n_blocks"))
+    share = described.count() * n_lists // shuffle_partitions(described.sparkSession)
+    block_rows = min(max(share // 2, MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
+    sizes = entries.groupBy(*_LIST).agg(F.ceil(F.count("*") / block_rows).alias("n_blocks"))
     sized = lookup(entries, materialize(sizes.where("n_blocks > 1")), _LIST, "left")
     n_blocks = F.coalesce("n_blocks", F.lit(1))
     dealt = sized.withColumn("block", F.pmod(F.xxhash64("node"), n_blocks))
