@@ -115,7 +115,7 @@ def test_a_stopped_load_resumes_and_a_second_load_accepts_nothing(database, inco
 def test_loads_of_equal_size_are_told_apart_by_their_rows(spark, database):
     rows = numbered(*[(1, key, "mug", None, None, "1", "1") for key in (1, 2, 3)])
     one, two, three = (
-        {"products": frame(spark, rows, PRODUCTS.incoming_schema).where(F.col("product_id") == key)} for key in (1, 2, 3)
+        {"products": frame(spark, rows, PRODUCTS.incoming_schema).where(f"product_id = {key}")} for key in (1, 2, 3)
     )
     loads = [(one, None), (two, None), (three, "named"), (three, "named")]
     assert all(load_batches(database, *load).first().accepted for load in loads)

@@ -8,7 +8,7 @@ import pytest
 
 from tillworks.session import run_together
 from tillworks.sources import files
-from tillworks.sources.scratch import materialize, scratch_folder, scratch_scope
+from tillworks.sources.scratch import frees_scratch, materialize, scratch_folder, scratch_scope
 
 
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
@@ -31,3 +31,17 @@ def test_a_scope_removes_its_own_tables_even_from_other_threads(spark):
         ((inside,),) = run_together(spark, [lambda: materialize(spark.range(1, numPartitions=1)).inputFiles()])
         assert files.exists(spark, inside)
     assert files.exists(spark, outside) and not files.exists(spark, inside)
+
+
+def test_a_function_keeps_only_the_tables_that_its_result_reads(spark):
+    @frees_scratch
+    def build(session):
+        unused, read, in_subquery = (materialize(session.range(1, numPartitions=1)) for _ in range(3))
+        made.extend(table.inputFiles()[0] for table in (unused, read, in_subquery))
+        return read.select(in_subquery.scalar())
+
+    made = []
+    with scratch_scope():
+        assert build(spark).count() == 1
+        assert [files.exists(spark, path) for path in made] == [False, True, True]
+    assert not any(files.exists(spark, path) for path in made)

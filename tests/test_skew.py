@@ -7,18 +7,21 @@ import statistics
 from collections import Counter
 from datetime import datetime, timedelta
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, rows_of
-from tillworks.operators import joins, skew
-from tillworks.operators.admission import beaten_batches
+from tillworks.operators import admission, joins, skew
+from tillworks.operators.admission import beaten_batches, judge_batches
 from tillworks.operators.clipping import sigma_clip
 from tillworks.operators.components import connected_components
-from tillworks.operators.itemsets import frequent_sets
+from tillworks.operators.constraints import apply_defaults
+from tillworks.operators.itemsets import frequent_sets, weighted_pairs
 from tillworks.operators.ordered import scan_in_order
+from tillworks.schema import PRODUCTS
 from tillworks.sources.scratch import materialize
 
 
@@ -57,6 +60,11 @@ def test_a_few_rows_read_only_their_key_range_of_a_large_table(spark, capsys):
     assert "GreaterThanOrEqual(id,99990)" in capsys.readouterr().out
 
 
+def test_a_late_row_adds_a_range_of_its_own(cluster):
+    ids = frame(cluster, [(key,) for key in (17, *range(99_000, 99_500), 2**60, None)], "id bigint")
+    assert joins.within_key_ranges(ids, cluster.range(100_000), "id").count() == 501
+
+
 @pytest.mark.parametrize("keys", [["key"], []])
 def test_scan_in_order_equals_a_window_but_splits_heavy_groups(cluster, keys):
     chance, start = random.Random(1), datetime(2025, 1, 1)
@@ -88,6 +96,19 @@ def test_frequent_sets_equal_brute_force(spark, max_basket, min_support):
     assert_same_rows(found, [(list(items), count) for items, count in counts.items() if count >= min_support])
 
 
+@pytest.mark.parametrize("max_basket, floor", [(256, 30), (4, 30), (4, 0)])
+def test_weighted_pairs_equal_brute_force(spark, max_basket, floor):
+    chance, weights = random.Random(2), Counter()
+    baskets = [chance.choices(range(22), k=chance.choice([1, 2, 3, 4, 9, 20])) for _ in range(40)]
+    for items in map(set, baskets):
+        weights.update(dict.fromkeys(combinations(sorted(items), 2), 100 // len(items)))
+    lines = frame(
+        spark, [(number, item) for number, basket in enumerate(baskets) for item in basket], "basket int, item bigint"
+    )
+    found = weighted_pairs(lines, lambda length: F.floor(100 / length), floor, max_basket)
+    assert_same_rows(found, [(*pair, weight) for pair, weight in weights.items() if weight > floor])
+
+
 @pytest.mark.parametrize("also_sold_alone", [False, True])
 def test_enormous_baskets_count_without_being_paired_up(spark, also_sold_alone):
     items = spark.range(50_000).withColumnRenamed("id", "item")
@@ -105,7 +126,8 @@ def test_components_of_a_long_chain_a_hub_and_a_ring(cluster):
 
 
 @pytest.mark.parametrize("shape", ["chain", "tangle", "early_giant", "late_giant"])
-def test_competing_batches_end_as_if_taken_one_by_one(cluster, shape):
+def test_competing_batches_end_as_if_taken_one_by_one(cluster, shape, monkeypatch):
+    monkeypatch.setattr(admission, "RANGE_ROWS", 200)
     chance = random.Random(4)
     batches = {
         number: {number, number + 1} if shape == "chain" else set(chance.sample(range(500), 2)) for number in range(300)
@@ -125,6 +147,20 @@ def test_competing_batches_end_as_if_taken_one_by_one(cluster, shape):
     assert_same_rows(beaten_batches(claims), beaten)
 
 
+@pytest.mark.parametrize("shape, partitions, walks", [("chain", 4, 1), ("chain", 200, 1), ("sent_twice", 4, 0)])
+def test_passes_over_competing_batches_do_not_grow_with_the_cluster(cluster, shape, partitions, walks):
+    cluster.conf.set("spark.sql.shuffle.partitions", partitions)
+    first = F.col("id") if shape == "chain" else F.col("id") % 150 * 2
+    incoming = cluster.range(300).select("id", F.explode(F.array(first, first + 1))).toDF("batch_id", "product_id")
+    stored = {"products": frame(cluster, [], PRODUCTS.schema)}
+    with (
+        patch.object(admission, "_settle_ranges", wraps=admission._settle_ranges) as walk,
+        patch.object(skew, "_hot_hashes", wraps=skew._hot_hashes) as scan,
+    ):
+        verdicts = judge_batches(apply_defaults(incoming, PRODUCTS), PRODUCTS, stored)
+    assert (verdicts.where("accepted").count(), walk.call_count, scan.call_count) == (150, walks, 1)
+
+
 @pytest.mark.parametrize("max_values", [10_000, 20, 0])
 def test_sigma_clipping_is_the_same_in_one_task_and_across_tasks(spark, max_values):
     chance = random.Random(5)

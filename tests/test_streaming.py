@@ -141,7 +141,7 @@ def test_a_small_batch_with_a_late_row_touches_little_of_a_long_history(spark, t
     def deliver(table: str, ids: np.ndarray, name: str) -> None:
         # Uneven gaps keep the ids from compressing to nothing.
         keys = ids * 1000 + ids**2 % 997
-        known = {"changed_at": np.zeros(len(ids), "datetime64[us]"), "product_name": keys.astype(str), "quantity": ids % 9}
+        known = {"changed_at": ids.astype("datetime64[us]"), "product_name": keys.astype(str), "quantity": ids % 9}
         schema = to_arrow_schema(SCHEMAS[table])
         columns = [keys if column.endswith("_id") else known.get(column, pa.nulls(len(ids))) for column in schema.names]
         (tmp_path / f"{table}.parquet").mkdir(exist_ok=True)
@@ -152,7 +152,8 @@ def test_a_small_batch_with_a_late_row_touches_little_of_a_long_history(spark, t
     # Vectored reads would bypass the statistics.
     session.conf.set("parquet.hadoop.vectored.io.enabled", "false")
     arriving = ["shop_order_items", "order_updates"]
-    for ids, tables in ((np.arange(400_000), [*arriving, "shop_orders", "shop_products"]), (np.array([5, 399_999]), arriving)):
+    history, late_and_recent = np.arange(400_000), np.array([5, 399_999])
+    for ids, tables in ((history, [*arriving, "shop_orders", "shop_products"]), (late_and_recent, arriving)):
         for table in tables:
             deliver(table, ids, f"{len(ids)}.parquet")
         before = bytes_moved(spark)

@@ -59,7 +59,8 @@ def test_a_resubmitted_order_may_differ_in_status_but_have_no_gap(run):
         order(11, 2, amount=10), order(12, day=DAY + timedelta(1), amount=10), order(13), order(14),
         order(15, None, amount=10), order(16, None, amount=10),
     ]
-    assert_same_rows(run("resubmitted_orders", shop_orders=orders).select("order_id", "first_order_id"), [(5, 3), (9, 3)])
+    found = run("resubmitted_orders", shop_orders=orders)
+    assert_same_rows(found.select("order_id", "first_order_id"), [(5, 3), (9, 3)])
 
 
 def test_a_repeated_line_needs_its_order_and_product_but_may_repeat_a_gap(run):
@@ -87,9 +88,14 @@ def test_unified_statuses_add_up_and_null_stays_apart(run):
 def test_equal_customers_get_equal_scores_by_how_many_are_strictly_worse(run):
     sales = [(1, 0, 50), (1, 9, None), (2, 0, 20), (3, 5, 20), (4, 7, None), (5, 9, -1), (77, -30, 9)]
     orders = [order(key, buyer, DAY - timedelta(ago), amount) for key, (buyer, ago, amount) in enumerate(sales)]
-    found = run("customer_rfm_scores", shop_customers=map(customer, range(1, 7)), shop_orders=[*orders, order(9, 6, None)])
+    orders.append(order(9, 6, None))
+    found = run("customer_rfm_scores", shop_customers=map(customer, range(1, 7)), shop_orders=orders)
     expected = [
-        (1, 0, 2, 50, 4, 5, 5), (2, 0, 1, 20, 4, 1, 3), (3, 5, 1, 20, 3, 1, 3), (4, 7, 1, 0, 2, 1, 2), (5, 9, 1, -1, 1, 1, 1)
+        (1, 0, 2, 50, 4, 5, 5),
+        (2, 0, 1, 20, 4, 1, 3),
+        (3, 5, 1, 20, 3, 1, 3),
+        (4, 7, 1, 0, 2, 1, 2),
+        (5, 9, 1, -1, 1, 1, 1),
     ]
     assert_same_rows(found, expected)
 
@@ -118,7 +124,8 @@ def test_stock_cover_counts_day_90_but_not_day_91(run):
     products = [{"product_id": key, "stock_qty": stock} for key, stock in enumerate([10, -5, None, 10, 10], 1)]
     lines = [line(key, *sale) for key, sale in enumerate(sold)]
     found = run("stock_cover", shop_products=products, shop_orders=orders, shop_order_items=lines)
-    assert_same_rows(found, [(1, 10, 3, 300.0), (2, -5, 4, 0.0), (3, None, 4, None), (4, 10, -1, None), (5, 10, 0, None)])
+    expected = [(1, 10, 3, 300.0), (2, -5, 4, 0.0), (3, None, 4, None), (4, 10, -1, None), (5, 10, 0, None)]
+    assert_same_rows(found, expected)
 
 
 def test_growth_runs_through_months_without_orders(run):
@@ -137,7 +144,10 @@ def test_growth_runs_through_months_without_orders(run):
 
 def test_displayed_prices_and_dates_are_read_only_in_their_exact_forms(run):
     cases = [
-        (("\tRed \r\n lamp ", " DÉCOR ", "₹1,240.5", "29/02/2024", 5.0), ("Red lamp", "décor", "1240.50", date(2024, 2, 29), 5.0)),
+        (
+            ("\tRed \r\n lamp ", " DÉCOR ", "₹1,240.5", "29/02/2024", 5.0),
+            ("Red lamp", "décor", "1240.50", date(2024, 2, 29), 5.0),
+        ),
         ((" ", "", " Rs.  780 ", " 2024-03-31", 1.0), (None, None, "780", DAY, 1.0)),
         ((None, None, "1.005", "29/02/2023", 5.01), (None,) * 5),
         ((None, None, "10 - 20", "2024-3-31", 0.99), (None,) * 5),
@@ -158,7 +168,8 @@ def test_gaps_are_filled_from_the_exact_category_or_else_the_whole_table(run):
         ("A", 6.0, 10.0, ""), ("A", 6.0, 30.0, ""), (None, 5.0, 30.0, ""), (None, 4.0, 50.0, "S"),
     ]
     names = "category", "rating", "initial_price", "sizes"
-    assert_same_rows(run("impute_by_category", listings=[dict(zip(names, row)) for row in given]).select(*names), expected)
+    found = run("impute_by_category", listings=[dict(zip(names, row)) for row in given])
+    assert_same_rows(found.select(*names), expected)
 
 
 def test_a_gap_conflicts_with_a_value_but_not_with_nan(run):

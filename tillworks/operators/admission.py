@@ -170,7 +170,8 @@ def _fail(rows: DataFrame, condition: Column, outcome: str) -> DataFrame:
 def _contested(claims: DataFrame, hot: HotValues) -> DataFrame:
     """The claims that several batches make, each with the ``earliest`` of those batches."""
     spans = claims.groupBy("claim").agg(F.min("batch_id").alias("earliest"), F.max("batch_id").alias("latest"))
-    return lookup_summary(claims, spans.where(F.col("earliest") < F.col("latest")).drop("latest"), "claim", "inner", hot)
+    shared = spans.where(F.col("earliest") < F.col("latest")).drop("latest")
+    return lookup_summary(claims, shared, "claim", "inner", hot)
 
 
 def _settle_plain_cases(contested: DataFrame, hot: HotValues) -> DataFrame:

@@ -40,7 +40,8 @@ class StatusHistory:
 
     def __init__(self, spark: SparkSession, path: str):
         self.log = ChangeLog(spark, f"{path}/history", StructType.fromDDL(_RUNS), ["order_id"])
-        self._updates = ChangeLog(spark, f"{path}/updates", StructType.fromDDL(_UPDATES), ["order_id"], append_only=True)
+        schema = StructType.fromDDL(_UPDATES)
+        self._updates = ChangeLog(spark, f"{path}/updates", schema, ["order_id"], append_only=True)
 
     def read(self) -> DataFrame:
         """The stored runs of all orders."""

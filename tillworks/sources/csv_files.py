@@ -146,7 +146,8 @@ def _describe_blocks(lines: DataFrame) -> DataFrame:
     opens, stays_open, place = F.col("opens"), F.col("stays_open"), F.col("place")
     decisive_place = F.when(opens == stays_open, place)
     # Most lines do nothing to the quoting. They are counted where they are read; only the others' flags are shuffled.
-    marks = lines.groupBy("file", "block", opens, stays_open, "closes", F.when(opens | ~stays_open, place).alias("at")).agg(
+    own_place = F.when(opens | ~stays_open, place).alias("at")
+    marks = lines.groupBy("file", "block", opens, stays_open, "closes", own_place).agg(
         F.count("*").alias("lines"), F.min(place).alias("place")
     )
     hopeful = _opening_only_if_closed(marks, Window.partitionBy("file", "block").orderBy(place.desc()), at_the_end=True)
@@ -162,7 +163,7 @@ def _describe_blocks(lines: DataFrame) -> DataFrame:
     )
     late_reversals = F.filter("reversals", lambda at: at > F.coalesce("decided_at", F.lit(-1)))
     is_reversed = F.size(late_reversals) % 2 == 1
-    # A whole block acts on the quoting just as a single line does, but ends inside quotes only if a later one closes them.
+    # A whole block acts on the quoting as a single line does, but ends inside quotes only if a later one closes them.
     later = Window.partitionBy("file").orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     gets_closed = F.coalesce(F.last("closes", ignorenulls=True).over(later), F.lit(False))
     effects = {

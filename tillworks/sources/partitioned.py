@@ -1,6 +1,6 @@
 """Small summary tables, as plain Parquet folders that a job changes in place, partition by partition.
 
-Overwriting partitions is not atomic, and a correction reads the very rows it replaces. New contents are therefore staged
+Overwriting partitions is not atomic, and a change reads the very rows it replaces. New contents are therefore staged
 and noted as pending before they are copied over the old ones. A run that stops during the copy is finished by the
 next one, so nothing is lost and tables that change together stay in step. There must be one writer at a time.
 """
@@ -12,7 +12,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 

@@ -26,7 +26,7 @@ def start_revenue_by_status(
 ) -> StreamingQuery:
     """Keep orders and revenue per status current in ``<output_dir>/revenue_by_status``, moving orders as they change.
 
-    Each batch is merged into a table of the orders' latest updates, and the stored totals are corrected by what changed.
+    Each batch is merged into a table of the orders' latest updates, and the totals are corrected by what changed.
     A batch reads only the id ranges of its own orders, and a replay finds nothing newer.
     """
     no_orders = empty_table(spark, ORDER_UPDATES).select("order_id", "status", "total_amount")

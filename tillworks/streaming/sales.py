@@ -57,7 +57,8 @@ def start_top_products(
     # Wrapped in a struct, the null name joins like any other. Its hash lets the table be sorted and searched.
     schema = StructType.fromDDL("name struct<product_name: string>, name_hash bigint, units_sold bigint")
     totals = ChangeLog(spark, f"{output_dir}/units", schema, ["name", "name_hash"])
-    names = products.select("product_id", F.struct("product_name").alias("name"), F.xxhash64("product_name").alias("name_hash"))
+    names = products.select("product_id", F.struct("product_name").alias("name"))
+    names = names.withColumn("name_hash", F.xxhash64("name"))
     columns = "name.product_name", "units_sold"
 
     def added_up(units: DataFrame) -> DataFrame:
@@ -82,7 +83,8 @@ def start_top_products(
             listed = read_top_products(spark, output_dir).drop("sales_rank")
             publish(_contenders(totals.change(batch_id).select(*columns), listed))
 
-    return runner.start(runner.arriving_files(spark, source, ORDER_ITEMS.schema, options), on_batch, output_dir, options)
+    stream = runner.arriving_files(spark, source, ORDER_ITEMS.schema, options)
+    return runner.start(stream, on_batch, output_dir, options)
 
 
 def read_top_products(spark: SparkSession, output_dir: str) -> DataFrame:
