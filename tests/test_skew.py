@@ -50,6 +50,11 @@ def test_lookup_spreads_hot_and_null_keys_and_loses_nothing(cluster, how):
     assert largest_task_share(joined) < 0.3
 
 
+def test_lookup_matches_a_hot_key_of_a_narrower_type(cluster):
+    rows = cluster.range(600, numPartitions=8).select(F.lit(7).alias("id"))
+    assert joins.lookup(rows, cluster.range(10), "id").count() == 600
+
+
 def test_a_few_rows_read_only_their_key_range_of_a_large_table(spark, capsys):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "10000")

@@ -48,7 +48,8 @@ def lookup(
     if is_small(known.table if known else origin):
         # Spark broadcasts the left side only of an inner join; for the others it would shuffle all of a large table.
         return rows.join(table if how == "inner" else narrowed_to(origin, table, *keys), keys, how)
-    if fits_broadcast(table):
+    # Equal keys of different types hash differently, and so could not be given the same salts.
+    if fits_broadcast(table) or rows.select(*keys).dtypes != table.select(*keys).dtypes:
         return rows.join(table, keys, how)
     is_hot = known.test(*keys) if known else hot_key_test(origin, keys)
     if is_hot is None:
