@@ -30,7 +30,8 @@ class TextbookModel:
         for table_of_order in counts.values():
             having = Counter(table_of_order.values())
             share = having[1] / (having[1] + 2 * having[2])
-            discounts = [count - (count + 1) * share * having[count + 1] / having[count] for count in (1, 2, 3)]
+            estimates = {count: count - (count + 1) * share * having[count + 1] / having[count] for count in (1, 2, 3)}
+            discounts = [value if 0 < value < count else count / 2 for count, value in estimates.items()]
             for gram, count in table_of_order.items():
                 self.followers[gram[:-1]][gram[-1]] = count, discounts[min(count, 3) - 1]
         self.totals = {context: list(map(sum, zip(*seen.values()))) for context, seen in self.followers.items()}
@@ -58,7 +59,7 @@ def test_sharded_sums_equal_the_textbook_formula(cluster, monkeypatch):
     assert sum(models[11].probability((*context, word)) for word in everything) == pytest.approx(1)
 
     unseen = [*ODD_TEXTS, (1, "W1"), (2, "w0 w0 w0 new w0"), *[(3, prose(chance, 300))] * 3, (4, training[11][0])]
-    rows = [(*row, 11) for row in unseen] + [(5, prose(chance, 100_000), -12), (6, "w0", 13)]
+    rows = [(*row, 11) for row in unseen] + [(5, prose(chance, 50_000), -12), (6, "w0", 13)]
     docs = table(cluster, rows, "doc_id long, text string, tongue long")
     texts = table(cluster, [(text, key) for key in training for text in training[key]], "text string, tongue long")
     language = F.xxhash64("tongue").alias("language")

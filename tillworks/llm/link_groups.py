@@ -11,15 +11,16 @@ from tillworks.sources.scratch import materialize
 
 
 def with_component_ids(nodes: DataFrame, roots: DataFrame) -> DataFrame:
-    """Add to each ``node`` the smallest ``least_id`` of its connected component, as ``component_id``.
+    """Add to each ``node`` the ``root`` of its component, and the smallest ``least_id`` there as ``component_id``.
 
     ``nodes`` is a stored table, and ``roots`` is what ``connected_components`` gives for the links between them.
     """
     everyone = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
     linked = materialize(everyone.join(nodes.select("node", "least_id"), "node"))
     names = materialize(linked.groupBy("root").agg(F.min("least_id").alias("component_id")))
-    named = lookup(linked, names, "root").select("node", "component_id")
-    return nodes.join(named, "node", "left").withColumn("component_id", F.coalesce("component_id", "least_id"))
+    named = nodes.join(lookup(linked, names, "root").drop("least_id"), "node", "left")
+    alone = {"root": F.coalesce("root", "node"), "component_id": F.coalesce("component_id", "least_id")}
+    return named.withColumns(alone)
 
 
 def least_reachable(size: int, one: np.ndarray, other: np.ndarray) -> np.ndarray:

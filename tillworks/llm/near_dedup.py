@@ -50,9 +50,15 @@ def near_duplicate_groups(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, banding: Banding = Banding()
 ) -> DataFrame:
-    """The rows of ``docs`` that ``near_duplicate_groups`` keeps, with all their columns. Repeated rows come once."""
-    kept = _grouped(docs, shingle_words, threshold, banding).where("kept")
-    picks = kept.groupBy("key").agg(F.count("*").alias("n_rows"), F.lit(1).alias("copies"))
+    """One row of each group of ``near_duplicate_groups``, with all its columns.
+
+    It has the group's smallest id; among several such rows, the hash of the text decides. Repeated rows come once.
+    """
+    kept = _grouped(docs, shingle_words, threshold, banding).where("kept").groupBy("key", "root").count()
+    # A text without words has no root, and is a group of its own.
+    groups = kept.groupBy("root", F.when(F.col("root").isNull(), F.col("key")))
+    first = groups.agg(F.min(F.struct("key", F.col("count").alias("n_rows"))).alias("first"))
+    picks = first.select("first.*", F.lit(1).alias("copies"))
     return pick_rows(docs, row_key(docs), picks)
 
 
@@ -78,7 +84,7 @@ def _grouped(docs: DataFrame, shingle_words: int, threshold: float, banding: Ban
     ])
     roots = connect_stars(edges, sets, Fraction(threshold).limit_denominator(10_000))
 
-    named = materialize(with_component_ids(nodes, roots).select("set_digest", "component_id"))
+    named = materialize(with_component_ids(nodes, roots).select("set_digest", "root", "component_id"))
     component_id = F.coalesce("component_id", "key.doc_id")
     return lookup(sketches.drop("buckets"), named, "set_digest", "left").withColumns({
         "component_id": component_id, "kept": component_id.eqNullSafe(F.col("key.doc_id")),
