@@ -10,7 +10,7 @@ import atexit
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager, suppress
 from contextvars import ContextVar
 from functools import wraps
@@ -19,12 +19,14 @@ from typing import ParamSpec
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.session import is_local
+from tillworks.session import is_local, session_settings
 from tillworks.sources.files import hadoop_path
-from tillworks.sources.tables import write_table
+from tillworks.sources.tables import Tables, write_table
 
 P = ParamSpec("P")
 
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _own_folders: dict[str, str] = {}
 _lock = threading.Lock()
 _scope: ContextVar[list[ScratchTable]] = ContextVar("scratch_scope")
@@ -78,12 +80,15 @@ def scratch_scope() -> Iterator[list[ScratchTable]]:
 
 
 def frees_scratch(build: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
-    """Make a function discard the scratch tables that it made, except those that its result reads."""
+    """Make a function discard the scratch tables that it made, except those that its result reads.
+
+    The shuffle files of each of its steps go as soon as that step has ended, not whenever the JVM collects garbage.
+    """
 
     @wraps(build)
     def tidy(*arguments: P.args, **keywords: P.kwargs) -> DataFrame:
         outer = _scope.get([])
-        with scratch_scope() as tables:
+        with scratch_scope() as tables, session_settings(_session_of(*arguments, *keywords.values()), _FREE_SHUFFLES):
             result = build(*arguments, **keywords)
             needed = _folders_read(result)
             outer.extend(table for table in tables if table.path in needed)
@@ -93,6 +98,12 @@ def frees_scratch(build: Callable[P, DataFrame]) -> Callable[P, DataFrame]:
     return tidy
 
 
+def _session_of(first: SparkSession | DataFrame | Tables, *others: object) -> SparkSession:
+    if isinstance(first, (SparkSession, DataFrame)):
+        return first if isinstance(first, SparkSession) else first.sparkSession
+    return _session_of(*(first.values() if isinstance(first, Mapping) else others))
+
+
 def _folders_read(rows: DataFrame) -> set[str]:
     """The paths of all file tables in a plan and its subqueries. This runs no job."""
     plan = rows._jdf.queryExecution().analyzed()
