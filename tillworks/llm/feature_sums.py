@@ -28,7 +28,8 @@ from tillworks.llm.shipping import ship_library
 from tillworks.operators.joins import lookup
 from tillworks.sources.scratch import materialize
 
-MAX_FREQUENT = 1 << 20
+# So many features and their weights take 32 MiB.
+MAX_FREQUENT = 1 << 21
 # The weight that stands for 1.
 WEIGHT_UNIT = 1 << 30
 
@@ -81,6 +82,7 @@ def sum_weights(
 
     added = StructType.fromDDL(f"{measures}, n_found long, weight long, rare array<long>")
     partial = materialize(docs.mapInArrow(add_frequent, StructType([*docs.drop("text").schema, *added])))
+    shared.destroy()
     summed = lookup(partial.drop("rare"), materialize(_rare_sums(partial, table)), "key", "left")
     totals = {
         "n_found": F.col("n_found") + F.zeroifnull("n_rare"),
@@ -93,15 +95,21 @@ def _frequent(table: DataFrame) -> pd.Series:
     """The weights of the most used features, by feature. They are counted before they are fetched."""
     level = F.floor(4 * F.log2("uses"))
     sizes = dict(table.groupBy(level).count().collect())
-    fitting = [low for low in sizes if sum(size for at, size in sizes.items() if at >= low) <= MAX_FREQUENT]
-    rows = table.where(level.isin(fitting)).select("feature", "weight").toArrow()
+    room, is_frequent = MAX_FREQUENT, F.lit(True)
+    for at, size in sorted(sizes.items(), reverse=True):
+        if size > room:
+            # Features are hashes, so a range of them is the share of this level that still fits.
+            is_frequent = (level > at) | ((level == at) & (F.col("feature") < (room << 64) // size - (1 << 63)))
+            break
+        room -= size
+    rows = table.where(is_frequent).select("feature", "weight").toArrow()[:MAX_FREQUENT]
     return pd.Series(rows["weight"].to_numpy(), rows["feature"].to_numpy(), np.int64)
 
 
 def _rare_sums(partial: DataFrame, table: DataFrame) -> DataFrame:
     """For each key, the number and weight of its rare features in the table, counted once for repeated rows."""
     asked = partial.select("key.*", F.explode("rare").alias("feature"))
-    # A rare feature is hot if its document has many copies. This join feeds no aggregate on its key, so Spark splits it.
+    # A rare feature is hot if its text has many copies. No aggregate on its key follows, so Spark can split this join.
     found = asked.join(table, "feature").select("doc_id", "digest", "weight")
     # Every row also sends one null weight, which counts the rows that share a key.
     sums = found.unionByName(partial.select("key.*"), allowMissingColumns=True).groupBy("doc_id", "digest").agg(
