@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm import kneser_ney
 from tillworks.llm.documents import row_key
-from tillworks.operators.joins import lookup
+from tillworks.operators.joins import lookup, lookup_summary
 from tillworks.operators.ordered import first_per_group
 from tillworks.sources.scratch import frees_scratch, materialize
 
@@ -82,5 +82,9 @@ def _verdicts(docs: DataFrame, trusted: DataFrame, settings: QualitySettings) ->
 def _training_sample(texts: DataFrame, trusted: DataFrame, size: int) -> DataFrame:
     """The ``digest`` of each language's first trusted texts in the order of those digests."""
     ids = trusted.select("doc_id").where(F.col("doc_id").isNotNull())
-    candidates = texts.select("key.*", "language").join(ids, "doc_id", "left_semi").select("language", "digest")
-    return materialize(first_per_group(candidates.distinct(), ["language"], ["digest"], size, "rank").select("digest"))
+    listed = texts.select("key.*", "language").join(ids, "doc_id", "left_semi")
+    candidates = materialize(listed.select("language", "digest").distinct())
+    # Digests are spread evenly, so the first ones lie in a known range, and no task need rank a whole language.
+    counted = lookup_summary(candidates, candidates.groupBy("language").count(), "language")
+    early = counted.where((F.col("digest") / 2.0 ** 64 + 0.5) * F.col("count") < size + 8 * math.sqrt(size) + 16)
+    return materialize(first_per_group(early, ["language"], ["digest"], size, "rank").select("digest"))
