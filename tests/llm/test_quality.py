@@ -95,7 +95,8 @@ def test_each_language_has_its_own_threshold_and_odd_rows_their_verdicts(spark):
     settings = QualitySettings(order=2, max_training_docs=25)
     assert_same_rows(own_columns(drop_low_quality(docs, trusted, settings)), good)
 
-    scores = score_quality(docs, trusted, QualitySettings(order=1, max_training_docs=25, quantile=0.5, tolerance=1))
+    better_half = QualitySettings(order=1, max_training_docs=25, quantile=0.5, tolerance=1, token_spread=0)
+    scores = score_quality(docs, trusted, better_half)
     judged = scores.where("lang IS NULL AND n_tokens > 1").distinct().toPandas()
     unseen = judged.groupby("trained_on").kept.agg(["size", "sum"])
     assert unseen.loc[True, "size"] == 25 and unseen.loc[False, "sum"] == pytest.approx(18, abs=1)

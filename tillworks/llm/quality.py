@@ -23,14 +23,17 @@ class QualitySettings:
     """How the models are trained and where the line is drawn.
 
     A language's model of n-grams up to ``order`` learns from at most ``max_training_docs`` whole trusted texts, chosen
-    by hash. Its threshold is ``tolerance`` times the ``quantile`` of its documents' perplexities. The defaults reject
-    outliers only, so a clean corpus loses next to nothing. A tolerance of 1 keeps a fixed share instead.
+    by hash. Its threshold is ``tolerance`` times the ``quantile`` of its documents' perplexities. A mean over few
+    tokens is uncertain, so a text may exceed that by ``token_spread`` decades divided by the square root of its tokens.
+    The defaults reject outliers only, and a clean corpus loses next to nothing. A tolerance of 1 and a spread of 0 keep
+    a fixed share instead.
     """
 
     order: int = 3
     max_training_docs: int = 1000
     quantile: float = 0.6
     tolerance: float = 3.0
+    token_spread: float = 1.5
 
 
 @frees_scratch
@@ -38,7 +41,7 @@ def score_quality(docs: DataFrame, trusted: DataFrame, settings: QualitySettings
     """For each row of ``docs`` (``doc_id``, ``text``, ``lang``): its perplexity and whether it is good enough.
 
     ``trusted`` lists the ``doc_id`` of documents known to be good. The result has ``doc_id``, ``lang``, ``n_tokens``,
-    ``perplexity``, the language's ``threshold``, ``trained_on`` and ``kept``. Quantiles are exact, over every distinct
+    ``perplexity``, its ``threshold``, ``trained_on`` and ``kept``. Quantiles are exact, over every distinct
     text of the language that the model was not trained on, so a flood of copies cannot move them.
 
     - Texts are scored whole. One that is null, empty or blank has the end mark as its only token and is rejected.
@@ -72,10 +75,11 @@ def _verdicts(docs: DataFrame, trusted: DataFrame, settings: QualitySettings) ->
     unseen = scored.where(has_words & ~F.col("trained_on")).select("language", "digest", step.alias("step")).distinct()
     limit = F.percentile("step", settings.quantile) + math.log10(settings.tolerance) * _STEPS_PER_DECADE
     limits = materialize(unseen.groupBy("language").agg(F.floor(limit).alias("limit")))
+    own_limit = F.col("limit") + F.floor(settings.token_spread * _STEPS_PER_DECADE / F.sqrt("n_tokens"))
     return lookup(scored, limits, "language", "left").withColumns({
         "perplexity": F.pow(10, "surprise"),
-        "threshold": F.pow(10, (F.col("limit") + 1) / _STEPS_PER_DECADE),
-        "kept": has_words & F.coalesce(step <= F.col("limit"), F.lit(True)),
+        "threshold": F.pow(10, (own_limit + 1) / _STEPS_PER_DECADE),
+        "kept": has_words & F.coalesce(step <= own_limit, F.lit(True)),
     })
 
 
