@@ -45,7 +45,7 @@ def test_signatures_agree_as_often_as_sets_overlap_however_sparse_the_bins(size)
 
 
 def test_drifting_copies_and_hot_groups_equal_brute_force(cluster, monkeypatch):
-    monkeypatch.setattr(star_links, "BLOCK_SHINGLES", 3000)
+    monkeypatch.setattr(star_links, "MAX_BLOCK_SHINGLES", 3000)
     chance = random.Random(1)
     original, drifting = prose(chance, 200), [prose(chance, 200)]
     for _ in range(25):
@@ -57,7 +57,7 @@ def test_drifting_copies_and_hot_groups_equal_brute_force(cluster, monkeypatch):
 
 
 def test_members_link_although_their_centre_is_like_neither(spark, monkeypatch):
-    monkeypatch.setattr(star_links, "BLOCK_SHINGLES", 3000)
+    monkeypatch.setattr(star_links, "MAX_BLOCK_SHINGLES", 3000)
     passage = list(range(150))
     sets = {node: [*passage, *range(1000 * node, 1000 * node + 35)] for node in range(1, 300)}
     sets |= {300: sets[7][:-2], 301: sets[1][:-30], 302: sets[1][:-30][25:]}
@@ -96,7 +96,12 @@ def test_odd_rows(spark):
     docs, expected = table(spark, rows), brute_force(rows, 5)
     assert [row[2] for row in expected[-8:]] == [1, 1, 3, 4, 5, 6, 6, 8]
     assert_same_rows(near_duplicate_groups(docs), expected)
-    assert_same_rows(own_columns(drop_near_duplicates(docs)), {row for row, found in zip(rows, expected) if found[3]})
+
+    tied = [(None, "no id at all"), (None, "NO ID AT ALL"), (20, "the same id"), (20, "THE SAME ID")]
+    staying = own_columns(drop_near_duplicates(table(spark, rows + tied)))
+    assert_same_rows([(key,) for key, text in staying if (key, text) in tied], [(None,), (20,)])
+    kept = {row for row, found in zip(rows, expected) if found[3]}
+    assert_same_rows([row for row in staying if row not in tied], kept)
 
 
 def test_an_empty_table(spark):

@@ -20,11 +20,12 @@ from tillworks.llm.arrays import ranges
 from tillworks.llm.link_groups import least_reachable
 from tillworks.operators.components import connected_components
 from tillworks.operators.joins import lookup
+from tillworks.session import shuffle_partitions
 from tillworks.sources.scratch import materialize
 
-# A task searches one block of a star's members for those of another. A block has about this many shingles, where a
-# member counts for some more than it has, so that it has a thousand members at most.
-BLOCK_SHINGLES = 1 << 18
+# A task searches one block of a star's members for those of another. Within these limits, a block has half a task's
+# share of all differences. A member counts for more shingles than it has, so no block has over a thousand members.
+MIN_BLOCK_SHINGLES, MAX_BLOCK_SHINGLES = 1 << 15, 1 << 18
 _MEMBER_SHINGLES = 256
 
 
@@ -43,7 +44,10 @@ def connect_stars(edges: DataFrame, sets: DataFrame, threshold: Fraction) -> Dat
     ))
     roots = connected_components(spokes.where("is_link").select("node", "centre"))
 
-    tiles = _tiles(_unsettled(spokes, roots), threshold).groupBy("centre", "asking_block", "block")
+    share = spokes.agg(F.zeroifnull(_load(F.lit(True)))).first()[0] // shuffle_partitions(edges.sparkSession)
+    block_size = min(max(share // 2, MIN_BLOCK_SHINGLES), MAX_BLOCK_SHINGLES)
+    members = _unsettled(spokes, roots, block_size)
+    tiles = _tiles(members, threshold, block_size).groupBy("centre", "asking_block", "block")
     missed = materialize(tiles.applyInArrow(lambda tile: _search_tile(tile, threshold), "node long, root long"))
     return roots if missed.isEmpty() else connected_components(roots.union(missed))
 
@@ -54,24 +58,27 @@ def _slack(sizes, distance, threshold: Fraction):
     return sizes * (whole - part) - distance * (whole + part)
 
 
-def _unsettled(spokes: DataFrame, roots: DataFrame) -> DataFrame:
+def _unsettled(spokes: DataFrame, roots: DataFrame, block_size: int) -> DataFrame:
     """The members of stars that span several groups. A ``stray`` is outside the group of the star's centre."""
     members = spokes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     stars = members.groupBy("centre").agg(
         (F.min("root") < F.max("root")).alias("is_open"),
         F.coalesce(F.max(F.when(F.col("is_link"), F.col("root"))), F.min("root")).alias("home"),
-        _n_blocks(F.lit(True)).alias("n_blocks"),
+        _n_blocks(F.lit(True), block_size).alias("n_blocks"),
     )
     unsettled = lookup(members, materialize(stars.where("is_open")), "centre", keys_from=spokes)
     return materialize(unsettled.withColumn("stray", F.col("root") != F.col("home")).drop("is_open", "is_link", "home"))
 
 
-def _n_blocks(counted: Column) -> Column:
-    load = F.sum(F.when(counted, F.col("distance") + _MEMBER_SHINGLES).otherwise(0))
-    return F.least(F.ceil(load / BLOCK_SHINGLES), F.count_if(counted))
+def _load(counted: Column) -> Column:
+    return F.sum(F.when(counted, F.col("distance") + _MEMBER_SHINGLES).otherwise(0))
 
 
-def _tiles(members: DataFrame, threshold: Fraction) -> DataFrame:
+def _n_blocks(counted: Column, block_size: int) -> Column:
+    return F.least(F.ceil(_load(counted) / block_size), F.count_if(counted))
+
+
+def _tiles(members: DataFrame, threshold: Fraction, block_size: int) -> DataFrame:
     """Each star's asking members and all its members, once for each pair of blocks that they are in.
 
     A missing link has a stray at one end. It also has a ``roomy`` end: shingles in which a member alone differs from
@@ -84,7 +91,7 @@ def _tiles(members: DataFrame, threshold: Fraction) -> DataFrame:
     roomy = _slack(F.col("size"), F.zeroifnull("n_own"), threshold) >= 0
     judged = members.join(materialize(own), ["centre", "node"], "left").withColumn("roomy", roomy)
 
-    by_strays, by_room = (_n_blocks(F.col(kind)) for kind in ("stray", "roomy"))
+    by_strays, by_room = (_n_blocks(F.col(kind), block_size) for kind in ("stray", "roomy"))
     plans = judged.groupBy("centre").agg(
         (by_strays <= by_room).alias("strays_ask"), F.least(by_strays, by_room).alias("n_asking")
     )
