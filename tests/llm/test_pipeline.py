@@ -6,11 +6,12 @@ import random
 from collections import Counter
 from pathlib import Path
 
+import pytest
 from pyspark.sql.types import StructType
 
 import corpus_pipeline
-from tests.llm.support import CLASHING, DOCUMENTS, ODD_TEXTS, own_columns, prose, words_of
-from tests.support import write_file
+from tests.llm.support import CLASHING, DOCUMENTS, ODD_TEXTS, own_columns, prose, table, words_of
+from tests.support import assert_same_rows, write_file
 from tillworks.sources.scratch import materialize, scratch_scope
 
 
@@ -47,13 +48,27 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path, monkeypatc
     given, good, shortened, unique, mixed = (Counter(row[0] for row in stage) for stage in (rows, *kept))
     assert given - good == Counter([100, None, 9001, 9002, 9003])
     assert shortened == good and [row[0] for row in kept[1] if footer in row[1]] == [99]
-    assert all(n_chars == len(text) for _, text, _, _, n_chars in kept[1])
+    assert all(n_chars == (len(text) if key in range(90, 99) else None) for key, text, _, _, n_chars in kept[1])
     assert shortened - unique == Counter([101, 102, 9006])
-    assert set(kept[3]) <= set(kept[2]) and max(mixed.values()) == 2
+    assert set(kept[3]) <= set(kept[2]) and max(Counter(kept[3]).values()) == 2
     assert all(mixed[key] == 2 for key, text, _, source, _ in kept[2] if source == "a" and words_of(text))
     assert Counter(piece.doc_id for piece in pieces if piece.piece == 0) == mixed
     assert all(len(piece.ids) == 4 * piece.length and piece.offset + piece.length <= 2048 for piece in pieces)
 
 
+@pytest.mark.parametrize(
+    "stage, ids",
+    [
+        (corpus_pipeline.dedup_lines, [1, 2, None, 3, 3]),
+        (corpus_pipeline.dedup_documents, [1, 2, None, 3]),
+        (corpus_pipeline.mix_sources, [3, 3, 3]),
+        (corpus_pipeline.pack_sequences, [1, 2, None, 3, 3]),
+    ],
+)
+def test_later_stages_take_rows_that_the_first_would_have_dropped(spark, tmp_path, stage, ids):
+    rows = [(key, text, None, None, None) for key, text in [(1, None), (2, ""), (None, " "), (3, "a b"), (3, "a b")]]
+    assert_same_rows(stage(spark, table(spark, rows, DOCUMENTS), str(tmp_path)).select("doc_id"), zip(ids))
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], range(0))).collect() == []

@@ -63,10 +63,19 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     )
 
 
-def drop_repeated_lines(docs: DataFrame, min_length: int = 40, min_documents: int = 5) -> DataFrame:
-    """All rows and columns of ``docs``, without the lines that ``keep_bitmaps`` drops. A null text stays null."""
+def drop_repeated_lines(
+    docs: DataFrame, min_length: int = 40, min_documents: int = 5, length_column: str = "n_chars"
+) -> DataFrame:
+    """All rows and columns of ``docs``, without the lines that ``keep_bitmaps`` drops. A null text stays null.
+
+    Where a text has changed, the ``length_column``, if there is one, is counted anew.
+    """
     applied = apply_bitmaps(docs, keep_bitmaps(docs, min_length, min_documents))
-    return applied.select(F.col("row").withField("text", F.col("kept_text")).alias("row")).select("row.*")
+    row = F.col("row").withField("text", F.col("kept_text"))
+    if length_column in docs.columns:
+        length = F.when(F.col("n_dropped") > 0, F.length("kept_text")).otherwise(F.col("row")[length_column])
+        row = row.withField(length_column, length)
+    return applied.select(row.alias("row")).select("row.*")
 
 
 def _lines(text: Column) -> Column:
