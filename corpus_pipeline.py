@@ -1,7 +1,13 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes a session, the documents that the stage before it kept, and the data folder. All but the last return the
-columns that they were given. This module belongs to ``tillworks.llm``, whose operators say how odd rows are treated.
+columns that they were given, extra ones included, whatever their names. This module belongs to ``tillworks.llm``.
+
+In every stage, texts of any length are taken whole, a null language or source is one of its own, a row with a null id
+is a document like any other, and an empty table gives an empty table. A text that is null or has no words is dropped by
+the quality filter and by the mix, passes both dedup stages unchanged, and is packed as the end token alone. Repeated
+rows are all judged alike, become one row in the near dedup, and count each for itself in the mix and in the packing.
+Each operator's docstring says how it breaks ties.
 """
 
 from __future__ import annotations
@@ -26,9 +32,8 @@ def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop long lines that five or more documents share from all but one, and count ``n_chars`` anew. All rows stay."""
-    shortened = drop_repeated_lines(docs, min_length=40, min_documents=5)
-    return shortened.withColumn("n_chars", F.length("text").cast("long"))
+    """Drop long lines that five or more documents share from all but one, and correct ``n_chars``. All rows stay."""
+    return drop_repeated_lines(docs, min_length=40, min_documents=5)
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
