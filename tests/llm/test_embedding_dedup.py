@@ -3,6 +3,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tests.llm.support import least_ids, table
@@ -39,11 +40,15 @@ def test_recall_against_brute_force_beside_a_dense_group_and_a_flood_of_copies(c
     assert (result.kept == (result.vec_id == result.component_id)).all()
 
 
-def test_recall_on_the_sample(spark, sample_data):
-    stored = pq.read_table(sample_data / "sf0.1" / "embeddings.parquet").sort_by("vec_id")
-    there = true_links(np.array(stored["embedding"].to_pylist()), stored["label"].to_numpy()).sum(axis=1)
-    found = queries.embedding_duplicates(spark, str(sample_data / "sf0.1")).toPandas().sort_values("vec_id").n_links
-    assert (found <= there).all() and found.sum() >= 0.97 * there.sum()
+def test_the_query_finds_noisy_copies_of_the_sample_vectors(spark, sample_data, tmp_path):
+    stored = pq.read_table(sample_data / "sf0.1" / "embeddings.parquet")
+    vectors, labels = np.array(stored["embedding"].to_pylist() * 2), np.tile(stored["label"], 2)
+    vectors = (vectors + 0.032 * np.random.default_rng(2).normal(size=vectors.shape)).astype(np.float32)
+    noisy = pa.table({"vec_id": np.arange(len(labels)), "embedding": list(vectors), "label": labels})
+    pq.write_table(noisy, tmp_path / "embeddings.parquet")
+    there = true_links(vectors.astype(float), labels).sum(axis=1)
+    found = queries.embedding_duplicates(spark, str(tmp_path)).toPandas().sort_values("vec_id").n_links
+    assert there.sum() > 1000 and (found <= there).all() and found.sum() >= 0.97 * there.sum()
 
 
 def test_odd_rows(spark):
