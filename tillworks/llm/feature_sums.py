@@ -30,6 +30,8 @@ from tillworks.sources.scratch import materialize
 
 # So many features and their weights take 32 MiB.
 MAX_FREQUENT = 1 << 21
+# Joining a feature with fewer uses costs less than sending it to every executor.
+MIN_FREQUENT_USES = 5
 # The weight that stands for 1.
 WEIGHT_UNIT = 1 << 30
 
@@ -54,7 +56,7 @@ def sum_weights(
     """Each row of ``docs`` without its text, with ``n_found`` features in the table and their ``total`` weight.
 
     ``docs`` has the columns ``text`` and ``key``, a ``documents.row_key``. ``table`` is a stored table with one row per
-    ``feature``, its ``weight`` from ``as_weight``, and its ``uses``, any positive measure of how common it is.
+    ``feature``, its ``weight`` from ``as_weight``, and its ``uses``, about how often it will be asked for.
     ``extract`` is given chunks of ``docs``, and ``measures`` is the schema of the further columns that it returns.
     """
     ship_library(docs.sparkSession)
@@ -93,8 +95,8 @@ def sum_weights(
 
 def _frequent(table: DataFrame) -> pd.Series:
     """The weights of the most used features, by feature. They are counted before they are fetched."""
-    level = F.floor(4 * F.log2("uses"))
-    sizes = dict(table.groupBy(level).count().collect())
+    common, level = table.where(F.col("uses") >= MIN_FREQUENT_USES), F.floor(4 * F.log2("uses"))
+    sizes = dict(common.groupBy(level).count().collect())
     room, is_frequent = MAX_FREQUENT, F.lit(True)
     for at, size in sorted(sizes.items(), reverse=True):
         if size > room:
@@ -102,7 +104,7 @@ def _frequent(table: DataFrame) -> pd.Series:
             is_frequent = (level > at) | ((level == at) & (F.col("feature") < (room << 64) // size - (1 << 63)))
             break
         room -= size
-    rows = table.where(is_frequent).select("feature", "weight").toArrow()[:MAX_FREQUENT]
+    rows = common.where(is_frequent).select("feature", "weight").toArrow()[:MAX_FREQUENT]
     return pd.Series(rows["weight"].to_numpy(), rows["feature"].to_numpy(), np.int64)
 
 

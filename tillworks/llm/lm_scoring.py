@@ -53,6 +53,7 @@ def score_documents(docs: DataFrame, held_out: Column, contexts: Contexts = Cont
         return Features(tokens, offsets, {"n_tokens": np.diff(offsets), "bits": bits, "n_bytes": n_bytes})
 
     scored = sum_weights(texts, vocabulary, measure, "n_tokens long, bits double, n_bytes long", _SCORED_AT_ONCE)
+    mixer.destroy()
     unknown = math.log10(SMOOTHING / (n_tokens + SMOOTHING * (n_distinct + 1)))
     return scored.select(
         "key.doc_id", "held_out", "n_tokens",
