@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import padded_matrix
@@ -45,14 +45,17 @@ def top_k_by_inner_product(vectors: DataFrame, queries: DataFrame, k: int = 5, s
     n_blocks = max(math.ceil(n_values / MAX_BLOCK_VALUES), min(n_values // MIN_BLOCK_VALUES, n_tasks), 1)
     n_query_blocks = max(math.ceil(_n_values(asking) / QUERY_BLOCK_VALUES), 1)
 
-    blocks = _dealt(rows, "block", n_blocks).groupBy("block")
+    # Blocks and tiles are few and equally heavy, so they go to the tasks in turn; hashing would pile some of them up.
+    def by_tile(side: DataFrame) -> GroupedData:
+        task = ((F.col("block").cast("long") * n_query_blocks + F.col("query_block")) % n_tasks).cast("int")
+        placed = side.withColumn("task", task).repartitionById(min(n_tasks, n_blocks * n_query_blocks), "task")
+        return placed.groupBy("task", "block", "query_block")
+
+    blocks = _dealt(rows, "block", n_blocks).repartitionById(min(n_tasks, n_blocks), "block").groupBy("block")
     layout = "block int, ids array<long>, floors array<long>, slices binary"
-    index = materialize(blocks.applyInArrow(_slice_block, layout))
-    tile = ["block", "query_block"]
-    n_tasks = min(n_tasks, 4 * n_blocks * n_query_blocks)
-    left = _repeated(index, "query_block", n_query_blocks).repartition(n_tasks, *tile)
-    right = _repeated(_dealt(asking, "query_block", n_query_blocks), "block", n_blocks).repartition(n_tasks, *tile)
-    found = left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(
+    index = _repeated(materialize(blocks.applyInArrow(_slice_block, layout)), "query_block", n_query_blocks)
+    asked = _repeated(_dealt(asking, "query_block", n_query_blocks), "block", n_blocks)
+    found = by_tile(index).cogroup(by_tile(asked)).applyInArrow(
         lambda block, wanted: _search_tile(block, wanted, k), "row long, query_id long, vec_id long, score long"
     )
     best = first_per_group(found, ["row"], [F.desc("score"), "vec_id"], k, "rank")
