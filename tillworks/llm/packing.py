@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillworks.llm.shipping import ship_library
+from tillworks.session import shuffle_partitions
 from tillworks.sources.scratch import materialize
 
 
@@ -35,7 +36,7 @@ def pack_pieces(pieces: DataFrame, max_length: int = 2048, shard_pieces: int = 1
     stored = materialize(pieces.drop("sequence_id", "offset"))
     n_shards = max(1, round(stored.count() / shard_pieces))
     length = F.when(F.col("length").between(1, max_length), F.col("length")).otherwise(0)
-    shard = F.pmod(F.xxhash64("doc_id", "piece", "length", F.spark_partition_id()), F.lit(n_shards))
+    shard = F.pmod(F.xxhash64("doc_id", "piece", "length", F.spark_partition_id()), F.lit(n_shards)).cast("int")
     dealt = stored.select(F.struct("*").alias("row"), shard.alias("shard"), length.alias("length"))
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -53,7 +54,9 @@ def pack_pieces(pieces: DataFrame, max_length: int = 2048, shard_pieces: int = 1
                 "offset": pa.array(places[:, 1], mask=lengths == 0),
             })
 
-    ordered = dealt.repartition("shard").sortWithinPartitions("shard", F.desc("length"), "row.doc_id", "row.piece")
+    # Shards go to the tasks in turn; hashing them would pile some up.
+    spread = dealt.repartitionById(min(n_shards, shuffle_partitions(pieces.sparkSession)), "shard")
+    ordered = spread.sortWithinPartitions("shard", F.desc("length"), "row.doc_id", "row.piece")
     schema = StructType([dealt.schema["row"]]).add("sequence_id", "long").add("offset", "long")
     return ordered.mapInArrow(place, schema).select("row.*", "sequence_id", "offset")
 
