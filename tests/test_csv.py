@@ -8,6 +8,8 @@ import random
 
 import pandas as pd
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -165,6 +167,13 @@ def test_cleaning_from_folder_to_folder_and_again(spark, source, tmp_path):
         clean_csv(spark, again.export_path, str(target))
 
 
+def test_models_still_work_in_a_session_that_has_cleaned_files(spark, source, tmp_path):
+    (source / "a.csv").write_text(LISTINGS)
+    clean_csv(spark, str(source), str(tmp_path / "target"))
+    examples = spark.range(2).select(F.col("id").alias("label"), array_to_vector(F.array("id")).alias("features"))
+    assert len(LogisticRegression(maxIter=1).fit(examples).transform(examples).collect()) == 2
+
+
 def test_cleaning_agrees_with_pandas(spark, source, tmp_path):
     chance = random.Random(11)
     choices = {

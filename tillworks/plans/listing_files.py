@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -54,13 +54,14 @@ def clean_csv(spark: SparkSession, source: str, target: str) -> CleaningResult:
         raise ValueError(f"cleaning into {target} would write into its own source")
 
     table = read_csv(spark, source)
-    exported = Observation()
-    cleaned = clean(table.rows, [column.column_name for column in table.columns if column.null_count])
-    counted = cleaned.observe(exported, F.count("*").alias("rows"))
+    incomplete = [column.column_name for column in table.columns if column.null_count]
+    # Stored rows are counted from their file footers. An Observation on the export would need no table, but leaves the
+    # session unserializable in Spark 4.1, which breaks the ML models that are fitted in it afterwards.
+    cleaned = materialize(clean(table.rows, incomplete))
     _, quarantine = run_together(
-        spark, [lambda: write_csv(counted, export_path), lambda: write_table(table.rejected, quarantine_path)]
+        spark, [lambda: write_csv(cleaned, export_path), lambda: write_table(table.rejected, quarantine_path)]
     )
-    rows_read, rows_exported = table.columns[0].row_count, exported.get["rows"]
+    rows_read, rows_exported = table.columns[0].row_count, cleaned.count()
     result = CleaningResult(
         export_path,
         cleaned.schema,
