@@ -13,37 +13,33 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_TEXTS, assert_close, lower_ascii, prose, table, words_of
 from tillworks.llm import context_mixing as cm
 from tillworks.llm import feature_sums, queries
+from tillworks.llm.context_counts import END, HISTORY, PRIOR_COUNT
 from tillworks.llm.lm_scoring import score_documents
 
-SMALL = cm.Contexts(orders=(1, 3), slot_bits=10)
+SMALL = cm.Contexts(orders=(1, 3))
 
 
-def decisions(text: str | None) -> list[list[tuple[list[tuple], int]]]:
+def decisions(text: str | None, contexts: cm.Contexts = SMALL) -> list[list[tuple[list[tuple], int]]]:
     """For each byte of a text and each of its bits: what every predictor counts it under, and the bit."""
-    data = cm.HISTORY + lower_ascii(text).encode() + cm.END
-    windows = np.array([int.from_bytes(data[at:at + 8], "little") for at in range(len(data) - 7)], np.uint64)
-    slots = (np.array(list(SMALL.cells(windows))) >> 4).transpose(2, 1, 0).tolist()
+    data = HISTORY + lower_ascii(text).encode() + END
     return [
         [
-            (
-                [(*slot, f"{byte:08b}"[place // 4 * 4:place]) for slot in enumerate(halves[place // 4])],
-                (byte >> (7 - place)) & 1,
-            )
+            ([(data[at - order:at], f"{byte:08b}"[:place]) for order in contexts.orders], (byte >> (7 - place)) & 1)
             for place in range(8)
         ]
-        for byte, halves in zip(data[7:], slots)
+        for at, byte in enumerate(data[len(HISTORY):], len(HISTORY))
     ]
 
 
-def bit_by_bit(text: str | None, counts: Counter) -> float:
+def bit_by_bit(text: str | None, counts: Counter, contexts: cm.Contexts = SMALL) -> float:
     """The log10 probability of a text from a plain loop over its bits."""
-    coded, total = decisions(text), 0.0
-    weights, corrections = np.full((8, 2), 0.5), defaultdict(float)
+    coded, total, n_inputs = decisions(text, contexts), 0.0, len(contexts.orders)
+    weights, corrections = np.full((8, n_inputs), 1 / n_inputs), defaultdict(float)
     for start in range(0, len(coded), cm.SEGMENT):
         next_weights, next_corrections = weights.copy(), corrections.copy()
         for byte in coded[start:start + cm.SEGMENT]:
             for gate, (nodes, bit) in enumerate(byte):
-                odds = [(counts[node, 1] + cm.PRIOR_COUNT) / (counts[node, 0] + cm.PRIOR_COUNT) for node in nodes]
+                odds = [(counts[node, 1] + PRIOR_COUNT) / (counts[node, 0] + PRIOR_COUNT) for node in nodes]
                 inputs = np.rint(np.log(odds) / cm.ODDS_UNIT).clip(-127, 127) * cm.ODDS_UNIT
                 mixed = weights[gate] @ inputs
                 step = gate, min(max(math.floor(mixed), -cm.MAP_STEPS // 2), cm.MAP_STEPS // 2 - 1)
@@ -81,6 +77,30 @@ def test_both_scores_equal_plain_loops_that_never_see_held_out_texts(cluster, mo
     assert_close([(row.doc_id, row.n_bytes, row.score) for row in result], expected, 1e-3)
 
 
+@pytest.mark.parametrize("contexts", [cm.Contexts(), cm.Contexts(orders=(7, 2))])
+def test_counts_are_added_up_over_many_blocks(cluster, monkeypatch, contexts):
+    monkeypatch.setattr(cm, "BLOCK_BYTES", 1000)
+    chance = random.Random(2)
+    rows = [*ODD_TEXTS, *[(key, prose(chance, 40)) for key in range(30)]]
+    result = score_documents(table(cluster, rows), F.col("doc_id") < 10, contexts).collect()
+    training = [text for key, text in rows if key is None or key >= 10]
+    seen = [decision for text in training for byte in decisions(text, contexts) for decision in byte]
+    counts = Counter((node, bit) for nodes, bit in seen for node in nodes)
+    expected = [(key, bit_by_bit(text, counts, contexts)) for key, text in rows]
+    assert_close([(row.doc_id, row.score) for row in result], expected, 1e-3)
+
+
+def test_a_million_unrelated_contexts_leave_a_score_as_it_is(spark):
+    chance = random.Random(3)
+    probe = "".join(chance.choices("abcdefghijklm", k=300))
+    # Made-up noise that shares no letter with the probe, so only its first byte follows a context of the probe.
+    noise = "".join(chance.choices("nopqrstuvwxyz0123456789", k=1_000_000))
+    result = score_documents(table(spark, [(1, probe), (2, noise)]), F.lit(False))
+    seen = [decision for text in (probe, noise[0]) for byte in decisions(text, cm.Contexts()) for decision in byte]
+    counts = Counter((node, bit) for nodes, bit in seen for node in nodes)
+    assert result.where("doc_id = 1").first().score == pytest.approx(bit_by_bit(probe, counts, cm.Contexts()), abs=1e-3)
+
+
 def test_the_mixer_adapts_within_a_long_text_even_without_training(spark):
     docs = table(spark, [(1, "z"), (2, "z" * 500_000)])
     short, long = score_documents(docs, F.lit(True), SMALL).orderBy("doc_id").collect()

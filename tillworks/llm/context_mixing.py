@@ -1,33 +1,39 @@
 """A byte-level language model by logistic context mixing, as in the PAQ compressors (Mahoney, 2005).
 
-Each predictor hashes the last few bytes and looks up how often the next bit was 0 and 1 after them in the training
+Each predictor takes the last few bytes and looks up how often the next bit was 0 and 1 after them in the training
 texts. A mixer adds the predictors' log odds with weights that are gated by the bit's place in its byte, and an adaptive
 map refines the sum. Mixer and map learn online: they start afresh in every document and take a gradient step after
 each segment of it. So documents are independent of each other, and a task codes many of them side by side.
 
-Counts are kept by half byte. A context has a slot of 16 cells for the upper half of the next byte, and one more slot
-for the lower half after each upper one. The counts of the four bit decisions in a half byte follow from its slot.
+Every context has counts of its own, however many there are; see ``context_counts``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-
-from tillworks.llm.arrays import GOLDEN, byte_windows, list_array, scramble, text_bytes, text_chunks
+from pyspark.sql import functions as F
+
+from tillworks.llm.arrays import ROW_BYTES, byte_windows, text_chunks
+from tillworks.llm.context_counts import (
+    ANSWERS,
+    HISTORY,
+    ODDS_UNIT,
+    REQUESTS,
+    answer_requests,
+    answered_odds,
+    coded_bytes,
+    grams_of,
+    request_odds,
+)
 from tillworks.llm.shipping import ship_library
 
-# Every text is coded after a blank history and closed by a byte that UTF-8 never uses.
-HISTORY, END = bytes(7), b"\xff"
-# What is added to the counts of both bit values, so that a context seen rarely stays close to even odds.
-PRIOR_COUNT = 0.4
-# Log odds are stored as signed bytes in this unit.
-ODDS_UNIT = 1 / 12
+# A task holds about so much text and the odds of its grams. Smaller blocks shuffle more, for the same counts.
+BLOCK_BYTES = 16 << 20
 # The mixer and the map learn after every so many bytes, at these rates.
 SEGMENT = 128
 MIXER_RATE = 0.002
@@ -36,70 +42,71 @@ MAP_RATE = 0.02
 MAP_STEPS = 16
 
 _LANES = 48
-_SHARD_CELLS = 1 << 13
-_COUNTED_AT_ONCE = 1 << 15
+# The mixer codes texts of like size together, so it wants many to choose from.
+_CODED_AT_ONCE = 4 << 20
 # For each byte, its bits from the highest as -1 and 1; the last row, all 0, stands for places beyond a text's end.
 _SIGNS = np.vstack([np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1) * 2.0 - 1, np.zeros(8)]).astype("f4")
 
 
 @dataclass(frozen=True)
 class Contexts:
-    """One predictor for each of the ``orders``, the lengths of its context, with ``2 ** slot_bits`` slots each.
-
-    A slot takes 64 bytes in the trained model, which is broadcast: 32 MiB by default, whatever the corpus.
-    """
+    """One predictor for each of the ``orders``, the lengths of its context."""
 
     orders: tuple[int, ...] = (1, 2, 4, 6)
-    slot_bits: int = 17
 
     def __post_init__(self):
         if not self.orders or not all(1 <= order <= len(HISTORY) for order in self.orders):
             raise ValueError(f"contexts are 1 to {len(HISTORY)} bytes long")
-        if not 9 <= self.slot_bits <= 22:
-            raise ValueError("slot_bits lies between 9 and 22")
-
-    @property
-    def n_cells(self) -> int:
-        return 16 << self.slot_bits
-
-    def cells(self, windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each predictor, the cells for the two halves of each window's last byte after the bytes before it."""
-        byte = (windows >> 56).view(np.int64)
-        upper = byte >> 4
-        moves = (scramble(np.arange(1, 17, dtype=np.uint64)) >> (64 - self.slot_bits)).view(np.int64) << 4
-        to_lower = moves.take(upper) | (upper ^ (byte & 15))
-        history = windows << 8
-        for order in self.orders:
-            slots = ((history >> (64 - 8 * order)) * GOLDEN) >> (64 - self.slot_bits)
-            first = (slots.view(np.int64) << 4) | upper
-            yield first, first ^ to_lower
+
+
+def code_texts(texts: DataFrame, contexts: Contexts = Contexts()) -> DataFrame:
+    """For each distinct ``key``, the ``bits`` that coding its ``text`` takes and the ``n_bytes`` coded.
+
+    ``key`` is a ``documents.row_key``. The predictors count every byte of every row that is not ``held_out``.
+    """
+    ship_library(texts.sparkSession)
+    size = texts.agg(F.zeroifnull(F.sum(F.zeroifnull(F.octet_length("text")).cast("long") + ROW_BYTES))).first()[0]
+    # With as many shards as blocks, a shard receives about as much as a block sends.
+    n_parts = max(size // BLOCK_BYTES + 1, texts.sparkSession.sparkContext.defaultParallelism)
+
+    def request(block: pa.Table) -> pa.Table:
+        return request_odds(block, contexts.orders, n_parts)
+
+    def answer(requests: pa.Table) -> pa.Table:
+        return answer_requests(requests, contexts.orders)
+
+    def code(block: pa.Table, answers: pa.Table) -> pa.Table:
+        grams, odds = answered_odds(block, answers, contexts.orders, n_parts)
+        mixer = ContextMixer(contexts, pd.Index(grams), odds)
+        lengths = [mixer.code_lengths(chunk["text"]) for chunk in text_chunks(block.to_batches(), _CODED_AT_ONCE)]
+        bits, n_bytes = map(np.concatenate, zip(*lengths))
+        return pa.table({"doc_id": block["doc_id"], "digest": block["digest"], "bits": bits, "n_bytes": n_bytes})
+
+    dealt = texts.select(F.pmod(F.xxhash64("key"), n_parts).cast("int").alias("block"), "key.*", "held_out", "text")
+    blocks = dealt.repartitionById(n_parts, "block").groupBy("block", "doc_id", "digest").agg(
+        F.first("text").alias("text"), F.count_if(~F.col("held_out")).alias("copies")
+    )
+    requests = blocks.groupBy("block").applyInArrow(request, REQUESTS).repartitionById(n_parts, "shard")
+    answers = requests.groupBy("shard", "predictor").applyInArrow(answer, ANSWERS).repartitionById(n_parts, "block")
+    paired = blocks.groupBy("block").cogroup(answers.groupBy("block"))
+    coded = paired.applyInArrow(code, "doc_id long, digest long, bits double, n_bytes long")
+    return coded.select(F.struct("doc_id", "digest").alias("key"), "bits", "n_bytes")
 
 
 @dataclass(frozen=True)
 class ContextMixer:
-    """Trained predictors. A cell of ``odds`` packs the log odds of a 1 at the four bits that lead to its half byte."""
+    """Trained predictors for the texts of one block, whose ``grams`` of the longest order are the rows of ``odds``.
+
+    A cell packs one predictor's log odds of a 1 at the eight bits of the gram's last byte.
+    """
 
     contexts: Contexts
+    grams: pd.Index
     odds: np.ndarray
 
-    @classmethod
-    def train(cls, texts: DataFrame, contexts: Contexts = Contexts()) -> ContextMixer:
-        """Count every byte of the column ``text``. Tasks add up their own counts, which are then merged by shard."""
-
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from _sparse_shards(_count_cells(batches, contexts))
-
-        ship_library(texts.sparkSession)
-        partial = texts.select("text").mapInArrow(count, "shard int, cells array<short>, counts array<long>")
-        shards = partial.groupBy("shard").applyInArrow(_merge_shard, "shard int, odds binary").toArrow()
-        odds = np.zeros((len(contexts.orders) * contexts.n_cells // _SHARD_CELLS, _SHARD_CELLS), np.uint32)
-        for shard, packed in zip(shards["shard"].to_pylist(), shards["odds"]):
-            odds[shard] = np.frombuffer(packed.as_buffer(), np.uint32)
-        return cls(contexts, odds.reshape(len(contexts.orders), -1))
-
     def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each text, the bits that coding it takes and the bytes coded, its end mark included."""
-        data, offsets = _coded_bytes(texts)
+        data, offsets = coded_bytes(texts)
         windows, sizes = byte_windows(data), np.diff(offsets) - len(HISTORY)
         bits, longest_first = np.zeros(len(sizes)), np.argsort(-sizes, kind="stable")
         for first in range(0, len(sizes), _LANES):
@@ -109,7 +116,7 @@ class ContextMixer:
 
     def _code_together(self, windows: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Code texts of descending size segment by segment. A column is one place in a byte, the gate, of one text."""
-        n_inputs, n_columns = len(self.odds), 8 * len(sizes)
+        n_inputs, n_columns = len(self.contexts.orders), 8 * len(sizes)
         weights = np.full((n_inputs, n_columns), ODDS_UNIT / n_inputs, np.float32)
         corrections = np.zeros(n_columns * MAP_STEPS, np.float32)
         middles = (np.arange(n_columns, dtype=np.float32) + 0.5) * MAP_STEPS
@@ -136,50 +143,6 @@ class ContextMixer:
 
     def _predictions(self, segment: np.ndarray) -> np.ndarray:
         """Each predictor's log odds, in ``ODDS_UNIT``, for each place of a segment and each column."""
-        packed = np.empty((len(self.odds), *segment.shape, 2), np.uint32)
-        for halves, odds, (upper, lower) in zip(packed, self.odds, self.contexts.cells(segment)):
-            halves[..., 0], halves[..., 1] = odds.take(upper), odds.take(lower)
-        return packed.view(np.int8).reshape(len(self.odds), len(segment), -1).astype(np.float32)
-
-
-def _coded_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return text_bytes(pc.ascii_lower(texts), HISTORY, END)
-
-
-def _count_cells(batches: Iterator[pa.RecordBatch], contexts: Contexts) -> np.ndarray:
-    counts = np.zeros((len(contexts.orders), contexts.n_cells), np.int64)
-    for chunk in text_chunks(batches):
-        data, offsets = _coded_bytes(chunk["text"])
-        windows, ends_in_text = byte_windows(data)[:-1], np.ones(len(data), bool)
-        ends_in_text[offsets[1:, None] - 1 - np.arange(len(HISTORY))] = False
-        for first in range(0, len(data), _COUNTED_AT_ONCE):
-            part = slice(first, first + _COUNTED_AT_ONCE)
-            for table, halves in zip(counts, contexts.cells(windows[part].copy()[ends_in_text[part]])):
-                for cells in halves:
-                    np.add.at(table, cells, 1)
-    return counts
-
-
-def _sparse_shards(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """The cells that are not zero, in one row per shard that has any."""
-    for predictor, table in enumerate(counts):
-        cells = np.flatnonzero(table)
-        offsets = np.searchsorted(cells, np.arange(0, len(table) + 1, _SHARD_CELLS))
-        shards = pa.record_batch({
-            "shard": np.arange(len(offsets) - 1, dtype=np.int32) + predictor * (len(offsets) - 1),
-            "cells": list_array((cells % _SHARD_CELLS).astype(np.int16), offsets),
-            "counts": list_array(table[cells], offsets),
-        })
-        yield shards.filter(np.diff(offsets) > 0)
-
-
-def _merge_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the tasks' counts of one shard as they stream by, and turn them into packed log odds."""
-    counts = np.zeros(_SHARD_CELLS, np.int64)
-    for batch in batches:
-        np.add.at(counts, batch["cells"].flatten().to_numpy(), batch["counts"].flatten().to_numpy())
-    odds = np.empty((_SHARD_CELLS, 4), np.int8)
-    for bit in range(4):
-        zeros, ones = counts.reshape(-1, 2, 8 >> bit).sum(axis=2).T + PRIOR_COUNT
-        odds[:, bit] = np.repeat(np.rint(np.log(ones / zeros) / ODDS_UNIT).clip(-127, 127), 16 >> bit)
-    yield pa.record_batch({"shard": pa.array([key[0].as_py()], pa.int32()), "odds": [odds.tobytes()]})
+        rows = self.grams.get_indexer(grams_of(segment, max(self.contexts.orders)).ravel())
+        packed = self.odds.take(rows, axis=0).T.copy()
+        return packed.view(np.int8).reshape(len(packed), len(segment), -1).astype(np.float32)

@@ -11,18 +11,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.arrays import text_chunks, word_hashes
-from tillworks.llm.context_mixing import ContextMixer, Contexts
+from tillworks.llm.context_mixing import Contexts, code_texts
 from tillworks.llm.documents import row_key
 from tillworks.llm.feature_sums import Features, as_weight, sum_weights
 from tillworks.llm.shipping import ship_library
+from tillworks.operators.joins import lookup
 from tillworks.sources.scratch import frees_scratch, materialize
 
 # What the baseline adds to every token's count.
 SMOOTHING = 0.5
 # An arbitrary hash for the token that ends a text.
 _END = np.uint64(0xA4093822299F31D0)
-# The mixer codes texts of like size together, so it wants many to choose from.
-_SCORED_AT_ONCE = 4 << 20
 
 
 @frees_scratch
@@ -45,15 +44,13 @@ def score_documents(docs: DataFrame, held_out: Column, contexts: Contexts = Cont
     training = texts.where(~F.col("held_out"))
     vocabulary = materialize(_vocabulary(training))
     n_distinct, n_tokens = vocabulary.agg(F.count("*"), F.zeroifnull(F.sum("uses"))).first()
-    mixer = docs.sparkSession.sparkContext.broadcast(ContextMixer.train(training, contexts))
+    coded = materialize(code_texts(texts, contexts))
 
     def measure(chunk: pa.RecordBatch) -> Features:
-        bits, n_bytes = mixer.value.code_lengths(chunk["text"])
         tokens, offsets = _tokens(chunk["text"])
-        return Features(tokens, offsets, {"n_tokens": np.diff(offsets), "bits": bits, "n_bytes": n_bytes})
+        return Features(tokens, offsets, {"n_tokens": np.diff(offsets)})
 
-    scored = sum_weights(texts, vocabulary, measure, "n_tokens long, bits double, n_bytes long", _SCORED_AT_ONCE)
-    mixer.destroy()
+    scored = lookup(sum_weights(texts, vocabulary, measure, "n_tokens long"), coded, "key")
     unknown = math.log10(SMOOTHING / (n_tokens + SMOOTHING * (n_distinct + 1)))
     return scored.select(
         "key.doc_id", "held_out", "n_tokens",
