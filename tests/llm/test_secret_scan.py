@@ -21,6 +21,7 @@ from tillworks.llm.vocabularies import vocabulary_file
 
 KEY = "q7Zx2Lk9Vb4Nw8Rt1Yp6Hs3D"
 ACCESS = "AKIA" + "EXAMPLE0" * 2
+MIXED = string.ascii_letters + string.digits
 
 
 @pytest.fixture(scope="module")
@@ -60,6 +61,36 @@ def test_random_keys_are_exposed_but_digests_and_identifiers_are_not(scanner):
     assert not any(map(scanner.looks_random, harmless))
 
 
+@pytest.mark.parametrize(
+    ("form", "alphabet", "length"),
+    [
+        ("{key}", string.ascii_uppercase + "234567", 32),
+        ("{key}", string.ascii_lowercase + string.digits, 32),
+        ("{key}", string.ascii_uppercase, 32),
+        ("xoxb-{number:012}-{number:013}-{key}", MIXED, 24),
+        ("https://example.com/services/webhooks/incoming/{key}", MIXED, 24),
+        ("https://example.com/services/webhooks/incoming/{key}/messages", MIXED + "+/", 32),
+        ("production_deployment_credential_{key}", string.ascii_lowercase + string.digits, 24),
+    ],
+)
+def test_keys_are_found_in_any_alphabet_and_among_words(scanner, form, alphabet, length):
+    chance = random.Random(3)
+    # These keys are made up for the test.
+    keys = ["".join(chance.choices(alphabet, k=length)) for _ in range(500)]
+    texts = [form.format(key=key, number=chance.randrange(10**12)) for key in keys]
+    found = zip(keys, texts, scanner.scan(pa.array(texts)))
+    covered = [any(key in text[start:end] for _, _, end, start in spans) for key, text, spans in found]
+    assert sum(covered) > 0.97 * len(keys)
+
+
+def test_paths_of_words_numbers_and_digests_are_not_keys(scanner):
+    harmless = [
+        "com/services/webhooks/incoming/messages", "report_2024_01_15_part_3_of_7", "orders/123456789012345678901234",
+        f"org/project/commit/{hashlib.sha1(b'a').hexdigest()}", f"files/{uuid.uuid5(uuid.NAMESPACE_DNS, 'a')}/preview",
+    ]
+    assert not any(map(scanner.looks_random, harmless))
+
+
 def test_odd_rows(spark):
     filler = "é " * 1_000_000
     cases = {

@@ -11,7 +11,7 @@ import re
 from bisect import bisect_right
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, groupby
 from pathlib import Path
 
 import pyarrow as pa
@@ -37,14 +37,19 @@ KINDS = (*SHAPES, RANDOM)
 
 # Strings long enough to be a key, and those among them that are public by their form: hexadecimal digests of the usual
 # sizes, UUIDs and subresource integrity values.
-CANDIDATE = r"[A-Za-z0-9+/_-]{20,}={0,2}"
+MIN_KEY_LENGTH = 20
+CANDIDATE = rf"[A-Za-z0-9+/_-]{{{MIN_KEY_LENGTH},}}={{0,2}}"
 DIGEST = (
     r"(?i:(?:0x)?(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})"
     r"|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|(?:md5|sha1|sha256|sha384|sha512)-.+)"
 )
-# An identifier or path is made of words and numbers of some length; in a key, cases and digits alternate all the time.
-IDENTIFIER_PART = r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])|[0-9]+"
-MIN_MEAN_PART_LENGTH = 3.0
+# An identifier or path is made of words and numbers. Letters are words if, cut where their case changes, they fill a
+# token with so many characters on average; random letters reach about 1.7.
+WORD = r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])"
+MIN_WORD_CHARS_PER_TOKEN = 2.5
+# A piece of a path or a prefixed key with the separators after it. A digest is one piece, even if it has hyphens.
+SEPARATORS = "/_-"
+PIECE = rf"(?:{DIGEST}|[^{SEPARATORS}]+)(?:[{SEPARATORS}]+|$)"
 
 # How the byte-level vocabularies split text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -61,6 +66,7 @@ def find_secrets(docs: DataFrame, ranks_file: str | Path, max_chars_per_token: f
     must be masked; only an assignment begins earlier, with its keyword. Matches of the ``SHAPES`` are leftmost and do
     not overlap within a kind. Any other long string is reported as "random" if it is neither a known digest nor an
     identifier and has fewer than ``max_chars_per_token`` under the vocabulary in ``ranks_file``, a tiktoken rank file.
+    It is also reported, as a whole, if that holds for a long part of it between the ``SEPARATORS``.
 
     - Spans are ordered by start, and those that start together as in ``KINDS``. A null or empty text has none.
     - Rows are scanned one by one, without a shuffle, so null ids and repeated rows are returned as they come.
@@ -96,14 +102,30 @@ class Scanner:
         return [_without_repeats(spans) if len(spans) > 1 else spans for spans in found]
 
     def looks_random(self, candidate: str) -> bool:
-        parts = re.findall(IDENTIFIER_PART, candidate)
-        if re.fullmatch(DIGEST, candidate) or sum(map(len, parts)) >= MIN_MEAN_PART_LENGTH * len(parts):
+        if re.fullmatch(DIGEST, candidate):
             return False
-        if all(part.isdigit() for part in parts):
+        # Words around a key would hide it in an average, so each piece and each run of wordless pieces is tried too.
+        pieces = re.findall(PIECE, candidate)
+        runs = ["".join(run) for is_plain, run in groupby(pieces, self._is_plain) if not is_plain]
+        parts = {part.rstrip(SEPARATORS) for part in (*pieces, *runs)}
+        if not any(map(_is_digest, pieces)):
+            parts.add(candidate)
+        return any(map(self._is_key, parts))
+
+    def _is_key(self, part: str) -> bool:
+        if len(part) < MIN_KEY_LENGTH or not re.search(WORD, part):
             return False
-        stretches = (candidate[start:start + _STRETCH] for start in range(0, len(candidate), _STRETCH))
-        n_tokens = sum(len(self._encoding.encode_ordinary(stretch)) for stretch in stretches)
-        return len(candidate) < self._max_chars_per_token * n_tokens
+        return len(part) < self._max_chars_per_token * self._n_tokens(part) and not self._is_plain(part)
+
+    def _is_plain(self, part: str) -> bool:
+        """Whether a string is a digest, or has letters that tokenize like the words of a sentence."""
+        words = re.findall(WORD, part)
+        n_tokens = self._n_tokens("".join(f" {word.lower()}" for word in words))
+        return _is_digest(part) or 0 < MIN_WORD_CHARS_PER_TOKEN * n_tokens <= sum(map(len, words))
+
+    def _n_tokens(self, text: str) -> int:
+        stretches = (text[start:start + _STRETCH] for start in range(0, len(text), _STRETCH))
+        return sum(len(self._encoding.encode_ordinary(stretch)) for stretch in stretches)
 
     @cached_property
     def _encoding(self) -> tiktoken.Encoding:
@@ -112,6 +134,10 @@ class Scanner:
         return tiktoken.Encoding("secret-scan", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
+def _is_digest(piece: str) -> bool:
+    return bool(re.fullmatch(DIGEST, piece.rstrip(SEPARATORS)))
+
+
 def _without_repeats(spans: list[Span]) -> list[Span]:
     """The spans in order, without random strings that lie within a secret of a known shape."""
     shaped = sorted((start, end) for kind, start, end, _ in spans if kind != RANDOM)
