@@ -75,6 +75,22 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return [tuple(row) for row in df.collect()]
 
 
+def plan_metric(collected: DataFrame, operator: str, metric: str) -> list[int]:
+    """A metric of each operator with the given name, from the plan of a DataFrame that has been collected."""
+    values, nodes = [], [collected._jdf.queryExecution().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        if node.nodeName() == operator:
+            values.append(node.metrics().apply(metric).value())
+        if node.nodeName() == "AdaptiveSparkPlan":
+            nodes.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        else:
+            nodes.extend(node.children().apply(index) for index in range(node.children().size()))
+    return values
+
+
 def run_sql(data_dir: str | Path, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with Spark's type names, and the rows that DuckDB gives for a statement over a data folder."""
     with duckdb.connect() as connection:

@@ -8,14 +8,14 @@ from collections import Counter, defaultdict
 from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
-from itertools import islice
+from itertools import islice, permutations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, rows_of, run_sql, write_data_folder
-from tillworks.models import anomalies, cancellation, demand, gap_fillers, matching, queries, segments
+from tests.support import assert_same_rows, frame, plan_metric, rows_of, run_sql, write_data_folder
+from tillworks.models import anomalies, cancellation, demand, gap_fillers, matching, queries, recommendations, segments
 from tillworks.schema import CUSTOMERS, LISTINGS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillworks.sources.scratch import scratch_scope
 from tillworks.sources.tables import read_stored, read_table
@@ -263,6 +263,43 @@ def test_huge_overlapping_orders_are_not_paired_up(spark, tmp_path):
     assert rows_of(found.select("customer_id", "product_id")) == [(5, key) for key in (900, 0, 1, 2, 3)]
 
 
+def test_suggestions_are_not_shuffled_one_by_one(spark, tmp_path):
+    orders = [(buyer, random.Random(buyer).sample(range(80), 40)) for buyer in range(100)]
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    found = queries.recommend_products(session, shop_of(tmp_path, orders))
+    assert len(found.collect()) == 500
+    # Each of the 4,000 purchases makes 44 suggestions.
+    assert 0 < sum(plan_metric(found, "Exchange", "shuffleRecordsWritten")) < 15 * 4000
+
+
+@pytest.mark.parametrize("page_size", [8, 256])
+def test_recommendations_equal_brute_force(spark, tmp_path, monkeypatch, page_size):
+    monkeypatch.setattr(recommendations, "PAGE_SIZE", page_size)
+    draw = random.Random(3)
+    orders = [(int(90 * draw.random() ** 2), draw.choices(range(40), k=draw.randint(1, 7))) for _ in range(200)]
+    owned, weights, rules = defaultdict(set), Counter(), defaultdict(list)
+    for buyer, keys in orders:
+        owned[buyer].update(keys)
+        weights.update(dict.fromkeys(permutations(set(keys), 2), math.ceil(10**9 / (1 + len(set(keys)) / 20))))
+    buyers = Counter(key for keys in owned.values() for key in keys)
+    ranks = {key: rank for rank, key in enumerate(sorted(buyers, key=lambda key: (-buyers[key], key)), start=1)}
+    for (key, companion), weight in weights.items():
+        if weight > 10**9:
+            rules[key].append((-math.ceil((weight - 10**9) / (buyers[key] + 1)), companion))
+
+    expected = []
+    for buyer, keys in owned.items():
+        depth, weakness = len(keys) + 4, Counter()
+        for key in keys:
+            weakness.update({companion: value for value, companion in sorted(rules[key])[:depth]})
+        starts = [0, *[ranks[key] for key in keys if ranks[key] <= depth]]
+        popular = {key: rank for key, rank in ranks.items() if any(0 < rank - start <= 5 for start in starts)}
+        best = sorted((weakness[key], popular.get(key, math.inf), key) for key in buyers.keys() - keys)
+        expected += [(buyer, position, key) for position, (_, _, key) in enumerate(best[:5], start=1)]
+    assert_same_rows(queries.recommend_products(spark, shop_of(tmp_path, orders)), expected)
+
+
 def test_a_slip_in_a_very_long_word_is_corrected(spark):
     name = "".join(random.Random(1).choices("abcdef", k=20_000))
     products = frame(spark, [{"product_id": 1, "product_name": name}], PRODUCTS.schema)

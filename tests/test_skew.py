@@ -50,6 +50,14 @@ def test_lookup_spreads_hot_and_null_keys_and_loses_nothing(cluster, how):
     assert largest_task_share(joined) < 0.3
 
 
+@pytest.mark.parametrize("hot_rows", [0, 1000])
+def test_lookup_is_shared_by_the_tasks_asked_for(cluster, hot_rows):
+    rows = cluster.range(3000, numPartitions=8).select(F.greatest("id", F.lit(hot_rows)).alias("id"))
+    joined = joins.lookup(rows, cluster.range(2000), "id", tasks=20)
+    tasks = rows_of(joined.select(F.spark_partition_id()))
+    assert len(tasks) == 2000 and len(set(tasks)) == 20
+
+
 def test_lookup_matches_a_hot_key_of_a_narrower_type(cluster):
     rows = cluster.range(600, numPartitions=8).select(F.lit(7).alias("id"))
     assert joins.lookup(rows, cluster.range(10), "id").count() == 600

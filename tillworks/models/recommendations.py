@@ -19,6 +19,12 @@ CUT_OFF = date(2025, 1, 1)
 HALF_WEIGHT_PRODUCTS = 20
 # Suggestions are weakened as if each product had this many more buyers who bought nothing with it.
 PRIOR_BUYERS = 1
+# A product's companions are kept in pages of this many, and a page travels as one row.
+PAGE_SIZE = 256
+# Tasks are added so that none has to add up more than about this many candidates.
+CANDIDATES_PER_TASK = 2_000_000
+# A task that only passes suggestions on can serve this many that add them up.
+TASKS_PER_READER = 4
 # Weights are whole multiples of the inverse of this, so that their sums do not depend on row order.
 _UNIT = 10**9
 
@@ -39,16 +45,22 @@ def recommend_products(shop: Tables, k: int = 5, cut_off: date = CUT_OFF, chance
     purchases = materialize(lookup(known_lines, orders, "order_id", keys_from=lines))
     pairs = materialize(purchases.select("customer_id", "product_id").distinct())
     buyers = materialize(pairs.groupBy("product_id").agg(F.count("*").alias("buyers")))
-    owned = materialize(lookup(pairs, pairs.groupBy("customer_id").agg(F.count("*").alias("size")), "customer_id"))
-
-    suggested, popular = run_together(
-        owned.sparkSession,
-        [lambda: _suggested(_rules(purchases, buyers, chance_orders), owned, k), lambda: _popular(buyers, owned, k)],
+    sizes = materialize(pairs.groupBy("customer_id").agg(F.count("*").alias("size")))
+    # Among so many companions of an owned product, k must be new to the customer.
+    depth = F.col("size") - 1 + k
+    owned = materialize(lookup(pairs, sizes.select("customer_id", depth.alias("depth")), "customer_id"))
+
+    spark = owned.sparkSession
+    pages, popular = run_together(
+        spark, [lambda: _paged(_rules(purchases, buyers, chance_orders)), lambda: _popular(buyers, owned, k)]
     )
+    n_rules = pages.agg(F.sum(F.size("companions"))).first()[0] or 0
+    most_candidates = sizes.agg(F.sum(F.least(F.col("size") * depth, F.lit(n_rules)) + depth)).first()[0] or 0
+    tasks = max(spark.sparkContext.defaultParallelism, 1 + most_candidates // CANDIDATES_PER_TASK)
+    others = popular.unionByName(owned.withColumn("owned", F.lit(True)), allowMissingColumns=True)
     candidates = (
-        suggested.unionByName(popular, allowMissingColumns=True)
-        .unionByName(owned.withColumn("owned", F.lit(True)), allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
+        _with_suggestions(others, pages, owned, tasks)
+        .groupBy("customer_id", "part", "product_id")
         .agg(F.sum("strength").alias("strength"), F.min("rank").alias("rank"), F.count("owned").alias("owned"))
         .where(F.col("owned") == 0)
     )
@@ -70,19 +82,57 @@ def _rules(purchases: DataFrame, buyers: DataFrame, chance_orders: float) -> Dat
     strength = F.ceil((F.col("weight") - chance) / (F.col("buyers") + PRIOR_BUYERS))
     rules = lookup(both_ways, buyers, "product_id").select("product_id", "companion", strength.alias("strength"))
     strongest_first = [-F.col("strength"), "companion"]
-    return materialize(scan_in_order(rules, ["product_id"], strongest_first, {"place": F.lit(1)}, keys_from=both_ways))
+    return scan_in_order(rules, ["product_id"], strongest_first, {"place": F.lit(1)}, keys_from=both_ways)
+
 
+def _paged(rules: DataFrame) -> DataFrame:
+    """The rules of each product as ``companions`` and their ``strengths``, strongest first, by ``page`` from 0."""
+    in_order = F.sort_array(F.collect_list(F.struct("place", "companion", "strength"))).alias("rules")
+    pages = rules.groupBy("product_id", _page_of(F.col("place")).alias("page")).agg(in_order)
+    lists = F.col("rules.companion").alias("companions"), F.col("rules.strength").alias("strengths")
+    return materialize(pages.select("product_id", "page", *lists))
 
-def _suggested(rules: DataFrame, owned: DataFrame, k: int) -> DataFrame:
-    """A row for each suggestion made to a customer, with its ``strength``.
 
-    A product's companions are walked in order until ``k`` of them must be new to the customer. A best seller thus
-    costs each of its buyers a few rows, not one for every product that it was ever sold with.
+def _with_suggestions(others: DataFrame, pages: DataFrame, owned: DataFrame, tasks: int) -> DataFrame:
+    """The other rows, and one with the ``strength`` of each suggestion, partitioned by customer and ``part``.
+
+    A product's companions are walked in order, down to the customer's ``depth``. A best seller thus costs each of its
+    buyers a few suggestions, not one for every product that it was ever sold with. They still far outnumber the
+    purchases, so they are shuffled as lists and become rows only in the task that adds them up. A customer who reads
+    past the first page could overload that task, and is spread over all tasks with one part per candidate.
     """
-    counted = lookup_summary(owned, rules.groupBy("product_id").agg(F.max("place").alias("last")), "product_id")
-    places = F.explode(F.sequence(F.lit(1), F.least("last", F.col("size") - 1 + k))).alias("place")
-    walked = lookup(counted.select("customer_id", "product_id", places), rules, ["product_id", "place"])
-    return walked.select("customer_id", F.col("companion").alias("product_id"), "strength")
+    is_deep = F.col("depth") > PAGE_SIZE
+    first_page = owned.where(~is_deep).withColumn("page", _page_of(F.col("depth")))
+    last_pages = pages.groupBy("product_id").agg(F.max("page").alias("last"))
+    page = F.explode(F.sequence(F.lit(0), F.least("last", _page_of(F.col("depth")))))
+    all_pages = lookup_summary(owned.where(is_deep), last_pages, "product_id").withColumn("page", page)
+    readers = max(owned.sparkSession.sparkContext.defaultParallelism, tasks // TASKS_PER_READER)
+    lists, deep = _read_pages(first_page, pages, readers), _read_pages(all_pages, pages, readers)
+
+    suggestions = F.inline_outer(F.arrays_zip("companions", "strengths"))
+    singles = deep.select("customer_id", "depth", suggestions.alias("product_id", "strength"))
+    singles = singles.unionByName(others, allowMissingColumns=True)
+    parted = singles.withColumn("part", F.when(is_deep, F.col("product_id")))
+    dealt = parted.unionByName(lists, allowMissingColumns=True).drop("depth").repartition(tasks, "customer_id", "part")
+    return dealt.select("*", suggestions.alias("companion", "listed_strength")).select(
+        "customer_id",
+        "part",
+        F.coalesce("companion", "product_id").alias("product_id"),
+        F.coalesce("listed_strength", "strength").alias("strength"),
+        "rank",
+        "owned",
+    )
+
+
+def _read_pages(wanted: DataFrame, pages: DataFrame, tasks: int) -> DataFrame:
+    """The lists on each wanted ``page`` of an owned product, as far as the customer's ``depth`` reaches."""
+    length = F.least(F.col("depth") - F.col("page") * PAGE_SIZE, F.lit(PAGE_SIZE)).cast("int")
+    lists = [F.slice(name, 1, length).alias(name) for name in ("companions", "strengths")]
+    return lookup(wanted, pages, ["product_id", "page"], tasks=tasks).select("customer_id", "depth", *lists)
+
+
+def _page_of(place: Column) -> Column:
+    return F.floor((place - 1) / PAGE_SIZE)
 
 
 def _popular(buyers: DataFrame, owned: DataFrame, k: int) -> DataFrame:
@@ -90,7 +140,8 @@ def _popular(buyers: DataFrame, owned: DataFrame, k: int) -> DataFrame:
     ranked = scan_in_order(buyers, [], [-F.col("buyers"), "product_id"], totals={"rank": F.lit(1)})
     ranks = materialize(ranked.drop("buyers"))
     # The first k ranks that a customer lacks lie at the very top, or shortly after an early rank that they own.
-    early = lookup(owned, ranks, "product_id").where(F.col("rank") < F.col("size") + k)
-    starts = early.select("customer_id", "rank").union(owned.select("customer_id", F.lit(0)).distinct())
+    early = lookup(owned, ranks, "product_id").where(F.col("rank") <= F.col("depth"))
+    starts = early.select("customer_id", "depth", "rank")
+    starts = starts.union(owned.select("customer_id", "depth", F.lit(0)).distinct())
     nearby = starts.withColumn("rank", F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + k)))
     return lookup(nearby, ranks, "rank")

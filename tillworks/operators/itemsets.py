@@ -67,14 +67,16 @@ def weighted_pairs(
     items. Each item is withheld from as many of its longest baskets as weigh no more than ``floor`` together. A pair
     above the floor still meets in its shortest basket, and what was withheld from it is then looked up by key.
     """
-    held = materialize(lines.select("basket", "item").distinct())
-    lengths = held.groupBy("basket").agg(F.count("*").alias("length"))
     # The length travels inside the basket's key, and a pair has no prefix.
     basket = F.struct("length", F.col("basket").alias("id")).alias("basket")
-    members = materialize(lookup(held, lengths, "basket").select(F.lit(0).alias("prefix"), basket, "item"))
-    is_long, weight = F.col("basket.length") > max_basket, weight_of(F.col("basket.length"))
-    met, in_long = _pairs_within(_gathered(members.where(~is_long))), members.where(is_long)
-    if not in_long.isEmpty():
+    members, weight = lines.select(F.lit(0).alias("prefix"), "basket", "item"), weight_of(F.col("basket.length"))
+    long_baskets = materialize(lines.groupBy("basket").count().where(F.col("count") > max_basket).select("basket"))
+    short = _gathered(lookup(members, long_baskets, "basket", "left_anti"))
+    met = _pairs_within(short.withColumn("length", F.size("items").cast("long")).select("prefix", basket, "items"))
+    if not long_baskets.isEmpty():
+        held = materialize(lookup(members, long_baskets, "basket", "left_semi").distinct())
+        lengths = held.groupBy("basket").agg(F.count("*").alias("length"))
+        in_long = materialize(lookup(held, lengths, "basket").select("prefix", basket, "item"))
         longest_first = [(-F.col("basket.length")).alias("shortness"), "basket"]
         piled = materialize(scan_in_order(in_long, ["item"], longest_first, totals={"so_far": weight}))
         is_withheld = F.col("so_far") <= floor

@@ -31,6 +31,7 @@ def lookup(
     on: str | Sequence[str],
     how: str = "inner",
     keys_from: DataFrame | HotValues | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Join rows to a table that has one row, or a few, per key. ``how`` is inner, left, left_semi or left_anti.
 
@@ -41,7 +42,13 @@ def lookup(
 
     If ``rows`` comes out of another join, pass the table that its keys come from as ``keys_from``. That is then sized
     and sampled instead. For several joins on keys of one table, pass its ``HotValues``, so that it is sampled once.
+
+    Spark sizes a join's tasks by what they read. If they yield far more, give the number of ``tasks`` to share it.
     """
+
+    def shared_out(side: DataFrame, *by: str) -> DataFrame:
+        return side.repartition(tasks, *by) if tasks else side
+
     keys = [on] if isinstance(on, str) else list(on)
     known = keys_from if isinstance(keys_from, HotValues) else None
     origin = rows if keys_from is None or known else keys_from
@@ -50,16 +57,16 @@ def lookup(
         return rows.join(table if how == "inner" else narrowed_to(origin, table, *keys), keys, how)
     # Equal keys of different types hash differently, and so could not be given the same salts.
     if fits_broadcast(table) or rows.select(*keys).dtypes != table.select(*keys).dtypes:
-        return rows.join(table, keys, how)
+        return shared_out(rows).join(table, keys, how)
     is_hot = known.test(*keys) if known else hot_key_test(origin, keys)
     if is_hot is None:
-        return rows.join(table, keys, how)
+        return shared_out(rows, *keys).join(table, keys, how)
 
     salts = F.when(is_hot, SALTS_PER_TASK * shuffle_partitions(rows.sparkSession)).otherwise(1)
     # The input partition spreads even identical rows and, unlike a random salt, is the same when a task is retried.
     salted = rows.withColumn(_SALT, F.pmod(F.spark_partition_id(), salts))
     repeated = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, _SALT], how).drop(_SALT)
+    return shared_out(salted, *keys, _SALT).join(repeated, [*keys, _SALT], how).drop(_SALT)
 
 
 def lookup_summary(
