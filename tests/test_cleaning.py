@@ -5,8 +5,9 @@ from __future__ import annotations
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, plan_metric, rows_of
 from tillworks.listings.cleaning import derive_product
 from tillworks.operators import duplicates, imputation, profiling
 
@@ -36,6 +37,35 @@ def test_profiles(table):
     assert profiling.select_by_type(table, "text").columns == ["the name", "flag", "note"]
 
 
+def test_many_different_values_are_spread_over_more_tasks_before_any_holds_them(spark, monkeypatch):
+    monkeypatch.setattr(profiling, "VALUES_PER_TASK", 10_000, raising=False)
+    profiles = profiling.distinct_counts(spark.range(300_000, numPartitions=1))
+    assert rows_of(profiles) == [("id", 1, 300_000, 0, 300_000)]
+    assert max(plan_metric(profiles, "Exchange", "numPartitions"), default=1) >= 25
+    plan = profiles._jdf.queryExecution().executedPlan().executedPlan().toString()
+    steps_before_shuffles = [above.rpartition("Exchange")[2] for above in plan.split("Range (")[:-1]]
+    assert any("Aggregate" not in steps for steps in steps_before_shuffles)
+
+
+@pytest.mark.parametrize("values_per_task", [2_000, 2_000_000])
+def test_distinct_counts_are_exact_on_either_route(spark, monkeypatch, values_per_task):
+    monkeypatch.setattr(profiling, "VALUES_PER_TASK", values_per_task)
+    key = F.col("id")
+    rows = spark.range(30_000, numPartitions=4).select(
+        key,
+        F.when(key < 15_000, 7).when(key < 16_000, key).alias("hot"),
+        F.concat((key % 500).cast("string"), F.when(key < 500, " ").when(key < 1000, "a").otherwise("A")).alias("text"),
+        F.when(key == 1, -0.0).when(key == 2, NAN).otherwise(key % 800 / 3).alias("number"),
+        (key % 900 / 100).cast("decimal(10,2)").alias("price"),
+        F.array(key % 700).alias("list"),
+        F.lit("").alias("empty"),
+        F.lit(None).cast("date").alias("missing"),
+    )
+    found = profiling.distinct_counts(rows).select("null_count", "distinct_count")
+    assert rows_of(found) == [(0, 30_000), (14_000, 1001), (0, 1500), (1, 800), (0, 900), (0, 700), (0, 1), (30_000, 0)]
+    assert {row[2:] for row in rows_of(profiling.distinct_counts(rows.limit(0)))} == {(0, 0, 0)}
+
+
 def test_filling_keeps_ids_whole_and_breaks_ties_by_the_smallest_value(table):
     filled = imputation.impute(table)
     assert filled.dtypes[:2] == [("id", "bigint"), ("unit.count", "double")]

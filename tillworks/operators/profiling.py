@@ -1,8 +1,8 @@
-"""Profiles of a table with any schema. However many columns it has, each profile scans it for all of them at once."""
+"""Profiles of a table with any schema. The number of scans that a profile takes does not grow with the columns."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from tillworks.functions.columns import comparable, named, numeric_columns, present, text_columns
 from tillworks.operators.joins import lookup_summary
 from tillworks.operators.ordered import scan_in_order
+from tillworks.operators.skew import HotValues
 from tillworks.sources.scratch import materialize
 
 # HyperLogLog sketches with 2^14 registers take 16 KB at most and have a standard error of 0.8%.
 HLL_PRECISION = 14
+# Tasks are added so that none has to tell more than about this many different values apart.
+VALUES_PER_TASK = 2_000_000
 
 
 def preview(df: DataFrame, n: int = 5, order_by: Sequence[str] = ()) -> DataFrame:
@@ -68,9 +71,44 @@ def null_counts(df: DataFrame) -> DataFrame:
 
 
 def distinct_counts(df: DataFrame) -> DataFrame:
-    """Each column's number of missing values and its exact number of different present ones."""
-    counted = per_column(df, null_count=lambda value: F.count_if(value.isNull()), distinct_count=F.count_distinct)
-    return counted.drop("dtype")
+    """Each column's number of missing values and its exact number of different present ones.
+
+    With ``count_distinct``, a task holds every different value of the rows that it reads. Here it holds only those of
+    columns with few values, and the hot ones of other columns. All meet in as many tasks as their number calls for.
+    A first scan estimates that number; it decides where values go, never whether they count.
+    """
+    counted = materialize(
+        per_column(df, null_count=lambda value: F.count_if(value.isNull()), estimate=F.approx_count_distinct)
+    )
+    estimates = {str(row.position): row.estimate for row in counted.collect()}
+    values = df.select(*[comparable(field).alias(str(position)) for position, field in enumerate(df.schema, start=1)])
+    varied = [name for name, estimate in estimates.items() if estimate * len(estimates) > VALUES_PER_TASK]
+    hot, repeats = HotValues(values, varied), {name: F.lit(name not in varied) for name in values.columns}
+    repeats |= {name: is_hot for name in varied if (is_hot := hot.test(name)) is not None}
+
+    cells = _cells(values, repeats).distinct()
+    if varied:
+        tasks = max(df.sparkSession.sparkContext.defaultParallelism, 1 + sum(estimates.values()) // VALUES_PER_TASK)
+        cells = cells.union(_cells(values, {name: ~repeats[name] for name in varied}))
+        cells = cells.repartition(tasks, *cells.columns).distinct()
+    profiles = counted.join(cells.groupBy("position").count(), "position", "left")
+    distinct_count = F.coalesce("count", F.lit(0)).alias("distinct_count")
+    return profiles.select("column_name", "position", "row_count", "null_count", distinct_count).orderBy("position")
+
+
+def _cells(values: DataFrame, wanted: Mapping[str, Column]) -> DataFrame:
+    """A row for each present value that meets its column's condition. Columns are named by their ``position``.
+
+    Values keep their type, so that they compare as in the table: the result has one column for each of its types.
+    """
+    types = list(dict.fromkeys(field.dataType for field in values.schema))
+
+    def cell(name: str) -> Column:
+        position = F.when(named(name).isNotNull() & wanted[name], int(name)).alias("position")
+        slots = [named(name) if kind == values.schema[name].dataType else F.lit(None).cast(kind) for kind in types]
+        return F.struct(position, *[slot.alias(f"value_{index}") for index, slot in enumerate(slots)])
+
+    return values.select(F.inline(F.array(*map(cell, wanted)))).where(F.col("position").isNotNull())
 
 
 def distinct_estimates(df: DataFrame) -> DataFrame:
