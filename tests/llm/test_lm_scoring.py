@@ -4,13 +4,16 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, assert_close, lower_ascii, prose, table, words_of
+from tillworks.llm import context_counts as cc
 from tillworks.llm import context_mixing as cm
 from tillworks.llm import feature_sums, queries
 from tillworks.llm.context_counts import END, HISTORY, PRIOR_COUNT
@@ -62,6 +65,16 @@ def baselines(rows: list[tuple], held_out: list[bool]) -> list[tuple]:
     ]
 
 
+def block_of(texts: list[str | None]) -> pa.Table:
+    return pa.table({"block": np.zeros(len(texts), np.int32), "text": texts, "copies": np.arange(len(texts)) % 3})
+
+
+def distinct_grams(texts: list[str | None], order: int) -> list[int]:
+    coded = [HISTORY + lower_ascii(text).encode() + END for text in texts]
+    grams = {data[at - order:at + 1] for data in coded for at in range(len(HISTORY), len(data))}
+    return sorted(int.from_bytes(gram, "little") for gram in grams)
+
+
 def test_both_scores_equal_plain_loops_that_never_see_held_out_texts(cluster, monkeypatch):
     monkeypatch.setattr(feature_sums, "MAX_FREQUENT", 10)
     chance = random.Random(1)
@@ -101,6 +114,30 @@ def test_a_million_unrelated_contexts_leave_a_score_as_it_is(spark):
     assert result.where("doc_id = 1").first().score == pytest.approx(bit_by_bit(probe, counts, cm.Contexts()), abs=1e-3)
 
 
+def test_a_block_is_counted_once_although_its_grams_are_listed_twice():
+    texts = [text for _, text in ODD_TEXTS]
+    with patch.object(cc, "_tally", wraps=cc._tally) as tally:
+        requests = cc.request_odds(block_of(texts), SMALL.orders, 3)
+        answers = [cc.answer_requests(requests.slice(at, 1), SMALL.orders) for at in range(len(requests))]
+        grams, _ = cc.answered_odds(block_of(texts), pa.concat_tables(answers), SMALL.orders, 3)
+    assert grams.tolist() == distinct_grams(texts, 3)
+    assert tally.call_count == 1
+
+
+@pytest.mark.parametrize("order", [1, 6, 7])
+@pytest.mark.parametrize("n_slots", [2, 1 << 20])
+def test_no_gram_is_lost_however_few_are_remembered(monkeypatch, order, n_slots):
+    monkeypatch.setattr(cc, "_RECENT_SLOTS", n_slots)
+    # The control characters are made up for the test, as they spell the grams 1 and 0.
+    texts = ["\x01" + "\x00" * 9, None, "", prose(random.Random(4), 30_000)]
+    assert cc._listed(block_of(texts), order).tolist() == distinct_grams(texts, order)
+
+
+def test_most_repeats_of_a_gram_are_never_sorted():
+    text = prose(random.Random(5), 500) * 500
+    assert sum(map(len, cc._thinned(block_of([text]), 6))) < len(text) / 10
+
+
 def test_the_mixer_adapts_within_a_long_text_even_without_training(spark):
     docs = table(spark, [(1, "z"), (2, "z" * 500_000)])
     short, long = score_documents(docs, F.lit(True), SMALL).orderBy("doc_id").collect()

@@ -19,6 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tillworks.llm.arrays import byte_windows, offsets_of, scramble, text_bytes, text_chunks
+from tillworks.llm.perfect_hash import portions, slots_of
 
 # Every text is coded after a blank history and closed by a byte that UTF-8 never uses.
 HISTORY, END = bytes(7), b"\xff"
@@ -30,17 +31,21 @@ ODDS_UNIT = 1 / 12
 REQUESTS = "block int, predictor int, shard int, n_grams long, grams binary, counts binary"
 ANSWERS = "block int, predictor int, shard int, n_grams long, odds binary"
 
+# So many grams are remembered while a block's grams are listed. With fewer, more repeats are left to the sort.
+_RECENT_SLOTS = 1 << 20
+
 # Distinct grams in ascending order, and their counts.
 Tally = tuple[np.ndarray, np.ndarray]
 
 
-def coded_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    return text_bytes(pc.ascii_lower(texts), HISTORY, END)
-
-
-def grams_of(windows: np.ndarray, order: int) -> np.ndarray:
-    """Each window's last byte with the ``order`` bytes before it."""
-    return windows >> (8 * (len(HISTORY) - order))
+def text_grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte of the texts, end marks included, with the ``order`` bytes before it, as a ragged array."""
+    data, offsets = text_bytes(pc.ascii_lower(texts), HISTORY, END)
+    ends_in_text = np.ones(len(data), bool)
+    ends_in_text[offsets[1:, None] - 1 - np.arange(len(HISTORY))] = False
+    grams = byte_windows(data)[:-1][ends_in_text]
+    grams >>= 8 * (len(HISTORY) - order)
+    return grams, offsets - len(HISTORY) * np.arange(len(offsets))
 
 
 def request_odds(block: pa.Table, orders: Sequence[int], n_shards: int) -> pa.Table:
@@ -88,7 +93,7 @@ def answered_odds(
 
     The grams are listed again from the texts, which halves the size of the answers.
     """
-    longest, _ = _tally(block, max(orders))
+    longest = _listed(block, max(orders))
     odds = np.empty((len(longest), len(orders)), np.int64)
     for predictor, (grams, firsts) in enumerate(_shortened(longest, orders)):
         own = answers.filter(pc.equal(answers["predictor"], predictor)).sort_by("shard")
@@ -103,10 +108,7 @@ def _tally(block: pa.Table, order: int) -> Tally:
     tallies: list[Tally] = []
     for copies in pc.unique(block["copies"]).to_pylist():
         for chunk in text_chunks(block.filter(pc.equal(block["copies"], copies)).to_batches()):
-            data, offsets = coded_bytes(chunk["text"])
-            ends_in_text = np.ones(len(data), bool)
-            ends_in_text[offsets[1:, None] - 1 - np.arange(len(HISTORY))] = False
-            grams = grams_of(byte_windows(data)[:-1], order)[ends_in_text]
+            grams, _ = text_grams(chunk["text"], order)
             grams.sort()
             starts = _run_starts(grams)
             tallies.append((grams[starts], copies * np.diff(starts, append=len(grams))))
@@ -123,6 +125,26 @@ def _merged(tallies: list[Tally]) -> Tally:
     return grams[starts], np.add.reduceat(counts[ascending], starts)
 
 
+def _listed(block: pa.Table, order: int) -> np.ndarray:
+    """The grams of a block's ``_tally``, without the cost of counting them."""
+    grams = np.concatenate(list(_thinned(block, order)))
+    grams.sort()
+    return grams[_run_starts(grams)]
+
+
+def _thinned(block: pa.Table, order: int) -> Iterator[np.ndarray]:
+    """Every gram of a block at least once. A repeat is left out if its slot still holds the gram itself."""
+    recent = np.zeros(_RECENT_SLOTS, np.uint64)
+    # The gram 0 belongs in the first slot, so that one starts with a gram that belongs elsewhere.
+    recent[0] = 1
+    for chunk in text_chunks(block.to_batches()):
+        for grams in portions(text_grams(chunk["text"], order)[0]):
+            slots = slots_of(grams, len(recent))
+            new = np.flatnonzero(recent.take(slots) != grams)
+            recent[slots[new]] = unseen = grams[new]
+            yield unseen
+
+
 def _shortened(longest: np.ndarray, orders: Sequence[int]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each order its distinct grams, and where the run of sorted longest grams that end in each one begins."""
     for order in orders:

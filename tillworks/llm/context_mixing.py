@@ -13,12 +13,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.arrays import ROW_BYTES, byte_windows, text_chunks
+from tillworks.llm.arrays import ROW_BYTES, text_chunks
 from tillworks.llm.context_counts import (
     ANSWERS,
     HISTORY,
@@ -26,10 +25,10 @@ from tillworks.llm.context_counts import (
     REQUESTS,
     answer_requests,
     answered_odds,
-    coded_bytes,
-    grams_of,
     request_odds,
+    text_grams,
 )
+from tillworks.llm.perfect_hash import PerfectHash
 from tillworks.llm.shipping import ship_library
 
 # A task holds about so much text and the odds of its grams. Smaller blocks shuffle more, for the same counts.
@@ -77,7 +76,7 @@ def code_texts(texts: DataFrame, contexts: Contexts = Contexts()) -> DataFrame:
 
     def code(block: pa.Table, answers: pa.Table) -> pa.Table:
         grams, odds = answered_odds(block, answers, contexts.orders, n_parts)
-        mixer = ContextMixer(contexts, pd.Index(grams), odds)
+        mixer = ContextMixer(contexts, PerfectHash.of(grams), odds)
         lengths = [mixer.code_lengths(chunk["text"]) for chunk in text_chunks(block.to_batches(), _CODED_AT_ONCE)]
         bits, n_bytes = map(np.concatenate, zip(*lengths))
         return pa.table({"doc_id": block["doc_id"], "digest": block["digest"], "bits": bits, "n_bytes": n_bytes})
@@ -101,20 +100,21 @@ class ContextMixer:
     """
 
     contexts: Contexts
-    grams: pd.Index
+    grams: PerfectHash
     odds: np.ndarray
 
     def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """For each text, the bits that coding it takes and the bytes coded, its end mark included."""
-        data, offsets = coded_bytes(texts)
-        windows, sizes = byte_windows(data), np.diff(offsets) - len(HISTORY)
+        order = max(self.contexts.orders)
+        grams, offsets = text_grams(texts, order)
+        data, rows, sizes = grams.view(np.uint8)[order::8].copy(), self.grams.positions(grams), np.diff(offsets)
         bits, longest_first = np.zeros(len(sizes)), np.argsort(-sizes, kind="stable")
         for first in range(0, len(sizes), _LANES):
             lanes = longest_first[first:first + _LANES]
-            bits[lanes] = self._code_together(windows, offsets[lanes], sizes[lanes])
+            bits[lanes] = self._code_together(data, rows, offsets[lanes], sizes[lanes])
         return bits, sizes
 
-    def _code_together(self, windows: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    def _code_together(self, data: np.ndarray, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Code texts of descending size segment by segment. A column is one place in a byte, the gate, of one text."""
         n_inputs, n_columns = len(self.contexts.orders), 8 * len(sizes)
         weights = np.full((n_inputs, n_columns), ODDS_UNIT / n_inputs, np.float32)
@@ -124,25 +124,29 @@ class ContextMixer:
         for done in range(0, sizes[0], SEGMENT):
             n_open = np.count_nonzero(sizes > done)
             width, places = 8 * n_open, np.arange(done, min(done + SEGMENT, sizes[0]))[:, None]
-            segment = windows[starts[:n_open] + np.minimum(places, sizes[:n_open] - 1)]
-            coded = np.where(places < sizes[:n_open], (segment >> 56).view(np.int64), 256)
+            segment = starts[:n_open] + np.minimum(places, sizes[:n_open] - 1)
+            coded = np.where(places < sizes[:n_open], data.take(segment), np.intp(256))
             signs = _SIGNS.take(coded, axis=0).reshape(-1, width)
-            inputs = self._predictions(segment)
+            inputs = self._predictions(rows.take(segment))
 
+            # Results overwrite arrays that are done with, which keeps the work in the processor's cache.
             mixed = np.einsum("isc,ic->sc", inputs, weights[:, :width])
-            steps = (np.floor(mixed).clip(-MAP_STEPS / 2, MAP_STEPS / 2 - 1) + middles[:width]).astype(np.intp)
-            mixed += corrections.take(steps)
-            against = np.exp(np.minimum(-signs * mixed, 80))
-            total = against + 1
-            nats[:width] += np.einsum("sc,sc->c", np.log(total), np.abs(signs))
+            spare = np.floor(mixed)
+            spare.clip(-MAP_STEPS / 2, MAP_STEPS / 2 - 1, out=spare)
+            steps = np.add(spare, middles[:width], out=spare).astype(np.intp)
+            mixed += corrections.take(steps, out=spare, mode="clip")
+            mixed *= signs
+            against = np.exp(np.negative(mixed, out=mixed).clip(-np.inf, 80, out=mixed), out=mixed)
+            total = np.add(against, 1, out=spare)
+            errors = np.divide(against, total, out=against)
+            errors *= signs
+            nats[:width] += np.einsum("sc,sc->c", np.log(total, out=total), np.abs(signs, out=signs))
 
-            errors = signs * against / total
             weights[:, :width] += MIXER_RATE * ODDS_UNIT ** 2 * np.einsum("isc,sc->ic", inputs, errors)
             corrections[:width * MAP_STEPS] += MAP_RATE * np.bincount(steps.ravel(), errors.ravel(), width * MAP_STEPS)
         return nats.reshape(-1, 8).sum(axis=1) / np.log(2)
 
-    def _predictions(self, segment: np.ndarray) -> np.ndarray:
+    def _predictions(self, rows: np.ndarray) -> np.ndarray:
         """Each predictor's log odds, in ``ODDS_UNIT``, for each place of a segment and each column."""
-        rows = self.grams.get_indexer(grams_of(segment, max(self.contexts.orders)).ravel())
-        packed = self.odds.take(rows, axis=0).T.copy()
-        return packed.view(np.int8).reshape(len(packed), len(segment), -1).astype(np.float32)
+        packed = self.odds.take(rows.ravel(), axis=0).T.copy()
+        return packed.view(np.int8).reshape(len(packed), len(rows), -1).astype(np.float32)
