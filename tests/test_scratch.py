@@ -5,10 +5,12 @@ from __future__ import annotations
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
+from tests.support import assert_same_rows, plan_metric
 from tillworks.session import run_together
 from tillworks.sources import files
-from tillworks.sources.scratch import frees_scratch, materialize, scratch_folder, scratch_scope
+from tillworks.sources.scratch import SplitScratchTable, frees_scratch, materialize, scratch_folder, scratch_scope
 
 
 def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
@@ -33,6 +35,17 @@ def test_a_scope_removes_its_own_tables_even_from_other_threads(spark):
     assert files.exists(spark, outside) and not files.exists(spark, inside)
 
 
+@pytest.mark.parametrize("size", [0, 1, 100])
+def test_a_filter_on_a_split_table_reads_only_its_own_rows(spark, size):
+    with scratch_scope():
+        table = SplitScratchTable(spark.range(size).withColumn("is_rare", F.col("id") % 10 == 1), "is_rare")
+        rare = table.rows.where("is_rare")
+        assert_same_rows(rare, [(number, True) for number in range(1, size, 10)])
+        assert plan_metric(rare, "Scan parquet ", "numOutputRows") == [size // 10]
+        assert table.rows.where("NOT is_rare").count() == size - size // 10
+    assert not files.exists(spark, table.path)
+
+
 def test_a_function_keeps_only_the_tables_that_its_result_reads(spark):
     @frees_scratch
     def build(session):

@@ -14,10 +14,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamWriter
 
 from tests.awkward_shop import write_awkward_shop
-from tests.support import Stop, assert_matches_sql, assert_same_rows, run_sql
+from tests.support import Stop, assert_matches_sql, assert_same_rows, frame, run_sql, stopping, write_file
 from tillworks.sources.tables import SCHEMAS, read_stored, read_table
 from tillworks.sql_specs import expand, sql_spec
-from tillworks.streaming import listings, order_feed, order_lines, queries, sales
+from tillworks.streaming import listings, order_feed, order_lines, queries, runner, sales
 from tillworks.streaming.runner import StreamOptions
 
 FILE_BY_FILE = StreamOptions(max_batch_bytes=1, state_partitions=2)
@@ -122,6 +122,61 @@ def test_lines_wait_for_their_orders(spark, shop, stream, output):
     assert_matches_sql(order_lines.read_line_details(spark, output), shop, sql_spec("stream_order_line_details"))
 
 
+def test_matching_passes_over_a_large_first_batch_three_times_at_most(spark, shop, output):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    sources = [f"{shop}/{table}.parquet" for table in ("shop_orders", "shop_order_items")]
+    job = order_lines.start_line_details(*sources, read_table(session, shop, "shop_products"), output)
+    job.awaitTermination()
+    # A stream counts its input rows again in every pass.
+    (progress,) = job.recentProgress
+    assert 0 < progress.numInputRows <= 3 * sum(len(pq.read_table(source)) for source in sources)
+    assert_matches_sql(order_lines.read_line_details(session, output), shop, sql_spec("stream_order_line_details"))
+
+
+def test_matching_passes_over_a_large_later_batch_five_times_at_most(spark, shop, tmp_path, output):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    sources = [tmp_path / table for table in ("shop_orders", "shop_order_items")]
+    for order_id in (1, 2):
+        for source in sources:
+            write_file(source / f"{order_id}.parquet", [{"order_id": order_id}], SCHEMAS[source.name])
+    products = read_table(session, shop, "shop_products")
+    job = order_lines.start_line_details(*map(str, sources), products, output, FILE_BY_FILE)
+    job.awaitTermination()
+    _, later = job.recentProgress
+    assert 0 < later.numInputRows <= 5 * len(sources)
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_matching_null_and_repeated_ids_through_a_replay_and_an_empty_batch(spark, tmp_path, output, broadcast_limit):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    products = frame(session, [(1, "mug"), (2, None), (None, "pen")], "product_id bigint, product_name string")
+    filled = {"shop_orders": ("order_id", "status"), "shop_order_items": ("item_id", "order_id", "product_id")}
+
+    def deliver(name: str, orders: list[tuple], lines: list[tuple]) -> None:
+        for (table, columns), rows in zip(filled.items(), (orders, lines)):
+            write_file(tmp_path / table / f"{name}.parquet", [dict(zip(columns, row)) for row in rows], SCHEMAS[table])
+
+    def catch_up() -> None:
+        sources = [str(tmp_path / table) for table in filled]
+        order_lines.start_line_details(*sources, products, output).awaitTermination()
+
+    never_matched = [(90, None, 1), (91, 1, None), (92, 1, 9), (93, 9, 1)]
+    deliver("first", [(1, "new"), (2, None), (None, "new")], [(10, 1, 1), (11, 3, 2), (11, 3, 2), *never_matched])
+    catch_up()
+    deliver("second", [(1, "paid"), (3, "new"), (4, "new"), (4, "new")], [(20, 1, 1), (21, 2, 1), (22, 4, 1)])
+    with stopping(runner, "append_batch"), pytest.raises(StreamingQueryException, match="Stop"):
+        catch_up()
+    deliver("third", [], [])
+    catch_up()
+
+    details = order_lines.read_line_details(session, output).select("item_id", "order_id", "status", "product_name")
+    once = [(10, 1, "new", "mug"), (20, 1, "new", "mug"), (20, 1, "paid", "mug"), (21, 2, None, "mug")]
+    assert_same_rows(details, once + 2 * [(11, 3, "new", None), (22, 4, "new", "mug")])
+
+
 def bytes_moved(spark) -> int:
     """All that this application has read from and written to Hadoop file systems so far."""
     statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics()

stream_order_line_details: stop rereading each batch

Symptom: Matching order lines with their orders read about ten times as many rows as had arrived.
Evidence: On 3.8 million input rows it read 40,433,545 rows, through 14 exchanges and 3 sort-merge joins. Every action on a micro-batch rescanned both streams, and all joined lines were reread to find the waiting ones.
Fix: Reuse what a batch has already produced: set its orders aside once and search only earlier ones, share one hot-key sample between both joins, and store matched and waiting lines apart.
Effect: at 1 GB of input CPU 696 -> 503 s, shuffle 1.31 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 4.27 -> 2.12 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 2780 -> 2234 s, shuffle 11.22 -> 10.60 GB, spill 0.00 -> 0.00 GB, read 29.76 -> 13.09 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 618 -> 448 s, shuffle 1.36 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 3.94 -> 2.05 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 319 -> 336 MB.

@@ -26,6 +26,9 @@ from tillworks.sources.tables import Tables, write_table
 P = ParamSpec("P")
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# A task sorts its rows by folder once it has this many files open, so two are written without a sort.
+# With row groups of half the usual size, they buffer no more than one file would.
+_TWO_OPEN_FILES = {"spark.sql.maxConcurrentOutputFileWriters": "3", "parquet.block.size": str(64 << 20)}
 
 _own_folders: dict[str, str] = {}
 _lock = threading.Lock()
@@ -61,6 +64,17 @@ class ScratchTable:
         file_system.delete(location, True)
 
 
+class SplitScratchTable(ScratchTable):
+    """A scratch table with a folder for each value of a boolean column. A filter on it reads only its own rows."""
+
+    def __init__(self, rows: DataFrame, flag: str):
+        self._spark, self.path = rows.sparkSession, scratch_folder(rows.sparkSession, "table")
+        _scope.get([]).append(self)
+        with session_settings(self._spark, _TWO_OPEN_FILES):
+            rows.write.partitionBy(flag).parquet(self.path)
+        self.rows = self._spark.read.schema(rows.schema).parquet(self.path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, for a plan that reads them several times."""
     return ScratchTable(rows).rows

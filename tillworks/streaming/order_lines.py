@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructType
 
-from tillworks.operators.joins import lookup, within_key_ranges
+from tillworks.operators.joins import lookup, union_all, within_key_ranges
+from tillworks.operators.skew import HotValues, is_small
 from tillworks.schema import ORDER_ITEMS, ORDERS
 from tillworks.session import run_together
 from tillworks.sources.change_log import CHANGE, ChangeLog
-from tillworks.sources.scratch import materialize
+from tillworks.sources.scratch import SplitScratchTable, materialize
 from tillworks.streaming import runner
 from tillworks.streaming.runner import BATCH, CATCH_UP, StreamOptions
 
@@ -80,14 +81,21 @@ def start_line_details(
         if seen.last_change() < batch_id:
             seen.tidy()
             early.tidy(keep=still_waiting)
-        new_orders = arrivals.where("is_order").select(*order_columns)
+        # Spark pushes no filter into a micro-batch: each pass over it reads the new files of both streams in full.
+        new_orders = materialize(arrivals.where("is_order").select(*order_columns))
+        new_lines = arrivals.where(~F.col("is_order")).select(*line_stream.columns)
+        # Only earlier orders have to be searched for. In a replay the batch's own are already stored beside them.
+        earlier = [seen.current_for(new_lines).where(F.col(CHANGE) < batch_id)] if seen.last_change() >= 0 else []
         seen.append(new_orders, batch_id)
+        orders = union_all([*earlier, seen.change(batch_id)])
 
-        new_lines = arrivals.where(~F.col("is_order")).select(*line_stream.columns)
-        named = lookup(new_lines, products.select("product_id", "product_name"), "product_id")
-        joined = materialize(lookup(named, seen.current_for(new_lines), "order_id", "left", keys_from=new_lines))
+        # Many lines are sampled once for both joins. Few need no sample, and their own ids narrow the orders.
+        keys_from = new_lines if is_small(new_lines) else HotValues(new_lines, ["product_id", "order_id"])
+        named = lookup(new_lines, products.select("product_id", "product_name"), "product_id", keys_from=keys_from)
+        looked_up = lookup(named, orders, "order_id", "left", keys_from=keys_from)
+        joined = SplitScratchTable(looked_up.withColumn("has_order", F.col(CHANGE).isNotNull()), "has_order").rows
         released = lookup(early.current_for(new_orders), new_orders, "order_id")
-        has_order, columns = F.col(CHANGE).isNotNull(), StructType.fromDDL(_DETAILS).names
+        has_order, columns = F.col("has_order"), StructType.fromDDL(_DETAILS).names
         details = joined.where(has_order).select(*columns).union(released.select(*columns))
         run_together(
             spark,
