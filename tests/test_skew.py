@@ -13,12 +13,13 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, plan_metric, rows_of
 from tillworks.operators import admission, joins, skew
 from tillworks.operators.admission import beaten_batches, judge_batches
 from tillworks.operators.clipping import sigma_clip
 from tillworks.operators.components import connected_components
 from tillworks.operators.constraints import apply_defaults
+from tillworks.operators.duplicates import conflicting_versions
 from tillworks.operators.itemsets import frequent_sets, weighted_pairs
 from tillworks.operators.ordered import scan_in_order
 from tillworks.schema import PRODUCTS
@@ -195,3 +196,54 @@ def test_sigma_clipping_is_the_same_in_one_task_and_across_tasks(spark, max_valu
         spark, [(group, value) for group in groups for value in groups[group]] + ignored, "kind string, price double"
     )
     assert_same_rows(sigma_clip(rows, "kind", "price", 3, max_values), expected)
+
+
+@pytest.mark.parametrize("hot_copies", [0, 1000])
+def test_conflicts_shuffle_ordinary_rows_once_and_merge_the_copies_of_a_hot_row(cluster, hot_copies):
+    number = F.least("id", F.lit(2000))
+    rows = cluster.range(2000 + hot_copies, numPartitions=8).select((number % 1999).alias("key"), number.alias("value"))
+    conflicts = conflicting_versions(rows, "key")
+    assert_same_rows(conflicts, [(0, 2, 2, "value")] + ([(1, hot_copies + 1, 2, "value")] if hot_copies else []))
+    assert sum(plan_metric(conflicts, "Exchange", "shuffleRecordsWritten")) < 2020
+
+
+def test_conflicts_do_not_sort_the_versions_of_a_hot_key_in_one_task(cluster):
+    key = F.when(F.col("id") % 5 == 0, 0).otherwise(F.col("id"))
+    conflicts = conflicting_versions(cluster.range(5000, numPartitions=8).withColumn("key", key), "key")
+    assert_same_rows(conflicts, [(0, 1000, 1000, "id")])
+    assert max(plan_metric(conflicts, "Exchange", "shuffleRecordsWritten")) == 4000
+
+
+def test_conflicts_merge_copies_before_the_shuffle_if_most_rows_are_copies(cluster):
+    number = F.floor(F.col("id") / 10)
+    rows = cluster.range(5000, numPartitions=4).select(number.alias("key"), (number % 7).alias("value"))
+    conflicts = conflicting_versions(rows, "key")
+    assert_same_rows(conflicts, [])
+    assert sum(plan_metric(conflicts, "Exchange", "shuffleRecordsWritten")) == 2 * 500
+
+
+@pytest.mark.parametrize(("copies", "lone_keys"), [(0, 0), (1, 1000), (30, 1000), (30, 0)])
+def test_conflicts_among_odd_rows_are_the_same_on_every_route(cluster, copies, lone_keys):
+    long_text = "x" * 100
+    versions = {
+        None: [("a", 1.0), ("b", 2.0)],
+        "copied": [(long_text, 1.0), (long_text, 1.0)],
+        "zero": [("a", 0.0), ("a", -0.0)],
+        "missing": [(None, None), (None, float("nan"))],
+        "": [(None, 1.0), ("", 1.0)],
+        "long": [(long_text + "a", 1.0), (long_text + "b", None), (long_text + "a", 1.0)],
+        "case": [("a", 0.0), ("A", 0.0), ("a ", 0.0), ("a", -0.0)],
+    }
+    rows = copies * [(code, *version) for code, own in versions.items() for version in own]
+    rows += [(str(number), "a", 1.0) for number in range(lone_keys)]
+    conflicts = conflicting_versions(frame(cluster, rows, "`the.code` string, `a.text` string, n double"), "the.code")
+    expected = [("", 2 * copies, 2, "a.text"), ("long", 3 * copies, 2, "a.text,n"), ("case", 4 * copies, 3, "a.text")]
+    assert_same_rows(conflicts, expected if copies else [])
+    assert [kind for _, kind in conflicts.dtypes] == ["string", "bigint", "bigint", "string"]
+
+
+def test_conflicts_keep_the_spellings_of_a_hot_collated_key_together(cluster):
+    lone = [(str(number), 1) for number in range(500)]
+    rows = frame(cluster, 100 * [("a", 1)] + [("A", 2), *lone], "key string, value int")
+    conflicts = conflicting_versions(rows.withColumn("key", F.collate("key", "UNICODE_CI_AI")), "key")
+    assert_same_rows(conflicts.drop("key"), [(101, 2, "value")])

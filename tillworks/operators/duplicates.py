@@ -1,20 +1,22 @@
 """Finding, counting and removing repeated rows. Missing equals missing, and NaN counts as missing.
 
 Copies are merged inside each task before the shuffle, so a row that repeats a billion times costs no more than any.
+The search for conflicts pays for that with a second shuffle, and so does it only where keys repeat a lot.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField
 
-from tillworks.functions.columns import fingerprint, labels_where, named, present
+from tillworks.functions.columns import fingerprint, labels_where, named, present, quoted
 from tillworks.functions.text import short_identity
 from tillworks.operators.imputation import FillValues, fill
 from tillworks.operators.joins import lookup_summary
+from tillworks.operators.skew import hot_key_test, is_small
 
 
 def drop_duplicates(df: DataFrame) -> DataFrame:
@@ -41,20 +43,23 @@ def duplicate_report(df: DataFrame, values: FillValues | None = None) -> DataFra
 
 
 def conflicting_versions(df: DataFrame, key: str) -> DataFrame:
-    """The non-null keys that have several different rows, with the columns in which those rows disagree."""
-    fields = [field for field in df.schema if field.name != key]
-    versions = (
-        df.where(named(key).isNotNull())
-        .groupBy(named(key), *[_identity(field).alias(field.name) for field in fields])
-        .agg(F.count("*").alias("_copies"))
-    )
-    differing = labels_where({field.name: _varies(named(field.name)) for field in fields})
-    summary = versions.groupBy(named(key)).agg(
-        F.sum("_copies").alias("row_count"),
-        F.count("*").alias("version_count"),
-        F.array_join(differing, ",").alias("differing_columns"),
-    )
-    return summary.where(F.col("version_count") > 1)
+    """The non-null keys that have several different rows, with the columns in which those rows disagree.
+
+    Rows are shuffled once, by key. Keys that would overload a task are first spread by version, and so are all keys if
+    most rows repeat one. Estimates from the key column choose the route; they never change the result.
+    """
+    values = [_identity(field).alias(field.name) for field in df.schema if field.name != key]
+    rows = df.where(named(key).isNotNull()).select(named(key), *values)
+    if is_small(rows):
+        return _conflicts_in_one_shuffle(rows, key)
+    # Keys that are equal only under a collation hash differently, so a test for hot keys would part their rows.
+    if "collate" in df.schema[key].dataType.simpleString() or _mostly_repeats(rows, key):
+        return _conflicts_spread_by_version(rows, key)
+    is_hot = hot_key_test(rows, [quoted(key)])
+    if is_hot is None:
+        return _conflicts_in_one_shuffle(rows, key)
+    ordinary = _conflicts_in_one_shuffle(rows.where(~is_hot), key)
+    return ordinary.union(_conflicts_spread_by_version(rows.where(is_hot), key))
 
 
 def later_copies(df: DataFrame, key: str, columns: Sequence[str], first_as: str) -> DataFrame:
@@ -69,6 +74,39 @@ def later_copies(df: DataFrame, key: str, columns: Sequence[str], first_as: str)
     return copies.where(F.col(key) > F.col(first_as)).select(*df.columns, first_as)
 
 
+def _mostly_repeats(rows: DataFrame, key: str) -> bool:
+    """Whether keys average over two rows. Only then can two shuffles of merged rows move fewer than one of all rows."""
+    row_count, key_count = rows.agg(F.count("*"), F.approx_count_distinct(named(key))).first()
+    return row_count > 2 * key_count
+
+
+def _conflicts_in_one_shuffle(rows: DataFrame, key: str) -> DataFrame:
+    """Number each key's versions in one sort, and compare columns only where a key has several rows."""
+    by_version = Window.partitionBy(named(key)).orderBy(*map(named, rows.columns))
+    whole_key = by_version.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    numbered = rows.withColumns({"_version_no": F.dense_rank().over(by_version), "_rows": F.count("*").over(whole_key)})
+    repeated = numbered.where(F.col("_rows") > 1)
+    return _conflicts(repeated, key, rows.columns, F.count("*"), F.max("_version_no").cast("long"))
+
+
+def _conflicts_spread_by_version(rows: DataFrame, key: str) -> DataFrame:
+    """Merge copies first. That takes a second shuffle, but no task gets all the rows of a key."""
+    versions = rows.groupBy(*map(named, rows.columns)).agg(F.count("*").alias("_copies"))
+    return _conflicts(versions, key, rows.columns, F.sum("_copies"), F.count("*"))
+
+
+def _conflicts(
+    rows: DataFrame, key: str, columns: Sequence[str], row_count: Column, version_count: Column
+) -> DataFrame:
+    differing = labels_where({name: _varies(named(name)) for name in columns if name != key})
+    summary = rows.groupBy(named(key)).agg(
+        row_count.alias("row_count"),
+        version_count.alias("version_count"),
+        F.array_join(differing, ",").alias("differing_columns"),
+    )
+    return summary.where(F.col("version_count") > 1)
+
+
 def _identity(field: StructField) -> Column:
     return short_identity(named(field.name)) if isinstance(field.dataType, StringType) else present(field)
 
